@@ -33,8 +33,9 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str, *aggregates: Colu
 
     `version` is a column or SQL expression; rows of a group that tie on it must be copies.
     """
-    winners = [F.expr(f"max_by({c}, {version}) AS {c}") for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(*winners, *aggregates)
+    others = ", ".join(column for column in rows.columns if column not in keys)
+    winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), {version}) AS _winner"), *aggregates)
+    return winners.selectExpr("*", "_winner.*").drop("_winner")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], places: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEAL = "_seal"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def with_json_struct(rows: DataFrame, text: str, fields: list[str], name: str) -> DataFrame:
@@ -24,8 +24,8 @@ def with_json_map(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def _with_sole_object(rows: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
     seal = f"string(xxhash64({text}))"
-    sealed = F.expr(f"""concat('[', {text}, ',{{"{_SEAL}":"', {seal}, '"}}]')""")
-    items = F.from_json(sealed, f"array<{object_type}>", _STANDARD_JSON)
+    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":"', {seal}, '"}}]')"""
+    items = f"from_json({sealed}, 'array<{object_type}>', {_STANDARD_JSON})"
+    if_sealed = f"items -> IF(string(get(items, 1)['{_SEAL}']) = {seal}, get(items, 0), NULL)"
     # A generator keeps the optimiser from copying the parse into every filter on its result.
-    parsed = rows.withColumn(name, F.explode(F.array(items)))
-    return parsed.withColumn(name, F.expr(f"IF(string(get({name}, 1)['{_SEAL}']) = {seal}, get({name}, 0), NULL)"))
+    return rows.withColumn(name, F.expr(f"explode(transform(array({items}), {if_sealed}))"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stintwise.functions.clocks import format_clock, format_wall_time
 from stintwise.functions.numbers import is_junk, parse_number
 from stintwise.operators.conversion import typed_laps, typed_session_laps
-from stintwise.operators.deliveries import keyless_documents
 from stintwise.operators.json_objects import with_json_map, with_json_struct
 from stintwise.schema import FLAG_COLUMNS, LAP_COLUMNS, MESSAGE_KEYS, NUMERIC_COLUMNS
 
@@ -52,20 +51,28 @@ def message_laps(messages: DataFrame, columns: Sequence[str] = LAP_COLUMNS) -> D
     return typed_laps(laps.select("msg_offset", "race_id", *columns))
 
 
-def lap_documents(decoded: DataFrame) -> DataFrame:
-    """The laps among decoded messages as store documents, whose id is the message's offset."""
-    return decoded.where("is_lap").selectExpr("msg_offset AS doc_id", "race_id", *LAP_COLUMNS)
+def screened(decoded: DataFrame, accept: str = "is_lap") -> DataFrame:
+    """Give a `reason` to the decoded messages that fail `accept`, and free the others of their payload.
+
+    The reason is 'empty' or 'malformed', or 'no_lap_key' for a lap that is not accepted.
+    """
+    reason = f"CASE WHEN {accept} THEN NULL WHEN is_lap THEN 'no_lap_key' ELSE {_BROKEN_REASON} END"
+    return decoded.withColumns({"reason": F.expr(reason), "payload": F.expr(f"IF({accept}, NULL, payload)")})
+
+
+def accepted_laps(messages: DataFrame) -> DataFrame:
+    """The laps among `screened` messages."""
+    return messages.where("reason IS NULL").select("msg_offset", "race_id", *LAP_COLUMNS)
 
 
-def broken_messages(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that are no lap, with the `reason`: 'empty' or 'malformed'."""
-    return decoded.where("NOT is_lap").selectExpr("msg_offset", "race_id", f"{_BROKEN_REASON} AS reason", "payload")
+def accepted_documents(messages: DataFrame) -> DataFrame:
+    """The laps among `screened` messages as store documents, whose id is the message's offset."""
+    return accepted_laps(messages).withColumnRenamed("msg_offset", "doc_id")
 
 
-def unidentified_messages(decoded: DataFrame) -> DataFrame:
-    """`broken_messages`, and with the reason 'no_lap_key' the laps that lack driver or lap number."""
-    reason = f"IF(is_lap, 'no_lap_key', {_BROKEN_REASON}) AS reason"
-    return keyless_documents(decoded).selectExpr("msg_offset", "race_id", reason, "payload")
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The `screened` messages that belong in a quarantine."""
+    return messages.where("reason IS NOT NULL").select("msg_offset", "race_id", "reason", "payload")
 
 
 def message_faults(messages: DataFrame) -> DataFrame:
@@ -74,12 +81,13 @@ def message_faults(messages: DataFrame) -> DataFrame:
     For 'bad_number', `bad_fields` lists the keys whose value is neither blank nor a number.
     """
     by_key = sorted(NUMERIC_COLUMNS, key=MESSAGE_KEYS.get)
-    junk_keys = F.concat_ws(",", *(F.when(is_junk(column), MESSAGE_KEYS[column]) for column in by_key))
-    keyless = F.expr("coalesce(driver, '') = ''") | parse_number("lap_number").isNull()
-    checked = decode_messages(messages, ["driver", *NUMERIC_COLUMNS]).withColumns(
-        {"junk_keys": junk_keys, "keyless": keyless}
+    findings = F.struct(
+        (F.expr("coalesce(driver, '') = ''") | parse_number("lap_number").isNull()).alias("keyless"),
+        F.concat_ws(",", *(F.when(is_junk(column), MESSAGE_KEYS[column]) for column in by_key)).alias("junk_keys"),
     )
-    reason = f"""CASE WHEN NOT is_lap THEN {_BROKEN_REASON} WHEN keyless THEN 'no_lap_key' ELSE 'bad_number' END"""
+    # Behind a generator the checks run once, and not again for the filter below.
+    checked = decode_messages(messages, ["driver", *NUMERIC_COLUMNS]).select("*", F.inline(F.array(findings)))
+    reason = f"CASE WHEN NOT is_lap THEN {_BROKEN_REASON} WHEN keyless THEN 'no_lap_key' ELSE 'bad_number' END"
     return checked.where("keyless OR junk_keys <> ''").selectExpr(
         "msg_offset", "race_id", f"{reason} AS reason", "IF(keyless, NULL, junk_keys) AS bad_fields", "payload"
     )

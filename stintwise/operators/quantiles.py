@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.operators.groups import hot_groups
-from stintwise.operators.lookup import Lookup, attach
-from stintwise.operators.running import total, with_running
+from stintwise.operators.lookup import Lookup
+from stintwise.operators.running import highest, total, with_running
 
 # For the approximate variants: the rank of a result is off by at most 1/2,000 of the values.
 SKETCH_ACCURACY = 2_000
@@ -31,12 +31,11 @@ def exact_quantiles(
     all values of a group in one task, so only groups known to be small are left to it. The values
     of hot groups are counted and ranked across the cluster.
     """
-    hot = hot_groups(rows, keys).select(*keys)
-    if hot.isEmpty():
+    hot = Lookup(hot_groups(rows, keys).select(*keys), keys)
+    if not hot.size_in_bytes:
         return _in_memory(rows, keys, wanted, weight)
-    hot = Lookup(hot, keys)
     small = _in_memory(hot.attach(rows, "anti"), keys, wanted, weight)
-    return small.unionByName(_by_rank(hot.attach(rows, "inner"), keys, wanted, weight))
+    return small.unionByName(_by_rank(hot.attach(rows, "semi"), keys, wanted, weight))
 
 
 def _in_memory(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
@@ -56,8 +55,10 @@ def _by_rank(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile
     values = rows.withColumn("_weight", F.expr(weight)).unpivot([*keys, "_weight"], columns, "_column", "_value")
     # Nulls stay, without weight, so that a group with no values still gets its row.
     counts = values.groupBy(*series, "_value").agg(F.expr("sum(IF(_value IS NULL, 0, _weight)) AS _weight"))
-    ranked = with_running(counts, series, ["_value"], _rank=total("_weight"))
-    ranked = attach(ranked, ranked.groupBy(*series).agg(F.expr("sum(_weight) AS _size")), series)
+    # Each series is headed by a weightless row with its size, which spares a join to hand that out.
+    heads = counts.groupBy(*series).agg(F.expr("sum(_weight) AS _series_size"), F.expr("0L AS _weight"))
+    headed = counts.unionByName(heads, allowMissingColumns=True)
+    ranked = with_running(headed, series, ["_value"], _rank=total("_weight"), _size=highest("_series_size"))
 
     def pick(quantile: Quantile) -> Column:
         of_column = f"_column = '{quantile.column}'"

@@ -11,7 +11,7 @@ from stintwise.ml import models
 from stintwise.ml.training import train
 from stintwise.operators.conversion import typed_laps
 from stintwise.operators.forecast import car_averages, leaders_against_results, order_by_average
-from stintwise.operators.messages import broken_messages, decode_messages, lap_documents
+from stintwise.operators.messages import accepted_documents, decode_messages, rejected_messages, screened
 from stintwise.plans.cleaning import write_clean_laps
 from stintwise.plans.exploration import write_exploration
 from stintwise.plans.forecast import OUTCOME, PACE_FIGURES, write_accuracy, write_forecast
@@ -95,7 +95,6 @@ def _drain(topic: Topic, output: Output) -> DataFrame:
     They are decoded once into a scratch table, so that all steps see the same messages even while
     more arrive, and each reads only the columns that it needs.
     """
-    decoded = typed_laps(decode_messages(topic.read())).withColumn("payload", F.expr("IF(is_lap, NULL, payload)"))
-    decoded = Output(output.spark).table("decoded_messages", decoded)
-    output.write("quarantine/broken_messages", broken_messages(decoded))
-    return require_laps(lap_documents(decoded), "the topic")
+    decoded = Output(output.spark).table("decoded_messages", screened(typed_laps(decode_messages(topic.read()))))
+    output.write("quarantine/broken_messages", rejected_messages(decoded))
+    return require_laps(accepted_documents(decoded), "the topic")

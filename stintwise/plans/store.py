@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from stintwise.operators import deliveries
 from stintwise.operators.conversion import typed_laps
-from stintwise.operators.messages import decode_messages, message_laps, unidentified_messages
+from stintwise.operators.messages import accepted_laps, decode_messages, message_laps, rejected_messages, screened
 from stintwise.operators.profiling import field_profile, runnable_analyses
 from stintwise.plans.messages import lap_topic
-from stintwise.runtime import checkpoint, run_together
+from stintwise.runtime import cached, checkpoint, run_together
 from stintwise.schema import LAP, LAP_COLUMNS, RACE
 from stintwise.sources.batches import KeyedTable
 from stintwise.sources.output import Output
@@ -89,9 +89,11 @@ def upsert_lap_store(
         stored = deliveries.latest_laps(typed_laps(documents), "doc_id")
         table.upsert(stored.selectExpr(*RACE, *LAP_COLUMNS, "bigint(NULL) AS msg_offset", "'kept' AS origin"))
 
-    decoded = checkpoint(decode_messages(table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset")))
-    KeyedTable(spark, output.path("quarantine/unmerged_messages"), ["msg_offset"]).upsert(unidentified_messages(decoded))
-    sent = deliveries.latest_laps(typed_laps(decoded.select("msg_offset", *RACE, *LAP_COLUMNS)), "msg_offset")
-    matched = sent.join(table.read().selectExpr(*LAP, "'replaced' AS origin"), LAP, "left")
-    table.upsert(matched.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin"))
+    quarantine = KeyedTable(spark, output.path("quarantine/unmerged_messages"), ["msg_offset"])
+    load = table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset")
+    with cached(screened(typed_laps(decode_messages(load)), deliveries.HAS_LAP_KEY)) as decoded:
+        quarantine.upsert(rejected_messages(decoded))
+        sent = deliveries.latest_laps(accepted_laps(decoded), "msg_offset")
+        matched = sent.join(table.read().selectExpr(*LAP, "'replaced' AS origin"), LAP, "left")
+        table.upsert(matched.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin"))
     return table.read().select(*LAP, "stint", "compound", "lap_time", "origin")

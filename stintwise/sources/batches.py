@@ -8,8 +8,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stintwise.operators.groups import newest
+from stintwise.operators.groups import top_per_group
 from stintwise.sources import files
 from stintwise.validation import EmptyInputError
 
@@ -101,4 +102,4 @@ class KeyedTable:
         return self.spark.read.parquet(*paths)
 
     def _newest_rows(self) -> DataFrame:
-        return newest(self._all_rows(), self.keys, "_version")
+        return top_per_group(self._all_rows(), self.keys, [F.desc("_version")], places=1).drop("place")

@@ -8,7 +8,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.runtime import spread
 from stintwise.schema import UNKEYED_RACE
+from stintwise.sources import files
 from stintwise.sources.batches import BatchFolder
 from stintwise.sources.tables import read_table, stream_table
 
@@ -27,7 +29,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages sent so far."""
-        return read_table(self.spark, "lap_messages", self.path)
+        return spread(read_table(self.spark, "lap_messages", self.path))
 
     def stream(self) -> DataFrame:
         """All messages from the first one on, as a stream."""
@@ -44,7 +46,9 @@ class FolderTopic:
         self._folder.append(numbered, token)
 
     def _next_offset(self) -> int:
-        for path in reversed(self._folder.batches().values()):
+        """One past the last offset: in the newest batch that has messages, or in files put here by others."""
+        whole_topic = [self.path] if files.names_starting_with(self.spark, self.path, "") else []
+        for path in [*reversed(self._folder.batches().values()), *whole_topic]:
             last = read_table(self.spark, "lap_messages", path).selectExpr("max(msg_offset)").first()[0]
             if last is not None:
                 return last + 1

@@ -18,15 +18,15 @@ from stintwise.operators.deliveries import HAS_LAP_KEY, latest_laps
 from stintwise.operators.forecast import car_averages, order_by_average
 from stintwise.operators.groups import newest
 from stintwise.operators.lookup import attach
-from stintwise.operators.messages import decode_messages, message_laps, unidentified_messages
+from stintwise.operators.messages import accepted_laps, decode_messages, message_laps, rejected_messages, screened
 from stintwise.operators.pits import settle_exits
 from stintwise.operators.stints import stint_statistics
 from stintwise.operators.teams import with_team_and_ranks
 from stintwise.operators.weather import usable_reports, with_impact
-from stintwise.runtime import checkpoint
-from stintwise.schema import CAR, LAP_COLUMNS, PIT_TIMES, RACE, SECTOR_RATIOS, SECTOR_TIMES
+from stintwise.runtime import cached, checkpoint, spread
+from stintwise.schema import CAR, PIT_TIMES, RACE, SECTOR_RATIOS, SECTOR_TIMES
 from stintwise.sources.batches import BatchFolder, KeyedTable
-from stintwise.streaming.runner import StreamRunner, cached
+from stintwise.streaming.runner import StreamRunner
 
 PACE_WINDOW = "5 minutes"
 # Up to this many races of a batch are named in a filter, which lets a scan skip the files of all others.
@@ -39,12 +39,11 @@ def start_deduplication(
     """Keep the latest version of every lap. The table decides by offset, so the stream needs no state."""
 
     def upsert(batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            laps = typed_laps(batch.select("msg_offset", *RACE, *LAP_COLUMNS))
-            table.upsert(latest_laps(laps, "msg_offset"), version="msg_offset")
-            quarantine.append(unidentified_messages(batch), token)
+        with cached(screened(typed_laps(decode_messages(spread(batch))), HAS_LAP_KEY)) as decoded:
+            table.upsert(latest_laps(accepted_laps(decoded), "msg_offset"), version="msg_offset")
+            quarantine.append(rejected_messages(decoded), token)
 
-    return runner.on_new_rows(decode_messages(messages), upsert)
+    return runner.on_new_rows(messages, upsert)
 
 
 def start_enrichment(

@@ -52,15 +52,6 @@ class StreamRunner:
         return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while it is written to several places, so that it is decoded once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the `settings` that the user has not made. A stream copies the session's when it starts."""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stintwise.operators.messages import broken_messages, decode_messages, encode_laps, lap_documents
+from stintwise.operators.messages import accepted_documents, decode_messages, encode_laps, rejected_messages, screened
+from stintwise.runtime import cached, spread
 from stintwise.sources.batches import BatchFolder
 from stintwise.sources.store import Store
 from stintwise.sources.topic import Topic
-from stintwise.streaming.runner import StreamRunner, cached
+from stintwise.streaming.runner import StreamRunner
 
 
 def start_publishing(sessions: DataFrame, topic: Topic, runner: StreamRunner) -> StreamingQuery:
@@ -19,11 +20,11 @@ def start_ingest(messages: DataFrame, store: Store, quarantine: BatchFolder, run
     """Store every lap message as a document, and set the other messages aside."""
 
     def deliver(batch: DataFrame, token: str) -> None:
-        with cached(batch):
-            store.insert(lap_documents(batch), token)
-            quarantine.append(broken_messages(batch), token)
+        with cached(screened(decode_messages(spread(batch)))) as decoded:
+            store.insert(accepted_documents(decoded), token)
+            quarantine.append(rejected_messages(decoded), token)
 
-    return runner.on_new_rows(decode_messages(messages), deliver)
+    return runner.on_new_rows(messages, deliver)
 
 
 def start_tail(messages: DataFrame, lines: int, runner: StreamRunner) -> StreamingQuery:

@@ -3,8 +3,8 @@ import os
 import pytest
 
 from stintwise.runtime import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +22,22 @@ def spark():
 def sample_dir():
     """The sample tables, with about 10,000 stored laps."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """The made-up tables of `odd_tables`."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request, spark):
+    """Runs a test twice: as it is, and on the paths that only very large inputs take."""
+    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+        yield
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    """Runs a test on the sample tables and on the odd ones."""
+    return request.getfixturevalue(request.param)

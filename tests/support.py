@@ -2,17 +2,45 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stintwise.runtime import BROADCAST_BYTES, GROUP_ROWS
 from stintwise.schema import TABLE_SCHEMAS
 
+# With these limits nothing is small enough to broadcast, and a group of nine rows is hot.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    GROUP_ROWS: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small DataFrame. Built through Arrow, it needs no Python workers to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables in `data_dir`."""
     connection = duckdb.connect()

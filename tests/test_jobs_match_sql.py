@@ -22,7 +22,7 @@ from stintwise.plans import (
     weather,
     weather_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 EXPECTED = {
     transport.stream_publish_laps: transport_sql.PUBLISHED_LAPS,
@@ -94,3 +94,17 @@ EXPECTED = {
 @pytest.mark.parametrize("job", EXPECTED)
 def test_on_the_sample_tables(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), EXPECTED[job], sample_dir)
+
+
+@pytest.mark.parametrize("job", EXPECTED)
+def test_on_odd_tables_in_another_time_zone(spark, odd_dir, job):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_sql(job(spark, odd_dir), EXPECTED[job], odd_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [cleaning.clean_laps, forecast.race_results_overlay, exploration.lap_time_histogram, live.stream_race_order]
+)
+def test_with_hot_groups_and_nothing_broadcast(spark, odd_dir, job):
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(job(spark, odd_dir), EXPECTED[job], odd_dir)
