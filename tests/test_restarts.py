@@ -158,4 +158,5 @@ def test_stints_refreshed_load_by_load_equal_a_fresh_analysis(spark, tmp_path):
     assert_matches_sql(stints, strategy_sql.REFRESHED_STINT_TABLE, arrivals.data_dir)
 
     rewritten = spark.read.parquet(f"{arrivals.output_dir}/strategy/stint_totals/changes").where("batch > 0")
-    assert {row.race_id for row in rewritten.collect()} == {1, 2, 7}
+    only_in_store = {6, 99}
+    assert {row.race_id for row in stints.collect()} - {row.race_id for row in rewritten.collect()} == only_in_store
