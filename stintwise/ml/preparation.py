@@ -1,19 +1,23 @@
 """Turning lap columns into feature vectors, with stock Spark ML stages that are saved with a model.
 
-There are two vectors. Both hold the standardised numbers, with the mean in place of a null.
-`INDICATORS` has a slot for each category. `COMPACT` has one for each categorical column, holding
+There are two vectors. Both hold the standardised numbers: a null counts as the mean, and a value
+beyond the training range as its nearer end, so that one corrupt lap cannot throw a line far off.
+
+`INDICATORS` adds a slot for each category. `COMPACT` adds one for each categorical column, holding
 the mean label of the row's category: a tree can then part slow categories from fast ones in a single
 split, and trains on a dozen features instead of hundreds.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.ml.scaling import fit_scales, load_scales, z_score
+from stintwise.ml.scaling import fit_scales, load_scales, sql_double
 from stintwise.validation import EmptyInputError, InputError
 
 COMPACT = "compact_features"
@@ -27,6 +31,13 @@ MIN_CATEGORY_SHARE = 0.001
 _PRIOR_ROWS = 20
 
 
+class _Categories(NamedTuple):
+    """The names of a column's common categories; their mean labels, followed by that of all other values."""
+
+    names: list[str]
+    levels: list[float]
+
+
 def fit_preparation(
     training: DataFrame, label: str, categories: Sequence[str], numbers: Sequence[str], vectors: set[str]
 ) -> PipelineModel:
@@ -39,16 +50,13 @@ def fit_preparation(
     if not scales and not known:
         raise InputError("no feature has a value that is common enough to learn from")
 
-    scaled = {f"{c}_z": f"nanvl(coalesce({z_score(c, scales[c])}, 0), 0)" for c in numbers}
+    scaled = {f"{c}_z": scales[c].z_score(scales[c].within_range(c)) for c in numbers}
     named = {f"{c}_name": f"'{c}_' || {c}" for c in known}
     indices = [f"{c}_index" for c in known]
     stages = [adding_columns(scaled | named)]
-    stages += [
-        StringIndexerModel.from_labels(list(means), f"{c}_name", f"{c}_index", handleInvalid="keep")
-        for c, means in known.items()
-    ]
+    stages += [StringIndexerModel.from_labels(known[c].names, f"{c}_name", f"{c}_index", "keep") for c in known]
     if COMPACT in vectors:
-        levels = {f"{c}_level": _pick([*means.values(), mean_label], f"{c}_index") for c, means in known.items()}
+        levels = {f"{c}_level": _pick(known[c].levels, f"{c}_index") for c in known}
         stages += [adding_columns(levels), VectorAssembler(inputCols=[*scaled, *levels], outputCol=COMPACT)]
     if INDICATORS in vectors:
         slots = [f"{c}_slots" for c in known]
@@ -74,22 +82,25 @@ def adding_columns(expressions: dict[str, str]) -> SQLTransformer:
 
 def _common_categories(
     training: DataFrame, label: str, columns: Sequence[str], size: int, mean_label: float
-) -> dict[str, dict[str, float]]:
-    """For each column that has common categories, their names and mean labels."""
+) -> dict[str, _Categories]:
+    """The common categories of each column that has any."""
     common = (
         training.unpivot(label, list(columns), "feature", "category")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
-        .agg(F.count("*").alias("rows"), F.sum(label).alias("label_sum"))
+        .agg(F.count("*").alias("rows"), F.sum(F.col(label) - mean_label).alias("excess"))
         .where(F.col("rows") >= size * MIN_CATEGORY_SHARE)
     )
     known = {}
-    for feature, category, rows, label_sum in sorted(common.collect()):
-        mean = (label_sum + _PRIOR_ROWS * mean_label) / (rows + _PRIOR_ROWS)
-        known.setdefault(feature, {})[f"{feature}_{category}"] = mean
+    for feature, group in groupby(sorted(common.collect()), key=lambda row: row.feature):
+        _, categories, counts, excesses = zip(*group)
+        all_others = (size - sum(counts), -sum(excesses))
+        known[feature] = _Categories(
+            names=[f"{feature}_{category}" for category in categories],
+            levels=[mean_label + excess / (n + _PRIOR_ROWS) for n, excess in [*zip(counts, excesses), all_others]],
+        )
     return known
 
 
 def _pick(values: Sequence[float], index: str) -> str:
-    listed = ", ".join(f"double('{value!r}')" for value in values)
-    return f"array({listed})[int({index})]"
+    return f"array({', '.join(map(sql_double, values))})[int({index})]"

@@ -6,34 +6,47 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 
+def sql_double(value: float) -> str:
+    """`value` as SQL, to the last bit."""
+    return f"double('{value!r}')"
+
+
 class Scale(NamedTuple):
+    """The fitted figures of one feature. The methods give SQL, which can be saved inside a model."""
+
     mean: float
     deviation: float
+    lowest: float
+    highest: float
+
+    def z_score(self, value: str) -> str:
+        """The distance of `value` from the mean, in deviations."""
+        return f"({value} - {sql_double(self.mean)}) / {sql_double(self.deviation)}"
+
+    def within_range(self, value: str) -> str:
+        """`value` held within the fitted range, or the mean if it is missing."""
+        known = f"coalesce(nanvl({value}, NULL), {sql_double(self.mean)})"
+        return f"least(greatest({known}, {sql_double(self.lowest)}), {sql_double(self.highest)})"
 
 
 def fit_scales(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each `feature` with the `mean` and population `deviation` of its non-null values.
+    """Each `feature` with the mean, population deviation and range of its non-null values.
 
-    A feature that is constant gets a deviation of 1; one without values also gets a mean of 0.
+    A feature that is constant gets a deviation of 1; one without values counts as constantly 0.
     """
-    figures = [f"named_struct('mean', avg({c}), 'deviation', stddev_pop({c})) AS {c}" for c in features]
-    return (
-        rows.selectExpr(*figures)
-        .unpivot([], list(features), "feature", "scale")
-        .selectExpr("feature", "coalesce(scale.mean, 0) AS mean", "coalesce(nullif(scale.deviation, 0), 1) AS deviation")
-    )
+    figures = [
+        f"""struct(coalesce(avg({c}), 0) AS mean, coalesce(nullif(stddev_pop({c}), 0), 1) AS deviation,
+                   coalesce(min({c}), 0D) AS lowest, coalesce(max({c}), 0D) AS highest) AS {c}"""
+        for c in features
+    ]
+    return rows.selectExpr(*figures).unpivot([], list(features), "feature", "scale").select("feature", "scale.*")
 
 
 def load_scales(scales: DataFrame) -> dict[str, Scale]:
     """A fresh or saved table of `fit_scales`, which has one row per feature, as plain numbers."""
-    return {row.feature: Scale(row["mean"], row.deviation) for row in scales.collect()}
-
-
-def z_score(feature: str, scale: Scale) -> str:
-    """The SQL for a feature's distance from its mean, in deviations."""
-    return f"({feature} - double('{scale.mean!r}')) / double('{scale.deviation!r}')"
+    return {feature: Scale(*figures) for feature, *figures in scales.select("feature", *Scale._fields).collect()}
 
 
 def standardise(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Add the column `<feature>_z` for each of the `scales`. Null stays null."""
-    return rows.selectExpr("*", *(f"{z_score(feature, scale)} AS {feature}_z" for feature, scale in scales.items()))
+    return rows.selectExpr("*", *(f"{scale.z_score(feature)} AS {feature}_z" for feature, scale in scales.items()))

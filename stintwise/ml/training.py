@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from stintwise.ml.evaluation import error_metrics
 from stintwise.ml.models import ModelSpec, examples, fit
-from stintwise.runtime import checkpoint
+from stintwise.runtime import checkpoint, spread
 from stintwise.sources import files
 from stintwise.sources.output import Output
 
@@ -31,7 +31,7 @@ class TrainedModel:
 
     def predictions(self) -> DataFrame:
         """All labelled rows, with `is_test` and their predictions."""
-        return self.model.transform(self.examples)
+        return self.model.transform(spread(self.examples))
 
 
 def train(spec: ModelSpec, rows: DataFrame, output: Output) -> TrainedModel:

@@ -109,6 +109,20 @@ def accuracy_per_race(scored: DataFrame) -> DataFrame:
     return counts.withColumn("accuracy_pct", F.expr("100D * correct / total"))
 
 
+def position_errors(full: DataFrame, simple: DataFrame, results: DataFrame) -> DataFrame:
+    """By how many places two forecasts of each race miss on average, over the classified cars in both."""
+    compared = (
+        results.where("finish_position IS NOT NULL")
+        .join(full.selectExpr(*CAR, "predicted_position AS full_position"), CAR)
+        .join(simple.selectExpr(*CAR, "predicted_position AS simple_position"), CAR)
+    )
+    return compared.groupBy(*RACE).agg(
+        F.count("*").alias("cars"),
+        F.expr("avg(abs(full_position - finish_position)) AS forecast_error"),
+        F.expr("avg(abs(simple_position - finish_position)) AS simple_order_error"),
+    )
+
+
 def leaders_against_results(forecast: DataFrame, results: DataFrame, accuracy: DataFrame, places: int) -> DataFrame:
     """The first `places` of each forecast, with their `actual_position` and the race's `accuracy_pct`."""
     actual = results.selectExpr(*CAR, "finish_position AS actual_position")

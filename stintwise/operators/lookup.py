@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from stintwise.operators.groups import hot_groups
 from stintwise.runtime import broadcast_limit, checkpoint, group_limit
+from stintwise.schema import RACE
 from stintwise.validation import present
 
 # Bounds the broadcast list of hot keys. Any other key has under 1/10,000 of the rows and joins unsalted.
 _SALTED_KEYS = 10_000
 _MAX_SALTS = 65_536
 _ROW_IDS = ["doc_id", "msg_offset"]
+_LISTED_RACES = 1_000
 
 
 class Lookup:
@@ -61,6 +63,18 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return Lookup(summary, keys).attach(rows, how)
 
 
+def in_races_of(load: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` of the races that occur in `load`.
+
+    A few races are named in a filter, which lets a scan skip the files of all others. Many take a join.
+    """
+    races = load.select(*RACE).distinct()
+    listed = [row.race_id for row in races.take(_LISTED_RACES + 1)]
+    if len(listed) > _LISTED_RACES:
+        return attach(rows, races, RACE, "semi")
+    return rows.where(f"race_id IN ({', '.join(map(str, listed)) or 'NULL'})")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """About what the flat `table` takes as a hash table: a word per value, the texts, and the index."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]

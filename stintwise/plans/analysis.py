@@ -4,11 +4,14 @@ Its parts do not depend on each other, so they run side by side: the reports are
 boosted models are still working through their many short passes.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stintwise.ml import models
-from stintwise.ml.training import train
+from stintwise.ml.models import LAP_TIME_ENSEMBLE
+from stintwise.ml.training import TrainedModel, train
 from stintwise.operators.conversion import typed_laps
 from stintwise.operators.forecast import car_averages, leaders_against_results, order_by_average
 from stintwise.operators.messages import accepted_documents, decode_messages, rejected_messages, screened
@@ -24,10 +27,12 @@ from stintwise.sources.output import Output
 from stintwise.sources.store import open_store
 from stintwise.sources.tables import Tables
 from stintwise.sources.topic import Topic
-from stintwise.validation import require_laps, require_values
+from stintwise.validation import EmptyInputError, require_laps, require_values
 
 __all__ = ["full_analysis_from_store", "full_analysis_from_topic", "basic_analysis_from_topic"]
 
+_log = logging.getLogger(__name__)
+
 
 def full_analysis_from_store(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None, places: int = 10
@@ -38,7 +43,8 @@ def full_analysis_from_store(
     ranked = analyse(require_laps(typed_laps(documents)), tables, output)
     leaders = leaders_against_results(ranked, tables["race_results"], write_accuracy(ranked, tables, output), places)
     forecast = ["predicted_position", "theoretical_race_time", "gap_to_leader", "lap_time_mean", "lap_time_min"]
-    return output.table("forecast/leaders", leaders.select(*CAR, "team_name", *forecast, "actual_position", "accuracy_pct"))
+    report = leaders.select(*CAR, "team_name", *forecast, "actual_position", "accuracy_pct")
+    return output.table("forecast/leaders", report)
 
 
 def full_analysis_from_topic(
@@ -60,8 +66,8 @@ def basic_analysis_from_topic(
     *_, order = run_together(
         spark,
         lambda: write_exploration(laps, output),
-        lambda: train_forest(laps, output),
-        lambda: train_stint_degradation(laps, output),
+        lambda: _if_trainable(train_forest, laps, output),
+        lambda: _if_trainable(train_stint_degradation, laps, output),
         lambda: write_strategy_report(laps, output),
         lambda: output.table("forecast/order_by_average", order_by_average(car_averages(laps))),
     )
@@ -75,8 +81,8 @@ def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
         cleaned = write_clean_laps(laps, tables, output)
         run_together(
             output.spark,
-            lambda: train(models.LAP_TIME_ENSEMBLE, cleaned, output),
-            lambda: train_degradation(cleaned, output),
+            lambda: _if_trainable(partial(train, LAP_TIME_ENSEMBLE), cleaned, output),
+            lambda: _if_trainable(train_degradation, cleaned, output),
         )
 
     *_, ranked = run_together(
@@ -89,6 +95,14 @@ def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
     return ranked
 
 
+def _if_trainable(training: Callable[[DataFrame, Output], TrainedModel], laps: DataFrame, output: Output) -> None:
+    """Early in a race a model may have nothing to learn from yet, which is no reason to withhold the reports."""
+    try:
+        training(laps, output)
+    except EmptyInputError as error:
+        _log.warning("a model was not trained: %s", error)
+
+
 def _drain(topic: Topic, output: Output) -> DataFrame:
     """The topic's typed laps, with its broken messages quarantined.
 

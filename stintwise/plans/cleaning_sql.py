@@ -56,7 +56,9 @@ CLEAN_LAPS = f"""
     JOIN ({LAP_RATES}) USING (doc_id, race_id)"""
 
 _READ_VALUES = ", ".join(f"{number('doc.' + c)} AS {c}" for c in _COERCED)
-_UNREADABLE = " + ".join(f"(trim(coalesce(doc.{c}, ''), ' ') <> '' AND {number('doc.' + c)} IS NULL)::INT" for c in _COERCED)
+_UNREADABLE = " + ".join(
+    f"(trim(coalesce(doc.{c}, ''), ' ') <> '' AND {number('doc.' + c)} IS NULL)::INT" for c in _COERCED
+)
 
 COERCED_NUMBERS = f"SELECT doc_id, {_READ_VALUES}, {_UNREADABLE} AS unreadable FROM lap_docs doc"
 
@@ -66,8 +68,8 @@ PARSED_CLOCKS = r"""
                + try_cast(part.s AS DOUBLE) AS session_seconds,
            CASE WHEN regexp_full_match(lap_start_date, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
                 THEN try_cast(lap_start_date AS TIMESTAMP) END AS started_at
-    FROM (SELECT *, regexp_extract(session_time, '^(\d+) days (\d\d):(\d\d):(\d\d(?:\.\d{1,6})?)$', ['d', 'h', 'm', 's'])
-                        AS part
+    FROM (SELECT *, regexp_extract(session_time, '^(\d+) days (\d\d):(\d\d):(\d\d(?:\.\d{1,6})?)$',
+                                   ['d', 'h', 'm', 's']) AS part
           FROM lap_docs)"""
 
 MEDIAN_FILLED_LAPS = f"SELECT doc_id, race_id, {', '.join(_FILLED)}, filled FROM ({filled_laps(_FILLED)})"

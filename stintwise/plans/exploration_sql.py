@@ -8,7 +8,8 @@ _LAP_TIME_FIGURES = """
     stddev_samp(lap_time) AS lap_time_std"""
 
 FASTEST_DRIVERS = f"""
-    SELECT race_id, driver, row_number() OVER (PARTITION BY race_id ORDER BY round(avg(lap_time), 9), driver)::INT AS place,
+    SELECT race_id, driver,
+           row_number() OVER (PARTITION BY race_id ORDER BY round(avg(lap_time), 9), driver)::INT AS place,
            count(*) AS laps, {_LAP_TIME_FIGURES}
     FROM ({STORED_LAPS}) WHERE driver IS NOT NULL AND lap_time IS NOT NULL
     GROUP BY race_id, driver QUALIFY place <= 10"""
@@ -29,7 +30,8 @@ CAREER_FIGURES = f"""
 LAP_TIME_HISTOGRAM = f"""
     WITH times AS (SELECT race_id, lap_time AS x FROM ({STORED_LAPS}) WHERE lap_time IS NOT NULL),
     spans AS (
-        SELECT race_id, count(*) AS n, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
+        SELECT race_id, count(*) AS n, min(x) AS lo, max(x) AS hi,
+               quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr
         FROM times GROUP BY race_id),
     layout AS (
         SELECT *, CASE WHEN hi = lo THEN 1 WHEN iqr = 0 THEN ceil(log2(n)) + 1

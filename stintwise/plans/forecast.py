@@ -20,6 +20,7 @@ __all__ = [
     "race_results_overlay",
     "race_prediction_legacy",
     "prediction_accuracy",
+    "forecast_position_errors",
     "team_recent_form",
     "driver_pace_rating",
 ]
@@ -85,8 +86,14 @@ def race_prediction_legacy(spark: SparkSession, data_dir: str, *, output_dir: st
 def prediction_accuracy(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """For each race, how many of the official top six the forecast placed exactly."""
     tables = Tables(spark, data_dir)
-    times, _ = _race_times_and_weather(tables.laps(), tables)
-    return write_accuracy(forecast.with_finishing_order(times), tables, Output(spark, output_dir))
+    return write_accuracy(_forecast_of_store(tables), tables, Output(spark, output_dir))
+
+
+def forecast_position_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forecast is worth its inputs: its mean miss in places, beside that of the order by average."""
+    tables = Tables(spark, data_dir)
+    full, simple = run_together(spark, lambda: _forecast_of_store(tables), lambda: race_order_simple(spark, data_dir))
+    return forecast.position_errors(full, simple, tables["race_results"])
 
 
 def team_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +116,11 @@ def _race_times_and_weather(laps: DataFrame, tables: Tables, tyre_wear: bool = T
     return forecast.race_times(pace, tables["races"], weather), weather
 
 
+def _forecast_of_store(tables: Tables) -> DataFrame:
+    times, _ = _race_times_and_weather(tables.laps(), tables)
+    return forecast.with_finishing_order(times)
+
+
 def _overlaid_forecast(laps: DataFrame, tables: Tables, tyre_wear: bool = True) -> DataFrame:
     times, _ = _race_times_and_weather(laps, tables, tyre_wear)
     return forecast.with_finishing_order(forecast.with_official_times(times, tables["race_results"]))

@@ -9,8 +9,9 @@ from stintwise.plans.weather_sql import RACE_WEATHER
 def ranked(cars: str) -> str:
     """SQL for `cars` with their position and gap by theoretical race time."""
     return f"""
-        SELECT *, row_number() OVER (PARTITION BY race_id ORDER BY round(theoretical_race_time, 9) NULLS LAST, driver)::INT
-                      AS predicted_position,
+        SELECT *,
+               row_number() OVER (PARTITION BY race_id ORDER BY round(theoretical_race_time, 9) NULLS LAST, driver)::INT
+                   AS predicted_position,
                theoretical_race_time - min(theoretical_race_time) OVER (PARTITION BY race_id) AS gap_to_leader
         FROM ({cars})"""
 
@@ -36,8 +37,10 @@ def race_times(pace: str) -> str:
     """SQL for a `pace` summary with the parts and the sum of each car's race time."""
     return f"""
         SELECT * EXCLUDE (n, per_lap), lap_time_mean * n AS base_time, n * per_lap AS weather_impact,
-               degradation_rate_mean * n * (n + 1) / 4 AS degradation_impact, lap_time_std * n * 0.3 AS consistency_impact,
-               (team_performance - 1) * 2::DOUBLE AS team_impact, (driver_performance - 1) * 1.5::DOUBLE AS driver_impact,
+               degradation_rate_mean * n * (n + 1) / 4 AS degradation_impact,
+               lap_time_std * n * 0.3 AS consistency_impact,
+               (team_performance - 1) * 2::DOUBLE AS team_impact,
+               (driver_performance - 1) * 1.5::DOUBLE AS driver_impact,
                base_time + weather_impact + degradation_impact + consistency_impact + team_impact + driver_impact
                    AS theoretical_race_time
         FROM (SELECT pace.*, coalesce(total_laps, 58) AS n, coalesce(impact_per_lap, 0) AS per_lap
@@ -99,6 +102,13 @@ FORECAST_ACCURACY = f"""
     FROM race_results LEFT JOIN forecast USING (race_id, driver)
     WHERE finish_position BETWEEN 1 AND 6 AND race_id IN (SELECT race_id FROM forecast) GROUP BY race_id"""
 
+POSITION_ERRORS = f"""
+    SELECT race_id, count(*) AS cars, avg(abs(forecast.predicted_position - finish_position)) AS forecast_error,
+           avg(abs(by_average.predicted_position - finish_position)) AS simple_order_error
+    FROM race_results JOIN ({FORECAST}) forecast USING (race_id, driver)
+    JOIN ({ORDER_BY_AVERAGE}) by_average USING (race_id, driver)
+    WHERE finish_position IS NOT NULL GROUP BY race_id"""
+
 RECENT_TEAM_FORM = """
     SELECT *, count(*) OVER recent::INT AS races_counted, avg(best_position) OVER recent AS recent_form
     FROM (SELECT team, race_id, starts_at, min(finish_position) AS best_position

@@ -35,7 +35,12 @@ __all__ = [
 
 
 def stream_dedupe_laps(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep a table with the latest version of each lap, and quarantine messages that belong to no lap."""
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
@@ -45,7 +50,12 @@ def stream_dedupe_laps(
 
 
 def stream_enrich_laps(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append each arriving lap to a table, with its circuit, team, ranks and sector shares."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
@@ -74,7 +84,12 @@ def stream_score_lap_times(
 
 
 def stream_stint_stats(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep running statistics of every stint."""
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
@@ -82,7 +97,12 @@ def stream_stint_stats(
 
 
 def stream_pace_windows(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Follow each race's pace in five-minute windows of the time at which laps began."""
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
@@ -90,7 +110,12 @@ def stream_pace_windows(
 
 
 def stream_pit_stops(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Report each pit stop once its entry and its exit have arrived, in either order."""
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
@@ -98,7 +123,12 @@ def stream_pit_stops(
 
 
 def stream_race_order(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep a predicted order of every race, by average lap time."""
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
@@ -106,7 +136,12 @@ def stream_race_order(
 
 
 def stream_tyre_degradation(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each stint's tyre degradation rate current during a race."""
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()

@@ -23,7 +23,8 @@ STINT_STATISTICS = f"""
 
 PACE_WINDOWS = rf"""
     SELECT race_id, time_bucket(INTERVAL 5 MINUTES, try_cast(lap_start_date AS TIMESTAMP)) AS window_start,
-           count(*) AS laps, count(lap_time) AS timed_laps, avg(lap_time) AS avg_lap_time, min(lap_time) AS best_lap_time
+           count(*) AS laps, count(lap_time) AS timed_laps, avg(lap_time) AS avg_lap_time,
+           min(lap_time) AS best_lap_time
     FROM ({SENT_LAPS})
     WHERE regexp_full_match(lap_start_date, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?')
       AND window_start IS NOT NULL

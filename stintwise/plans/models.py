@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.ml import models
 from stintwise.ml.categories import learn_slots, with_slots
@@ -17,6 +18,7 @@ from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import CAR, RACE, REQUIRED_COLUMNS, SECTOR_RATIOS, SECTOR_TIMES, TYRE_SET
 from stintwise.sources.output import Output
 from stintwise.sources.tables import Tables
+from stintwise.validation import present
 
 __all__ = [
     "lap_time_ensemble_model",
@@ -41,7 +43,7 @@ _LAP_AND_LABEL = ["doc_id", f"{MEASURED_LAP_TIME} AS lap_time", "is_test"]
 
 def train_forest(laps: DataFrame, output: Output) -> TrainedModel:
     """Train the simple lap time model on typed `laps`, after filling their gaps."""
-    return train(models.LAP_TIME_FOREST, filled_laps(laps.select("doc_id", *_FOREST_SOURCES)), output)
+    return train(models.LAP_TIME_FOREST, filled_laps(_narrowed(laps, _FOREST_SOURCES)), output)
 
 
 def train_degradation(cleaned: DataFrame, output: Output) -> TrainedModel:
@@ -68,7 +70,7 @@ def lap_time_ensemble_model(spark: SparkSession, data_dir: str, *, output_dir: s
 
 def lap_time_forest_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the lap time model that needs only what is known before a lap is driven."""
-    laps = Tables(spark, data_dir).laps(REQUIRED_COLUMNS["lap_time_model"])
+    laps = Tables(spark, data_dir).laps(REQUIRED_COLUMNS["lap_time_model"], optional=_FOREST_SOURCES)
     return train_forest(laps, Output(spark, output_dir)).predictions().selectExpr(*_LAP_AND_LABEL, "prediction")
 
 
@@ -101,7 +103,8 @@ def score_new_laps(
 ) -> DataFrame:
     """Score the downloaded laps with a saved lap time ensemble, which is trained on the store unless given."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    laps = typed_session_laps(tables["session_laps"]).selectExpr(*_ENSEMBLE_SOURCES, "struct(driver, lap_number) AS own")
+    unfilled = F.struct("driver", "lap_number").alias("own")
+    laps = typed_session_laps(tables["session_laps"]).select(*_ENSEMBLE_SOURCES, unfilled)
     ensemble, featured = run_together(
         spark, lambda: PipelineModel.load(model or _train_ensemble(tables, output).path), lambda: featured_laps(laps)
     )
@@ -137,10 +140,14 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_ensemble(tables: Tables, output: Output) -> TrainedModel:
-    laps = tables.laps(REQUIRED_COLUMNS["lap_time_model"]).select("doc_id", *_ENSEMBLE_SOURCES)
-    return train(models.LAP_TIME_ENSEMBLE, featured_laps(laps), output)
+    laps = tables.laps(REQUIRED_COLUMNS["lap_time_model"], optional=_ENSEMBLE_SOURCES)
+    return train(models.LAP_TIME_ENSEMBLE, featured_laps(_narrowed(laps, _ENSEMBLE_SOURCES)), output)
 
 
 def _clean_and_train_degradation(tables: Tables, output: Output) -> TrainedModel:
-    laps = tables.laps().select("doc_id", *_DEGRADATION_SOURCES)
+    laps = _narrowed(tables.laps(optional=SECTOR_TIMES), _DEGRADATION_SOURCES)
     return train_degradation(clean(laps, tables["drivers"], tables["teams"]), output)
+
+
+def _narrowed(laps: DataFrame, sources: list[str]) -> DataFrame:
+    return laps.select("doc_id", *present(laps, sources))

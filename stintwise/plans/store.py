@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stintwise.operators import deliveries
 from stintwise.operators.conversion import typed_laps
+from stintwise.operators.lookup import in_races_of
 from stintwise.operators.messages import accepted_laps, decode_messages, message_laps, rejected_messages, screened
 from stintwise.operators.profiling import field_profile, runnable_analyses
 from stintwise.plans.messages import lap_topic
@@ -94,6 +95,7 @@ def upsert_lap_store(
     with cached(screened(typed_laps(decode_messages(load)), deliveries.HAS_LAP_KEY)) as decoded:
         quarantine.upsert(rejected_messages(decoded))
         sent = deliveries.latest_laps(accepted_laps(decoded), "msg_offset")
-        matched = sent.join(table.read().selectExpr(*LAP, "'replaced' AS origin"), LAP, "left")
+        known = in_races_of(decoded, table.read().selectExpr(*LAP, "'replaced' AS origin"))
+        matched = sent.join(known, LAP, "left")
         table.upsert(matched.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin"))
     return table.read().select(*LAP, "stint", "compound", "lap_time", "origin")

@@ -50,7 +50,8 @@ MISSING_LAP_RANGES = f"""
     WITH seen AS (
         SELECT DISTINCT race_id, driver, lap_number::BIGINT AS lap FROM ({STORED_LAPS})
         WHERE driver IS NOT NULL AND lap_number BETWEEN 1 AND 1000000 AND lap_number = floor(lap_number)),
-    expected AS (SELECT race_id, driver, unnest(generate_series(1, max(lap))) AS lap FROM seen GROUP BY race_id, driver),
+    expected AS (
+        SELECT race_id, driver, unnest(generate_series(1, max(lap))) AS lap FROM seen GROUP BY race_id, driver),
     absent AS (
         SELECT *, lap - row_number() OVER (PARTITION BY race_id, driver ORDER BY lap) AS run
         FROM (SELECT * FROM expected EXCEPT SELECT * FROM seen))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from stintwise.operators import degradation, pits, stints
 from stintwise.operators.distributions import box_statistics
+from stintwise.operators.lookup import in_races_of
 from stintwise.operators.messages import message_laps
+from stintwise.operators.planning import stop_plans
 from stintwise.plans.messages import lap_topic
 from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import RACE, REQUIRED_COLUMNS, TYRE_SET
@@ -26,6 +28,7 @@ __all__ = [
     "pit_performance",
     "pit_stop_durations",
     "fastest_pit_drivers",
+    "pit_stop_plan",
 ]
 
 
@@ -67,7 +70,7 @@ def refresh_stint_analysis(
     last_message = F.max("msg_offset").alias("msg_offset")
     load = table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset")
     added = checkpoint(stints.stint_totals(message_laps(load, REQUIRED_COLUMNS["stint_degradation"]), last_message))
-    touched = table.read().join(added, TYRE_SET, "semi")
+    touched = in_races_of(added, table.read()).join(added, TYRE_SET, "semi")
     table.upsert(stints.merge_stint_totals(touched.unionByName(added), last_message))
     return stints.stint_table(table.read()).withColumn("refreshed", F.isnotnull("msg_offset")).drop("msg_offset")
 
@@ -125,5 +128,13 @@ def fastest_pit_drivers(spark: SparkSession, data_dir: str, *, places: int = 10)
     return pits.quickest_by_season(pit_stop_durations(spark, data_dir), Tables(spark, data_dir)["races"], places)
 
 
+def pit_stop_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stops lose the least time at each circuit and distance, by its measured tyre wear and pit time."""
+    rates, stops = run_together(
+        spark, lambda: degradation_by_circuit(spark, data_dir), lambda: pit_stop_durations(spark, data_dir)
+    )
+    return stop_plans(rates, stops, Tables(spark, data_dir)["races"])
+
+
 def _length_boxes(stint_table: DataFrame) -> DataFrame:
     return box_statistics(stint_table, "compound", "stint_length", count_name="stints")

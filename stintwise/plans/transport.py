@@ -130,6 +130,6 @@ def load_season_sessions(
 
 
 def _ingest_into(output: Output, topic: str) -> DataFrame:
-    store = output.path("store")
-    ingest_topic(output.spark, topic, store, output.path("progress/ingest"), quarantine=output.path("quarantine/ingest"))
+    store, quarantine = output.path("store"), output.path("quarantine/ingest")
+    ingest_topic(output.spark, topic, store, output.path("progress/ingest"), quarantine=quarantine)
     return typed_laps(open_store(output.spark, store).read())

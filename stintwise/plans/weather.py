@@ -6,6 +6,7 @@ from stintwise.functions.weather import DEFAULT_WEATHER
 from stintwise.operators.conversion import race_day_epochs
 from stintwise.operators.pace import weather_pace
 from stintwise.operators.weather import flatten_reports, weather_at_start, with_impact
+from stintwise.runtime import spread
 from stintwise.sources.tables import Tables
 
 __all__ = ["weather_flatten", "weather_impact", "race_weather", "pace_by_weather", "race_date_epoch"]
@@ -16,7 +17,7 @@ DEFAULT_RUN_TIME = 1_735_689_600
 
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed weather answers as plain columns, with a default record for the failed ones."""
-    return flatten_reports(Tables(spark, data_dir)["weather_reports"])
+    return flatten_reports(spread(Tables(spark, data_dir)["weather_reports"]))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's weather, from overrides, the last report before its start or defaults, and its cost per lap."""
     tables = Tables(spark, data_dir)
-    return weather_at_start(tables["races"], tables["weather_reports"], tables["weather_overrides"], tables["circuits"])
+    reports = spread(tables["weather_reports"])
+    return weather_at_start(tables["races"], reports, tables["weather_overrides"], tables["circuits"])
 
 
 def pace_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ FLAT_REPORTS = f"""
     FROM readings"""
 
 REPORT_IMPACTS = f"""
-    SELECT report_id, circuit, temperature_impact, rain_impact, wind_impact, humidity_impact, sensitivity, impact_per_lap
+    SELECT report_id, circuit, temperature_impact, rain_impact, wind_impact, humidity_impact, sensitivity,
+           impact_per_lap
     FROM ({with_impact(FLAT_REPORTS)})"""
 
 _SETTLED_WEATHER = f"""
@@ -54,7 +55,8 @@ _SETTLED_WEATHER = f"""
     QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY observed_at DESC, report_id DESC) = 1"""
 
 RACE_WEATHER = f"""
-    SELECT race_id, circuit, report_id, temperature, humidity, wind_speed, precipitation, weather_condition, impact_per_lap
+    SELECT race_id, circuit, report_id, temperature, humidity, wind_speed, precipitation, weather_condition,
+           impact_per_lap
     FROM ({with_impact(_SETTLED_WEATHER)})"""
 
 PACE_BY_WEATHER = f"""

@@ -17,10 +17,14 @@ _SCHEMA = (
 def with_archive_folders(sessions: DataFrame, races: DataFrame) -> DataFrame:
     """Add each lap's calendar entry and its `ARCHIVE_FOLDERS`, which are null for an unlisted race."""
     listed = attach(sessions, races.select(*RACE, "season", "event_name", "session_code"), RACE)
-    return listed.withColumns({"event": _folder_name(F.col("event_name")), "session": _folder_name(F.col("session_code"))})
+    return listed.withColumns(
+        {"event": _folder_name(F.col("event_name")), "session": _folder_name(F.col("session_code"))}
+    )
 
 
-def load_sessions(spark: SparkSession, path: str, season: int, session_code: str, event: str | None = None) -> DataFrame:
+def load_sessions(
+    spark: SparkSession, path: str, season: int, session_code: str, event: str | None = None
+) -> DataFrame:
     """The archived laps of one season and session code, of one event or of all."""
     laps = spark.read.schema(_SCHEMA).parquet(path).where(F.col("season") == season)
     laps = laps.where(_is_filed_as("session", "session_code", session_code))

@@ -46,6 +46,15 @@ class BatchFolder:
         return target
 
 
+def last_offset(spark: SparkSession, paths: Sequence[str], column: str) -> int | None:
+    """The highest value of a `column` that rises along `paths`, from the last of them that has any."""
+    for path in reversed(paths):
+        offsets = spark.read.schema(f"{column} bigint").parquet(path, recursiveFileLookup=True)
+        if (last := offsets.agg(F.max(column)).first()[0]) is not None:
+            return last
+    return None
+
+
 class KeyedTable:
     """A table with one row per key, whose upserts cost as much as the change and not as the table.
 
@@ -81,8 +90,8 @@ class KeyedTable:
         return self._newest_rows().where("NOT _removed").drop("_version", "_removed")
 
     def unseen(self, rows: DataFrame, offset: str) -> DataFrame:
-        """The `rows` whose `offset` is beyond the highest one in the table's column of that name."""
-        reached = self._all_rows().selectExpr(f"max({offset})").first()[0]
+        """The `rows` whose `offset` is beyond the last one that was merged into the table's column of that name."""
+        reached = last_offset(self.spark, self._current_paths(), offset)
         return rows if reached is None else rows.where(f"{offset} > {reached}")
 
     def superseded_paths(self) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.schema import FLAG_COLUMNS, MESSAGE_KEYS, UNKEYED_RACE
 from stintwise.sources.batches import BatchFolder
-from stintwise.sources.tables import read_table, require_stored_columns
+from stintwise.sources.tables import read_documents
 
 # In a collection, the lap fields go by their message keys.
 COLLECTION_SCHEMA = "_id string, race_id bigint, " + ", ".join(
@@ -24,8 +24,7 @@ class FolderStore:
 
     def read(self, required: Sequence[str] = ()) -> DataFrame:
         """All documents, after checking that the files have the `required` columns."""
-        require_stored_columns(self.spark, self.path, required)
-        return read_table(self.spark, "lap_docs", self.path)
+        return read_documents(self.spark, self.path, required)
 
     def insert(self, documents: DataFrame, token: str | None = None) -> None:
         """Add all `documents` or none. A batch with a `token` is added only once."""

@@ -44,12 +44,22 @@ def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     )
 
 
-def require_stored_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
-    """Raise `MissingColumnsError` for those of `columns` that none of the Parquet files at `path` has."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    # One footer usually settles it; all of them are read only to confirm a failure.
-    if columns and not set(columns) <= set(reader.parquet(path).columns):
-        require_columns(reader.option("mergeSchema", "true").parquet(path), columns, path)
+def read_documents(
+    spark: SparkSession, path: str, required: Sequence[str] = (), optional: Sequence[str] = ()
+) -> DataFrame:
+    """The stored laps at `path`, checked against what the files really hold.
+
+    A `required` column that all files lack raises `MissingColumnsError`. An `optional` one is left
+    out, so that later steps skip what depends on it.
+    """
+    absent = {*required, *optional}
+    # One footer usually settles it; all of them are read only to confirm that a column is absent.
+    for all_footers in (False, True):
+        if absent:
+            absent -= set(spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=all_footers).columns)
+    documents = read_table(spark, "lap_docs", path).drop(*absent)
+    require_columns(documents, required, path)
+    return documents
 
 
 class Tables:
@@ -65,7 +75,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path(name))
 
-    def laps(self, required: Sequence[str] = ()) -> DataFrame:
-        """The stored laps, typed, after checking that the store has the `required` columns."""
-        require_stored_columns(self.spark, self.path("lap_docs"), required)
-        return typed_laps(self["lap_docs"])
+    def laps(self, required: Sequence[str] = (), optional: Sequence[str] = ()) -> DataFrame:
+        """The stored laps, typed. See `read_documents`."""
+        return typed_laps(read_documents(self.spark, self.path("lap_docs"), required, optional))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintwise.runtime import spread
 from stintwise.schema import UNKEYED_RACE
 from stintwise.sources import files
-from stintwise.sources.batches import BatchFolder
+from stintwise.sources.batches import BatchFolder, last_offset
 from stintwise.sources.tables import read_table, stream_table
 
 BATCH_MESSAGES = "spark.stintwise.batchMessages"
@@ -48,11 +48,8 @@ class FolderTopic:
     def _next_offset(self) -> int:
         """One past the last offset: in the newest batch that has messages, or in files put here by others."""
         whole_topic = [self.path] if files.names_starting_with(self.spark, self.path, "") else []
-        for path in [*reversed(self._folder.batches().values()), *whole_topic]:
-            last = read_table(self.spark, "lap_messages", path).selectExpr("max(msg_offset)").first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+        last = last_offset(self.spark, [*whole_topic, *self._folder.batches().values()], "msg_offset")
+        return 0 if last is None else last + 1
 
 
 class KafkaTopic:

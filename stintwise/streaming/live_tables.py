@@ -17,7 +17,7 @@ from stintwise.operators.degradation import DEGRADATION_COLUMNS, stint_slopes
 from stintwise.operators.deliveries import HAS_LAP_KEY, latest_laps
 from stintwise.operators.forecast import car_averages, order_by_average
 from stintwise.operators.groups import newest
-from stintwise.operators.lookup import attach
+from stintwise.operators.lookup import in_races_of
 from stintwise.operators.messages import accepted_laps, decode_messages, message_laps, rejected_messages, screened
 from stintwise.operators.pits import settle_exits
 from stintwise.operators.stints import stint_statistics
@@ -29,8 +29,6 @@ from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.streaming.runner import StreamRunner
 
 PACE_WINDOW = "5 minutes"
-# Up to this many races of a batch are named in a filter, which lets a scan skip the files of all others.
-_LISTED_RACES = 1_000
 
 
 def start_deduplication(
@@ -109,7 +107,7 @@ def start_race_order(messages: DataFrame, table: KeyedTable, runner: StreamRunne
     def rank_again(changed: DataFrame) -> None:
         cars = checkpoint(changed)
         if table.exists():
-            rivals = _in_races_of(cars, table.read()).join(cars, CAR, "anti")
+            rivals = in_races_of(cars, table.read()).join(cars, CAR, "anti")
             cars = rivals.select(*cars.columns).unionByName(cars)
         table.upsert(order_by_average(cars))
 
@@ -129,7 +127,7 @@ def start_tyre_degradation(messages: DataFrame, table: KeyedTable, runner: Strea
     def measure_again(batch: DataFrame, token: str) -> None:
         written = history.append(batch.sortWithinPartitions(*RACE), token)
         arrived, so_far = (spark.read.schema(batch.schema).parquet(path) for path in (written, history.path))
-        table.upsert(stint_slopes(_in_races_of(arrived, so_far)), removed="degradation_rate IS NULL")
+        table.upsert(stint_slopes(in_races_of(arrived, so_far)), removed="degradation_rate IS NULL")
 
     return runner.on_new_rows(message_laps(messages, DEGRADATION_COLUMNS), measure_again)
 
@@ -142,11 +140,3 @@ def start_circuit_weather(
     return runner.on_updates(
         latest, lambda changed: table.upsert(with_impact(changed, circuits).select(*latest.columns, "impact_per_lap"))
     )
-
-
-def _in_races_of(batch: DataFrame, rows: DataFrame) -> DataFrame:
-    races = batch.select(*RACE).distinct()
-    listed = [row.race_id for row in races.take(_LISTED_RACES + 1)]
-    if len(listed) > _LISTED_RACES:
-        return attach(rows, races, RACE, "semi")
-    return rows.where(f"race_id IN ({', '.join(map(str, listed)) or 'NULL'})")

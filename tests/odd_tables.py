@@ -137,7 +137,9 @@ def odd_tables() -> dict[str, list[dict]]:
             {"race_id": 99, "wind_speed": 30.0},
         ],
         "circuits": _rows("circuits", ("North", 50.0, 6.0, 1.5), ("South", -37.0, 145.0, None)),
-        "teams": _rows("teams", ("Alpha", 1, [1, None, 2, 2, 9, 4]), ("Beta", 4, [None]), ("", 9, []), ("aaa", 2, None)),
+        "teams": _rows(
+            "teams", ("Alpha", 1, [1, None, 2, 2, 9, 4]), ("Beta", 4, [None]), ("", 9, []), ("aaa", 2, None)
+        ),
         "drivers": _rows("drivers", ("AAA", "Alpha", 1), ("BBB", "Beta", None), ("CCC", "Unlisted", 3)),
     }
 

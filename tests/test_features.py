@@ -51,9 +51,10 @@ def test_one_hot_slots(spark, data_dir, tmp_path):
     stored = run_sql("SELECT driver, compound FROM lap_docs", data_dir).df()
     categories = [(feature, value) for feature in stored for value in sorted(stored[feature].dropna().unique())]
     slots = {category: slot for slot, category in enumerate(categories)}
+    sent = run_sql(f"SELECT msg_offset, driver, compound FROM ({SENT_LAPS})", data_dir).fetchall()
     expected = [
         (offset, driver, compound, slots.get(("driver", driver)), slots.get(("compound", compound)), len(slots))
-        for offset, driver, compound in run_sql(f"SELECT msg_offset, driver, compound FROM ({SENT_LAPS})", data_dir).fetchall()
+        for offset, driver, compound in sent
     ]
     assert_same_rows(models.one_hot_encode(spark, data_dir, output_dir=str(tmp_path)).collect(), expected)
     assert {tuple(row[:2]): row.slot for row in spark.read.parquet(f"{tmp_path}/category_slots").collect()} == slots

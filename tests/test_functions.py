@@ -51,7 +51,8 @@ def test_a_clock_is_written_without_a_zero_fraction(spark):
 
 
 def test_wall_times_must_be_real_and_ignore_the_session_zone(spark):
-    cases = {"2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30), "2024-02-29 23:59:59.12": datetime(2024, 2, 29, 23, 59, 59, 120000)}
+    cases = {"2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30)}
+    cases |= {"2024-02-29 23:59:59.12": datetime(2024, 2, 29, 23, 59, 59, 120000)}
     cases |= dict.fromkeys([None, "NaT", "2023-02-30 14:05:09", "2023-03-12 24:00:00", "2023-03-12 23:59:60"])
     cases |= dict.fromkeys(["2023-03-12", "2023-03-12T02:30:00", "2023-03-12 02:30:00Z", "0000-01-01 00:00:00"])
     assert evaluate(spark, clocks.parse_wall_time, cases) == cases

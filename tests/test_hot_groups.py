@@ -29,17 +29,21 @@ def largest_task(rows, *computed: str) -> int:
 
 def test_quantiles_equal_numpy(spark, any_size):
     dice = random.Random(1)
-    rows = [("hot", dice.choice([None, 5.0, dice.random()]), dice.gauss(0, 1e6), dice.randint(1, 3)) for _ in range(300)]
+    rows = [
+        ("hot", dice.choice([None, 5.0, dice.random()]), dice.gauss(0, 1e6), dice.randint(1, 3)) for _ in range(300)
+    ]
     rows += [(None, float(n), None, 1) for n in range(21)]
     rows += [("equal", 0.1, -0.0, 2)] * 12 + [("empty", None, None, 1)] * 12 + [("one", 7.0, None, 1)]
-    wanted = {"least": Quantile("a", 0), "cutoff": Quantile("a", 0.95), "most": Quantile("a", 1), "mid": Quantile("b", 0.5)}
+    wanted = {"least": Quantile("a", 0), "cutoff": Quantile("a", 0.95), "most": Quantile("a", 1)}
+    wanted["middle"] = Quantile("b", 0.5)
 
     def brute_force(key, quantile):
         values = [row["?ab".index(quantile.column)] for row in rows if row[0] == key for _ in range(row[3])]
         known = [value for value in values if value is not None]
         return float(np.quantile(known, quantile.fraction)) if known else None
 
-    result = exact_quantiles(frame(spark, rows, "key string, a double, b double, times bigint"), ["key"], wanted, "times")
+    table = frame(spark, rows, "key string, a double, b double, times bigint")
+    result = exact_quantiles(table, ["key"], wanted, "times")
     expected = [(key, *(brute_force(key, q) for q in wanted.values())) for key in {row[0] for row in rows}]
     assert_same_rows(result.collect(), expected)
 
@@ -51,7 +55,8 @@ def test_a_quantile_between_equal_values_is_exactly_that_value(spark, any_size):
 
 def test_running_values_equal_a_scan_in_order(spark, any_size):
     dice = random.Random(2)
-    rows = [(dice.choice(["hot", "hot", None, f"k{n % 40}"]), n, dice.choice([None, dice.random()])) for n in range(400)]
+    keys = [dice.choice(["hot", "hot", None, f"k{n % 40}"]) for n in range(400)]
+    rows = [(key, step, dice.choice([None, dice.random()])) for step, key in enumerate(keys)]
     groups, expected = defaultdict(list), []
     for row in reversed(rows):
         groups[row[0]].append(row)
@@ -76,7 +81,8 @@ def test_lookup_matches_null_keys_and_neither_loses_nor_doubles_rows(spark, any_
     rows = [(number, *key) for number, key in enumerate(keys)]
     names = {(1.0, "a"): "hot", (None, "a"): "null", (0.0, "a"): "zero", (2.0, None): "cold", (9.0, "z"): "unused"}
     table = frame(spark, rows, "doc_id bigint, x double, y string")
-    lookup = Lookup(frame(spark, [(*key, name) for key, name in names.items()], "x double, y string, name string"), "xy")
+    summary = frame(spark, [(*key, name) for key, name in names.items()], "x double, y string, name string")
+    lookup = Lookup(summary, ["x", "y"])
 
     assert_same_rows(lookup.attach(table).collect(), [(*row, names.get(row[1:])) for row in rows])
     assert_same_rows(lookup.attach(table, "semi").collect(), [row for row in rows if row[1:] in names])

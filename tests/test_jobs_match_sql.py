@@ -13,6 +13,8 @@ from stintwise.plans import (
     live_sql,
     messages,
     messages_sql,
+    models,
+    models_sql,
     store,
     store_sql,
     strategy,
@@ -67,6 +69,7 @@ EXPECTED = {
     strategy.pit_performance: strategy_sql.SAME_LAP_PIT_FIGURES,
     strategy.pit_stop_durations: strategy_sql.PIT_STOPS,
     strategy.fastest_pit_drivers: strategy_sql.QUICKEST_PIT_DRIVERS,
+    strategy.pit_stop_plan: strategy_sql.STOP_PLANS,
     weather.weather_flatten: weather_sql.FLAT_REPORTS,
     weather.weather_impact: weather_sql.REPORT_IMPACTS,
     weather.race_weather: weather_sql.RACE_WEATHER,
@@ -78,8 +81,12 @@ EXPECTED = {
     forecast.race_results_overlay: forecast_sql.OVERLAID_FORECAST,
     forecast.race_prediction_legacy: forecast_sql.LEGACY_FORECAST,
     forecast.prediction_accuracy: forecast_sql.FORECAST_ACCURACY,
+    forecast.forecast_position_errors: forecast_sql.POSITION_ERRORS,
     forecast.team_recent_form: forecast_sql.RECENT_TEAM_FORM,
     forecast.driver_pace_rating: forecast_sql.PACE_RATINGS,
+    models.standardise_features: models_sql.STANDARDISED_FEATURES,
+    models.one_hot_encode: models_sql.CATEGORY_SLOTS,
+    models.regression_metrics: models_sql.BASELINE_ERRORS,
     live.stream_dedupe_laps: live_sql.LATEST_LAPS,
     live.stream_enrich_laps: live_sql.ENRICHED_LAPS,
     live.stream_stint_stats: live_sql.STINT_STATISTICS,

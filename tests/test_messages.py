@@ -46,8 +46,8 @@ def test_published_payloads_equal_plain_python_encoding(spark, data_dir):
 
 def test_a_lap_is_exactly_one_standard_json_object(spark):
     laps = ["{}", ' {"Driver": "A"}\r\n', '{"Driver": "A", "Driver": "B"}', '{"_seal": 1}', '{"a": {"b": [1, "}"]}}']
-    others = [*BROKEN_PAYLOADS, '""', "{},{}", "{}]", "{},{}]", "{}}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}']
-    others += ['{"a": "tab\there"}', r'{"a": "\q"}', '{"a": 1} // note', '{},{"_seal": "1"}]']
+    others = [*BROKEN_PAYLOADS, '""', "{},{}", "{}]", "{},{}]", "{}}", "{'a': 1}", '{"a": NaN}']
+    others += ['{"a": 1,}', '{"a": 01}', '{"a": "tab\there"}', r'{"a": "\q"}', '{"a": 1} // note', '{},{"_seal": "1"}]']
     decoded = decode_messages(topic_of(spark, laps + others)).collect()
     assert {row.payload: row.is_lap for row in decoded} == dict.fromkeys(laps, True) | dict.fromkeys(others, False)
 
@@ -69,13 +69,14 @@ def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
 
 
 def test_a_fault_has_the_first_reason_that_applies(spark):
+    two_bad_numbers = '{"Driver": " ", "LapNumber": "1", "Stint": true, "Distance": "1d", "LapTime": " "}'
     cases = {
         None: ("empty", None),
         " \t\n": ("empty", None),
         '{"Driver": "A"': ("malformed", None),
         '{"Driver": "", "LapNumber": 1, "LapTime": "1d"}': ("no_lap_key", None),
         '{"Driver": "A", "LapNumber": "nan"}': ("no_lap_key", None),
-        '{"Driver": " ", "LapNumber": "1", "Stint": true, "Distance": "1d", "LapTime": " "}': ("bad_number", "Distance,Stint"),
+        two_bad_numbers: ("bad_number", "Distance,Stint"),
     }
     sound = '{"Driver": "A", "LapNumber": 1, "LapTime": null, "Extra": "1d"}'
     faults = message_faults(topic_of(spark, [*cases, sound])).collect()
@@ -84,7 +85,7 @@ def test_a_fault_has_the_first_reason_that_applies(spark):
 
 def test_the_census_counts_a_repeated_key_once_by_its_last_value(spark):
     census = field_census(topic_of(spark, ['{"Stint": 1, "": [], "Stint": ""}', '{"Stint": null}', '{"Stint": "2"}']))
-    assert sorted(map(tuple, census.collect())) == [("", False, 1, 0, 0, 0, 0, 0, 1), ("Stint", True, 3, 0, 1, 1, 0, 1, 0)]
+    assert sorted(census.collect()) == [("", False, 1, 0, 0, 0, 0, 0, 1), ("Stint", True, 3, 0, 1, 1, 0, 1, 0)]
 
 
 def test_a_payload_is_parsed_once_however_the_laps_are_filtered(spark):

@@ -7,7 +7,15 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from stintwise.ml.models import LAP_TIME_ENSEMBLE, LAP_TIME_FOREST, ModelSpec, examples, fit, top_features, with_residual
+from stintwise.ml.models import (
+    LAP_TIME_ENSEMBLE,
+    LAP_TIME_FOREST,
+    ModelSpec,
+    examples,
+    fit,
+    top_features,
+    with_residual,
+)
 from stintwise.ml.preparation import INDICATORS, indicator_names
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.operators.cleaning import featured_laps
@@ -115,7 +123,8 @@ def test_the_saved_tyre_model_has_its_full_size_and_names_its_top_features(spark
 
 def test_the_saved_ensemble_scores_new_sessions(spark, trained, data_dir, sample_dir, output_dir):
     scored = models.score_new_laps(spark, data_dir, model=f"{output_dir}/models/lap_time_ensemble/model")
-    laps = """SELECT race_id, driver, if(isfinite(lap_number), lap_number, NULL) AS lap_number, lap_time / 1e6 AS lap_time
+    laps = """SELECT race_id, driver, if(isfinite(lap_number), lap_number, NULL) AS lap_number,
+                     lap_time / 1e6 AS lap_time
               FROM session_laps WHERE lap_time IS NOT NULL"""
     assert_matches_sql(scored.drop("prediction", "residual"), laps, data_dir)
     rows = scored.toPandas()
@@ -158,7 +167,8 @@ def test_the_linear_model_is_least_squares_over_all_rows_although_equal_ones_are
     design = np.column_stack([x, *(kinds == kind for kind in set(kinds))])
 
     model = fit(TOY, rows)
-    np.testing.assert_allclose(model.transform(rows).select("prediction").toPandas().prediction, design @ np.linalg.lstsq(design, y)[0], atol=1e-4)
+    predictions = model.transform(rows).select("prediction").toPandas().prediction
+    np.testing.assert_allclose(predictions, design @ np.linalg.lstsq(design, y)[0], atol=1e-4)
     strangers = model.transform(frame(spark, [("new", 1.0), (None, None)], "kind string, x double")).collect()
     assert all(y.min() < row.prediction < y.max() for row in strangers)
 

@@ -88,7 +88,7 @@ def test_the_stint_csv_is_replaced_and_keeps_odd_text(spark, odd_dir, tmp_path):
         stints = strategy.stint_analysis(spark, odd_dir, output_dir=str(tmp_path))
     saved = read_csv(tmp_path / "strategy/stints_csv")
     assert list(saved[0]) == stints.columns
-    assert sorted((r["driver"], r["compound"]) for r in saved) == sorted((r.driver, r.compound) for r in stints.collect())
+    assert sorted((r["driver"], r["compound"]) for r in saved) == sorted(stints.select("driver", "compound").collect())
     for table in ("pit_performance", "stint_length_by_compound"):
         assert spark.read.parquet(f"{tmp_path}/strategy/{table}").count() > 0
 

@@ -125,7 +125,8 @@ def test_a_corrected_lap_changes_or_withdraws_its_pit_stop(spark, tmp_path):
 
 def test_a_stint_loses_its_rate_when_new_laps_lower_the_cutoff(spark, tmp_path):
     def rated_after(driver, times):
-        laps = [{"race_id": 1, "driver": driver, "stint": 1, "tyre_life": age, "lap_time": t} for age, t in enumerate(times)]
+        stint = {"race_id": 1, "driver": driver, "stint": 1}
+        laps = [stint | {"tyre_life": age, "lap_time": time} for age, time in enumerate(times)]
         messages = [as_message(ord(driver) * 1000 + offset, lap) for offset, lap in enumerate(laps)]
         write_table(tmp_path / "lap_messages.parquet" / f"{driver}.parquet", "lap_messages", messages)
         rates = live.stream_tyre_degradation(spark, str(tmp_path), output_dir=f"{tmp_path}/output")

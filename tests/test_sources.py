@@ -84,8 +84,9 @@ def test_sessions_are_published_alike_from_every_file_format(spark, odd_dir, tmp
 
 
 def test_a_selection_of_sessions_reads_only_its_folders(spark, odd_dir, tmp_path):
-    laps = load_season_sessions(spark, odd_dir, output_dir=str(tmp_path), event="Côte 100% / Open")
-    assert {(row.race_id, row.event_name) for row in laps.collect()} == {(1, "Côte 100% / Open"), (2, "Côte 100% / Open")}
+    event = "Côte 100% / Open"
+    laps = load_season_sessions(spark, odd_dir, output_dir=str(tmp_path), event=event)
+    assert {(row.race_id, row.event_name) for row in laps.collect()} == {(1, event), (2, event)}
     (pruning,) = [line for line in plan_of(laps).splitlines() if line.startswith("PartitionFilters")]
     assert all(value in pruning for value in ("= 2023)", "= r)", "= c-te-100-open)"))
     assert spark.read.parquet(f"{tmp_path}/sessions").count() == Tables(spark, odd_dir)["session_laps"].count()
