@@ -48,7 +48,7 @@ def train(spec: ModelSpec, rows: DataFrame, output: Output) -> TrainedModel:
 def saved_model(spec: ModelSpec, output: Output) -> str | None:
     """The path of the model that an earlier run left in `output`, if that run got as far as its metrics."""
     reports = _reports(spec, output)
-    return reports.path("model") if files.names_starting_with(output.spark, reports.path("metrics"), "part-") else None
+    return reports.path("model") if files.exists(output.spark, reports.path("metrics/part-*")) else None
 
 
 def _reports(spec: ModelSpec, output: Output) -> Output:

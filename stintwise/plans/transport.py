@@ -51,7 +51,7 @@ def ingest_topic(
 ) -> None:
     """Move new messages from the topic into the store, and optionally keep doing so.
 
-    Broken messages go to `quarantine`, by default a folder of that name beside the stream's progress.
+    Broken messages go to `quarantine`, by default a folder of that name in `progress`.
     """
     aside = BatchFolder(spark, quarantine or f"{progress}/quarantine")
     messages = open_topic(spark, topic).stream()

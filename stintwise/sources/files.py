@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything matches `path`, which may be a pattern."""
+    file_system, pattern = _locate(spark, path)
+    return bool(file_system.globStatus(pattern))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)

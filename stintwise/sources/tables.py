@@ -8,7 +8,7 @@ from stintwise.operators.conversion import typed_laps
 from stintwise.schema import TABLE_SCHEMAS
 from stintwise.sources import files
 from stintwise.sources.batches import BatchFolder
-from stintwise.validation import require_columns
+from stintwise.validation import InputError, require_columns
 
 BATCH_BYTES = "spark.stintwise.batchBytes"
 CSV_OPTIONS = {
@@ -22,6 +22,7 @@ CSV_OPTIONS = {
 
 def read_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
     """The files at `path` as the table `name`. A column that they lack reads as null."""
+    _require_table(spark, name, path)
     options = dict(CSV_OPTIONS) if file_format == "csv" else {}
     if BatchFolder(spark, path).batches():
         options["recursiveFileLookup"] = "true"
@@ -30,6 +31,7 @@ def read_table(spark: SparkSession, name: str, path: str, file_format: str = "pa
 
 def stream_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The Parquet files at `path`, present and future, in batches of `spark.stintwise.batchBytes` at most."""
+    _require_table(spark, name, path)
     if files.is_file(spark, path):
         # A stream reads folders and patterns only, so a single file is named by a pattern.
         folder, slash, file_name = path.rpartition("/")
@@ -62,6 +64,11 @@ def read_documents(
     return documents
 
 
+def _require_table(spark: SparkSession, name: str, path: str) -> None:
+    if not files.exists(spark, path):
+        raise InputError(f"there is no {name} table at {path}")
+
+
 class Tables:
     """A folder that holds each input table as `<name>.parquet`, be that a file or a folder of files."""
 

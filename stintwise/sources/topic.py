@@ -47,7 +47,7 @@ class FolderTopic:
 
     def _next_offset(self) -> int:
         """One past the last offset: in the newest batch that has messages, or in files put here by others."""
-        whole_topic = [self.path] if files.names_starting_with(self.spark, self.path, "") else []
+        whole_topic = [self.path] if files.exists(self.spark, self.path) else []
         last = last_offset(self.spark, [*whole_topic, *self._folder.batches().values()], "msg_offset")
         return 0 if last is None else last + 1
 

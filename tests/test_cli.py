@@ -28,5 +28,7 @@ def test_laps_travel_through_folders_of_the_callers_choice(spark, odd_dir, tmp_p
 
 
 def test_unusable_input_gives_a_message_and_a_failure_status(spark, tmp_path, capsys):
+    assert main(["clean_laps", str(tmp_path)]) == 1
+    assert "there is no lap_docs table at" in capsys.readouterr().err
     assert main(["clean_laps", write_tables(tmp_path)]) == 1
     assert "clean_laps: the lap store holds no laps" in capsys.readouterr().err
