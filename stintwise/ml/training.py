@@ -38,7 +38,7 @@ def train(spec: ModelSpec, rows: DataFrame, output: Output) -> TrainedModel:
     """Fit, save and evaluate a model, replacing that of an earlier run."""
     labelled = checkpoint(examples(spec, rows))
     trained = TrainedModel(fit(spec, labelled.where("NOT is_test")), labelled, _reports(spec, output))
-    trained.model.write().overwrite().save(trained.path)
+    trained.model.write().overwrite().save(trained.reports.claim("model"))
     held_out = trained.model.transform(labelled.where("is_test"))
     metrics = trained.reports.table("metrics", error_metrics(held_out, spec.label))
     _log.info("%s on held-out rows: %s", spec.name, metrics.first().asDict())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.clocks import format_clock, format_wall_time
 from stintwise.functions.numbers import is_junk, parse_number
 from stintwise.operators.conversion import typed_laps, typed_session_laps
+from stintwise.operators.deliveries import keyless_documents
 from stintwise.operators.json_objects import with_json_map, with_json_struct
 from stintwise.schema import FLAG_COLUMNS, LAP_COLUMNS, MESSAGE_KEYS, NUMERIC_COLUMNS
 
@@ -51,28 +52,22 @@ def message_laps(messages: DataFrame, columns: Sequence[str] = LAP_COLUMNS) -> D
     return typed_laps(laps.select("msg_offset", "race_id", *columns))
 
 
-def screened(decoded: DataFrame, accept: str = "is_lap") -> DataFrame:
-    """Give a `reason` to the decoded messages that fail `accept`, and free the others of their payload.
-
-    The reason is 'empty' or 'malformed', or 'no_lap_key' for a lap that is not accepted.
-    """
-    reason = f"CASE WHEN {accept} THEN NULL WHEN is_lap THEN 'no_lap_key' ELSE {_BROKEN_REASON} END"
-    return decoded.withColumns({"reason": F.expr(reason), "payload": F.expr(f"IF({accept}, NULL, payload)")})
-
-
-def accepted_laps(messages: DataFrame) -> DataFrame:
-    """The laps among `screened` messages."""
-    return messages.where("reason IS NULL").select("msg_offset", "race_id", *LAP_COLUMNS)
+def lap_documents(decoded: DataFrame) -> DataFrame:
+    """The laps among decoded messages as store documents, whose id is the message's offset."""
+    return decoded.where("is_lap").selectExpr("msg_offset AS doc_id", "race_id", *LAP_COLUMNS)
 
 
-def accepted_documents(messages: DataFrame) -> DataFrame:
-    """The laps among `screened` messages as store documents, whose id is the message's offset."""
-    return accepted_laps(messages).withColumnRenamed("msg_offset", "doc_id")
+def broken_messages(messages: DataFrame) -> DataFrame:
+    """The messages that are no lap, with the `reason`: 'empty' or 'malformed'."""
+    broken = decode_messages(messages, columns=[]).where("NOT is_lap")
+    return broken.selectExpr("msg_offset", "race_id", f"{_BROKEN_REASON} AS reason", "payload")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The `screened` messages that belong in a quarantine."""
-    return messages.where("reason IS NOT NULL").select("msg_offset", "race_id", "reason", "payload")
+def unidentified_messages(messages: DataFrame) -> DataFrame:
+    """The `broken_messages`, and with the reason 'no_lap_key' the laps that lack driver or lap number."""
+    keyless = keyless_documents(decode_messages(messages, ["driver", "lap_number"]))
+    reason = f"IF(is_lap, 'no_lap_key', {_BROKEN_REASON})"
+    return keyless.selectExpr("msg_offset", "race_id", f"{reason} AS reason", "payload")
 
 
 def message_faults(messages: DataFrame) -> DataFrame:

@@ -53,12 +53,14 @@ def _by_rank(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile
     columns = sorted({quantile.column for quantile in wanted.values()})
     series = [*keys, "_column"]
     values = rows.withColumn("_weight", F.expr(weight)).unpivot([*keys, "_weight"], columns, "_column", "_value")
-    # Nulls stay, without weight, so that a group with no values still gets its row.
-    counts = values.groupBy(*series, "_value").agg(F.expr("sum(IF(_value IS NULL, 0, _weight)) AS _weight"))
-    # Each series is headed by a weightless row with its size, which spares a join to hand that out.
-    heads = counts.groupBy(*series).agg(F.expr("sum(_weight) AS _series_size"), F.expr("0L AS _weight"))
-    headed = counts.unionByName(heads, allowMissingColumns=True)
-    ranked = with_running(headed, series, ["_value"], _rank=total("_weight"), _size=highest("_series_size"))
+    # Each series is headed by a weightless row with its size. That spares a join to hand the size out,
+    # and keeps a series that has no values.
+    known = "sum(IF(_value IS NULL, 0, _weight))"
+    counts = values.groupingSets([series, [*series, "_value"]], *series, "_value").agg(
+        F.expr(f"IF(grouping(_value) = 1, 0, {known}) AS _occurrences"),
+        F.expr(f"IF(grouping(_value) = 1, {known}, NULL) AS _series_size"),
+    )
+    ranked = with_running(counts, series, ["_value"], _rank=total("_occurrences"), _size=highest("_series_size"))
 
     def pick(quantile: Quantile) -> Column:
         of_column = f"_column = '{quantile.column}'"

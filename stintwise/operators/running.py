@@ -44,7 +44,7 @@ def with_running(
 ) -> DataFrame:
     """Add `columns`, each accumulated over a row and those before it in its group.
 
-    `order` must tell all rows of a group apart.
+    Rows that tie on `order` come in any order, and stay in one task: ties must be few.
     """
     rows = checkpoint(rows)
     if hot_groups(rows, keys).isEmpty():

@@ -9,12 +9,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.ml.models import LAP_TIME_ENSEMBLE
 from stintwise.ml.training import TrainedModel, train
 from stintwise.operators.conversion import typed_laps
 from stintwise.operators.forecast import car_averages, leaders_against_results, order_by_average
-from stintwise.operators.messages import accepted_documents, decode_messages, rejected_messages, screened
+from stintwise.operators.messages import broken_messages, decode_messages, lap_documents
 from stintwise.plans.cleaning import write_clean_laps
 from stintwise.plans.exploration import write_exploration
 from stintwise.plans.forecast import OUTCOME, PACE_FIGURES, write_accuracy, write_forecast
@@ -109,6 +110,8 @@ def _drain(topic: Topic, output: Output) -> DataFrame:
     They are decoded once into a scratch table, so that all steps see the same messages even while
     more arrive, and each reads only the columns that it needs.
     """
-    decoded = Output(output.spark).table("decoded_messages", screened(typed_laps(decode_messages(topic.read()))))
-    output.write("quarantine/broken_messages", rejected_messages(decoded))
-    return require_laps(accepted_documents(decoded), "the topic")
+    decoded = typed_laps(decode_messages(topic.read())).withColumn("payload", F.expr("IF(is_lap, NULL, payload)"))
+    decoded = Output(output.spark).table("decoded_messages", decoded)
+    others = decoded.where("NOT is_lap").select("msg_offset", "race_id", "payload")
+    output.write("quarantine/broken_messages", broken_messages(others))
+    return require_laps(lap_documents(decoded), "the topic")

@@ -38,11 +38,16 @@ def write_clean_laps(laps: DataFrame, tables: Tables, output: Output) -> DataFra
 
 
 def clean_laps(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Build the table that the models read: typed, gaps filled, with team, sector, stint and tyre features."""
+    """Build the table that the models read: typed, gaps filled, with team, sector, stint and tyre features.
+
+    If the store has no distance or sector times, their features are left out of the table and returned as null.
+    """
     tables = Tables(spark, data_dir)
-    cleaned = write_clean_laps(require_laps(tables.laps()), tables, Output(spark, output_dir))
+    laps = require_laps(tables.laps(optional=["distance", *SECTOR_TIMES]))
+    cleaned = write_clean_laps(laps, tables, Output(spark, output_dir))
     fields = ["team", "compound", "lap_number", "stint", "tyre_life", "lap_time", "pit_in_time"]
-    return cleaned.select("doc_id", *CAR, *fields, *_SECTOR_FEATURES, *STINT_FEATURES, "degradation_rate", *_RANKS)
+    sectors = [c if c in cleaned.columns else f"double(NULL) AS {c}" for c in _SECTOR_FEATURES]
+    return cleaned.selectExpr("doc_id", *CAR, *fields, *sectors, *STINT_FEATURES, "degradation_rate", *_RANKS)
 
 
 def coerce_lap_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

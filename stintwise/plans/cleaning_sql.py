@@ -9,14 +9,16 @@ from stintwise.schema import SECTOR_TIMES
 
 def filled_laps(numbers: Sequence[str] = (), texts: Sequence[str] = (), flags: Sequence[str] = ()) -> str:
     """SQL for the stored laps with the given columns filled per race, and the count of `filled` values."""
-    fills = {c: f"median(lap.{c}) OVER (PARTITION BY race_id)" for c in numbers}
+    fills = {c: f"(SELECT median(other.{c}) FROM typed other WHERE other.race_id = lap.race_id)" for c in numbers}
     fills |= {c: f"coalesce({c}_mode.{c}, 'Unknown')" for c in texts} | {c: f"{c}_mode.{c}" for c in flags}
     modes = " ".join(
         f"LEFT JOIN ({most_frequent('FROM lap_docs', 'race_id', c)}) {c}_mode USING (race_id)" for c in [*texts, *flags]
     )
     replaced = ", ".join(f"coalesce(lap.{c}, {fill}) AS {c}" for c, fill in fills.items())
     counted = " + ".join(f"(lap.{c} IS NULL AND {fill} IS NOT NULL)::INT" for c, fill in fills.items())
-    return f"SELECT lap.* REPLACE ({replaced}), {counted} AS filled FROM ({STORED_LAPS}) lap {modes}"
+    return f"""
+        WITH typed AS ({STORED_LAPS})
+        SELECT lap.* REPLACE ({replaced}), {counted} AS filled FROM typed lap {modes}"""
 
 
 def with_team_and_ranks(rows: str) -> str:

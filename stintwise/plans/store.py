@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stintwise.operators import deliveries
 from stintwise.operators.conversion import typed_laps
 from stintwise.operators.lookup import in_races_of
-from stintwise.operators.messages import accepted_laps, decode_messages, message_laps, rejected_messages, screened
+from stintwise.operators.messages import message_laps, unidentified_messages
 from stintwise.operators.profiling import field_profile, runnable_analyses
 from stintwise.plans.messages import lap_topic
-from stintwise.runtime import cached, checkpoint, run_together
+from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import LAP, LAP_COLUMNS, RACE
 from stintwise.sources.batches import KeyedTable
 from stintwise.sources.output import Output
@@ -83,19 +83,24 @@ def upsert_lap_store(
     The first run starts the table from the store. Every run then merges the messages that the table
     has not seen, all or none, so a run that stopped midway can simply be repeated.
     """
-    documents, output = Tables(spark, data_dir)["lap_docs"], Output(spark, output_dir)
+    output = Output(spark, output_dir)
     table = KeyedTable(spark, output.path("merged_laps"), LAP)
     if not table.exists():
-        output.write("quarantine/keyless_documents", deliveries.keyless_documents(documents))
-        stored = deliveries.latest_laps(typed_laps(documents), "doc_id")
-        table.upsert(stored.selectExpr(*RACE, *LAP_COLUMNS, "bigint(NULL) AS msg_offset", "'kept' AS origin"))
-
-    quarantine = KeyedTable(spark, output.path("quarantine/unmerged_messages"), ["msg_offset"])
-    load = table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset")
-    with cached(screened(typed_laps(decode_messages(load)), deliveries.HAS_LAP_KEY)) as decoded:
-        quarantine.upsert(rejected_messages(decoded))
-        sent = deliveries.latest_laps(accepted_laps(decoded), "msg_offset")
-        known = in_races_of(decoded, table.read().selectExpr(*LAP, "'replaced' AS origin"))
-        matched = sent.join(known, LAP, "left")
-        table.upsert(matched.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin"))
+        _start_from_store(table, Tables(spark, data_dir)["lap_docs"], output)
+    _merge_messages(table, table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset"), output)
     return table.read().select(*LAP, "stint", "compound", "lap_time", "origin")
+
+
+def _start_from_store(table: KeyedTable, documents: DataFrame, output: Output) -> None:
+    output.write("quarantine/keyless_documents", deliveries.keyless_documents(documents))
+    stored = deliveries.latest_laps(typed_laps(documents), "doc_id")
+    table.upsert(stored.selectExpr(*RACE, *LAP_COLUMNS, "bigint(NULL) AS msg_offset", "'kept' AS origin"))
+
+
+def _merge_messages(table: KeyedTable, load: DataFrame, output: Output) -> None:
+    # The quarantine comes first: once the table has the load, no later run looks at these messages.
+    quarantine = KeyedTable(output.spark, output.path("quarantine/unmerged_messages"), ["msg_offset"])
+    quarantine.upsert(unidentified_messages(load))
+    known = in_races_of(load, table.read()).selectExpr(*LAP, "'replaced' AS origin")
+    sent = deliveries.latest_laps(message_laps(load), "msg_offset").join(known, LAP, "left")
+    table.upsert(sent.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin"))

@@ -6,8 +6,9 @@ from stintwise.plans.common_sql import SENT_LAPS, STORED_LAPS, box_statistics, l
 def below_cutoff(laps: str) -> str:
     """SQL for the `laps` that are faster than the 95th percentile of their race."""
     return f"""
-        SELECT *, quantile_cont(lap_time, 0.95::DOUBLE) OVER (PARTITION BY race_id) AS cutoff FROM ({laps})
-        QUALIFY lap_time < cutoff - 1e-11"""
+        WITH timed AS ({laps}),
+        cutoffs AS (SELECT race_id, quantile_cont(lap_time, 0.95::DOUBLE) AS cutoff FROM timed GROUP BY race_id)
+        SELECT * FROM timed JOIN cutoffs USING (race_id) WHERE lap_time < cutoff"""
 
 
 def stint_slopes(laps: str) -> str:

@@ -5,7 +5,9 @@ progress folder of a stream, this needs a file system with atomic renames, and o
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,11 @@ from stintwise.validation import EmptyInputError
 _PREFIX = "batch="
 
 
+class Batch(NamedTuple):
+    number: int
+    path: str
+
+
 class BatchFolder:
     """An append-only table: numbered subfolders that any Parquet reader takes for one table."""
 
@@ -24,35 +31,29 @@ class BatchFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def batches(self) -> dict[int, str]:
-        """The path of each complete batch by its number, oldest first."""
-        names = files.names_starting_with(self.spark, self.path, _PREFIX)
-        return {int(name.removeprefix(_PREFIX).split("_")[0]): f"{self.path}/{name}" for name in names}
-
-    def append(self, rows: DataFrame, token: str | None = None) -> str:
-        """Add `rows` as the next batch, unless one with the same `token` is there. Returns its path."""
-        batches = self.batches()
-        for path in batches.values():
-            if token and path.endswith(f"_{token}"):
-                return path
-        return self.write(rows, max(batches, default=-1) + 1, token)
-
-    def write(self, rows: DataFrame, number: int, token: str | None = None) -> str:
-        """Add `rows` as the batch with the given, still unused `number`. Returns its path."""
-        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
-        target = f"{self.path}/{_PREFIX}{number:09d}" + (f"_{token}" if token else "")
-        rows.write.parquet(staged)
-        files.rename(self.spark, staged, target)
-        return target
+    def newest_first(self) -> Iterator[Batch]:
+        """The complete batches."""
+        for name in files.names_descending(self.spark, f"{self.path}/{_PREFIX}*"):
+            yield Batch(int(name.removeprefix(_PREFIX).split("_")[0]), f"{self.path}/{name}")
 
+    def newest(self) -> Batch | None:
+        """The last complete batch, if there is one."""
+        return next(self.newest_first(), None)
 
-def last_offset(spark: SparkSession, paths: Sequence[str], column: str) -> int | None:
-    """The highest value of a `column` that rises along `paths`, from the last of them that has any."""
-    for path in reversed(paths):
-        offsets = spark.read.schema(f"{column} bigint").parquet(path, recursiveFileLookup=True)
-        if (last := offsets.agg(F.max(column)).first()[0]) is not None:
-            return last
-    return None
+    def next_number(self) -> int:
+        newest = self.newest()
+        return newest.number + 1 if newest else 0
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add `rows` as the next batch, unless one with the same `token` is already there."""
+        if not (token and files.exists(self.spark, f"{self.path}/{_PREFIX}*_{token}")):
+            self.write(rows, self.next_number(), token)
+
+    def write(self, rows: DataFrame, number: int, token: str | None = None) -> None:
+        """Add `rows` as the batch with the given, still unused `number`."""
+        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        files.rename(self.spark, staged, f"{self.path}/{_PREFIX}{number:09d}" + (f"_{token}" if token else ""))
 
 
 class KeyedTable:
@@ -75,40 +76,54 @@ class KeyedTable:
         return bool(self._current_paths())
 
     def upsert(self, rows: DataFrame, version: str | None = None, removed: str = "false") -> None:
-        """Insert or replace `rows`, one per key; where `removed` holds, take the key out instead.
+        """Insert or replace `rows`, one per key; where the SQL `removed` holds, take the key out instead.
 
         A later upsert wins over an earlier one, unless a `version` column is named to decide.
         """
-        number = max([*self._changes.batches(), *self._snapshots.batches()], default=-1) + 1
+        number = max(self._changes.next_number(), self._snapshots.next_number())
         stamped = rows.selectExpr("*", f"bigint({version or number}) AS _version", f"{removed} AS _removed")
         self._changes.write(stamped.sortWithinPartitions(*self.keys), number)
         if len(self._current_paths()) > self.compact_every:
             self._snapshots.write(self._newest_rows().orderBy(*self.keys), number)
 
     def read(self) -> DataFrame:
-        """The current rows. Filters and semi-joins on key columns reach the files, which are sorted by them."""
+        """The current rows. Filters on key columns reach the files, which are sorted by them."""
         return self._newest_rows().where("NOT _removed").drop("_version", "_removed")
 
     def unseen(self, rows: DataFrame, offset: str) -> DataFrame:
-        """The `rows` whose `offset` is beyond the last one that was merged into the table's column of that name."""
+        """The `rows` whose `offset` is beyond the last one that was merged into the table's column of that name.
+
+        Their end is fixed now, so that a source that keeps growing gives the same rows to every reader.
+        """
         reached = last_offset(self.spark, self._current_paths(), offset)
-        return rows if reached is None else rows.where(f"{offset} > {reached}")
+        fresh = rows if reached is None else rows.where(F.col(offset) > reached)
+        return fresh.where(F.col(offset) <= fresh.agg(F.max(offset)).first()[0])
 
     def superseded_paths(self) -> list[str]:
         """The folders that reads no longer touch, for whoever manages the retention of this storage."""
-        written = {*self._changes.batches().values(), *self._snapshots.batches().values()}
+        written = {batch.path for folder in (self._changes, self._snapshots) for batch in folder.newest_first()}
         return sorted(written - set(self._current_paths()))
 
     def _current_paths(self) -> list[str]:
-        snapshots = self._snapshots.batches()
-        last = max(snapshots, default=-1)
-        later = [path for number, path in self._changes.batches().items() if number > last]
-        return [snapshots[last], *later] if snapshots else later
+        """The changes since the last snapshot, newest first, and then that snapshot."""
+        batches = self._changes.newest_first()
+        if snapshot := self._snapshots.newest():
+            batches = [*takewhile(lambda change: change.number > snapshot.number, batches), snapshot]
+        return [batch.path for batch in batches]
 
-    def _all_rows(self) -> DataFrame:
-        if not (paths := self._current_paths()):
+    def _newest_rows(self) -> DataFrame:
+        paths = self._current_paths()
+        if not paths:
             raise EmptyInputError(f"nothing has been written to {self.path} yet")
-        return self.spark.read.parquet(*paths)
+        rows = self.spark.read.parquet(*paths)
+        # Within one folder every key is unique already.
+        return rows if len(paths) == 1 else top_per_group(rows, self.keys, [F.desc("_version")], 1).drop("place")
 
-    def _newest_rows(self) -> DataFrame:
-        return top_per_group(self._all_rows(), self.keys, [F.desc("_version")], places=1).drop("place")
+
+def last_offset(spark: SparkSession, newest_first: Iterable[str], column: str) -> int | None:
+    """The highest value of a `column` that rises over time, from the newest of the paths that has any."""
+    for path in newest_first:
+        offsets = spark.read.schema(f"{column} bigint").parquet(path, recursiveFileLookup=True)
+        if (last := offsets.agg(F.max(column)).first()[0]) is not None:
+            return last
+    return None

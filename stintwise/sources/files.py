@@ -1,11 +1,8 @@
 """The few file-system calls that Spark's readers and writers do not offer, for any Hadoop path."""
 
-from pyspark.sql import SparkSession
-
+from collections.abc import Iterator
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,10 +17,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names_starting_with(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The sorted names in `folder` that have the `prefix`; none if there is no such folder."""
-    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or [])
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of what matches `pattern`, last first. Only those that are asked for leave the JVM."""
+    file_system, location = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().getName()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder, unless the file is there."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -32,3 +36,8 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, new = _locate(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

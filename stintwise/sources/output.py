@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.runtime import new_run_folder
+from stintwise.sources import files
 from stintwise.sources.tables import CSV_OPTIONS
+from stintwise.validation import InputError
 
 _log = logging.getLogger(__name__)
 
 
 class Output:
-    """A folder of named results. Writing a name again replaces that result and no other.
+    """A folder of named results. Writing a name again replaces that result, and nothing else is ever replaced.
 
     Without a `folder`, the results go to a new one in the cluster's shared folder.
     """
@@ -24,13 +26,24 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path at which to write the result `name`, provided that it is free or holds an earlier result."""
+        path = self.path(name)
+        parent, _, leaf = path.rpartition("/")
+        # The mark lies beside the result and is set first, so that a half-written result counts as ours too.
+        mark = f"{parent}/.{leaf}.stintwise"
+        if files.exists(self.spark, path) and not files.exists(self.spark, mark):
+            raise InputError(f"{path} is not the result of an earlier run; choose another output folder")
+        files.touch(self.spark, mark)
+        _log.info("writing %s", path)
+        return path
+
     def write(self, name: str, rows: DataFrame, folders: Sequence[str] = ()) -> None:
         """Save `rows` as Parquet, optionally in subfolders by the values of some columns."""
-        _log.info("writing %s", self.path(name))
         if folders:
             # Rebalancing gives a small folder one file, and still splits a large one among tasks.
             rows = rows.hint("rebalance", *folders)
-        rows.write.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite", list(folders))
+        rows.write.option("partitionOverwriteMode", "static").parquet(self.claim(name), "overwrite", list(folders))
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Save `rows` as Parquet and return the saved table, so that later steps do not compute it again."""
@@ -39,5 +52,4 @@ class Output:
 
     def csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Save `rows` as CSV files with a header, each sorted by `order`."""
-        _log.info("writing %s", self.path(name))
-        rows.sortWithinPartitions(*order).write.options(**CSV_OPTIONS).csv(self.path(name), "overwrite")
+        rows.sortWithinPartitions(*order).write.options(**CSV_OPTIONS).csv(self.claim(name), "overwrite")

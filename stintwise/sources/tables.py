@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.conversion import typed_laps
 from stintwise.schema import TABLE_SCHEMAS
 from stintwise.sources import files
 from stintwise.sources.batches import BatchFolder
-from stintwise.validation import InputError, require_columns
+from stintwise.validation import EmptyInputError, InputError, require_columns
 
 BATCH_BYTES = "spark.stintwise.batchBytes"
 CSV_OPTIONS = {
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, name: str, path: str, file_format: str = "pa
     """The files at `path` as the table `name`. A column that they lack reads as null."""
     _require_table(spark, name, path)
     options = dict(CSV_OPTIONS) if file_format == "csv" else {}
-    if BatchFolder(spark, path).batches():
+    if BatchFolder(spark, path).newest():
         options["recursiveFileLookup"] = "true"
     return spark.read.schema(TABLE_SCHEMAS[name]).options(**options).load(path, file_format)
 
@@ -54,16 +55,25 @@ def read_documents(
     A `required` column that all files lack raises `MissingColumnsError`. An `optional` one is left
     out, so that later steps skip what depends on it.
     """
-    absent = {*required, *optional}
-    # One footer usually settles it; all of them are read only to confirm that a column is absent.
-    for all_footers in (False, True):
-        if absent:
-            absent -= set(spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=all_footers).columns)
-    documents = read_table(spark, "lap_docs", path).drop(*absent)
+    documents = read_table(spark, "lap_docs", path).drop(*_absent_from_files(spark, path, {*required, *optional}))
     require_columns(documents, required, path)
     return documents
 
 
+def _absent_from_files(spark: SparkSession, path: str, columns: set[str]) -> set[str]:
+    try:
+        # One footer usually settles it; all of them are read only to confirm that a column is absent.
+        for all_footers in (False, True):
+            if columns:
+                files_read = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=all_footers)
+                columns = columns - set(files_read.columns)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise EmptyInputError(f"{path} holds no laps: there are no files in it") from error
+        raise
+    return columns
+
+
 def _require_table(spark: SparkSession, name: str, path: str) -> None:
     if not files.exists(spark, path):
         raise InputError(f"there is no {name} table at {path}")

@@ -4,6 +4,7 @@ Either way a message has a `msg_offset` that rises in the order of sending, the
 time `sent_at` and a `payload`.
 """
 
+from itertools import chain
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,8 @@ class FolderTopic:
     def _next_offset(self) -> int:
         """One past the last offset: in the newest batch that has messages, or in files put here by others."""
         whole_topic = [self.path] if files.exists(self.spark, self.path) else []
-        last = last_offset(self.spark, [*whole_topic, *self._folder.batches().values()], "msg_offset")
+        batches = (batch.path for batch in self._folder.newest_first())
+        last = last_offset(self.spark, chain(batches, whole_topic), "msg_offset")
         return 0 if last is None else last + 1
 
 

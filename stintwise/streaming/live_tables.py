@@ -12,18 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from stintwise.functions.clocks import parse_wall_time
 from stintwise.ml.models import LAP_TIME_FOREST, with_residual
 from stintwise.operators.cleaning import with_sector_features
-from stintwise.operators.conversion import typed_laps
 from stintwise.operators.degradation import DEGRADATION_COLUMNS, stint_slopes
 from stintwise.operators.deliveries import HAS_LAP_KEY, latest_laps
 from stintwise.operators.forecast import car_averages, order_by_average
 from stintwise.operators.groups import newest
 from stintwise.operators.lookup import in_races_of
-from stintwise.operators.messages import accepted_laps, decode_messages, message_laps, rejected_messages, screened
+from stintwise.operators.messages import message_laps, unidentified_messages
 from stintwise.operators.pits import settle_exits
 from stintwise.operators.stints import stint_statistics
 from stintwise.operators.teams import with_team_and_ranks
 from stintwise.operators.weather import usable_reports, with_impact
-from stintwise.runtime import cached, checkpoint, spread
+from stintwise.runtime import checkpoint, run_together, spread
 from stintwise.schema import CAR, PIT_TIMES, RACE, SECTOR_RATIOS, SECTOR_TIMES
 from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.streaming.runner import StreamRunner
@@ -37,9 +36,12 @@ def start_deduplication(
     """Keep the latest version of every lap. The table decides by offset, so the stream needs no state."""
 
     def upsert(batch: DataFrame, token: str) -> None:
-        with cached(screened(typed_laps(decode_messages(spread(batch))), HAS_LAP_KEY)) as decoded:
-            table.upsert(latest_laps(accepted_laps(decoded), "msg_offset"), version="msg_offset")
-            quarantine.append(rejected_messages(decoded), token)
+        batch = spread(batch)
+        run_together(
+            batch.sparkSession,
+            lambda: table.upsert(latest_laps(message_laps(batch), "msg_offset"), version="msg_offset"),
+            lambda: quarantine.append(unidentified_messages(batch), token),
+        )
 
     return runner.on_new_rows(messages, upsert)
 
@@ -121,15 +123,14 @@ def start_tyre_degradation(messages: DataFrame, table: KeyedTable, runner: Strea
     A new lap moves its race's cutoff and so can change any stint of that race. The few columns that
     matter are therefore kept beside the stream's progress, and the touched races are measured again.
     """
-    spark = messages.sparkSession
-    history = BatchFolder(spark, f"{runner.progress}/laps")
+    history = KeyedTable(messages.sparkSession, f"{runner.progress}/laps", [*RACE, "msg_offset"])
 
-    def measure_again(batch: DataFrame, token: str) -> None:
-        written = history.append(batch.sortWithinPartitions(*RACE), token)
-        arrived, so_far = (spark.read.schema(batch.schema).parquet(path) for path in (written, history.path))
-        table.upsert(stint_slopes(in_races_of(arrived, so_far)), removed="degradation_rate IS NULL")
+    def measure_again(batch: DataFrame, _token: str) -> None:
+        history.upsert(message_laps(spread(batch), DEGRADATION_COLUMNS))
+        touched = checkpoint(in_races_of(batch, history.read()))
+        table.upsert(stint_slopes(touched), removed="degradation_rate IS NULL")
 
-    return runner.on_new_rows(message_laps(messages, DEGRADATION_COLUMNS), measure_again)
+    return runner.on_new_rows(messages, measure_again)
 
 
 def start_circuit_weather(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stintwise.operators.messages import accepted_documents, decode_messages, encode_laps, rejected_messages, screened
-from stintwise.runtime import cached, spread
+from stintwise.operators.messages import broken_messages, decode_messages, encode_laps, lap_documents
+from stintwise.runtime import run_together, spread
 from stintwise.sources.batches import BatchFolder
 from stintwise.sources.store import Store
 from stintwise.sources.topic import Topic
@@ -20,9 +20,13 @@ def start_ingest(messages: DataFrame, store: Store, quarantine: BatchFolder, run
     """Store every lap message as a document, and set the other messages aside."""
 
     def deliver(batch: DataFrame, token: str) -> None:
-        with cached(screened(decode_messages(spread(batch)))) as decoded:
-            store.insert(accepted_documents(decoded), token)
-            quarantine.append(rejected_messages(decoded), token)
+        # Checking the payloads a second time costs less than caching all their decoded fields.
+        batch = spread(batch)
+        run_together(
+            batch.sparkSession,
+            lambda: store.insert(lap_documents(decode_messages(batch)), token),
+            lambda: quarantine.append(broken_messages(batch), token),
+        )
 
     return runner.on_new_rows(messages, deliver)
 

@@ -11,7 +11,13 @@ from tests.support import AS_IF_LARGE, settings
 def spark():
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            # A join that has lost its keys then fails instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

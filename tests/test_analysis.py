@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from stintwise.ml.evaluation import with_holdout
 from stintwise.plans import analysis, analysis_sql
 from stintwise.runtime import run_together
+from tests.odd_tables import as_message, write_tables
 from tests.support import assert_matches_sql
 
 REPORTS = [
@@ -42,3 +44,14 @@ def test_an_analysis_returns_its_forecast_and_writes_all_its_outputs(runs, odd_d
     (result, folder), (sql, outputs) = runs[job], EXPECTED[job]
     assert_matches_sql(result, sql, odd_dir)
     assert [name for name in REPORTS + outputs if not Path(folder, name, "_SUCCESS").exists()] == []
+
+
+def test_reports_are_written_and_replaced_even_if_no_model_can_be_trained(spark, tmp_path, caplog):
+    lap = {"race_id": 1, "driver": "AAA", "lap_number": 1, "stint": 1, "compound": "SOFT"}
+    (held_out, *_) = with_holdout(spark.range(1, 99), ["id"]).where("is_test").first()
+    messages = [as_message(0, lap), as_message(held_out, {"race_id": 1, "lap_time": 90})]
+    data_dir = write_tables(tmp_path, lap_messages=messages)
+    for _ in range(2):
+        order = analysis.basic_analysis_from_topic(spark, data_dir, output_dir=f"{tmp_path}/output")
+        assert_matches_sql(order, analysis_sql.TOPIC_ORDER_BY_AVERAGE, data_dir)
+    assert caplog.text.count("a model was not trained") == 4

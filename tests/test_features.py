@@ -37,7 +37,7 @@ def test_standardised_features(spark, data_dir, tmp_path):
     assert list(scaled.columns) == ["doc_id", *(f"{feature}_z" for feature in saved)] and len(saved) == 6
     for feature, scale in saved.items():
         mean, deviation = laps[feature].mean(), laps[feature].std(ddof=0)
-        assert scale == pytest.approx((mean, deviation))
+        assert scale == pytest.approx((mean, deviation, laps[feature].min(), laps[feature].max()))
         np.testing.assert_allclose(scaled[f"{feature}_z"], (laps[feature] - mean) / deviation, atol=1e-9)
 
 

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stintwise.operators.groups import most_frequent, newest, top_per_group
-from stintwise.operators.lookup import Lookup, attach
+from stintwise.operators.lookup import Lookup, attach, in_races_of
 from stintwise.operators.quantiles import Quantile, exact_quantiles
 from stintwise.operators.running import highest, lowest, total, with_running
 from stintwise.runtime import BROADCAST_BYTES, GROUP_ROWS
@@ -103,6 +104,12 @@ def test_broadcast_depends_on_measured_bytes_and_not_on_rows(spark):
         assert "SortMergeJoin" in plan_of(attach(skewed_rows(spark), long, ["key"]))
 
 
+@pytest.mark.parametrize("races", [0, 3, 1_500])
+def test_rows_are_narrowed_to_the_races_of_a_load_however_many_they_are(spark, races):
+    rows, load = spark.range(4_000).selectExpr("id % 2000 AS race_id"), spark.range(races).toDF("race_id")
+    assert sorted(row.race_id for row in in_races_of(load, rows).collect()) == sorted([*range(races)] * 2)
+
+
 def test_most_frequent_ignores_nulls_and_takes_the_smallest_on_ties(spark):
     rows = [(1, "b"), (1, "b"), (1, "a"), (1, "a"), (1, "A"), *[(1, None)] * 5, (2, None), (3, "𝔄"), (3, "￿")]
     assert dict(most_frequent(frame(spark, rows, "key int, x string"), ["key"], "x").collect()) == {1: "a", 3: "￿"}

@@ -26,6 +26,7 @@ from stintwise.plans.strategy_sql import DEGRADATION_BOXES, FIRST_AND_LAST_LAPS,
 from stintwise.runtime import run_together
 from stintwise.sources.tables import Tables
 from stintwise.validation import EmptyInputError, MissingColumnsError
+from tests.odd_tables import as_documents, car_laps, write_table
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
 TIMED_LAPS = f"SELECT doc_id, lap_time FROM ({STORED_LAPS}) WHERE lap_time IS NOT NULL"
@@ -169,8 +170,8 @@ def test_the_linear_model_is_least_squares_over_all_rows_although_equal_ones_are
     model = fit(TOY, rows)
     predictions = model.transform(rows).select("prediction").toPandas().prediction
     np.testing.assert_allclose(predictions, design @ np.linalg.lstsq(design, y)[0], atol=1e-4)
-    strangers = model.transform(frame(spark, [("new", 1.0), (None, None)], "kind string, x double")).collect()
-    assert all(y.min() < row.prediction < y.max() for row in strangers)
+    strangers = frame(spark, [("new", 1.0), (None, None), ("a", 1e300), ("b", float("nan"))], "kind string, x double")
+    assert all(y.min() < row.prediction < y.max() for row in model.transform(strangers).collect())
 
 
 def test_importance_goes_to_the_category_that_matters_and_guests_do_not_widen_the_model(spark):
@@ -181,6 +182,13 @@ def test_importance_goes_to_the_category_that_matters_and_guests_do_not_widen_th
     assert tuple(top_features(spark, model, 2).first()) == (1, "kind_SOFT", pytest.approx(1.0))
 
 
+def test_the_forest_names_the_features_that_the_store_lacks_and_trains_on_the_others(spark, tmp_path, caplog):
+    documents = as_documents(car_laps(1, "AAA"))
+    write_table(tmp_path / "lap_docs.parquet", "lap_docs", documents, without=("stint", "compound"))
+    assert models.lap_time_forest_model(spark, str(tmp_path)).dropna().count() == len(documents)
+    assert "lacks compound, stint" in caplog.text
+
+
 def test_a_model_uses_the_features_that_are_there_and_stops_if_there_are_none(spark):
     rows = spark.range(10).selectExpr("id", "double(id) AS x", "id * 2D AS y")
     assert indicator_names(fit(TOY, examples(TOY, rows))) == ["x"]

@@ -75,6 +75,14 @@ def test_cleaning_skips_features_whose_sources_are_absent(spark, odd_dir):
     assert {row.team for row in rows} == {"Alpha", "Beta", "Unlisted", "Unknown"}
 
 
+def test_a_store_without_distance_gets_no_average_speed(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    write_table(tmp_path / "lap_docs.parquet", "lap_docs", as_documents(car_laps(1, "AAA")), without=("distance",))
+    laps = cleaning.clean_laps(spark, data_dir, output_dir=f"{tmp_path}/output").collect()
+    assert all(lap.avg_speed is None and lap.sector1_ratio for lap in laps)
+    assert "avg_speed" not in spark.read.parquet(f"{tmp_path}/output/clean_laps").columns
+
+
 def test_the_clean_table_has_all_fields_filled_but_the_pit_times(spark, odd_dir, tmp_path):
     result = cleaning.clean_laps(spark, odd_dir, output_dir=str(tmp_path))
     table = spark.read.parquet(f"{tmp_path}/clean_laps")

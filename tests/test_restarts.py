@@ -93,7 +93,7 @@ def test_every_session_lap_reaches_the_store_once_with_its_own_id(spark, tmp_pat
         ledger = transport.session_to_store(spark, arrivals.data_dir, output_dir=arrivals.output_dir)
 
     assert_matches_sql(ledger, transport_sql.LAP_LEDGER, arrivals.data_dir)
-    assert len(BatchFolder(spark, f"{arrivals.output_dir}/store").batches()) == 3
+    assert BatchFolder(spark, f"{arrivals.output_dir}/store").next_number() == 3
     ids = spark.read.parquet(f"{arrivals.output_dir}/store").select("doc_id").collect()
     assert len(set(ids)) == len(ids)
 

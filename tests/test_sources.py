@@ -10,7 +10,7 @@ from stintwise.sources.output import Output
 from stintwise.sources.store import FolderStore, from_collection, open_store, to_collection
 from stintwise.sources.tables import CSV_OPTIONS, Tables
 from stintwise.sources.topic import from_kafka_records, open_topic, to_kafka_records
-from stintwise.validation import EmptyInputError, MissingColumnsError
+from stintwise.validation import EmptyInputError, InputError, MissingColumnsError
 from tests.odd_tables import as_documents, as_message, car_laps, write_table
 from tests.support import assert_same_rows, frame, plan_of, settings
 
@@ -65,6 +65,11 @@ def test_a_store_keeps_the_files_that_it_started_with(spark, odd_dir, tmp_path):
     assert store.read().count() == documents.count() + 3
 
 
+def test_a_store_without_files_is_reported_as_empty(spark, tmp_path):
+    with pytest.raises(EmptyInputError, match="holds no laps"):
+        FolderStore(spark, str(tmp_path)).read(["lap_time"])
+
+
 def test_a_column_is_missing_only_if_all_files_lack_it(spark, tmp_path):
     write_table(tmp_path / "a.parquet", "lap_docs", [], without=("stint", "compound", "lap_time"))
     write_table(tmp_path / "b.parquet", "lap_docs", [], without=("stint", "compound"))
@@ -92,12 +97,14 @@ def test_a_selection_of_sessions_reads_only_its_folders(spark, odd_dir, tmp_path
     assert spark.read.parquet(f"{tmp_path}/sessions").count() == Tables(spark, odd_dir)["session_laps"].count()
 
 
-def test_writing_a_result_again_leaves_its_neighbours_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("mine")
+def test_a_result_replaces_an_earlier_result_but_nothing_else(spark, tmp_path):
+    (tmp_path / "notes").write_text("mine")
+    Output(spark, str(tmp_path)).write("report/numbers", spark.range(5))
     output = Output(spark, str(tmp_path))
-    output.write("numbers", spark.range(5))
-    assert output.table("numbers", spark.range(2)).count() == 2
-    assert (tmp_path / "notes.txt").read_text() == "mine"
+    assert output.table("report/numbers", spark.range(2)).count() == 2
+    with pytest.raises(InputError, match="not the result of an earlier run"):
+        output.write("notes", spark.range(1))
+    assert (tmp_path / "notes").read_text() == "mine"
 
 
 def test_a_kafka_address_gives_options_to_read_committed_messages_from_the_start(spark):
