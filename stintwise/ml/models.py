@@ -4,14 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.ml.evaluation import with_holdout
-from stintwise.ml.preparation import INDICATORS, adding_columns, fit_preparation, indicator_names
-from stintwise.ml.regressors import Boosted, Forest, Linear, Regressor
+from stintwise.ml.preparation import fit_preparation
+from stintwise.ml.regressors import Boosted, Forest, Linear, Regressor, averaging
 from stintwise.operators.cleaning import MEASURED_LAP_TIME
 from stintwise.operators.degradation import IS_PLAUSIBLE_RATE
 from stintwise.operators.stints import STINT_FEATURES
@@ -20,7 +21,6 @@ from stintwise.schema import SECTOR_RATIOS, TYRE_SET
 from stintwise.validation import MissingColumnsError, present, require_columns
 
 _log = logging.getLogger(__name__)
-_MAX_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ TYRE_DEGRADATION = ModelSpec(
     row_key=["doc_id"],
     categories=["driver", "team", "compound"],
     numbers=["tyre_life", "stint", *SECTOR_RATIOS, "team_performance", "driver_performance"],
-    regressors=[Boosted(trees=200, depth=4, rate=0.05, vector=INDICATORS)],
+    regressors=[Boosted(trees=200, depth=4, rate=0.05)],
     eligible=IS_PLAUSIBLE_RATE,
 )
 STINT_DEGRADATION = ModelSpec(
@@ -73,7 +73,7 @@ STINT_DEGRADATION = ModelSpec(
     row_key=TYRE_SET,
     categories=["driver", "compound"],
     numbers=["stint_length"],
-    regressors=[Boosted(trees=100, depth=3, rate=0.1, vector=INDICATORS)],
+    regressors=[Boosted(trees=100, depth=3, rate=0.1)],
 )
 
 
@@ -93,7 +93,7 @@ def examples(spec: ModelSpec, rows: DataFrame) -> DataFrame:
 def fit(spec: ModelSpec, training: DataFrame) -> PipelineModel:
     """Fit the feature preparation and all regressors on `training`.
 
-    The model adds a `<regressor>_prediction` for each of them, and their mean as `prediction`.
+    The model adds the column of each of them, and their mean as `prediction`.
     """
     vectors = {regressor.vector for regressor in spec.regressors}
     categories, numbers = present(training, spec.categories), present(training, spec.numbers)
@@ -106,29 +106,11 @@ def fit(spec: ModelSpec, training: DataFrame) -> PipelineModel:
         .agg(F.avg(spec.label).alias("label"), F.count("*").alias("weight"))
     )
     size = pooled.count()
-    members = run_together(training.sparkSession, *(partial(_fit_regressor, r, pooled, size) for r in spec.regressors))
-    mean = f"({' + '.join(member.getPredictionCol() for member in members)}) / {len(members)}"
-    return PipelineModel([*preparation.stages, *members, adding_columns({"prediction": mean})])
+    members = run_together(training.sparkSession, *(partial(r.fit, pooled, size) for r in spec.regressors))
+    mean = averaging([regressor.column for regressor in spec.regressors], "prediction")
+    return PipelineModel([*preparation.stages, *chain.from_iterable(members), mean])
 
 
 def with_residual(laps: DataFrame, model: PipelineModel) -> DataFrame:
     """Add a lap time model's `prediction`, and as `residual` how much slower the lap was."""
     return model.transform(laps).selectExpr(*laps.columns, "prediction", "lap_time - prediction AS residual")
-
-
-def top_features(spark: SparkSession, model: PipelineModel, places: int) -> DataFrame:
-    """The features with the largest share of `importance` in a model's trees over `INDICATORS`."""
-    trees = next(s for s in model.stages if hasattr(s, "treeWeights") and s.getFeaturesCol() == INDICATORS)
-    shares = zip(indicator_names(model), trees.featureImportances.toArray().tolist(), strict=True)
-    ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:places]
-    rows = [(place, name, share) for place, (name, share) in enumerate(ranked, 1)]
-    return spark.createDataFrame(rows, "place int, feature string, importance double")
-
-
-def _fit_regressor(regressor: Regressor, pooled: DataFrame, size: int) -> Model:
-    cores = pooled.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(size // regressor.min_task_rows, cores), size // _MAX_TASK_ROWS)
-    # A fixed layout makes the seeded sampling repeatable, also when a lost executor's share is redone.
-    laid_out = pooled.select(regressor.vector, "label", "weight").repartition(tasks, regressor.vector)
-    columns = {"featuresCol": regressor.vector, "weightCol": "weight", "predictionCol": f"{regressor.name}_prediction"}
-    return regressor.estimator().setParams(**columns).fit(checkpoint(laid_out.sortWithinPartitions(regressor.vector)))

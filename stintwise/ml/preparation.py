@@ -3,9 +3,10 @@
 There are two vectors. Both hold the standardised numbers: a null counts as the mean, and a value
 beyond the training range as its nearer end, so that one corrupt lap cannot throw a line far off.
 
-`INDICATORS` adds a slot for each category. `COMPACT` adds one for each categorical column, holding
-the mean label of the row's category: a tree can then part slow categories from fast ones in a single
-split, and trains on a dozen features instead of hundreds.
+`INDICATORS`, for linear models, adds a slot for each category. `COMPACT`, for trees, adds one for
+each categorical column, holding the mean label of the row's category. A tree can then part slow
+categories from fast ones in a single split. And since Spark keeps a tree's training rows dense and
+visits every feature in each of hundreds of passes, a dozen features cost a fraction of what indicators do.
 """
 
 from collections.abc import Sequence
@@ -66,12 +67,11 @@ def fit_preparation(
     return Pipeline(stages=stages).fit(training)
 
 
-def indicator_names(model: PipelineModel) -> list[str]:
-    """The name of each slot of a model's `INDICATORS`, such as 'tyre_life' or 'compound_SOFT'."""
-    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == INDICATORS)
-    numbers = [column.removesuffix("_z") for column in assembler.getInputCols() if column.endswith("_z")]
-    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
-    return numbers + [name for indexer in indexers for name in indexer.labelsArray[0]]
+def compact_sources(model: PipelineModel) -> tuple[list[str], list[str]]:
+    """The numeric and then the categorical columns behind the slots of a model's `COMPACT` vector."""
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == COMPACT)
+    slots = [slot.rpartition("_") for slot in assembler.getInputCols()]
+    return [c for c, _, kind in slots if kind == "z"], [c for c, _, kind in slots if kind == "level"]
 
 
 def adding_columns(expressions: dict[str, str]) -> SQLTransformer:

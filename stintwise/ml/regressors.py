@@ -1,62 +1,114 @@
-"""The kinds of regressor that models are made of."""
+"""The kinds of regressor that models are made of.
 
+Each is fitted on `size` rows that have its feature `vector`, a `label` and a `weight`, and gives the
+pipeline stages that add its `column`.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
+from pyspark.ml import Predictor, Transformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from stintwise.ml.evaluation import SEED
-from stintwise.ml.preparation import COMPACT, INDICATORS
+from stintwise.ml.preparation import COMPACT, INDICATORS, adding_columns
+from stintwise.runtime import checkpoint, run_together
+
+_MAX_TASK_ROWS = 500_000
+_MAX_GROVES = 10
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest whose every split may use any feature."""
+    """A random forest whose every split may use any feature.
+
+    Training costs rows times trees, yet a tree of limited depth learns nothing new from ever more
+    rows. So a large table is dealt at random among up to ten groves of at least `grove_rows`, each
+    of which grows its share of the trees. Every row is still learned from.
+    """
 
-    name: ClassVar[str] = "forest"
-    # All trees grow in the same few passes, so even a small task has plenty to do.
-    min_task_rows: ClassVar[int] = 2_000
+    column: ClassVar[str] = "forest_prediction"
+    vector: ClassVar[str] = COMPACT
 
     trees: int
     depth: int
-    vector: str = COMPACT
-
-    def estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.depth, minInstancesPerNode=5, featureSubsetStrategy="all", seed=SEED
+    grove_rows: int = 30_000
+
+    def fit(self, rows: DataFrame, size: int) -> list[Transformer]:
+        most = min(max(size // self.grove_rows, 1), _MAX_GROVES)
+        groves = max(count for count in range(1, most + 1) if self.trees % count == 0)
+        fitted = run_together(rows.sparkSession, *(partial(self._grow, rows, size, n, groves) for n in range(groves)))
+        return [*fitted, averaging([grove.getPredictionCol() for grove in fitted], self.column)]
+
+    def _grow(self, rows: DataFrame, size: int, grove: int, groves: int) -> Transformer:
+        estimator = RandomForestRegressor(
+            featuresCol=self.vector,
+            predictionCol=f"{self.column}_{grove}",
+            numTrees=self.trees // groves,
+            maxDepth=self.depth,
+            minInstancesPerNode=5,
+            featureSubsetStrategy="all",
+            seed=SEED + grove,
         )
+        share = rows.where(f"pmod(xxhash64({self.vector}), {groves}) = {grove}")
+        # All trees grow in the same few passes, so even a small task has plenty to do.
+        return _fit(estimator, share, size // groves, min_task_rows=2_000 * groves)
 
 
 @dataclass(frozen=True)
 class Boosted:
     """Gradient-boosted trees with squared error."""
 
-    name: ClassVar[str] = "boosted"
-    # Every level of every tree is a light pass of its own, which small tasks would only slow down.
-    min_task_rows: ClassVar[int] = 10_000
+    column: ClassVar[str] = "boosted_prediction"
+    vector: ClassVar[str] = COMPACT
 
     trees: int
     depth: int
     rate: float
-    vector: str = COMPACT
 
-    def estimator(self) -> GBTRegressor:
-        return GBTRegressor(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, seed=SEED)
+    def fit(self, rows: DataFrame, size: int) -> list[Transformer]:
+        estimator = GBTRegressor(
+            featuresCol=self.vector,
+            predictionCol=self.column,
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.rate,
+            seed=SEED,
+        )
+        # Every level of every tree is a light pass of its own, which small tasks would only slow down.
+        return [_fit(estimator, rows, size, min_task_rows=15_000)]
 
 
 @dataclass(frozen=True)
 class Linear:
     """Least squares with an intercept."""
 
-    name: ClassVar[str] = "linear"
-    min_task_rows: ClassVar[int] = 50_000
-
-    vector: str = INDICATORS
+    column: ClassVar[str] = "linear_prediction"
+    vector: ClassVar[str] = INDICATORS
 
-    def estimator(self) -> LinearRegression:
+    def fit(self, rows: DataFrame, size: int) -> list[Transformer]:
         # Indicators add up to the intercept. A vanishing penalty picks the smallest of the equally
         # good solutions, which keeps predictions for unseen categories sane.
-        return LinearRegression(solver="normal", regParam=1e-6)
+        estimator = LinearRegression(
+            featuresCol=self.vector, predictionCol=self.column, weightCol="weight", solver="normal", regParam=1e-6
+        )
+        return [estimator.fit(rows)]
 
 
 Regressor = Forest | Boosted | Linear
+
+
+def averaging(columns: Sequence[str], name: str) -> Transformer:
+    """A stage that adds the plain mean of `columns`."""
+    return adding_columns({name: f"({' + '.join(columns)}) / {len(columns)}"})
+
+
+def _fit(trees: Predictor, rows: DataFrame, size: int, min_task_rows: int) -> Transformer:
+    cores, vector = rows.sparkSession.sparkContext.defaultParallelism, trees.getFeaturesCol()
+    tasks = max(1, min(size // min_task_rows, cores), size // _MAX_TASK_ROWS)
+    # A fixed layout makes the seeded sampling repeatable, also when a lost executor's share is redone.
+    laid_out = rows.select(vector, "label", "weight").repartition(tasks, vector).sortWithinPartitions(vector)
+    return trees.setWeightCol("weight").fit(checkpoint(laid_out))

@@ -29,6 +29,10 @@ class TrainedModel:
         """Where `PipelineModel.load` finds the model."""
         return self.reports.path("model")
 
+    def held_out(self) -> DataFrame:
+        """The labelled rows that took no part in fitting."""
+        return self.examples.where("is_test")
+
     def predictions(self) -> DataFrame:
         """All labelled rows, with `is_test` and their predictions."""
         return self.model.transform(spread(self.examples))
@@ -39,8 +43,7 @@ def train(spec: ModelSpec, rows: DataFrame, output: Output) -> TrainedModel:
     labelled = checkpoint(examples(spec, rows))
     trained = TrainedModel(fit(spec, labelled.where("NOT is_test")), labelled, _reports(spec, output))
     trained.model.write().overwrite().save(trained.reports.claim("model"))
-    held_out = trained.model.transform(labelled.where("is_test"))
-    metrics = trained.reports.table("metrics", error_metrics(held_out, spec.label))
+    metrics = trained.reports.table("metrics", error_metrics(trained.model.transform(trained.held_out()), spec.label))
     _log.info("%s on held-out rows: %s", spec.name, metrics.first().asDict())
     return trained
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stintwise.ml import models
 from stintwise.ml.categories import learn_slots, with_slots
 from stintwise.ml.evaluation import error_metrics, with_group_mean_prediction, with_holdout
+from stintwise.ml.importance import top_features
 from stintwise.ml.scaling import fit_scales, load_scales, standardise
 from stintwise.ml.training import TrainedModel, train
 from stintwise.operators.cleaning import MEASURED_LAP_TIME, clean, featured_laps, filled_laps, with_sector_features
@@ -49,7 +50,7 @@ def train_forest(laps: DataFrame, output: Output) -> TrainedModel:
 def train_degradation(cleaned: DataFrame, output: Output) -> TrainedModel:
     """Train the tyre model on clean laps, and save its most important features beside it."""
     trained = train(models.TYRE_DEGRADATION, cleaned, output)
-    trained.reports.write("top_features", models.top_features(output.spark, trained.model, TOP_FEATURES))
+    trained.reports.write("top_features", top_features(trained.model, trained.held_out(), TOP_FEATURES))
     return trained
 
 
@@ -80,15 +81,10 @@ def degradation_boosted_model(spark: SparkSession, data_dir: str, *, output_dir:
     return trained.predictions().select("doc_id", "degradation_rate", "is_test", "prediction")
 
 
-def degradation_feature_importance(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model: str | None = None
-) -> DataFrame:
-    """The five features that matter most in the tyre degradation model, which is trained unless given."""
-    if model:
-        fitted = PipelineModel.load(model)
-    else:
-        fitted = _clean_and_train_degradation(Tables(spark, data_dir), Output(spark, output_dir)).model
-    return models.top_features(spark, fitted, TOP_FEATURES)
+def degradation_feature_importance(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Train the tyre degradation model, and list the five features or categories that matter most in it."""
+    trained = _clean_and_train_degradation(Tables(spark, data_dir), Output(spark, output_dir))
+    return spark.read.parquet(trained.reports.path("top_features")).orderBy("place")
 
 
 def stint_degradation_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

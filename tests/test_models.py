@@ -7,16 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from stintwise.ml.models import (
-    LAP_TIME_ENSEMBLE,
-    LAP_TIME_FOREST,
-    ModelSpec,
-    examples,
-    fit,
-    top_features,
-    with_residual,
-)
-from stintwise.ml.preparation import INDICATORS, indicator_names
+from stintwise.ml.evaluation import error_metrics
+from stintwise.ml.importance import top_features
+from stintwise.ml.models import LAP_TIME_ENSEMBLE, LAP_TIME_FOREST, ModelSpec, examples, fit, with_residual
+from stintwise.ml.preparation import INDICATORS
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.operators.cleaning import featured_laps
 from stintwise.operators.messages import message_laps
@@ -46,11 +40,18 @@ def trained(spark, sample_dir, output_dir):
         "lap_time_forest": models.lap_time_forest_model,
         "tyre_degradation": models.degradation_boosted_model,
         "stint_degradation": models.stint_degradation_model,
+        "importance": lambda spark, data_dir, output_dir: models.degradation_feature_importance(spark, data_dir),
     }
     results = run_together(spark, *(partial(job, spark, sample_dir, output_dir=output_dir) for job in jobs.values()))
     return dict(zip(jobs, results))
 
 
+def regulars_and_guests(spark):
+    """Rows of three common kinds, of which 'SOFT' raises `y`, and of a thousand kinds that occur once."""
+    kind = "CASE id % 4 WHEN 0 THEN 'SOFT' WHEN 1 THEN '' WHEN 2 THEN 'HARD' ELSE 'guest' || id END AS kind"
+    return spark.range(4_000).selectExpr(kind, "id / 4000 AS x", "IF(id % 4 = 0, 5, 0) + id / 4000 AS y")
+
+
 def held_out_errors(scored, label):
     """The model's errors on the held-out rows, and those of always predicting the training mean."""
     rows = scored.toPandas()
@@ -113,13 +114,17 @@ def test_the_saved_metrics_are_those_of_the_held_out_rows(spark, trained, output
     assert_same_rows(spark.read.parquet(f"{output_dir}/models/{name}/metrics").collect(), [expected])
 
 
-def test_the_saved_tyre_model_has_its_full_size_and_names_its_top_features(spark, trained, sample_dir, output_dir):
+def test_the_saved_tyre_model_has_its_full_size_and_its_top_features_beside_it(spark, trained, output_dir):
     folder = f"{output_dir}/models/tyre_degradation"
     trees = PipelineModel.load(f"{folder}/model").stages[-2]
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (200, 4, 0.05)
-    top = models.degradation_feature_importance(spark, sample_dir, model=f"{folder}/model").collect()
-    assert [row.importance for row in top] == pytest.approx(sorted(trees.featureImportances.toArray())[:-6:-1])
-    assert_same_rows(spark.read.parquet(f"{folder}/top_features").collect(), top)
+    top = trained["importance"].collect()
+    shares = [row.importance for row in top]
+    assert [row.place for row in top] == [1, 2, 3, 4, 5] and shares == sorted(shares, reverse=True)
+    assert shares[-1] > 0 and sum(shares) <= 1
+    assert [row.feature for row in spark.read.parquet(f"{folder}/top_features").orderBy("place").collect()] == [
+        row.feature for row in top
+    ]
 
 
 def test_the_saved_ensemble_scores_new_sessions(spark, trained, data_dir, sample_dir, output_dir):
@@ -174,12 +179,26 @@ def test_the_linear_model_is_least_squares_over_all_rows_although_equal_ones_are
     assert all(y.min() < row.prediction < y.max() for row in model.transform(strangers).collect())
 
 
-def test_importance_goes_to_the_category_that_matters_and_guests_do_not_widen_the_model(spark):
-    kind = "CASE id % 4 WHEN 0 THEN 'SOFT' WHEN 1 THEN '' WHEN 2 THEN 'HARD' ELSE 'guest' || id END AS kind"
-    rows = spark.range(4_000).selectExpr(kind, "double(id % 7) AS x", "IF(id % 4 = 0, 1D, 0D) AS y")
-    model = fit(replace(TOY, regressors=[Boosted(2, 2, 0.1, INDICATORS)]), rows)
-    assert indicator_names(model) == ["x", "kind_", "kind_HARD", "kind_SOFT"]
-    assert tuple(top_features(spark, model, 2).first()) == (1, "kind_SOFT", pytest.approx(1.0))
+def test_importance_goes_to_the_category_that_matters(spark):
+    rows = regulars_and_guests(spark)
+    top = top_features(fit(replace(TOY, regressors=[Boosted(2, 2, 0.1)]), rows), rows, 10).collect()
+    assert [row.feature for row in top[:2]] == ["kind_SOFT", "x"] and top[0].importance > 0.9
+    assert sum(row.importance for row in top) == pytest.approx(1)
+
+
+def test_guests_do_not_widen_a_model(spark):
+    rows = regulars_and_guests(spark)
+    assert len(fit(TOY, rows).transform(rows).first()[INDICATORS]) == len(["x", "SOFT", "", "HARD"])
+
+
+def test_a_forest_grown_in_groves_has_all_its_trees_and_is_as_accurate(spark):
+    rows = regulars_and_guests(spark)
+    errors = []
+    for grove_rows, groves in [(10_000, 1), (800, 4)]:
+        model = fit(replace(TOY, regressors=[Forest(12, 4, grove_rows)]), rows)
+        assert [stage.getNumTrees for stage in model.stages if hasattr(stage, "treeWeights")] == [12 // groves] * groves
+        errors.append(error_metrics(model.transform(rows), "y").first().mae)
+    assert errors[1] < 1.2 * errors[0]
 
 
 def test_the_forest_names_the_features_that_the_store_lacks_and_trains_on_the_others(spark, tmp_path, caplog):
@@ -191,7 +210,7 @@ def test_the_forest_names_the_features_that_the_store_lacks_and_trains_on_the_ot
 
 def test_a_model_uses_the_features_that_are_there_and_stops_if_there_are_none(spark):
     rows = spark.range(10).selectExpr("id", "double(id) AS x", "id * 2D AS y")
-    assert indicator_names(fit(TOY, examples(TOY, rows))) == ["x"]
+    assert error_metrics(fit(TOY, examples(TOY, rows)).transform(rows), "y").first().r2 == pytest.approx(1)
     with pytest.raises(MissingColumnsError, match="kind, x"):
         examples(TOY, rows.drop("x"))
     with pytest.raises(MissingColumnsError, match="columns: y"):
