@@ -17,7 +17,7 @@ from stintwise.operators.conversion import typed_laps
 from stintwise.operators.forecast import car_averages, leaders_against_results, order_by_average
 from stintwise.operators.messages import broken_messages, decode_messages, lap_documents
 from stintwise.plans.cleaning import write_clean_laps
-from stintwise.plans.exploration import write_exploration
+from stintwise.plans.exploration import write_exploration, write_feature_summary
 from stintwise.plans.forecast import OUTCOME, PACE_FIGURES, write_accuracy, write_forecast
 from stintwise.plans.messages import lap_topic
 from stintwise.plans.models import train_degradation, train_forest, train_stint_degradation
@@ -84,6 +84,7 @@ def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
             output.spark,
             lambda: _if_trainable(partial(train, LAP_TIME_ENSEMBLE), cleaned, output),
             lambda: _if_trainable(train_degradation, cleaned, output),
+            lambda: write_feature_summary(cleaned, output),
         )
 
     *_, ranked = run_together(

@@ -1,6 +1,7 @@
 """Getting to know the laps: summary statistics, distributions and the fastest drivers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from stintwise.operators.distributions import box_statistics, density, describe, describe_approximately, histogram
 from stintwise.operators.pace import career_figures, fastest_per_race
@@ -35,6 +36,16 @@ def write_exploration(laps: DataFrame, output: Output) -> None:
     )
 
 
+def write_feature_summary(cleaned: DataFrame, output: Output) -> None:
+    """Save a summary of the numeric columns that cleaning derives.
+
+    Their quartiles are sketched, because unlike measured values, shares and means hardly ever repeat.
+    """
+    numeric = [field.name for field in cleaned.schema if isinstance(field.dataType, NumericType)]
+    derived = [column for column in numeric if column not in ("doc_id", *RACE, *NUMERIC_COLUMNS)]
+    output.write("exploration/feature_summary", describe_approximately(cleaned, derived))
+
+
 def explore_laps(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, places: int = 10) -> DataFrame:
     """Write the exploration report of the store, and return the fastest drivers of each race."""
     laps = require_laps(Tables(spark, data_dir).laps())

@@ -22,7 +22,13 @@ REPORTS = [
     "strategy/stint_length_by_compound",
     "strategy/pit_performance",
 ]
-FULL = ["clean_laps", "forecast/order_csv", "models/lap_time_ensemble/metrics", "models/tyre_degradation/top_features"]
+FULL = [
+    "clean_laps",
+    "exploration/feature_summary",
+    "forecast/order_csv",
+    "models/lap_time_ensemble/metrics",
+    "models/tyre_degradation/top_features",
+]
 BASIC = ["forecast/order_by_average", "models/lap_time_forest/metrics", "models/stint_degradation/metrics"]
 EXPECTED = {
     analysis.full_analysis_from_store: (analysis_sql.LEADERS_AGAINST_RESULTS, [*FULL, "forecast/scored_drivers"]),
