@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.operators.groups import where_known
 from stintwise.operators.lookup import attach
 
 SEED = 42
@@ -22,7 +23,7 @@ def with_holdout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def with_group_mean_prediction(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """A baseline for models to beat: the `prediction` of each row is its group's mean label."""
-    known = rows.dropna(subset=[*keys, label])
+    known = where_known(rows, [*keys, label])
     return attach(known, known.groupBy(*keys).agg(F.avg(label).alias("prediction")), keys)
 
 

@@ -51,7 +51,8 @@ def fit_preparation(
     if not scales and not known:
         raise InputError("no feature has a value that is common enough to learn from")
 
-    scaled = {f"{c}_z": scales[c].z_score(scales[c].within_range(c)) for c in numbers}
+    # Single precision drops the last bits, which vary with the order of summing, so refits see the same vectors.
+    scaled = {f"{c}_z": f"float({scales[c].z_score(scales[c].within_range(c))})" for c in numbers}
     named = {f"{c}_name": f"'{c}_' || {c}" for c in known}
     indices = [f"{c}_index" for c in known]
     stages = [adding_columns(scaled | named)]
@@ -103,4 +104,4 @@ def _common_categories(
 
 
 def _pick(values: Sequence[float], index: str) -> str:
-    return f"array({', '.join(map(sql_double, values))})[int({index})]"
+    return f"float(array({', '.join(map(sql_double, values))})[int({index})])"

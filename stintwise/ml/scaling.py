@@ -35,7 +35,8 @@ def fit_scales(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     A feature that is constant gets a deviation of 1; one without values counts as constantly 0.
     """
     figures = [
-        f"""struct(coalesce(avg({c}), 0) AS mean, coalesce(nullif(stddev_pop({c}), 0), 1) AS deviation,
+        f"""struct(coalesce(IF(min({c}) = max({c}), min({c}), avg({c})), 0) AS mean,
+                   coalesce(nullif(stddev_pop({c}), 0), 1) AS deviation,
                    coalesce(min({c}), 0D) AS lowest, coalesce(max({c}), 0D) AS highest) AS {c}"""
         for c in features
     ]

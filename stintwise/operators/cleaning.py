@@ -8,7 +8,7 @@ from stintwise.operators.cutoff import with_cutoff
 from stintwise.operators.degradation import DEFAULT_RATE, DEGRADATION_COLUMNS, tyre_set_rates
 from stintwise.operators.imputation import RaceFills, fill_gaps
 from stintwise.operators.lookup import attach
-from stintwise.operators.stints import stint_statistics, with_stint_features
+from stintwise.operators.stints import STINT_FEATURES, stint_statistics, with_stint_features
 from stintwise.operators.teams import with_team_and_ranks
 from stintwise.runtime import run_together
 from stintwise.schema import RACE, SECTOR_RATIOS, SECTOR_TIMES, STINT, TYRE_SET
@@ -61,11 +61,13 @@ def _with_measured_time(laps: DataFrame) -> DataFrame:
 def _featured_laps_with_rates(laps: DataFrame) -> DataFrame:
     """`featured_laps` plus `degradation_rate`.
 
-    A lap's rate follows its own keys and its stint features follow the filled ones. Both are settled
-    per tyre set first, so that the wide laps take part in one join for them instead of two.
+    A lap's rate follows its own keys, its stint features follow the filled ones, and its fills follow
+    its race. All three are settled per tyre set first, so the wide laps are shuffled once at most.
     """
     fills, rates = run_together(laps.sparkSession, lambda: RaceFills(laps), lambda: tyre_set_rates(with_cutoff(laps)))
-    sets = fills.apply(rates.select(*STINT, F.struct(*TYRE_SET).alias("own_key"), "degradation_rate"))
-    per_set = sets.join(stint_statistics(fills.apply(laps)), STINT, "left").drop(*STINT, "filled")
-    rated = attach(_with_measured_time(laps), per_set.select("own_key.*", "*").drop("own_key"), TYRE_SET)
-    return with_sector_features(fills.apply(rated).drop("filled"))
+    filled_sets = fills.apply(rates.select(*STINT, F.struct(*TYRE_SET).alias("own_key"), "degradation_rate"))
+    stints = stint_statistics(fills.apply(laps))
+    per_set = filled_sets.join(stints, STINT, "left").select("own_key.*", *STINT_FEATURES, "degradation_rate")
+    if not fills.lookup.fits_broadcast:
+        per_set = fills.lookup.attach(per_set)
+    return with_sector_features(fills.apply(attach(_with_measured_time(laps), per_set, TYRE_SET)).drop("filled"))

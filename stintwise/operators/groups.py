@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from stintwise.runtime import group_limit
 
 
+def where_known(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that have a value in all `columns`. Unlike `dropna`, this filter can be pushed into a scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """The groups that are too large for one task, with their `group_rows`."""
     sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS group_rows"))

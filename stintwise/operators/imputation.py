@@ -31,15 +31,24 @@ class RaceFills:
             typical = _medians(laps, numbers, exact).join(_modes(laps, others), RACE, "left")
         else:
             typical = _medians(laps, numbers, exact) if numbers else _modes(laps, others)
-        self._typical = Lookup(typical.withColumnsRenamed({c: f"_typical_{c}" for c in self.columns}), RACE)
+        self.lookup = Lookup(typical.withColumnsRenamed({c: _typical(c) for c in self.columns}), RACE)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """`rows` with their nulls replaced, and the number of replaced values in `filled`."""
-        columns = present(rows, self.columns)
-        fill = {c: f"coalesce(_typical_{c}, '{UNKNOWN}')" if c in TEXT_COLUMNS else f"_typical_{c}" for c in columns}
-        replaced = " + ".join(f"int({c} IS NULL AND {fill[c]} IS NOT NULL)" for c in columns)
-        kept = [f"coalesce({c}, {fill[c]}) AS {c}" if c in fill else c for c in rows.columns if c != "filled"]
-        return self._typical.attach(rows).selectExpr(*kept, f"{replaced} AS filled")
+        """`rows` with their nulls replaced, and the number of replaced values in `filled`.
+
+        Rows that already carry the columns of `lookup` are not joined to it again.
+        """
+        own = [column for column in rows.columns if column in RACE or column not in self.lookup.table.columns]
+        attached = self.lookup.attach(rows) if own == rows.columns else rows
+        fills = {
+            column: f"coalesce({_typical(column)}, '{UNKNOWN}')" if column in TEXT_COLUMNS else _typical(column)
+            for column in present(rows, self.columns)
+        }
+        replaced = " + ".join(f"int({column} IS NULL AND {fill} IS NOT NULL)" for column, fill in fills.items())
+        return attached.selectExpr(
+            *(f"coalesce({c}, {fills[c]}) AS {c}" if c in fills else c for c in own if c != "filled"),
+            f"{replaced} AS filled",
+        )
 
 
 def fill_gaps(laps: DataFrame, columns: Sequence[str] = FILLABLE_COLUMNS, exact: bool = True) -> DataFrame:
@@ -47,6 +56,10 @@ def fill_gaps(laps: DataFrame, columns: Sequence[str] = FILLABLE_COLUMNS, exact:
     return RaceFills(laps, columns, exact).apply(laps)
 
 
+def _typical(column: str) -> str:
+    return f"_typical_{column}"
+
+
 def _medians(laps: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
     if exact:
         return exact_quantiles(laps, RACE, {column: Quantile(column, 0.5) for column in columns})

@@ -31,11 +31,13 @@ class Lookup:
     def __init__(self, summary: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(summary)
-        self.size_in_bytes = _size_in_bytes(self.table)
+        size = _size_in_bytes(self.table)
+        self.is_empty = size == 0
+        self.fits_broadcast = size <= broadcast_limit(summary.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` with the other columns of the table. `how` is 'left', 'inner', 'semi' or 'anti'."""
-        if self.size_in_bytes <= broadcast_limit(rows.sparkSession):
+        if self.fits_broadcast:
             return _join(rows, F.broadcast(self.table), self.keys, how)
         salted_rows, salted_table = self._salted(rows)
         return _join(salted_rows, salted_table, [*self.keys, "_salt"], how).drop("_salt")

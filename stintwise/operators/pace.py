@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stintwise.functions.numbers import denoised
 from stintwise.operators.cutoff import IS_REPRESENTATIVE, race_cutoffs, representative_laps, with_cutoff
 from stintwise.operators.degradation import tyre_set_rates
-from stintwise.operators.groups import top_per_group, value_counts
+from stintwise.operators.groups import top_per_group, value_counts, where_known
 from stintwise.operators.lookup import attach
 from stintwise.operators.quantiles import Quantile, exact_quantiles
 from stintwise.operators.teams import with_team_and_ranks
@@ -27,7 +27,7 @@ def career_figures(laps: DataFrame) -> DataFrame:
 
 def fastest_per_race(laps: DataFrame, places: int) -> DataFrame:
     """The drivers with the lowest mean lap time in each race, numbered in `place`."""
-    timed = laps.dropna(subset=["driver", "lap_time"])
+    timed = where_known(laps, ["driver", "lap_time"])
     cars = timed.groupBy(*CAR).agg(F.count("*").alias("laps"), *_lap_time_figures())
     ranked = top_per_group(cars, RACE, [denoised("avg_lap_time"), "driver"], places)
     return ranked.select(*CAR, "place", *cars.drop(*CAR).columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.numbers import denoised
 from stintwise.operators.deliveries import latest_laps
-from stintwise.operators.groups import top_per_group
+from stintwise.operators.groups import top_per_group, where_known
 from stintwise.operators.lookup import attach
 from stintwise.runtime import checkpoint
 from stintwise.schema import CAR, LAP, PIT_TIMES, RACE
@@ -17,7 +17,7 @@ def same_lap_pit_figures(laps: DataFrame) -> DataFrame:
     Most circuits record the exit on the next lap, so this misses stops, and it gives a negative
     time to a car that left and re-entered the pits within a lap. `pit_stops` finds the true ones.
     """
-    stops = laps.dropna(subset=["driver", *PIT_TIMES]).withColumn("duration", F.expr("pit_out_time - pit_in_time"))
+    stops = where_known(laps, ["driver", *PIT_TIMES]).withColumn("duration", F.expr("pit_out_time - pit_in_time"))
     return stops.groupBy("driver").agg(*_pit_figures())
 
 

@@ -32,7 +32,7 @@ def exact_quantiles(
     of hot groups are counted and ranked across the cluster.
     """
     hot = Lookup(hot_groups(rows, keys).select(*keys), keys)
-    if not hot.size_in_bytes:
+    if hot.is_empty:
         return _in_memory(rows, keys, wanted, weight)
     small = _in_memory(hot.attach(rows, "anti"), keys, wanted, weight)
     return small.unionByName(_by_rank(hot.attach(rows, "semi"), keys, wanted, weight))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.operators.groups import where_known
 from stintwise.operators.lookup import attach
 from stintwise.schema import CAR, RACE, STINT, TYRE_SET, UNKNOWN
 
@@ -12,7 +13,7 @@ STINT_FEATURES = ["stint_laps", "stint_avg_lap_time", "stint_lap_time_std", "sti
 def stint_statistics(laps: DataFrame, *aggregates: Column) -> DataFrame:
     """Size, mean, spread and best lap of every stint, plus any further `aggregates`."""
     return (
-        laps.dropna(subset=STINT)
+        where_known(laps, STINT)
         .groupBy(*STINT)
         .agg(
             F.count("lap_number").alias("stint_laps"),
@@ -32,7 +33,7 @@ def with_stint_features(laps: DataFrame) -> DataFrame:
 def stint_totals(laps: DataFrame, *aggregates: Column) -> DataFrame:
     """The lap range and lap times of every tyre set, in a form that `merge_stint_totals` can add up."""
     return (
-        laps.dropna(subset=TYRE_SET)
+        where_known(laps, TYRE_SET)
         .groupBy(*TYRE_SET)
         .agg(
             F.min("lap_number").alias("lap_number_min"),
@@ -76,7 +77,7 @@ def first_and_last_laps(laps: DataFrame) -> DataFrame:
     Of a lap that was stored more than once, the earliest document counts.
     """
     ends = (
-        laps.dropna(subset=[*TYRE_SET, "lap_number"])
+        where_known(laps, [*TYRE_SET, "lap_number"])
         .groupBy(*TYRE_SET)
         .agg(
             F.expr("max(lap_number) - min(lap_number) + 1 AS stint_length"),
@@ -93,7 +94,7 @@ def first_and_last_laps(laps: DataFrame) -> DataFrame:
 
 def stint_compounds(laps: DataFrame) -> DataFrame:
     """The one compound of each stint: its most frequent, the smallest on ties, else 'Unknown'."""
-    counts = laps.dropna(subset=STINT).groupBy(*TYRE_SET).agg(F.count("compound").alias("laps"))
+    counts = where_known(laps, STINT).groupBy(*TYRE_SET).agg(F.count("compound").alias("laps"))
     winner = F.expr(f"coalesce(min(struct(-laps, compound)).compound, '{UNKNOWN}') AS compound")
     return counts.groupBy(*STINT).agg(winner)
 

@@ -186,6 +186,13 @@ def test_importance_goes_to_the_category_that_matters(spark):
     assert sum(row.importance for row in top) == pytest.approx(1)
 
 
+def test_a_forest_fitted_by_several_tasks_does_not_depend_on_the_order_of_rows(spark):
+    rows = regulars_and_guests(spark)
+    spec = replace(TOY, regressors=[Forest(4, 4)])
+    first, second = (fit(spec, r).transform(rows).select("x", "prediction") for r in (rows, rows.repartition(5)))
+    assert_same_rows(first.collect(), second.collect())
+
+
 def test_guests_do_not_widen_a_model(spark):
     rows = regulars_and_guests(spark)
     assert len(fit(TOY, rows).transform(rows).first()[INDICATORS]) == len(["x", "SOFT", "", "HARD"])

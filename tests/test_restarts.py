@@ -7,9 +7,13 @@ from pathlib import Path
 import pytest
 
 from stintwise.plans import live, live_sql, store, store_sql, strategy, strategy_sql, transport, transport_sql
+from stintwise.schema import STINT
 from stintwise.sources import files
-from stintwise.sources.batches import BatchFolder
+from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.sources.tables import BATCH_BYTES
+from stintwise.sources.topic import open_topic
+from stintwise.streaming.live_tables import start_stint_statistics
+from stintwise.streaming.runner import StreamRunner
 from tests.odd_tables import BROKEN_PAYLOADS, as_message, odd_tables, write_table
 from tests.support import assert_matches_sql, settings
 
@@ -29,7 +33,9 @@ class Arrivals:
 
     def deliver_a_third(self) -> None:
         path = Path(self.data_dir, f"{self._name}.parquet", f"{len(self._waiting)}.parquet")
-        write_table(path, self._name, self._waiting[: self._share])
+        hidden = path.with_name("_arriving")
+        write_table(hidden, self._name, self._waiting[: self._share])
+        hidden.rename(path)
         del self._waiting[: self._share]
 
 
@@ -83,6 +89,25 @@ def test_enrichment_resumes_where_it_stopped(spark, tmp_path):
     assert_matches_sql(enriched, live_sql.ENRICHED_LAPS, arrivals.data_dir)
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
+    arrivals = Arrivals(tmp_path, "lap_messages")
+    arrivals.deliver_a_third()
+    messages = open_topic(spark, f"{arrivals.data_dir}/lap_messages.parquet").stream()
+    table = KeyedTable(spark, f"{tmp_path}/stints", STINT, compact_every=1)
+    query = start_stint_statistics(messages, table, StreamRunner(f"{tmp_path}/progress", "100 milliseconds"))
+    try:
+        for _ in range(2):
+            query.processAllAvailable()
+            arrivals.deliver_a_third()
+        # The first call may return on a listing that began before the last file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(table.read(), live_sql.STINT_STATISTICS, arrivals.data_dir)
+
+
 def test_every_session_lap_reaches_the_store_once_with_its_own_id(spark, tmp_path):
     arrivals = Arrivals(tmp_path, "session_laps")
     for _ in range(3):
