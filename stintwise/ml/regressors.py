@@ -19,6 +19,8 @@ from stintwise.runtime import checkpoint, run_together
 
 _MAX_TASK_ROWS = 500_000
 _MAX_GROVES = 10
+# From fewer rows a tree's random sample could come out empty, and such a tree predicts 0.
+_MIN_BOOTSTRAP_ROWS = 50
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Forest:
             predictionCol=f"{self.column}_{grove}",
             numTrees=self.trees // groves,
             maxDepth=self.depth,
-            minInstancesPerNode=5,
+            bootstrap=size >= _MIN_BOOTSTRAP_ROWS,
             featureSubsetStrategy="all",
             seed=SEED + grove,
         )

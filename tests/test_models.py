@@ -193,6 +193,13 @@ def test_a_forest_fitted_by_several_tasks_does_not_depend_on_the_order_of_rows(s
     assert_same_rows(first.collect(), second.collect())
 
 
+@pytest.mark.parametrize("regressor", [Forest(20, 3), Boosted(2, 2, 0.1), Linear()], ids=repr)
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_many_rows_that_pool_into_very_few_are_still_fitted(spark, regressor, kinds):
+    rows = spark.range(600).selectExpr(f"string(id % {kinds}) AS kind", "double(NULL) AS x", f"90D + id % {kinds} AS y")
+    assert error_metrics(fit(replace(TOY, regressors=[regressor]), rows).transform(rows), "y").first().mae < 1e-3
+
+
 def test_guests_do_not_widen_a_model(spark):
     rows = regulars_and_guests(spark)
     assert len(fit(TOY, rows).transform(rows).first()[INDICATORS]) == len(["x", "SOFT", "", "HARD"])
