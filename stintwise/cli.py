@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of the `JOBS`."""
     parser = argparse.ArgumentParser(prog="stintwise", description="Lap-timing analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="new folder to save the whole result in, as Parquet")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stintwise").setLevel(logging.INFO)
-    spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
+    spark = build_session(arguments.master, dict(arguments.conf))
     job = JOBS[arguments.job]
     try:
         result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)})
@@ -87,5 +87,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]

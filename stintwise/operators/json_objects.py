@@ -1,20 +1,26 @@
 """Parsing text that must be exactly one JSON object.
 
-`from_json` stops at the end of the first value, so it takes '{"a": 1} junk' or two messages run
-together for a sound message. Here the text is parsed as the first item of a list whose second item
-holds the text's own hash: the parser only finds that seal if exactly one value came before it.
+`from_json` alone is too lenient, in two ways.
+
+It stops at the end of the first value, so it takes '{"a": 1} junk' or two messages run together for
+a sound message. Here the text is parsed as the first item of a list whose second item holds the
+text's own hash: the parser only finds that seal if exactly one value came before it.
+
+It also skips a declared field that it cannot read, be the value of another type or not JSON at all.
+The few texts where it reports a problem are therefore parsed again with no fields declared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SEAL = "_seal"
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_SEAL_FIELD = "_seal string"
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'problem')"""
 
 
 def with_json_struct(rows: DataFrame, text: str, fields: list[str], name: str) -> DataFrame:
     """Add the object in column `text` as a struct of the declared `fields`; null if there is none."""
-    return _with_sole_object(rows, text, f"struct<{', '.join([*fields, f'{_SEAL} string'])}>", name)
+    return _with_sole_object(rows, text, f"struct<{', '.join([*fields, _SEAL_FIELD])}>", name)
 
 
 def with_json_map(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -24,8 +30,15 @@ def with_json_map(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def _with_sole_object(rows: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
     seal = f"string(xxhash64({text}))"
-    sealed = f"""concat('[', {text}, ',{{"{_SEAL}":"', {seal}, '"}}]')"""
-    items = f"from_json({sealed}, 'array<{object_type}>', {_STANDARD_JSON})"
-    if_sealed = f"items -> IF(string(get(items, 1)['{_SEAL}']) = {seal}, get(items, 0), NULL)"
+
+    def parse(item_type: str) -> str:
+        sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+        return f"from_json({sealed}, 'items array<{item_type}>, problem string', {_OPTIONS})"
+
+    def is_sealed(parsed: str) -> str:
+        return f"string(get({parsed}.items, 1)['_seal']) = {seal}"
+
+    is_sound = f"IF(parsed.problem IS NULL, {is_sealed('parsed')}, {is_sealed(parse(f'struct<{_SEAL_FIELD}>'))})"
+    sole_object = f"transform(array({parse(object_type)}), parsed -> IF({is_sound}, get(parsed.items, 0), NULL))"
     # A generator keeps the optimiser from copying the parse into every filter on its result.
-    return rows.withColumn(name, F.expr(f"explode(transform(array({items}), {if_sealed}))"))
+    return rows.withColumn(name, F.explode(F.expr(sole_object)))

@@ -1,7 +1,8 @@
 """The whole analysis in one go, from the store or straight from the topic.
 
-Its parts do not depend on each other, so they run side by side: the reports are done while the
-boosted models are still working through their many short passes.
+The source is read and parsed once, into a typed scratch table. All parts then see the same laps even
+while more arrive, and each reads only the columns that it needs. The parts run side by side, so the
+reports are done while the boosted models are still working through their many short passes.
 """
 
 import logging
@@ -41,7 +42,7 @@ def full_analysis_from_store(
     """Clean, explore, train and forecast on the store; return each race's leaders beside the official result."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     documents = open_store(spark, store or tables.path("lap_docs")).read(REQUIRED_COLUMNS["lap_time_model"])
-    ranked = analyse(require_laps(typed_laps(documents)), tables, output)
+    ranked = analyse(Output(spark).table("typed_laps", typed_laps(require_laps(documents))), tables, output)
     leaders = leaders_against_results(ranked, tables["race_results"], write_accuracy(ranked, tables, output), places)
     forecast = ["predicted_position", "theoretical_race_time", "gap_to_leader", "lap_time_mean", "lap_time_min"]
     report = leaders.select(*CAR, "team_name", *forecast, "actual_position", "accuracy_pct")
@@ -106,11 +107,7 @@ def _if_trainable(training: Callable[[DataFrame, Output], TrainedModel], laps: D
 
 
 def _drain(topic: Topic, output: Output) -> DataFrame:
-    """The topic's typed laps, with its broken messages quarantined.
-
-    They are decoded once into a scratch table, so that all steps see the same messages even while
-    more arrive, and each reads only the columns that it needs.
-    """
+    """The topic's typed laps, with its broken messages quarantined."""
     decoded = typed_laps(decode_messages(topic.read())).withColumn("payload", F.expr("IF(is_lap, NULL, payload)"))
     decoded = Output(output.spark).table("decoded_messages", decoded)
     others = decoded.where("NOT is_lap").select("msg_offset", "race_id", "payload")

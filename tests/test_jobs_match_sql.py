@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stintwise.plans import (
@@ -96,22 +99,54 @@ EXPECTED = {
     live.stream_tyre_degradation: live_sql.STINT_RATES,
     live.stream_circuit_weather: live_sql.CURRENT_WEATHER,
 }
+LARGE_PATH_JOBS = [
+    cleaning.clean_laps,
+    exploration.lap_time_histogram,
+    forecast.race_results_overlay,
+    forecast.team_recent_form,
+    live.stream_race_order,
+    models.one_hot_encode,
+]
 
 
-@pytest.mark.parametrize("job", EXPECTED)
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), EXPECTED[job], sample_dir)
+def compare_selected(request, spark, data_dir: str) -> dict[Callable, Future]:
+    """Compare the jobs of the selected tests. On tables this small they mostly wait, so four run at a time."""
 
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
 
-@pytest.mark.parametrize("job", EXPECTED)
-def test_on_odd_tables_in_another_time_zone(spark, odd_dir, job):
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return compare_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(job(spark, odd_dir), EXPECTED[job], odd_dir)
+        return compare_selected(request, spark, odd_dir)
 
 
-@pytest.mark.parametrize(
-    "job", [cleaning.clean_laps, forecast.race_results_overlay, exploration.lap_time_histogram, live.stream_race_order]
-)
-def test_with_hot_groups_and_nothing_broadcast(spark, odd_dir, job):
+@pytest.fixture(scope="module")
+def as_if_large(request, spark, odd_dir):
     with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(job(spark, odd_dir), EXPECTED[job], odd_dir)
+        return compare_selected(request, spark, odd_dir)
+
+
+@pytest.mark.parametrize("job", EXPECTED)
+def test_on_the_sample_tables(on_sample_tables, job):
+    on_sample_tables[job].result()
+
+
+@pytest.mark.parametrize("job", EXPECTED)
+def test_on_odd_tables_in_another_time_zone(on_odd_tables, job):
+    on_odd_tables[job].result()
+
+
+@pytest.mark.parametrize("job", LARGE_PATH_JOBS)
+def test_with_hot_groups_and_nothing_broadcast(as_if_large, job):
+    as_if_large[job].result()

@@ -2,13 +2,22 @@
 
 import json
 import math
+import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
-
-from stintwise.operators.messages import decode_messages, field_census, message_faults, message_laps
+import pytest
+
+from stintwise.operators.messages import (
+    broken_messages,
+    decode_messages,
+    field_census,
+    lap_documents,
+    message_faults,
+    message_laps,
+)
 from stintwise.plans.transport import publish_session_laps
-from stintwise.schema import LAP_FIELDS, Kind
+from stintwise.schema import LAP_COLUMNS, LAP_FIELDS, Kind
 from tests.odd_tables import BROKEN_PAYLOADS
 from tests.support import frame, plan_of, settings
 
@@ -52,6 +61,28 @@ def test_a_lap_is_exactly_one_standard_json_object(spark):
     assert {row.payload: row.is_lap for row in decoded} == dict.fromkeys(laps, True) | dict.fromkeys(others, False)
 
 
+@pytest.mark.parametrize("columns", [["driver", "deleted"], LAP_COLUMNS], ids=["few fields", "all fields"])
+def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark, columns):
+    sound = r'{"Driver": "A\\\u00e9", "LapTime": -9.5e1, "Deleted": true, "Extra": {"a": [0, null]}, "Team": "x"}'
+    dice, payloads = random.Random(6), []
+    for _ in range(5_000):
+        payload = sound
+        for _ in range(dice.randint(1, 2)):
+            cut = dice.randint(0, len(payload))
+            payload = payload[:cut] + dice.choice(["", *'{}[]",:\\ \t0.e-+x']) + payload[cut + dice.randint(0, 3) :]
+        payloads.append(payload)
+
+    def expected(payload):
+        try:
+            lap = json.loads(payload)
+            return True, lap.get("Driver"), lap["Deleted"] if isinstance(lap.get("Deleted"), bool) else None
+        except ValueError:
+            return False, None, None
+
+    decoded = decode_messages(topic_of(spark, payloads), columns).collect()
+    assert [row.payload for row in decoded if (row.is_lap, row.driver, row.deleted) != expected(row.payload)] == []
+
+
 def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
     payload = r"""{"Deleted": "true", "FreshTyre": 1, "IsInferred": {"Driver": "X"}, "IsAccurate": false,
         "LapTime": [1], "Stint": true, "TyreLife": " 4 ", "Distance": 1e999, "SpeedI1": 2.5e2, "DriverNumber": 44,
@@ -68,6 +99,14 @@ def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
     }
 
 
+def test_every_message_is_either_stored_or_quarantined(spark):
+    odd_flags = ['{"Deleted": {"a": 1, "a": 2}, "Driver": "A"}', '{"Deleted": 1e999}', '{"Deleted": [], "_seal": {}}']
+    messages = topic_of(spark, [*BROKEN_PAYLOADS, *odd_flags])
+    stored = lap_documents(decode_messages(messages)).collect()
+    assert (len(stored), broken_messages(messages).count()) == (len(odd_flags), len(BROKEN_PAYLOADS))
+    assert stored[0].driver == "A"
+
+
 def test_a_fault_has_the_first_reason_that_applies(spark):
     two_bad_numbers = '{"Driver": " ", "LapNumber": "1", "Stint": true, "Distance": "1d", "LapTime": " "}'
     cases = {
@@ -88,6 +127,6 @@ def test_the_census_counts_a_repeated_key_once_by_its_last_value(spark):
     assert sorted(census.collect()) == [("", False, 1, 0, 0, 0, 0, 0, 1), ("Stint", True, 3, 0, 1, 1, 0, 1, 0)]
 
 
-def test_a_payload_is_parsed_once_however_the_laps_are_filtered(spark):
+def test_lap_fields_are_parsed_once_however_the_laps_are_filtered(spark):
     laps = message_laps(topic_of(spark, ["{}"]).repartition(2), ["driver", "lap_time"])
-    assert plan_of(laps.where("driver = 'A' AND lap_time > 0")).count("from_json") == 1
+    assert plan_of(laps.where("driver = 'A' AND lap_time > 0")).count("StructField(LapTime,") == 1
