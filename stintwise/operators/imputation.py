@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stintwise.operators.groups import most_frequent
 from stintwise.operators.lookup import Lookup
 from stintwise.operators.quantiles import SKETCH_ACCURACY, Quantile, exact_quantiles
-from stintwise.schema import FLAG_COLUMNS, LAP_COLUMNS, NUMERIC_COLUMNS, PIT_TIMES, RACE, TEXT_COLUMNS, UNKNOWN
+from stintwise.schema import LAP_COLUMNS, NUMERIC_COLUMNS, PIT_TIMES, RACE, STORED_TYPES, TEXT_COLUMNS, UNKNOWN
 from stintwise.validation import present
 
 # A missing pit time is no gap: it means that the car did not stop.
@@ -70,7 +70,6 @@ def _modes(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
     # As text, all columns are counted in one pass; 'false' sorts before 'true' as the flags do.
     texts = laps.selectExpr(*RACE, *(f"string({column}) AS {column}" for column in columns))
     modes = most_frequent(texts.unpivot(RACE, list(columns), "field", "value"), [*RACE, "field"], "value")
-    types = {column: "boolean" if column in FLAG_COLUMNS else "string" for column in columns}
     return modes.groupBy(*RACE).agg(
-        *(F.expr(f"{types[c]}(max(IF(field = '{c}', value, NULL))) AS {c}") for c in columns)
+        *(F.expr(f"{STORED_TYPES[c]}(max(IF(field = '{c}', value, NULL))) AS {c}") for c in columns)
     )

@@ -10,7 +10,7 @@ from stintwise.functions.numbers import is_junk, parse_number
 from stintwise.operators.conversion import typed_laps, typed_session_laps
 from stintwise.operators.deliveries import keyless_documents
 from stintwise.operators.json_objects import with_json_map, with_json_struct
-from stintwise.schema import FLAG_COLUMNS, LAP_COLUMNS, MESSAGE_KEYS, NUMERIC_COLUMNS
+from stintwise.schema import LAP_COLUMNS, MESSAGE_KEYS, NUMERIC_COLUMNS, STORED_TYPES
 
 _BROKEN_REASON = r"IF(coalesce(payload, '') RLIKE r'\A\s*\z', 'empty', 'malformed')"
 
@@ -32,16 +32,8 @@ def decode_messages(messages: DataFrame, columns: Sequence[str] = LAP_COLUMNS) -
 
     A message is a lap if its payload is exactly one JSON object. Asking for fewer columns is faster.
     """
-    declared, values = [], []
-    for column in columns:
-        key = MESSAGE_KEYS[column]
-        if column in FLAG_COLUMNS:
-            # Read as a variant, a flag of the wrong type is null and spoils no other field.
-            declared.append(f"`{key}` variant")
-            values.append(f"IF(schema_of_variant(lap.{key}) = 'BOOLEAN', boolean(lap.{key}), NULL) AS {column}")
-        else:
-            declared.append(f"`{key}` string")
-            values.append(f"lap.`{key}` AS {column}")
+    declared = [f"`{MESSAGE_KEYS[column]}` {STORED_TYPES[column]}" for column in columns]
+    values = [f"lap.`{MESSAGE_KEYS[column]}` AS {column}" for column in columns]
     parsed = with_json_struct(messages, "payload", declared, "lap")
     return parsed.selectExpr(*messages.columns, "lap IS NOT NULL AS is_lap", *values)
 

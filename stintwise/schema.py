@@ -104,7 +104,8 @@ _SESSION_TYPES = {
 }
 _SESSION_FIELDS = ", ".join(f"{field.column} {_SESSION_TYPES[field.kind]}" for field in LAP_FIELDS)
 # The store keeps every value but the flags as the text that was sent.
-_STORED_FIELDS = ", ".join(f"{c} {'boolean' if c in FLAG_COLUMNS else 'string'}" for c in LAP_COLUMNS)
+STORED_TYPES = {column: "boolean" if column in FLAG_COLUMNS else "string" for column in LAP_COLUMNS}
+_STORED_FIELDS = ", ".join(f"{column} {stored_type}" for column, stored_type in STORED_TYPES.items())
 
 TABLE_SCHEMAS = {
     "session_laps": f"race_id bigint, {_SESSION_FIELDS}",

@@ -5,13 +5,13 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.schema import FLAG_COLUMNS, MESSAGE_KEYS, UNKEYED_RACE
+from stintwise.schema import MESSAGE_KEYS, STORED_TYPES, UNKEYED_RACE
 from stintwise.sources.batches import BatchFolder
 from stintwise.sources.tables import read_documents
 
 # In a collection, the lap fields go by their message keys.
 COLLECTION_SCHEMA = "_id string, race_id bigint, " + ", ".join(
-    f"`{key}` {'boolean' if column in FLAG_COLUMNS else 'string'}" for column, key in MESSAGE_KEYS.items()
+    f"`{key}` {STORED_TYPES[column]}" for column, key in MESSAGE_KEYS.items()
 )
 
 

@@ -85,6 +85,7 @@ def test_damaged_payloads_are_judged_as_pythons_parser_judges_them(spark, column
 
 def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
     payload = r"""{"Deleted": "true", "FreshTyre": 1, "IsInferred": {"Driver": "X"}, "IsAccurate": false,
+        "IsPersonalBest": [true, {"Stint": 3}],
         "LapTime": [1], "Stint": true, "TyreLife": " 4 ", "Distance": 1e999, "SpeedI1": 2.5e2, "DriverNumber": 44,
         "TrackStatus": true, "driver": "x", "Sender": {"Team": "X"}, "Compound": "", "DeletedReason": "é\n\""}"""
     lap = message_laps(topic_of(spark, [payload])).drop("msg_offset", "race_id").first().asDict()
@@ -101,6 +102,7 @@ def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
 
 def test_every_message_is_either_stored_or_quarantined(spark):
     odd_flags = ['{"Deleted": {"a": 1, "a": 2}, "Driver": "A"}', '{"Deleted": 1e999}', '{"Deleted": [], "_seal": {}}']
+    odd_flags += ['{"Deleted": ""}']
     messages = topic_of(spark, [*BROKEN_PAYLOADS, *odd_flags])
     stored = lap_documents(decode_messages(messages)).collect()
     assert (len(stored), broken_messages(messages).count()) == (len(odd_flags), len(BROKEN_PAYLOADS))
