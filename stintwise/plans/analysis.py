@@ -34,6 +34,7 @@ from stintwise.validation import EmptyInputError, require_laps, require_values
 __all__ = ["full_analysis_from_store", "full_analysis_from_topic", "basic_analysis_from_topic"]
 
 _log = logging.getLogger(__name__)
+_FORECAST_TABLES = ["drivers", "teams", "races", "circuits", "weather_reports", "weather_overrides"]
 
 
 def full_analysis_from_store(
@@ -41,6 +42,7 @@ def full_analysis_from_store(
 ) -> DataFrame:
     """Clean, explore, train and forecast on the store; return each race's leaders beside the official result."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    tables.require(*_FORECAST_TABLES, "race_results")
     documents = open_store(spark, store or tables.path("lap_docs")).read(REQUIRED_COLUMNS["lap_time_model"])
     ranked = analyse(Output(spark).table("typed_laps", typed_laps(require_laps(documents))), tables, output)
     leaders = leaders_against_results(ranked, tables["race_results"], write_accuracy(ranked, tables, output), places)
@@ -53,8 +55,9 @@ def full_analysis_from_topic(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
     """Clean, explore, train and forecast on all messages of the topic; return the forecast of its races."""
-    output = Output(spark, output_dir)
-    ranked = analyse(_drain(lap_topic(spark, data_dir, topic), output), Tables(spark, data_dir), output)
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    tables.require(*_FORECAST_TABLES)
+    ranked = analyse(_drain(lap_topic(spark, data_dir, topic), output), tables, output)
     return ranked.select(*CAR, "team_name", *PACE_FIGURES, *OUTCOME)
 
 

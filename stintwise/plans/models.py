@@ -15,7 +15,7 @@ from stintwise.operators.conversion import typed_session_laps
 from stintwise.operators.messages import message_laps
 from stintwise.operators.stints import first_and_last_laps
 from stintwise.plans.strategy import degradation_boxes
-from stintwise.runtime import checkpoint, run_together
+from stintwise.runtime import checkpoint, run_together, spread
 from stintwise.schema import CAR, RACE, REQUIRED_COLUMNS, SECTOR_RATIOS, SECTOR_TIMES, TYRE_SET
 from stintwise.sources.output import Output
 from stintwise.sources.tables import Tables
@@ -100,7 +100,7 @@ def score_new_laps(
     """Score the downloaded laps with a saved lap time ensemble, which is trained on the store unless given."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     unfilled = F.struct("driver", "lap_number").alias("own")
-    laps = typed_session_laps(tables["session_laps"]).select(*_ENSEMBLE_SOURCES, unfilled)
+    laps = typed_session_laps(spread(tables["session_laps"])).select(*_ENSEMBLE_SOURCES, unfilled)
     ensemble, featured = run_together(
         spark, lambda: PipelineModel.load(model or _train_ensemble(tables, output).path), lambda: featured_laps(laps)
     )

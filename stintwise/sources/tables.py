@@ -92,6 +92,11 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, name, self.path(name))
 
+    def require(self, *names: str) -> None:
+        """Raise `InputError` now for a table that a long job would only miss at its end."""
+        for name in names:
+            _require_table(self.spark, name, self.path(name))
+
     def laps(self, required: Sequence[str] = (), optional: Sequence[str] = ()) -> DataFrame:
         """The stored laps, typed. See `read_documents`."""
         return typed_laps(read_documents(self.spark, self.path("lap_docs"), required, optional))

@@ -27,6 +27,12 @@ def test_laps_travel_through_folders_of_the_callers_choice(spark, odd_dir, tmp_p
     assert capsys.readouterr().out.count('"LapTime"') == 2
 
 
+def test_a_long_job_checks_for_all_its_tables_before_it_starts(spark, odd_dir, tmp_path, capsys):
+    options = ["--store", f"{odd_dir}/lap_docs.parquet", "--output-dir", f"{tmp_path}/output"]
+    assert main(["full_analysis_from_store", str(tmp_path), *options]) == 1
+    assert "there is no drivers table" in capsys.readouterr().err and not (tmp_path / "output").exists()
+
+
 def test_unusable_input_gives_a_message_and_a_failure_status(spark, tmp_path, capsys):
     assert main(["clean_laps", str(tmp_path)]) == 1
     assert "there is no lap_docs table at" in capsys.readouterr().err
