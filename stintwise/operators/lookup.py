@@ -53,6 +53,7 @@ class Lookup:
             return marked.selectExpr(*side.columns, f"{salt} AS _salt")
 
         # The salt depends on the row alone, so a retried task sends it to the same place again.
+        # Exact copies without an id thus share a salt; adaptive execution splits such a partition.
         identity = ", ".join(present(rows, _ROW_IDS) or rows.columns)
         return (
             with_salt(rows, f"pmod(xxhash64({identity}), coalesce(_salts, 1))"),

@@ -6,7 +6,8 @@ reports are done while the boosted models are still working through their many s
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from stintwise.plans.models import train_degradation, train_forest, train_stint_
 from stintwise.plans.strategy import write_strategy_report
 from stintwise.runtime import run_together
 from stintwise.schema import CAR, REQUIRED_COLUMNS
-from stintwise.sources.output import Output
+from stintwise.sources.output import Output, scratch_table
 from stintwise.sources.store import open_store
 from stintwise.sources.tables import Tables
 from stintwise.sources.topic import Topic
@@ -44,7 +45,8 @@ def full_analysis_from_store(
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     tables.require(*_FORECAST_TABLES, "race_results")
     documents = open_store(spark, store or tables.path("lap_docs")).read(REQUIRED_COLUMNS["lap_time_model"])
-    ranked = analyse(Output(spark).table("typed_laps", typed_laps(require_laps(documents))), tables, output)
+    with scratch_table(typed_laps(require_laps(documents))) as laps:
+        ranked = analyse(laps, tables, output)
     leaders = leaders_against_results(ranked, tables["race_results"], write_accuracy(ranked, tables, output), places)
     forecast = ["predicted_position", "theoretical_race_time", "gap_to_leader", "lap_time_mean", "lap_time_min"]
     report = leaders.select(*CAR, "team_name", *forecast, "actual_position", "accuracy_pct")
@@ -57,7 +59,8 @@ def full_analysis_from_topic(
     """Clean, explore, train and forecast on all messages of the topic; return the forecast of its races."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     tables.require(*_FORECAST_TABLES)
-    ranked = analyse(_drain(lap_topic(spark, data_dir, topic), output), tables, output)
+    with _drained(lap_topic(spark, data_dir, topic), output) as laps:
+        ranked = analyse(laps, tables, output)
     return ranked.select(*CAR, "team_name", *PACE_FIGURES, *OUTCOME)
 
 
@@ -66,21 +69,24 @@ def basic_analysis_from_topic(
 ) -> DataFrame:
     """The analysis that needs only the topic: exploration, two small models, stints, and order by average."""
     output = Output(spark, output_dir)
-    laps = _drain(lap_topic(spark, data_dir, topic), output)
-    require_values(laps, REQUIRED_COLUMNS["stint_degradation"], "the topic")
-    *_, order = run_together(
-        spark,
-        lambda: write_exploration(laps, output),
-        lambda: _if_trainable(train_forest, laps, output),
-        lambda: _if_trainable(train_stint_degradation, laps, output),
-        lambda: write_strategy_report(laps, output),
-        lambda: output.table("forecast/order_by_average", order_by_average(car_averages(laps))),
-    )
+    with _drained(lap_topic(spark, data_dir, topic), output) as laps:
+        require_values(laps, REQUIRED_COLUMNS["stint_degradation"], "the topic")
+        *_, order = run_together(
+            spark,
+            lambda: write_exploration(laps, output),
+            lambda: _if_trainable(train_forest, laps, output),
+            lambda: _if_trainable(train_stint_degradation, laps, output),
+            lambda: write_strategy_report(laps, output),
+            lambda: output.table("forecast/order_by_average", order_by_average(car_averages(laps))),
+        )
     return order.drop("gap_to_leader")
 
 
 def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
-    """Write every report and both main models for typed `laps`, and return their forecast."""
+    """Write every report and both main models for typed `laps`, and return their forecast.
+
+    The forecast is checkpointed, so it no longer needs `laps`.
+    """
 
     def clean_and_train() -> None:
         cleaned = write_clean_laps(laps, tables, output)
@@ -109,10 +115,11 @@ def _if_trainable(training: Callable[[DataFrame, Output], TrainedModel], laps: D
         _log.warning("a model was not trained: %s", error)
 
 
-def _drain(topic: Topic, output: Output) -> DataFrame:
+@contextmanager
+def _drained(topic: Topic, output: Output) -> Iterator[DataFrame]:
     """The topic's typed laps, with its broken messages quarantined."""
     decoded = typed_laps(decode_messages(topic.read())).withColumn("payload", F.expr("IF(is_lap, NULL, payload)"))
-    decoded = Output(output.spark).table("decoded_messages", decoded)
-    others = decoded.where("NOT is_lap").select("msg_offset", "race_id", "payload")
-    output.write("quarantine/broken_messages", broken_messages(others))
-    return require_laps(lap_documents(decoded), "the topic")
+    with scratch_table(decoded) as messages:
+        others = messages.where("NOT is_lap").select("msg_offset", "race_id", "payload")
+        output.write("quarantine/broken_messages", broken_messages(others))
+        yield require_laps(lap_documents(messages), "the topic")

@@ -58,8 +58,8 @@ def stream_enrich_laps(
     every: str | None = None,
 ) -> DataFrame:
     """Append each arriving lap to a table, with its circuit, team, ranks and sector shares."""
-    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    inputs = lap_topic(spark, data_dir, topic).stream(), tables["races"], tables["drivers"], tables["teams"]
+    output = Output(spark, output_dir)
+    inputs = lap_topic(spark, data_dir, topic).stream(), Tables(spark, data_dir)
     return _keep_appending(output, "enriched_laps", every, live_tables.start_enrichment, *inputs)
 
 
@@ -168,6 +168,6 @@ def _keep_current(
 def _keep_appending(
     output: Output, name: str, every: str | None, start: Callable[..., StreamingQuery], *inputs
 ) -> DataFrame:
-    path = output.path(f"live/{name}")
-    start(*inputs, path, StreamRunner(output.path(f"progress/{name}"), every)).awaitTermination()
-    return output.spark.read.parquet(path)
+    folder = BatchFolder(output.spark, output.path(f"live/{name}"))
+    start(*inputs, folder, StreamRunner(output.path(f"progress/{name}"), every)).awaitTermination()
+    return folder.read()

@@ -31,6 +31,12 @@ class BatchFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        if not self.newest():
+            raise EmptyInputError(f"nothing has been written to {self.path} yet")
+        return self.spark.read.parquet(self.path, recursiveFileLookup=True)
+
     def newest_first(self) -> Iterator[Batch]:
         """The complete batches."""
         for name in files.names_descending(self.spark, f"{self.path}/{_PREFIX}*"):

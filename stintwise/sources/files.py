@@ -1,9 +1,12 @@
 """The few file-system calls that Spark's readers and writers do not offer, for any Hadoop path."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from stintwise.runtime import new_run_folder
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything matches `path`, which may be a pattern."""
@@ -38,6 +41,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, uniquely named folder in the cluster's shared one, which is removed again after the block."""
+    path = new_run_folder(spark)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,8 @@
 """Where a job leaves its tables, reports and models."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +54,10 @@ class Output:
     def csv(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Save `rows` as CSV files with a header, each sorted by `order`."""
         rows.sortWithinPartitions(*order).write.options(**CSV_OPTIONS).csv(self.claim(name), "overwrite")
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as a Parquet table that lasts for the block. Unlike a checkpoint, it can be read column by column."""
+    with files.scratch_folder(rows.sparkSession) as folder:
+        yield Output(rows.sparkSession, folder).table("scratch", rows)

@@ -16,7 +16,7 @@ from stintwise.operators.degradation import DEGRADATION_COLUMNS, stint_slopes
 from stintwise.operators.deliveries import HAS_LAP_KEY, latest_laps
 from stintwise.operators.forecast import car_averages, order_by_average
 from stintwise.operators.groups import newest
-from stintwise.operators.lookup import in_races_of
+from stintwise.operators.lookup import attach, in_races_of
 from stintwise.operators.messages import message_laps, unidentified_messages
 from stintwise.operators.pits import settle_exits
 from stintwise.operators.stints import stint_statistics
@@ -25,6 +25,7 @@ from stintwise.operators.weather import usable_reports, with_impact
 from stintwise.runtime import checkpoint, run_together, spread
 from stintwise.schema import CAR, PIT_TIMES, RACE, SECTOR_RATIOS, SECTOR_TIMES
 from stintwise.sources.batches import BatchFolder, KeyedTable
+from stintwise.sources.tables import Tables
 from stintwise.streaming.runner import StreamRunner
 
 PACE_WINDOW = "5 minutes"
@@ -46,21 +47,33 @@ def start_deduplication(
     return runner.on_new_rows(messages, upsert)
 
 
-def start_enrichment(
-    messages: DataFrame, races: DataFrame, drivers: DataFrame, teams: DataFrame, path: str, runner: StreamRunner
-) -> StreamingQuery:
-    """Append each lap with its circuit, current team, ranks and sector shares."""
-    laps = with_sector_features(message_laps(messages, ["driver", "team", "lap_number", "lap_time", *SECTOR_TIMES]))
-    enriched = with_team_and_ranks(laps, drivers, teams).join(races.select(*RACE, "circuit"), RACE, "left")
+def start_enrichment(messages: DataFrame, tables: Tables, folder: BatchFolder, runner: StreamRunner) -> StreamingQuery:
+    """Append each lap with its circuit, current team, ranks and sector shares.
+
+    The calendar and the lists are read anew for each batch, so a running stream knows of races added since it began.
+    """
     ranks = ["team_performance", "driver_performance"]
     columns = ["msg_offset", *RACE, "circuit", "driver", "team", *ranks, "lap_number", "lap_time", *SECTOR_RATIOS]
-    return runner.append_to(enriched.select(*columns), path)
 
+    def enrich(batch: DataFrame, token: str) -> None:
+        laps = message_laps(spread(batch), ["driver", "team", "lap_number", "lap_time", *SECTOR_TIMES])
+        located = attach(laps, in_races_of(batch, tables["races"]).select(*RACE, "circuit"), RACE)
+        enriched = with_team_and_ranks(with_sector_features(located), tables["drivers"], tables["teams"])
+        folder.append(enriched.select(*columns), token)
+
+    return runner.on_new_rows(messages, enrich)
 
-def start_scoring(messages: DataFrame, model: PipelineModel, path: str, runner: StreamRunner) -> StreamingQuery:
+
+def start_scoring(
+    messages: DataFrame, model: PipelineModel, folder: BatchFolder, runner: StreamRunner
+) -> StreamingQuery:
     """Append each lap with the prediction of a fitted lap time forest, and its distance from it."""
-    laps = message_laps(messages, [*LAP_TIME_FOREST.features, "lap_time"])
-    return runner.append_to(with_residual(laps, model), path)
+
+    def score(batch: DataFrame, token: str) -> None:
+        laps = message_laps(spread(batch), [*LAP_TIME_FOREST.features, "lap_time"])
+        folder.append(with_residual(laps, model), token)
+
+    return runner.on_new_rows(messages, score)
 
 
 def start_stint_statistics(messages: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:

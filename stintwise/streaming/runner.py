@@ -28,10 +28,6 @@ class StreamRunner:
     progress: str
     interval: str | None = None
 
-    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append the stream to a Parquet table, exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", path))
-
     def on_new_rows(self, rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call `handle` with each batch and a token for it. A batch repeated after a stop has the same token."""
 

@@ -10,9 +10,9 @@ from stintwise.plans import live, live_sql, store, store_sql, strategy, strategy
 from stintwise.schema import STINT
 from stintwise.sources import files
 from stintwise.sources.batches import BatchFolder, KeyedTable
-from stintwise.sources.tables import BATCH_BYTES
+from stintwise.sources.tables import BATCH_BYTES, Tables
 from stintwise.sources.topic import open_topic
-from stintwise.streaming.live_tables import start_stint_statistics
+from stintwise.streaming.live_tables import start_enrichment, start_stint_statistics
 from stintwise.streaming.runner import StreamRunner
 from tests.odd_tables import BROKEN_PAYLOADS, as_message, odd_tables, write_table
 from tests.support import assert_matches_sql, settings
@@ -55,12 +55,30 @@ def power_cut(writing: str, after: bool):
         yield
 
 
+def runner_in(folder: Path) -> StreamRunner:
+    return StreamRunner(f"{folder}/progress", "100 milliseconds")
+
+
+@contextmanager
+def running(query):
+    """At the end of the block, let the stream catch up and then stop it."""
+    try:
+        yield query
+        # The first call may return on a listing that began before the last file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize(
     ("job", "source", "sql"),
     [
         (transport.stream_publish_laps, "session_laps", transport_sql.PUBLISHED_LAPS),
         (transport.stream_ingest_laps, "lap_messages", transport_sql.INGESTED_LAPS),
         (live.stream_dedupe_laps, "lap_messages", live_sql.LATEST_LAPS),
+        (live.stream_enrich_laps, "lap_messages", live_sql.ENRICHED_LAPS),
         (live.stream_stint_stats, "lap_messages", live_sql.STINT_STATISTICS),
         (live.stream_pace_windows, "lap_messages", live_sql.PACE_WINDOWS),
         (live.stream_pit_stops, "lap_messages", live_sql.COMPLETED_PIT_STOPS),
@@ -81,12 +99,16 @@ def test_a_stream_survives_a_stop_between_its_write_and_its_commit(spark, tmp_pa
     assert_matches_sql(job(spark, arrivals.data_dir, output_dir=arrivals.output_dir), sql, arrivals.data_dir)
 
 
-def test_enrichment_resumes_where_it_stopped(spark, tmp_path):
-    arrivals = Arrivals(tmp_path, "lap_messages")
-    for _ in range(3):
-        arrivals.deliver_a_third()
-        enriched = live.stream_enrich_laps(spark, arrivals.data_dir, output_dir=arrivals.output_dir)
-    assert_matches_sql(enriched, live_sql.ENRICHED_LAPS, arrivals.data_dir)
+def test_running_enrichment_knows_of_races_added_since_it_began(spark, tmp_path):
+    for name in ("races", "drivers", "teams", "lap_messages"):
+        write_table(tmp_path / f"{name}.parquet" / "first.parquet", name, [])
+    tables, folder = Tables(spark, str(tmp_path)), BatchFolder(spark, f"{tmp_path}/enriched")
+    topic = open_topic(spark, tables.path("lap_messages"))
+    with running(start_enrichment(topic.stream(), tables, folder, runner_in(tmp_path))) as query:
+        query.processAllAvailable()
+        write_table(tmp_path / "races.parquet" / "second.parquet", "races", [{"race_id": 5, "circuit": "New"}])
+        topic.publish(spark.range(5, 6).selectExpr("id AS race_id", "'{}' AS payload"))
+    assert [row.circuit for row in folder.read().collect()] == ["New"]
 
 
 def test_a_stream_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
@@ -94,17 +116,10 @@ def test_a_stream_with_an_interval_keeps_taking_in_new_files(spark, tmp_path):
     arrivals.deliver_a_third()
     messages = open_topic(spark, f"{arrivals.data_dir}/lap_messages.parquet").stream()
     table = KeyedTable(spark, f"{tmp_path}/stints", STINT, compact_every=1)
-    query = start_stint_statistics(messages, table, StreamRunner(f"{tmp_path}/progress", "100 milliseconds"))
-    try:
+    with running(start_stint_statistics(messages, table, runner_in(tmp_path))) as query:
         for _ in range(2):
             query.processAllAvailable()
             arrivals.deliver_a_third()
-        # The first call may return on a listing that began before the last file was there.
-        query.processAllAvailable()
-        query.processAllAvailable()
-        assert query.isActive
-    finally:
-        query.stop()
     assert_matches_sql(table.read(), live_sql.STINT_STATISTICS, arrivals.data_dir)
 
 

@@ -1,12 +1,14 @@
 """Tables, topics and stores. Host names and credentials are made up, and nothing connects to them."""
 
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from stintwise.plans.transport import load_season_sessions, publish_sessions
 from stintwise.sources.batches import BatchFolder, KeyedTable
-from stintwise.sources.output import Output
+from stintwise.sources.output import Output, scratch_table
 from stintwise.sources.store import FolderStore, from_collection, open_store, to_collection
 from stintwise.sources.tables import CSV_OPTIONS, Tables
 from stintwise.sources.topic import from_kafka_records, open_topic, to_kafka_records
@@ -107,6 +109,13 @@ def test_a_result_replaces_an_earlier_result_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes").read_text() == "mine"
 
 
+def test_a_scratch_table_takes_only_its_own_folder_with_it(spark):
+    with scratch_table(spark.range(3)) as rows:
+        assert rows.count() == 3
+        folder = Path(urlsplit(rows.inputFiles()[0]).path).parents[1]
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_a_kafka_address_gives_options_to_read_committed_messages_from_the_start(spark):
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/laps")
     assert topic.write_options == {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "topic": "laps"}
