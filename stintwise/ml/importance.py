@@ -1,36 +1,63 @@
 """Which features, and which single categories, matter most to a boosted model."""
 
-from pyspark.ml import PipelineModel
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.ml.preparation import compact_sources
+from stintwise.ml.models import LapModel
+from stintwise.ml.preparation import source_columns
+from stintwise.runtime import checkpoint
 
 
-def top_features(model: PipelineModel, rows: DataFrame, places: int) -> DataFrame:
-    """The features with the largest share of `importance`, with categories named like 'compound_SOFT'.
+def feature_shares(model: LapModel, training: DataFrame) -> DataFrame:
+    """The `importance` of every `feature`, with a row per category, named like 'compound_SOFT'.
 
-    A column's importance is its share of the squared error that the trees' splits remove. That of a
-    categorical column is divided among its categories by how far the predictions for `rows` move
-    when the category is withheld.
+    A split moves each of its rows from the node's value to a child's, and the squared error that it
+    removes is the sum of the squares of these moves. A feature gets the moves of the splits on it; for
+    a categorical one, each row's move goes to the row's own category, or to the bare name if that is
+    null. The shares add up to 1, unless no tree has a split.
     """
-    trees = next(stage for stage in model.stages if isinstance(stage, GBTRegressionModel))
-    numbers, categories = compact_sources(model)
-    gains = dict(zip([*numbers, *categories], trees.featureImportances.toArray().tolist(), strict=True))
-    shares = {number: gains[number] for number in numbers}
-    for column in categories:
-        effects = _effects_of_withholding(model, rows, column)
-        total = sum(effects.values())
-        shares |= {f"{column}_{category}": gains[column] * effect / total for category, effect in effects.items()}
-    ranked = sorted(shares.items(), key=lambda share: (-share[1], share[0]))[:places]
-    table = [(place, feature, share) for place, (feature, share) in enumerate(ranked, 1)]
-    return rows.sparkSession.createDataFrame(table, "place int, feature string, importance double")
-
-
-def _effects_of_withholding(model: PipelineModel, rows: DataFrame, column: str) -> dict[str, float]:
-    intact = model.transform(rows).selectExpr(*rows.columns, f"{column} AS category", "prediction AS intact")
-    withheld = model.transform(intact.withColumn(column, F.expr("string(NULL)")))
-    effects = withheld.groupBy("category").agg(F.expr("sum(pow(prediction - intact, 2)) AS effect"))
-    # Only the categories that the model tells apart have an effect, so these rows are few.
-    return dict(effects.where("effect > 0").collect())
+    trees = next(stage for stage in model.stages.stages if isinstance(stage, GBTRegressionModel))
+    sources, categories = source_columns(model.stages, trees.getFeaturesCol()), model.categories.columns
+    features, gain_columns = sorted(set(sources)), [f"{source}_gain" for source in sources]
+    leaves = [
+        {"tree": number, "leaf": float(leaf)} | gains
+        for number, tree in enumerate(trees.trees)
+        for leaf, gains in enumerate(_gains_by_leaf(tree._java_obj.rootNode(), gain_columns))
+    ]
+    leaves = training.sparkSession.createDataFrame(pa.Table.from_pylist(leaves))
+    vectors = model.transform(training).select(*categories, trees.getFeaturesCol())
+    reached = trees.transform(vectors, {trees.leafCol: "leaves"}).select(
+        *categories, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
+    )
+    moves = reached.join(F.broadcast(leaves), ["tree", "leaf"])
+    summed = moves.groupBy(*categories).agg(*(F.sum(f"{c}_gain").alias(f"{c}_gain") for c in features))
+
+    names = {c: f"concat_ws('_', '{c}', {c})" if c in categories else f"'{c}'" for c in features}
+    pairs = ", ".join(f"{name}, {c}_gain" for c, name in names.items())
+    by_name = summed.selectExpr(f"stack({len(names)}, {pairs}) AS (feature, gain)").groupBy("feature")
+    gains = checkpoint(by_name.agg(F.sum("gain").alias("gain")))
+    return gains.select("feature", (F.col("gain") / (gains.agg(F.sum("gain")).first()[0] or 1)).alias("importance"))
+
+
+def top_features(model: LapModel, training: DataFrame, places: int) -> DataFrame:
+    """The largest of the `feature_shares`, numbered in `place`."""
+    top = feature_shares(model, training).orderBy(F.desc("importance"), "feature").take(places)
+    table = [(place, *row) for place, row in enumerate(top, 1)]
+    return training.sparkSession.createDataFrame(table, "place int, feature string, importance double")
+
+
+def _gains_by_leaf(node, names: list[str]) -> Iterator[dict[str, float]]:
+    """For each leaf under a node of a JVM tree, from left to right, the squared moves on its path by slot name."""
+    if not node.numDescendants():
+        yield dict.fromkeys(names, 0.0)
+        return
+    name, value = names[node.split().featureIndex()], node.prediction()
+    for child in (node.leftChild(), node.rightChild()):
+        move = child.prediction() - value
+        for gains in _gains_by_leaf(child, names):
+            yield gains | {name: gains[name] + move**2}

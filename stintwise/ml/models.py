@@ -1,31 +1,39 @@
-"""The four models, and how one is fitted. A fitted model is a plain `PipelineModel`."""
+"""The four models, and how one is fitted, saved and loaded."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.ml.evaluation import with_holdout
-from stintwise.ml.preparation import fit_preparation
+from stintwise.ml.preparation import INDICATORS, CategoryEncoder, category_statistics, category_table, vector_stages
 from stintwise.ml.regressors import Boosted, Forest, Linear, Regressor, averaging
+from stintwise.ml.scaling import fit_scales, load_scales, sql_double
 from stintwise.operators.cleaning import MEASURED_LAP_TIME
 from stintwise.operators.degradation import IS_PLAUSIBLE_RATE
 from stintwise.operators.stints import STINT_FEATURES
 from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import SECTOR_RATIOS, TYRE_SET
-from stintwise.validation import MissingColumnsError, present, require_columns
+from stintwise.validation import EmptyInputError, MissingColumnsError, present, require_columns
+
+# Spark grows trees to a given depth, of 30 at most. Each level costs a pass and doubles the model.
+FOREST_DEPTH = 7
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """What a model predicts, from which columns, and with which regressors, whose mean it returns."""
+    """What a model predicts, from which columns, and with which regressors, whose mean it returns.
+
+    With several `folds`, trees learn from category levels that leave out the row's own fold. A rare
+    category's level would otherwise give the row's label away, and draw the splits to it.
+    """
 
     name: str
     label: str
@@ -34,11 +42,46 @@ class ModelSpec:
     numbers: Sequence[str]
     regressors: Sequence[Regressor]
     eligible: str = "true"
+    folds: int = 5
 
     @property
     def features(self) -> list[str]:
         return [*self.categories, *self.numbers]
 
+    def with_forest_depth(self, depth: int) -> "ModelSpec":
+        regressors = [replace(each, depth=depth) if isinstance(each, Forest) else each for each in self.regressors]
+        return replace(self, regressors=regressors)
+
+
+@dataclass(frozen=True)
+class LapModel:
+    """A fitted model: the table of its categories, and the Spark ML stages that follow the join with it."""
+
+    categories: CategoryEncoder
+    stages: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the column of each regressor, and their mean as `prediction`."""
+        return self.stages.transform(self.categories.transform(rows))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        spark = self.categories.table.sparkSession
+        columns = spark.range(1, numPartitions=1).select(F.lit(self.categories.columns).cast("array<string>"))
+        run_together(
+            spark,
+            lambda: self.stages.save(f"{path}/stages"),
+            lambda: self.categories.table.write.parquet(f"{path}/categories"),
+            lambda: columns.toDF("columns").write.parquet(f"{path}/category_columns"),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LapModel":
+        """Read what `save` wrote. The categories stay on the cluster."""
+        (columns,) = spark.read.parquet(f"{path}/category_columns").first()
+        categories = CategoryEncoder(spark.read.parquet(f"{path}/categories"), columns)
+        return cls(categories, PipelineModel.load(f"{path}/stages"))
+
 
 # Sector shares and stint figures contain the lap time itself, so this model judges laps that were
 # driven. Laps yet to be driven are for LAP_TIME_FOREST.
@@ -48,7 +91,7 @@ LAP_TIME_ENSEMBLE = ModelSpec(
     row_key=["doc_id"],
     categories=["driver", "compound"],
     numbers=["lap_number", "stint", *SECTOR_RATIOS, "sector_consistency", *STINT_FEATURES],
-    regressors=[Forest(trees=200, depth=7), Boosted(trees=100, depth=3, rate=0.1), Linear()],
+    regressors=[Forest(trees=200, depth=FOREST_DEPTH), Boosted(trees=100, depth=3, rate=0.1), Linear()],
 )
 LAP_TIME_FOREST = ModelSpec(
     name="lap_time_forest",
@@ -56,7 +99,7 @@ LAP_TIME_FOREST = ModelSpec(
     row_key=["doc_id"],
     categories=["driver", "compound"],
     numbers=["lap_number", "stint"],
-    regressors=[Forest(trees=100, depth=7)],
+    regressors=[Forest(trees=100, depth=FOREST_DEPTH)],
 )
 TYRE_DEGRADATION = ModelSpec(
     name="tyre_degradation",
@@ -74,6 +117,8 @@ STINT_DEGRADATION = ModelSpec(
     categories=["driver", "compound"],
     numbers=["stint_length"],
     regressors=[Boosted(trees=100, depth=3, rate=0.1)],
+    # This label is mostly noise. Only trees fitted on the levels that they later see are sure to beat its mean.
+    folds=1,
 )
 
 
@@ -90,27 +135,38 @@ def examples(spec: ModelSpec, rows: DataFrame) -> DataFrame:
     return with_holdout(labelled.select(*dict.fromkeys([*spec.row_key, *features, spec.label])), spec.row_key)
 
 
-def fit(spec: ModelSpec, training: DataFrame) -> PipelineModel:
-    """Fit the feature preparation and all regressors on `training`.
-
-    The model adds the column of each of them, and their mean as `prediction`.
-    """
-    vectors = {regressor.vector for regressor in spec.regressors}
-    categories, numbers = present(training, spec.categories), present(training, spec.numbers)
-    preparation = fit_preparation(training, spec.label, categories, numbers, vectors)
-    # Under squared error, rows with equal features act as one row with their mean label and total
-    # weight. For models with few features this shrinks any number of laps to a small table.
-    pooled = checkpoint(
-        preparation.transform(training)
-        .groupBy(*sorted(vectors))
-        .agg(F.avg(spec.label).alias("label"), F.count("*").alias("weight"))
+def fit(spec: ModelSpec, training: DataFrame) -> LapModel:
+    """Fit the feature preparation and all regressors on every row of `training`."""
+    if training.isEmpty():
+        raise EmptyInputError(f"there are no training rows with a {spec.label}")
+    columns = present(training, spec.categories)
+    scales = load_scales(fit_scales(training, [*present(training, spec.numbers), spec.label]))
+    labels = scales.pop(spec.label)
+    draw = f"xxhash64({', '.join(spec.row_key)})"
+    rows = training.selectExpr(
+        *present(training, spec.features),
+        f"{spec.label} AS label",
+        f"{spec.label} - {sql_double(labels.mean)} AS excess",
+        f"{draw} AS draw",
+        f"pmod({draw}, {spec.folds}) AS fold",
     )
-    size = pooled.count()
-    members = run_together(training.sparkSession, *(partial(r.fit, pooled, size) for r in spec.regressors))
+
+    statistics = category_statistics(rows, columns)
+    categories = for_trees = CategoryEncoder(category_table(statistics), columns)
+    if spec.folds > 1:
+        outside = statistics.withColumns({"level": F.col("outside_level"), "slot": F.lit(0)})
+        for_trees = CategoryEncoder(outside, columns, ["fold"])
+    vectors = vector_stages(scales, labels, categories, {regressor.vector for regressor in spec.regressors})
+
+    def prepared(vector: str) -> DataFrame:
+        return vectors.transform((categories if vector == INDICATORS else for_trees).transform(rows))
+
+    fits = [partial(regressor.fit, prepared(regressor.vector), labels) for regressor in spec.regressors]
+    members = run_together(training.sparkSession, *fits)
     mean = averaging([regressor.column for regressor in spec.regressors], "prediction")
-    return PipelineModel([*preparation.stages, *chain.from_iterable(members), mean])
+    return LapModel(categories, PipelineModel([*vectors.stages, *chain.from_iterable(members), mean]))
 
 
-def with_residual(laps: DataFrame, model: PipelineModel) -> DataFrame:
+def with_residual(laps: DataFrame, model: LapModel) -> DataFrame:
     """Add a lap time model's `prediction`, and as `residual` how much slower the lap was."""
     return model.transform(laps).selectExpr(*laps.columns, "prediction", "lap_time - prediction AS residual")

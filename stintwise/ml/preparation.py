@@ -1,107 +1,125 @@
-"""Turning lap columns into feature vectors, with stock Spark ML stages that are saved with a model.
+"""Turning lap columns into feature vectors.
 
-There are two vectors. Both hold the standardised numbers: a null counts as the mean, and a value
+There are three vectors. All hold the standardised numbers: a null counts as the mean, and a value
 beyond the training range as its nearer end, so that one corrupt lap cannot throw a line far off.
 
 `INDICATORS`, for linear models, adds a slot for each category. `COMPACT`, for trees, adds one for
-each categorical column, holding the mean label of the row's category. A tree can then part slow
-categories from fast ones in a single split. And since Spark keeps a tree's training rows dense and
-visits every feature in each of hundreds of passes, a dozen features cost a fraction of what indicators do.
+each categorical column, holding the level of the row's category: how far its mean label lies from the
+overall one. A tree can then part slow categories from fast ones in a single split. And since Spark keeps
+a tree's training rows dense and visits every feature in each of hundreds of passes, a dozen features
+cost a fraction of what indicators do.
+
+Spark splits a feature only at its quantiles, which cannot set a rare category apart however extreme it
+is. `BANDED` therefore adds the order of magnitude of each level, whose few values are all split points.
+
+Every category has its own slot and level, however rare it is. They stay a table that is joined to the rows.
 """
 
 from collections.abc import Sequence
-from itertools import groupby
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.ml.scaling import fit_scales, load_scales, sql_double
-from stintwise.validation import EmptyInputError, InputError
+from stintwise.ml.scaling import Scale, sql_double
+from stintwise.operators.lookup import Lookup
+from stintwise.operators.running import total, with_running
+from stintwise.runtime import checkpoint, run_together
 
+BANDED = "banded_features"
 COMPACT = "compact_features"
 INDICATORS = "indicator_features"
 
-# A model must not widen as guest drivers come and go. So a category needs this share of the training
-# rows to be told apart, which 1,000 per column can have at most. Rarer ones are learned together, as
-# the category that unseen and null values also fall in.
-MIN_CATEGORY_SHARE = 0.001
 # A category's mean label leans toward the overall mean as if this many average rows were added to it.
 _PRIOR_ROWS = 20
 
 
-class _Categories(NamedTuple):
-    """The names of a column's common categories; their mean labels, followed by that of all other values."""
+class CategoryEncoder:
+    """Joins a `table` of `feature`, `category`, `slot` and `level` to the rows that have its `columns`.
+
+    A null or unseen category gets slot 0 and level 0. Any `further_keys` must match too.
+    """
+
+    def __init__(self, table: DataFrame, columns: Sequence[str], further_keys: Sequence[str] = ()):
+        self.table, self.columns = table, list(columns)
+
+        def lookup(column: str) -> Lookup:
+            names = [f"category AS {column}", f"slot AS {column}_slot", f"level AS {column}_level"]
+            own = table.where(F.col("feature") == column).selectExpr(*names, *further_keys)
+            return Lookup(own, [column, *further_keys])
 
-    names: list[str]
-    levels: list[float]
+        self._lookups = run_together(table.sparkSession, *(partial(lookup, column) for column in columns))
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """`rows` with `<column>_slot` and `<column>_level`."""
+        for lookup in self._lookups:
+            rows = lookup.attach(rows)
+        return rows.fillna(0, [f"{column}_{kind}" for column in self.columns for kind in ("slot", "level")])
+
+
+def category_statistics(training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `level` of every `feature` and `category`, from the `excess` of the labels over their mean.
+
+    There is a row per `fold` of the training rows, whose `outside_level` is from the other folds alone.
+    """
+    pairs = ", ".join(f"'{column}', {column}" for column in columns)
+    categories = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (feature, category)"
+    folds = (
+        training.selectExpr("fold", "excess", categories)
+        .where("category IS NOT NULL")
+        .groupBy("feature", "category", "fold")
+        .agg(F.count("*").alias("rows"), F.sum("excess").alias("excess"))
+    )
+    category = Window.partitionBy("feature", "category")
+    totals = folds.withColumns({f"all_{name}": F.sum(name).over(category) for name in ("rows", "excess")})
 
-def fit_preparation(
-    training: DataFrame, label: str, categories: Sequence[str], numbers: Sequence[str], vectors: set[str]
+    def level(mean: str) -> str:
+        # Rounding drops the last bits, which vary with the order of summing, so refits see the same vectors.
+        return f"float(round({mean} * all_rows / (all_rows + {_PRIOR_ROWS}), 9))"
+
+    outside = "coalesce(try_divide(all_excess - excess, all_rows - rows), 0)"
+    levels = [f"{level('all_excess / all_rows')} AS level", f"{level(outside)} AS outside_level"]
+    return checkpoint(totals.selectExpr("feature", "category", "fold", *levels))
+
+
+def category_table(statistics: DataFrame) -> DataFrame:
+    """One row per category, with its `level` and its `slot`: from 1 within each feature, by code point."""
+    categories = statistics.groupBy("feature", "category").agg(F.min("level").alias("level"))
+    return checkpoint(with_running(categories, ["feature"], ["category"], slot=total(F.lit(1))))
+
+
+def vector_stages(
+    scales: dict[str, Scale], labels: Scale, categories: CategoryEncoder, vectors: set[str]
 ) -> PipelineModel:
-    """Fit the stages that add the wanted `vectors` to any rows with the feature columns."""
-    size, mean_label = training.agg(F.count("*"), F.avg(label)).first()
-    if not size:
-        raise EmptyInputError(f"there are no training rows with a {label}")
-    scales = load_scales(fit_scales(training, numbers)) if numbers else {}
-    known = _common_categories(training, label, categories, size, mean_label) if categories else {}
-    if not scales and not known:
-        raise InputError("no feature has a value that is common enough to learn from")
-
-    # Single precision drops the last bits, which vary with the order of summing, so refits see the same vectors.
-    scaled = {f"{c}_z": f"float({scales[c].z_score(scales[c].within_range(c))})" for c in numbers}
-    named = {f"{c}_name": f"'{c}_' || {c}" for c in known}
-    indices = [f"{c}_index" for c in known]
-    stages = [adding_columns(scaled | named)]
-    stages += [StringIndexerModel.from_labels(known[c].names, f"{c}_name", f"{c}_index", "keep") for c in known]
+    """The stages that add the wanted `vectors` to rows that `categories` has encoded."""
+    scaled = {f"{c}_z": f"float({scale.z_score(scale.within_range(c))})" for c, scale in scales.items()}
+    unit = sql_double(labels.deviation / 8)
+    levels = [f"{c}_level" for c in categories.columns]
+    bands = {f"{c}_band": f"int(sign({c}_level) * log2(1 + abs({c}_level) / {unit}))" for c in categories.columns}
+    stages = [adding_columns(scaled | bands)]
+    if BANDED in vectors:
+        stages.append(VectorAssembler(inputCols=[*scaled, *levels, *bands], outputCol=BANDED))
     if COMPACT in vectors:
-        levels = {f"{c}_level": _pick(known[c].levels, f"{c}_index") for c in known}
-        stages += [adding_columns(levels), VectorAssembler(inputCols=[*scaled, *levels], outputCol=COMPACT)]
+        stages.append(VectorAssembler(inputCols=[*scaled, *levels], outputCol=COMPACT))
     if INDICATORS in vectors:
-        slots = [f"{c}_slots" for c in known]
-        if known:
-            stages.append(OneHotEncoder(inputCols=indices, outputCols=slots))
-        stages.append(VectorAssembler(inputCols=[*scaled, *slots], outputCol=INDICATORS))
-    return Pipeline(stages=stages).fit(training)
+        slots, indicators = ([f"{c}_{kind}" for c in categories.columns] for kind in ("slot", "indicators"))
+        if slots:
+            last = (f"greatest(max(IF(feature = '{c}', slot, 0)), 1) AS {c}_slot" for c in categories.columns)
+            encoder = OneHotEncoder(inputCols=slots, outputCols=indicators, dropLast=False)
+            stages.append(encoder.fit(categories.table.selectExpr(*last)))
+        stages.append(VectorAssembler(inputCols=[*scaled, *indicators], outputCol=INDICATORS))
+    return PipelineModel(stages)
 
 
-def compact_sources(model: PipelineModel) -> tuple[list[str], list[str]]:
-    """The numeric and then the categorical columns behind the slots of a model's `COMPACT` vector."""
-    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == COMPACT)
-    slots = [slot.rpartition("_") for slot in assembler.getInputCols()]
-    return [c for c, _, kind in slots if kind == "z"], [c for c, _, kind in slots if kind == "level"]
+def source_columns(stages: PipelineModel, vector: str) -> list[str]:
+    """The column behind each slot of a vector for trees."""
+    assembler = next(s for s in stages.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == vector)
+    return [slot.rpartition("_")[0] for slot in assembler.getInputCols()]
 
 
 def adding_columns(expressions: dict[str, str]) -> SQLTransformer:
     """A stage that adds columns, given by name and SQL."""
     added = "".join(f", {expression} AS {name}" for name, expression in expressions.items())
     return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")
-
-
-def _common_categories(
-    training: DataFrame, label: str, columns: Sequence[str], size: int, mean_label: float
-) -> dict[str, _Categories]:
-    """The common categories of each column that has any."""
-    common = (
-        training.unpivot(label, list(columns), "feature", "category")
-        .where("category IS NOT NULL")
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("rows"), F.sum(F.col(label) - mean_label).alias("excess"))
-        .where(F.col("rows") >= size * MIN_CATEGORY_SHARE)
-    )
-    known = {}
-    for feature, group in groupby(sorted(common.collect()), key=lambda row: row.feature):
-        _, categories, counts, excesses = zip(*group)
-        all_others = (size - sum(counts), -sum(excesses))
-        known[feature] = _Categories(
-            names=[f"{feature}_{category}" for category in categories],
-            levels=[mean_label + excess / (n + _PRIOR_ROWS) for n, excess in [*zip(counts, excesses), all_others]],
-        )
-    return known
-
-
-def _pick(values: Sequence[float], index: str) -> str:
-    return f"float(array({', '.join(map(sql_double, values))})[int({index})])"

@@ -1,63 +1,53 @@
 """The kinds of regressor that models are made of.
 
-Each is fitted on `size` rows that have its feature `vector`, a `label` and a `weight`, and gives the
-pipeline stages that add its `column`.
+Each is fitted on all training rows, which have its feature `vector`, a `label` and a pseudo-random
+`draw`, and gives the pipeline stages that add its `column`.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
-from pyspark.ml import Predictor, Transformer
+from pyspark.ml import Transformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stintwise.ml.evaluation import SEED
-from stintwise.ml.preparation import COMPACT, INDICATORS, adding_columns
-from stintwise.runtime import checkpoint, run_together
+from stintwise.ml.preparation import BANDED, COMPACT, INDICATORS, adding_columns
+from stintwise.ml.scaling import Scale, sql_double
+from stintwise.runtime import checkpoint
 
 _MAX_TASK_ROWS = 500_000
-_MAX_GROVES = 10
-# From fewer rows a tree's random sample could come out empty, and such a tree predicts 0.
-_MIN_BOOTSTRAP_ROWS = 50
+# A table that needs fewer tasks than this still gets up to so many, whatever the size of the cluster.
+_SMALL_TABLE_TASKS = 8
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest whose every split may use any feature.
-
-    Training costs rows times trees, yet a tree of limited depth learns nothing new from ever more
-    rows. So a large table is dealt at random among up to ten groves of at least `grove_rows`, each
-    of which grows its share of the trees. Every row is still learned from.
-    """
+    """One random forest: each tree has its own bootstrap sample of all rows, and every split may use any feature."""
 
     column: ClassVar[str] = "forest_prediction"
     vector: ClassVar[str] = COMPACT
 
     trees: int
     depth: int
-    grove_rows: int = 30_000
-
-    def fit(self, rows: DataFrame, size: int) -> list[Transformer]:
-        most = min(max(size // self.grove_rows, 1), _MAX_GROVES)
-        groves = max(count for count in range(1, most + 1) if self.trees % count == 0)
-        fitted = run_together(rows.sparkSession, *(partial(self._grow, rows, size, n, groves) for n in range(groves)))
-        return [*fitted, averaging([grove.getPredictionCol() for grove in fitted], self.column)]
 
-    def _grow(self, rows: DataFrame, size: int, grove: int, groves: int) -> Transformer:
+    def fit(self, rows: DataFrame, labels: Scale) -> list[Transformer]:
         estimator = RandomForestRegressor(
             featuresCol=self.vector,
-            predictionCol=f"{self.column}_{grove}",
-            numTrees=self.trees // groves,
+            predictionCol="forest_excess",
+            numTrees=self.trees,
             maxDepth=self.depth,
-            bootstrap=size >= _MIN_BOOTSTRAP_ROWS,
             featureSubsetStrategy="all",
-            seed=SEED + grove,
+            seed=SEED,
         )
-        share = rows.where(f"pmod(xxhash64({self.vector}), {groves}) = {grove}")
+        # A tree whose sample of very few rows comes out empty predicts 0, which on centred labels is their mean.
+        mean = sql_double(labels.mean)
+        centred = rows.selectExpr("draw", self.vector, f"round(label - {mean}, 9) AS label")
         # All trees grow in the same few passes, so even a small task has plenty to do.
-        return _fit(estimator, share, size // groves, min_task_rows=2_000 * groves)
+        forest = estimator.fit(_laid_out(centred, "draw", min_task_rows=1_000))
+        return [forest, adding_columns({self.column: labels.within_range(f"forest_excess + {mean}")})]
 
 
 @dataclass(frozen=True)
@@ -65,23 +55,24 @@ class Boosted:
     """Gradient-boosted trees with squared error."""
 
     column: ClassVar[str] = "boosted_prediction"
-    vector: ClassVar[str] = COMPACT
+    vector: ClassVar[str] = BANDED
 
     trees: int
     depth: int
     rate: float
 
-    def fit(self, rows: DataFrame, size: int) -> list[Transformer]:
+    def fit(self, rows: DataFrame, labels: Scale) -> list[Transformer]:
         estimator = GBTRegressor(
             featuresCol=self.vector,
             predictionCol=self.column,
+            weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.rate,
             seed=SEED,
         )
         # Every level of every tree is a light pass of its own, which small tasks would only slow down.
-        return [_fit(estimator, rows, size, min_task_rows=15_000)]
+        return [estimator.fit(_laid_out(_pooled(rows, self.vector), self.vector, min_task_rows=15_000))]
 
 
 @dataclass(frozen=True)
@@ -91,13 +82,13 @@ class Linear:
     column: ClassVar[str] = "linear_prediction"
     vector: ClassVar[str] = INDICATORS
 
-    def fit(self, rows: DataFrame, size: int) -> list[Transformer]:
+    def fit(self, rows: DataFrame, labels: Scale) -> list[Transformer]:
         # Indicators add up to the intercept. A vanishing penalty picks the smallest of the equally
         # good solutions, which keeps predictions for unseen categories sane.
         estimator = LinearRegression(
-            featuresCol=self.vector, predictionCol=self.column, weightCol="weight", solver="normal", regParam=1e-6
+            featuresCol=self.vector, predictionCol=self.column, weightCol="weight", regParam=1e-6, maxIter=500
         )
-        return [estimator.fit(rows)]
+        return [estimator.fit(_pooled(rows, self.vector))]
 
 
 Regressor = Forest | Boosted | Linear
@@ -108,9 +99,13 @@ def averaging(columns: Sequence[str], name: str) -> Transformer:
     return adding_columns({name: f"({' + '.join(columns)}) / {len(columns)}"})
 
 
-def _fit(trees: Predictor, rows: DataFrame, size: int, min_task_rows: int) -> Transformer:
-    cores, vector = rows.sparkSession.sparkContext.defaultParallelism, trees.getFeaturesCol()
-    tasks = max(1, min(size // min_task_rows, cores), size // _MAX_TASK_ROWS)
-    # A fixed layout makes the seeded sampling repeatable, also when a lost executor's share is redone.
-    laid_out = rows.select(vector, "label", "weight").repartition(tasks, vector).sortWithinPartitions(vector)
-    return trees.setWeightCol("weight").fit(checkpoint(laid_out))
+def _pooled(rows: DataFrame, vector: str) -> DataFrame:
+    """Under squared error and without sampling, equal vectors act as one with their mean label and total weight."""
+    return checkpoint(rows.groupBy(vector).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
+
+
+def _laid_out(rows: DataFrame, key: str, min_task_rows: int) -> DataFrame:
+    """A layout that follows from the rows alone, so that seeded sampling repeats on any cluster and in any retry."""
+    size = rows.count()
+    tasks = max(1, min(size // min_task_rows, _SMALL_TABLE_TASKS), size // _MAX_TASK_ROWS)
+    return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(*rows.columns))

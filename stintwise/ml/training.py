@@ -1,34 +1,40 @@
 """A training run: fit on four fifths of the rows, save the model, and score it on the rest.
 
-Each model has the folder `models/<name>` in the output, with its `model` and held-out `metrics`.
+Each model has the folder `models/<name>` in the output, with its `model` and held-out `metrics`, and a
+JSON file that says whether it was `trained`, or the `reason` why not.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stintwise.ml.evaluation import error_metrics
-from stintwise.ml.models import ModelSpec, examples, fit
+from stintwise.ml.models import LapModel, ModelSpec, examples, fit
 from stintwise.runtime import checkpoint, spread
 from stintwise.sources import files
 from stintwise.sources.output import Output
+from stintwise.validation import InputError
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    model: PipelineModel
+    model: LapModel
     examples: DataFrame
     reports: Output
 
     @property
     def path(self) -> str:
-        """Where `PipelineModel.load` finds the model."""
+        """Where `LapModel.load` finds the model."""
         return self.reports.path("model")
 
+    def training_rows(self) -> DataFrame:
+        """The labelled rows that the model was fitted on."""
+        return spread(self.examples).where("NOT is_test")
+
     def held_out(self) -> DataFrame:
         """The labelled rows that took no part in fitting."""
         return self.examples.where("is_test")
@@ -39,20 +45,31 @@ class TrainedModel:
 
 
 def train(spec: ModelSpec, rows: DataFrame, output: Output) -> TrainedModel:
-    """Fit, save and evaluate a model, replacing that of an earlier run."""
-    labelled = checkpoint(examples(spec, rows))
-    trained = TrainedModel(fit(spec, labelled.where("NOT is_test")), labelled, _reports(spec, output))
-    trained.model.write().overwrite().save(trained.reports.claim("model"))
-    metrics = trained.reports.table("metrics", error_metrics(trained.model.transform(trained.held_out()), spec.label))
+    """Fit, save and evaluate a model, replacing that of an earlier run.
+
+    If `rows` allow none, the earlier model gives way to a status that says so, and `InputError` is raised.
+    """
+    try:
+        labelled = checkpoint(examples(spec, rows))
+        model = fit(spec, labelled.where("NOT is_test"))
+    except InputError as error:
+        _replace_folder(spec, output, str(error))
+        raise
+    trained = TrainedModel(model, labelled, _replace_folder(spec, output))
+    model.save(trained.path)
+    metrics = trained.reports.table("metrics", error_metrics(model.transform(trained.held_out()), spec.label))
     _log.info("%s on held-out rows: %s", spec.name, metrics.first().asDict())
     return trained
 
 
 def saved_model(spec: ModelSpec, output: Output) -> str | None:
     """The path of the model that an earlier run left in `output`, if that run got as far as its metrics."""
-    reports = _reports(spec, output)
-    return reports.path("model") if files.exists(output.spark, reports.path("metrics/part-*")) else None
+    folder = output.path(f"models/{spec.name}")
+    return f"{folder}/model" if files.exists(output.spark, f"{folder}/metrics/part-*") else None
 
 
-def _reports(spec: ModelSpec, output: Output) -> Output:
-    return Output(output.spark, output.path(f"models/{spec.name}"))
+def _replace_folder(spec: ModelSpec, output: Output, failure: str | None = None) -> Output:
+    status = output.spark.range(1, numPartitions=1).select(F.lit(failure is None), F.lit(failure).cast("string"))
+    folder = output.claim(f"models/{spec.name}")
+    status.toDF("trained", "reason").write.json(folder, "overwrite")
+    return Output(output.spark, folder)

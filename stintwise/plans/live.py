@@ -6,11 +6,10 @@ its table. With `every`, such as '10 seconds', it keeps running instead.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stintwise.ml.models import LAP_TIME_FOREST
+from stintwise.ml.models import FOREST_DEPTH, LAP_TIME_FOREST, LapModel
 from stintwise.ml.training import saved_model
 from stintwise.plans.messages import lap_topic
 from stintwise.plans.models import train_forest
@@ -71,6 +70,7 @@ def stream_score_lap_times(
     topic: str | None = None,
     every: str | None = None,
     model: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Score arriving laps with a saved lap time forest.
 
@@ -79,8 +79,10 @@ def stream_score_lap_times(
     output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
     model = model or saved_model(LAP_TIME_FOREST, output)
     if not model:
-        model = train_forest(Tables(spark, data_dir).laps(REQUIRED_COLUMNS["lap_time_model"]), output).path
-    return _keep_appending(output, "scored_laps", every, live_tables.start_scoring, messages, PipelineModel.load(model))
+        laps = Tables(spark, data_dir).laps(REQUIRED_COLUMNS["lap_time_model"])
+        model = train_forest(laps, output, forest_depth).path
+    inputs = messages, LapModel.load(spark, model)
+    return _keep_appending(output, "scored_laps", every, live_tables.start_scoring, *inputs)
 
 
 def stream_stint_stats(

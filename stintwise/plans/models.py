@@ -1,6 +1,5 @@
 """Training, evaluating, saving and applying the models, and their preparation steps on their own."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from stintwise.plans.strategy import degradation_boxes
 from stintwise.runtime import checkpoint, run_together, spread
 from stintwise.schema import CAR, RACE, REQUIRED_COLUMNS, SECTOR_RATIOS, SECTOR_TIMES, TYRE_SET
 from stintwise.sources.output import Output
+from stintwise.sources.store import stored_laps
 from stintwise.sources.tables import Tables
 from stintwise.validation import present
 
@@ -39,18 +39,25 @@ TOP_FEATURES = 5
 _FOREST_SOURCES = [*TYRE_SET, "lap_number", "lap_time"]
 _ENSEMBLE_SOURCES = [*_FOREST_SOURCES, *SECTOR_TIMES]
 _DEGRADATION_SOURCES = [*_ENSEMBLE_SOURCES, "team", "tyre_life", "pit_in_time"]
+# A feature of the tyre model is left out if the store has none of the columns that it can come from.
+_FEATURE_SOURCES = {
+    **{feature: [feature] for feature in ("driver", "compound", "tyre_life", "stint")},
+    **dict.fromkeys(["team", "team_performance"], ["driver", "team"]),
+    **dict(zip(SECTOR_RATIOS, ([sector] for sector in SECTOR_TIMES))),
+    "driver_performance": ["driver"],
+}
 _LAP_AND_LABEL = ["doc_id", f"{MEASURED_LAP_TIME} AS lap_time", "is_test"]
 
 
-def train_forest(laps: DataFrame, output: Output) -> TrainedModel:
+def train_forest(laps: DataFrame, output: Output, depth: int = models.FOREST_DEPTH) -> TrainedModel:
     """Train the simple lap time model on typed `laps`, after filling their gaps."""
-    return train(models.LAP_TIME_FOREST, filled_laps(_narrowed(laps, _FOREST_SOURCES)), output)
+    return train(models.LAP_TIME_FOREST.with_forest_depth(depth), filled_laps(_narrowed(laps, _FOREST_SOURCES)), output)
 
 
 def train_degradation(cleaned: DataFrame, output: Output) -> TrainedModel:
     """Train the tyre model on clean laps, and save its most important features beside it."""
     trained = train(models.TYRE_DEGRADATION, cleaned, output)
-    trained.reports.write("top_features", top_features(trained.model, trained.held_out(), TOP_FEATURES))
+    trained.reports.write("top_features", top_features(trained.model, trained.training_rows(), TOP_FEATURES))
     return trained
 
 
@@ -62,47 +69,76 @@ def train_stint_degradation(laps: DataFrame, output: Output) -> TrainedModel:
     return trained
 
 
-def lap_time_ensemble_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def lap_time_ensemble_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    store: str | None = None,
+    forest_depth: int = models.FOREST_DEPTH,
+) -> DataFrame:
     """Train, evaluate and save the main lap time model: the mean of a forest, boosted trees and a line."""
-    scored = _train_ensemble(Tables(spark, data_dir), Output(spark, output_dir)).predictions()
+    scored = _train_ensemble(Tables(spark, data_dir), Output(spark, output_dir), store, forest_depth).predictions()
     members = ["forest_prediction", "boosted_prediction", "linear_prediction"]
     return scored.selectExpr(*_LAP_AND_LABEL, *members, "prediction")
 
 
-def lap_time_forest_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def lap_time_forest_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    store: str | None = None,
+    forest_depth: int = models.FOREST_DEPTH,
+) -> DataFrame:
     """Train, evaluate and save the lap time model that needs only what is known before a lap is driven."""
-    laps = Tables(spark, data_dir).laps(REQUIRED_COLUMNS["lap_time_model"], optional=_FOREST_SOURCES)
-    return train_forest(laps, Output(spark, output_dir)).predictions().selectExpr(*_LAP_AND_LABEL, "prediction")
+    laps = stored_laps(Tables(spark, data_dir), store, REQUIRED_COLUMNS["lap_time_model"], optional=_FOREST_SOURCES)
+    trained = train_forest(laps, Output(spark, output_dir), forest_depth)
+    return trained.predictions().selectExpr(*_LAP_AND_LABEL, "prediction")
 
 
-def degradation_boosted_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def degradation_boosted_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the model of tyre degradation by driver, team, tyres and sector shares."""
-    trained = _clean_and_train_degradation(Tables(spark, data_dir), Output(spark, output_dir))
+    trained = _clean_and_train_degradation(Tables(spark, data_dir), Output(spark, output_dir), store)
     return trained.predictions().select("doc_id", "degradation_rate", "is_test", "prediction")
 
 
-def degradation_feature_importance(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def degradation_feature_importance(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Train the tyre degradation model, and list the five features or categories that matter most in it."""
-    trained = _clean_and_train_degradation(Tables(spark, data_dir), Output(spark, output_dir))
+    trained = _clean_and_train_degradation(Tables(spark, data_dir), Output(spark, output_dir), store)
     return spark.read.parquet(trained.reports.path("top_features")).orderBy("place")
 
 
-def stint_degradation_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stint_degradation_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Train, evaluate and save the model of the time lost per lap over a whole stint."""
-    laps = Tables(spark, data_dir).laps(REQUIRED_COLUMNS["stint_degradation"])
+    laps = stored_laps(Tables(spark, data_dir), store, REQUIRED_COLUMNS["stint_degradation"])
     scored = train_stint_degradation(laps, Output(spark, output_dir)).predictions()
     return scored.select(*TYRE_SET, "stint_length", "degradation_per_lap", "is_test", "prediction")
 
 
 def score_new_laps(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model: str | None = None,
+    store: str | None = None,
+    forest_depth: int = models.FOREST_DEPTH,
 ) -> DataFrame:
     """Score the downloaded laps with a saved lap time ensemble, which is trained on the store unless given."""
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     unfilled = F.struct("driver", "lap_number").alias("own")
     laps = typed_session_laps(spread(tables["session_laps"])).select(*_ENSEMBLE_SOURCES, unfilled)
     ensemble, featured = run_together(
-        spark, lambda: PipelineModel.load(model or _train_ensemble(tables, output).path), lambda: featured_laps(laps)
+        spark,
+        lambda: models.LapModel.load(spark, model or _train_ensemble(tables, output, store, forest_depth).path),
+        lambda: featured_laps(laps),
     )
     scored = models.with_residual(featured.where(f"{MEASURED_LAP_TIME} IS NOT NULL"), ensemble)
     return output.table("scored_laps", scored.select(*RACE, "own.*", "lap_time", "prediction", "residual"))
@@ -135,14 +171,18 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_metrics(scored, "lap_time").withColumnRenamed("rows", "laps")
 
 
-def _train_ensemble(tables: Tables, output: Output) -> TrainedModel:
-    laps = tables.laps(REQUIRED_COLUMNS["lap_time_model"], optional=_ENSEMBLE_SOURCES)
-    return train(models.LAP_TIME_ENSEMBLE, featured_laps(_narrowed(laps, _ENSEMBLE_SOURCES)), output)
+def _train_ensemble(tables: Tables, output: Output, store: str | None, forest_depth: int) -> TrainedModel:
+    laps = stored_laps(tables, store, REQUIRED_COLUMNS["lap_time_model"], optional=_ENSEMBLE_SOURCES)
+    spec = models.LAP_TIME_ENSEMBLE.with_forest_depth(forest_depth)
+    return train(spec, featured_laps(_narrowed(laps, _ENSEMBLE_SOURCES)), output)
 
 
-def _clean_and_train_degradation(tables: Tables, output: Output) -> TrainedModel:
-    laps = _narrowed(tables.laps(optional=SECTOR_TIMES), _DEGRADATION_SOURCES)
-    return train_degradation(clean(laps, tables["drivers"], tables["teams"]), output)
+def _clean_and_train_degradation(tables: Tables, output: Output, store: str | None) -> TrainedModel:
+    held = stored_laps(tables, store, REQUIRED_COLUMNS["lap_time_model"], optional=_DEGRADATION_SOURCES)
+    absent = [feature for feature, sources in _FEATURE_SOURCES.items() if not present(held, sources)]
+    # The label is measured with absent columns as nulls, as in every other job.
+    laps = _narrowed(stored_laps(tables, store), _DEGRADATION_SOURCES)
+    return train_degradation(clean(laps, tables["drivers"], tables["teams"]).drop(*absent), output)
 
 
 def _narrowed(laps: DataFrame, sources: list[str]) -> DataFrame:

@@ -79,6 +79,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The short stages of one step then fill the cores that another leaves idle. The steps inherit
     the caller's job group, so cancelling it cancels them all.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -5,9 +5,10 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.operators.conversion import typed_laps
 from stintwise.schema import MESSAGE_KEYS, STORED_TYPES, UNKEYED_RACE
 from stintwise.sources.batches import BatchFolder
-from stintwise.sources.tables import read_documents
+from stintwise.sources.tables import Tables, read_documents
 
 # In a collection, the lap fields go by their message keys.
 COLLECTION_SCHEMA = "_id string, race_id bigint, " + ", ".join(
@@ -22,9 +23,9 @@ class FolderStore:
         self.spark = spark
         self.path = path
 
-    def read(self, required: Sequence[str] = ()) -> DataFrame:
-        """All documents, after checking that the files have the `required` columns."""
-        return read_documents(self.spark, self.path, required)
+    def read(self, required: Sequence[str] = (), optional: Sequence[str] = ()) -> DataFrame:
+        """All documents, after checking which columns the files have. See `read_documents`."""
+        return read_documents(self.spark, self.path, required, optional)
 
     def insert(self, documents: DataFrame, token: str | None = None) -> None:
         """Add all `documents` or none. A batch with a `token` is added only once."""
@@ -43,7 +44,7 @@ class MongoStore:
         server = parts._replace(path=f"/{database}").geturl()
         self.options = {"connection.uri": server, "database": database, "collection": collection}
 
-    def read(self, required: Sequence[str] = ()) -> DataFrame:
+    def read(self, required: Sequence[str] = (), optional: Sequence[str] = ()) -> DataFrame:
         """All documents. A collection has no columns to check: a field that it lacks reads as null."""
         collection = self.spark.read.format("mongodb").schema(COLLECTION_SCHEMA).options(**self.options).load()
         return from_collection(collection)
@@ -61,10 +62,29 @@ def open_store(spark: SparkSession, address: str) -> Store:
     return MongoStore(spark, address) if urlsplit(address).scheme.startswith("mongodb") else FolderStore(spark, address)
 
 
+def stored_laps(
+    tables: Tables, address: str | None, required: Sequence[str] = (), optional: Sequence[str] = ()
+) -> DataFrame:
+    """The typed laps of the store at `address`, or else of the one among the input `tables`."""
+    return typed_laps(open_store(tables.spark, address or tables.path("lap_docs")).read(required, optional))
+
+
 def from_collection(collection: DataFrame) -> DataFrame:
-    """A collection's rows as documents. A generated object id gives its creation second and counter."""
-    generated = "bigint(conv(left(_id, 8) || right(_id, 6), 16, 10))"
-    return collection.selectExpr(
+    """A collection's rows as documents.
+
+    A generated object id holds a second, a writer and a counter that wraps, and is too long for a
+    `doc_id`. That takes the second, and the id's rank within it by writer and order of writing.
+    """
+    parts = collection.selectExpr(
+        "*",
+        "IF(length(_id) = 24, left(_id, 8), 'id ' || _id) AS _second",
+        "substr(_id, 9, 10) AS _writer",
+        "IF(length(_id) = 24, bigint(conv(right(_id, 6), 16, 10)), 0) AS _counter",
+    )
+    wrapped = f"max(_counter) OVER (PARTITION BY _second, _writer) - _counter > {2**23} AS _wrapped"
+    rank = "row_number() OVER (PARTITION BY _second ORDER BY _writer, _wrapped, _counter)"
+    generated = f"shiftleft(bigint(conv(_second, 16, 10)), 31) + {rank}"
+    return parts.repartition("_second").selectExpr("*", wrapped).selectExpr(
         f"IF(length(_id) = 24, {generated}, bigint(_id)) AS doc_id",
         f"coalesce(race_id, {UNKEYED_RACE}) AS race_id",
         *(f"`{key}` AS {column}" for column, key in MESSAGE_KEYS.items()),

@@ -5,11 +5,10 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from stintwise.ml.evaluation import error_metrics
-from stintwise.ml.importance import top_features
-from stintwise.ml.models import LAP_TIME_ENSEMBLE, LAP_TIME_FOREST, ModelSpec, examples, fit, with_residual
+from stintwise.ml.importance import feature_shares, top_features
+from stintwise.ml.models import LAP_TIME_ENSEMBLE, LAP_TIME_FOREST, LapModel, ModelSpec, examples, fit, with_residual
 from stintwise.ml.preparation import INDICATORS
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.operators.cleaning import featured_laps
@@ -20,7 +19,7 @@ from stintwise.plans.strategy_sql import DEGRADATION_BOXES, FIRST_AND_LAST_LAPS,
 from stintwise.runtime import run_together
 from stintwise.sources.tables import Tables
 from stintwise.validation import EmptyInputError, MissingColumnsError
-from tests.odd_tables import as_documents, car_laps, write_table
+from tests.odd_tables import as_documents, car_laps, write_table, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
 TIMED_LAPS = f"SELECT doc_id, lap_time FROM ({STORED_LAPS}) WHERE lap_time IS NOT NULL"
@@ -49,7 +48,7 @@ def trained(spark, sample_dir, output_dir):
 def regulars_and_guests(spark):
     """Rows of three common kinds, of which 'SOFT' raises `y`, and of a thousand kinds that occur once."""
     kind = "CASE id % 4 WHEN 0 THEN 'SOFT' WHEN 1 THEN '' WHEN 2 THEN 'HARD' ELSE 'guest' || id END AS kind"
-    return spark.range(4_000).selectExpr(kind, "id / 4000 AS x", "IF(id % 4 = 0, 5, 0) + id / 4000 AS y")
+    return spark.range(4_000).selectExpr("id", kind, "id / 4000 AS x", "IF(id % 4 = 0, 5, 0) + id / 4000 AS y")
 
 
 def held_out_errors(scored, label):
@@ -116,7 +115,7 @@ def test_the_saved_metrics_are_those_of_the_held_out_rows(spark, trained, output
 
 def test_the_saved_tyre_model_has_its_full_size_and_its_top_features_beside_it(spark, trained, output_dir):
     folder = f"{output_dir}/models/tyre_degradation"
-    trees = PipelineModel.load(f"{folder}/model").stages[-2]
+    trees = LapModel.load(spark, f"{folder}/model").stages.stages[-2]
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (200, 4, 0.05)
     top = trained["importance"].collect()
     shares = [row.importance for row in top]
@@ -144,7 +143,7 @@ def test_streamed_scores_equal_those_of_one_batch(spark, trained, data_dir, outp
     path = f"{output_dir}/models/lap_time_forest/model"
     streamed = live.stream_score_lap_times(spark, data_dir, model=path).collect()
     laps = message_laps(Tables(spark, data_dir)["lap_messages"], [*LAP_TIME_FOREST.features, "lap_time"])
-    assert_same_rows(streamed, with_residual(laps, PipelineModel.load(path)).collect())
+    assert_same_rows(streamed, with_residual(laps, LapModel.load(spark, path)).collect())
     assert all(row.prediction is not None for row in streamed)
 
 
@@ -158,7 +157,7 @@ def test_a_model_of_odd_laps_is_repeatable_and_predicts_alike_once_loaded(spark,
     rows = examples(spec, featured_laps(Tables(spark, odd_dir).laps())).checkpoint()
     model, again = fit(spec, rows), fit(spec, rows.repartition(5))
     model.save(f"{tmp_path}/model")
-    fitted = (model, again, PipelineModel.load(f"{tmp_path}/model"))
+    fitted = (model, again, LapModel.load(spark, f"{tmp_path}/model"))
     first, *others = (each.transform(rows).select("doc_id", "prediction").collect() for each in fitted)
     assert len(first) == rows.count() and np.isfinite([row.prediction for row in first]).all()
     for other in others:
@@ -169,7 +168,7 @@ def test_the_linear_model_is_least_squares_over_all_rows_although_equal_ones_are
     dice = np.random.default_rng(4)
     kinds, x = dice.choice(["", "a", "b"], 300, p=[0.1, 0.2, 0.7]), dice.integers(0, 4, 300).astype(float)
     y = x**2 + 5 * (kinds == "a") + dice.normal(size=300)
-    rows = frame(spark, list(zip(kinds.tolist(), x, y)), "kind string, x double, y double")
+    rows = frame(spark, list(zip(range(300), kinds.tolist(), x, y)), "id int, kind string, x double, y double")
     design = np.column_stack([x, *(kinds == kind for kind in set(kinds))])
 
     model = fit(TOY, rows)
@@ -181,9 +180,24 @@ def test_the_linear_model_is_least_squares_over_all_rows_although_equal_ones_are
 
 def test_importance_goes_to_the_category_that_matters(spark):
     rows = regulars_and_guests(spark)
-    top = top_features(fit(replace(TOY, regressors=[Boosted(2, 2, 0.1)]), rows), rows, 10).collect()
-    assert [row.feature for row in top[:2]] == ["kind_SOFT", "x"] and top[0].importance > 0.9
-    assert sum(row.importance for row in top) == pytest.approx(1)
+    shares = dict(feature_shares(fit(replace(TOY, regressors=[Boosted(1, 1, 0.1)]), rows), rows).collect())
+    # The one split moves a quarter of the rows up by 3.75 and the others down by 1.25.
+    expected = {"kind_SOFT": 3 / 4, "kind_": 1 / 12, "kind_HARD": 1 / 12, "kind_guest3": 1 / 12_000, "x": 0}
+    assert {name: shares[name] for name in expected} == pytest.approx(expected)
+    assert len(shares) == 1_004 and sum(shares.values()) == pytest.approx(1)
+
+
+def test_a_rare_category_can_be_the_most_important(spark):
+    kind = "IF(id < 12, 'rare', string(id % 50)) AS kind"
+    rows = spark.range(20_000).selectExpr("id", kind, "id % 7 / 7 AS x", "IF(id < 12, 100, 0) + id % 7 / 7 AS y")
+    top = top_features(fit(replace(TOY, regressors=[Boosted(2, 2, 0.1)]), rows), rows, 5).collect()
+    assert len(top) == 5 and [row.feature for row in top[:2]] == ["kind_rare", "x"] and top[0].importance > 0.9
+
+
+def test_a_category_does_not_give_its_own_label_away(spark):
+    rows = spark.range(3_000).selectExpr("id", "string(id) AS kind", "id / 3000 AS x", "id / 3000 + randn(1) AS y")
+    (top,) = top_features(fit(replace(TOY, regressors=[Boosted(2, 2, 0.1)]), rows), rows, 1).collect()
+    assert (top.feature, top.importance) == ("x", 1)
 
 
 def test_a_forest_fitted_by_several_tasks_does_not_depend_on_the_order_of_rows(spark):
@@ -196,23 +210,50 @@ def test_a_forest_fitted_by_several_tasks_does_not_depend_on_the_order_of_rows(s
 @pytest.mark.parametrize("regressor", [Forest(20, 3), Boosted(2, 2, 0.1), Linear()], ids=repr)
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_many_rows_that_pool_into_very_few_are_still_fitted(spark, regressor, kinds):
-    rows = spark.range(600).selectExpr(f"string(id % {kinds}) AS kind", "double(NULL) AS x", f"90D + id % {kinds} AS y")
+    rows = spark.range(600).selectExpr(
+        "id", f"string(id % {kinds}) AS kind", "double(NULL) AS x", f"90D + id % {kinds} AS y"
+    )
     assert error_metrics(fit(replace(TOY, regressors=[regressor]), rows).transform(rows), "y").first().mae < 1e-3
 
 
-def test_guests_do_not_widen_a_model(spark):
+def test_every_guest_has_a_slot_of_its_own(spark):
     rows = regulars_and_guests(spark)
-    assert len(fit(TOY, rows).transform(rows).first()[INDICATORS]) == len(["x", "SOFT", "", "HARD"])
+    slots = {row.kind: row[INDICATORS].indices[-1] for row in fit(TOY, rows).transform(rows).collect()}
+    assert len(set(slots.values())) == len(slots) == 1_003
 
 
-def test_a_forest_grown_in_groves_has_all_its_trees_and_is_as_accurate(spark):
-    rows = regulars_and_guests(spark)
-    errors = []
-    for grove_rows, groves in [(10_000, 1), (800, 4)]:
-        model = fit(replace(TOY, regressors=[Forest(12, 4, grove_rows)]), rows)
-        assert [stage.getNumTrees for stage in model.stages if hasattr(stage, "treeWeights")] == [12 // groves] * groves
-        errors.append(error_metrics(model.transform(rows), "y").first().mae)
-    assert errors[1] < 1.2 * errors[0]
+def test_one_forest_learns_from_all_rows_of_many_equally_rare_drivers(spark, tmp_path):
+    label = "80D + pmod(xxhash64(id % 1200), 20) AS y"
+    rows = spark.range(120_000).selectExpr("id", "string(id % 1200) AS kind", "id / 7 AS x", label)
+    model = fit(replace(TOY, regressors=[Forest(6, 3)]).with_forest_depth(5), rows)
+    (forest,) = [stage for stage in model.stages.stages if hasattr(stage, "treeWeights")]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getBootstrap()) == (6, 5, True)
+    sampled = [tree._java_obj.rootNode().impurityStats().count() for tree in forest.trees]
+    assert sampled == pytest.approx([120_000] * 6, rel=0.02)
+
+    model.save(f"{tmp_path}/model")
+    loaded = LapModel.load(spark, f"{tmp_path}/model")
+    errors, loaded_errors = (error_metrics(each.transform(rows), "y").collect() for each in (model, loaded))
+    assert_same_rows(errors, loaded_errors)
+    assert errors[0].r2 > 0.99 and loaded.categories.table.count() == 1_200
+
+
+def test_the_scoring_jobs_train_their_own_model_when_given_none(spark, odd_dir, tmp_path):
+    jobs = {"lap_time_ensemble": models.score_new_laps, "lap_time_forest": live.stream_score_lap_times}
+    options = {"output_dir": str(tmp_path), "forest_depth": 3}
+    results = run_together(spark, *(partial(job, spark, odd_dir, **options) for job in jobs.values()))
+    for (name, job), scored in zip(jobs.items(), results):
+        rows = scored.collect()
+        assert rows and np.isfinite([row.prediction for row in rows]).all()
+        assert_same_rows(job(spark, odd_dir, model=f"{tmp_path}/models/{name}/model").collect(), rows)
+
+
+def test_the_tyre_model_stops_on_a_store_without_any_of_its_features(spark, tmp_path):
+    data_dir, store = write_tables(tmp_path / "tables"), f"{tmp_path}/store"
+    spark.range(50).selectExpr("id AS doc_id", "1L AS race_id", "'90' AS lap_time").write.parquet(store)
+    with pytest.raises(MissingColumnsError, match="compound, driver, driver_performance"):
+        models.degradation_boosted_model(spark, data_dir, store=store, output_dir=f"{tmp_path}/output")
+    assert not spark.read.json(f"{tmp_path}/output/models/tyre_degradation").first().trained
 
 
 def test_the_forest_names_the_features_that_the_store_lacks_and_trains_on_the_others(spark, tmp_path, caplog):
