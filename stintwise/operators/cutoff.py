@@ -9,12 +9,13 @@ from stintwise.schema import RACE
 
 # A lap is representative if it is strictly faster than this quantile of its race's lap times.
 CUTOFF_QUANTILE = 0.95
+CUTOFF = {"cutoff": Quantile("lap_time", CUTOFF_QUANTILE)}
 IS_REPRESENTATIVE = "lap_time < cutoff"
 
 
-def race_cutoffs(laps: DataFrame) -> DataFrame:
-    """The exact `cutoff` of each race; null if none of its laps was timed."""
-    return exact_quantiles(laps, RACE, {"cutoff": Quantile("lap_time", CUTOFF_QUANTILE)})
+def race_cutoffs(laps: DataFrame, weight: str = "1L") -> DataFrame:
+    """The exact `cutoff` of each race, with each row counting `weight` times; null if no lap was timed."""
+    return exact_quantiles(laps, RACE, CUTOFF, weight)
 
 
 def with_cutoff(laps: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ DEGRADATION_COLUMNS = ["driver", "stint", "lap_time", "tyre_life", "pit_in_time"
 
 
 def stint_slopes(laps: DataFrame) -> DataFrame:
-    """Every stint with its number of usable `laps`, and its `degradation_rate` if they are enough."""
-    stints = _with_usable_age(with_cutoff(laps)).groupBy(*STINT)
+    """Every stint among laps with a `cutoff`: its usable `laps`, and its `degradation_rate` if they are enough."""
+    stints = _with_usable_age(laps).groupBy(*STINT)
     return stints.agg(F.count("usable_age").alias("laps"), _slope().alias("degradation_rate"))
 
 
 def stint_degradation(laps: DataFrame) -> DataFrame:
     """The stints that have a `degradation_rate`."""
-    return stint_slopes(laps).where(f"laps >= {MIN_STINT_LAPS}")
+    return stint_slopes(with_cutoff(laps)).where(f"laps >= {MIN_STINT_LAPS}")
 
 
 def tyre_set_rates(laps: DataFrame) -> DataFrame:

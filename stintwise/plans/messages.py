@@ -38,7 +38,7 @@ def validate_lap_messages(
 
 def read_topic_head(spark: SparkSession, data_dir: str, *, topic: str | None = None, limit: int = 1000) -> DataFrame:
     """The first `limit` messages of the topic, broken ones included, for a quick look."""
-    head = lap_topic(spark, data_dir, topic).read().orderBy("msg_offset").limit(limit)
+    head = lap_topic(spark, data_dir, topic).beginning(limit).orderBy("msg_offset").limit(limit)
     decoded = decode_messages(head, ["driver", "compound", "lap_number", "lap_time"])
     return typed_laps(decoded).drop("sent_at", "payload")
 

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from stintwise.operators import deliveries
 from stintwise.operators.conversion import typed_laps
-from stintwise.operators.lookup import in_races_of
-from stintwise.operators.messages import message_laps, unidentified_messages
+from stintwise.operators.messages import message_laps
 from stintwise.operators.profiling import field_profile, runnable_analyses
 from stintwise.plans.messages import lap_topic
 from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import LAP, LAP_COLUMNS, RACE
-from stintwise.sources.batches import KeyedTable
+from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.sources.output import Output
 from stintwise.sources.tables import Tables
+from stintwise.streaming.live_tables import start_lap_merge
+from stintwise.streaming.runner import StreamRunner
 
 __all__ = [
     "lap_table_profile",
@@ -80,27 +81,20 @@ def upsert_lap_store(
 ) -> DataFrame:
     """Merge the topic into a table with one row per lap, so that a resent lap replaces the stored one.
 
-    The first run starts the table from the store. Every run then merges the messages that the table
-    has not seen, all or none, so a run that stopped midway can simply be repeated.
+    The first run starts the table from the store. Every run then merges the messages that have arrived
+    since, in whatever order: the highest offset of a lap wins. A run that stopped can simply be repeated.
     """
-    output = Output(spark, output_dir)
+    output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
     table = KeyedTable(spark, output.path("merged_laps"), LAP)
     if not table.exists():
         _start_from_store(table, Tables(spark, data_dir)["lap_docs"], output)
-    _merge_messages(table, table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset"), output)
+    quarantine = BatchFolder(spark, output.path("quarantine/unmerged_messages"))
+    start_lap_merge(messages, quarantine, table, StreamRunner(output.path("progress/merged_laps"))).awaitTermination()
     return table.read().select(*LAP, "stint", "compound", "lap_time", "origin")
 
 
 def _start_from_store(table: KeyedTable, documents: DataFrame, output: Output) -> None:
     output.write("quarantine/keyless_documents", deliveries.keyless_documents(documents))
     stored = deliveries.latest_laps(typed_laps(documents), "doc_id")
-    table.upsert(stored.selectExpr(*RACE, *LAP_COLUMNS, "bigint(NULL) AS msg_offset", "'kept' AS origin"))
-
-
-def _merge_messages(table: KeyedTable, load: DataFrame, output: Output) -> None:
-    # The quarantine comes first: once the table has the load, no later run looks at these messages.
-    quarantine = KeyedTable(output.spark, output.path("quarantine/unmerged_messages"), ["msg_offset"])
-    quarantine.upsert(unidentified_messages(load))
-    known = in_races_of(load, table.read()).selectExpr(*LAP, "'replaced' AS origin")
-    sent = deliveries.latest_laps(message_laps(load), "msg_offset").join(known, LAP, "left")
-    table.upsert(sent.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin"))
+    laps = stored.selectExpr(*RACE, *LAP_COLUMNS, "bigint(NULL) AS msg_offset", "'kept' AS origin")
+    table.upsert(laps, version=str(-(2**63)))

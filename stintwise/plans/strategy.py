@@ -1,19 +1,19 @@
 """Stints, tyres and pit stops, for planning a race."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stintwise.operators import degradation, pits, stints
 from stintwise.operators.distributions import box_statistics
-from stintwise.operators.lookup import in_races_of
-from stintwise.operators.messages import message_laps
 from stintwise.operators.planning import stop_plans
 from stintwise.plans.messages import lap_topic
 from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import RACE, REQUIRED_COLUMNS, TYRE_SET
 from stintwise.sources.batches import KeyedTable
 from stintwise.sources.output import Output
+from stintwise.sources.store import stored_laps
 from stintwise.sources.tables import Tables
+from stintwise.streaming.live_tables import start_stint_totals
+from stintwise.streaming.runner import StreamRunner
 
 __all__ = [
     "stint_analysis",
@@ -49,9 +49,11 @@ def degradation_boxes(stint_ends: DataFrame) -> DataFrame:
     return box_statistics(stint_ends, "compound", "degradation_per_lap", count_name="stints")
 
 
-def stint_analysis(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stint_analysis(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Summarise every tyre stint, and save the table as CSV beside pit and stint length figures."""
-    laps = Tables(spark, data_dir).laps(REQUIRED_COLUMNS["pit_strategy"])
+    laps = stored_laps(Tables(spark, data_dir), store, REQUIRED_COLUMNS["pit_strategy"])
     return write_strategy_report(laps, Output(spark, output_dir))
 
 
@@ -60,19 +62,16 @@ def refresh_stint_analysis(
 ) -> DataFrame:
     """Add newly sent laps to the saved stint table, rewriting only the stints that they belong to.
 
-    The first run builds the table from the store. Each stint remembers the last message that went
-    into it, so a load that is repeated after a stop adds nothing.
+    The first run builds the table from the store. Every run then adds the messages that have arrived
+    since, in whatever order. A load that is repeated after a stop adds nothing.
     """
-    table = KeyedTable(spark, Output(spark, output_dir).path("strategy/stint_totals"), TYRE_SET)
+    output, messages = Output(spark, output_dir), lap_topic(spark, data_dir, topic).stream()
+    table = KeyedTable(spark, output.path("strategy/stint_totals"), TYRE_SET)
     if not table.exists():
-        table.upsert(stints.stint_totals(Tables(spark, data_dir).laps(), F.expr("bigint(NULL) AS msg_offset")))
-
-    last_message = F.max("msg_offset").alias("msg_offset")
-    load = table.unseen(lap_topic(spark, data_dir, topic).read(), "msg_offset")
-    added = checkpoint(stints.stint_totals(message_laps(load, REQUIRED_COLUMNS["stint_degradation"]), last_message))
-    touched = in_races_of(added, table.read()).join(added, TYRE_SET, "semi")
-    table.upsert(stints.merge_stint_totals(touched.unionByName(added), last_message))
-    return stints.stint_table(table.read()).withColumn("refreshed", F.isnotnull("msg_offset")).drop("msg_offset")
+        table.upsert(stints.stint_totals(Tables(spark, data_dir).laps()).selectExpr("*", "false AS refreshed"))
+    start_stint_totals(messages, table, StreamRunner(output.path("progress/stint_totals"))).awaitTermination()
+    current = stints.stint_table(table.read())
+    return current.select(*current.drop("refreshed").columns, "refreshed")
 
 
 def stint_first_last(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,12 @@ def tail_topic(spark: SparkSession, topic: str, *, lines: int = 20, every: str |
 
 
 def publish_session_laps(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Publish the downloaded laps to `topic` in the output folder, and return its messages."""
+    """Publish the downloaded laps to `topic` in the output folder, and return the messages just sent."""
     topic = Output(spark, output_dir).path("topic")
     publish_sessions(spark, Tables(spark, data_dir).path("session_laps"), topic)
     numbers = ["lap_number", "lap_time", *PIT_TIMES]
-    sent = decode_messages(open_topic(spark, topic).read(), ["driver", "session_time", "lap_start_date", *numbers])
+    batch = open_topic(spark, BatchFolder(spark, topic).newest().path).read()
+    sent = decode_messages(batch, ["driver", "session_time", "lap_start_date", *numbers])
     return typed_laps(sent).selectExpr(
         *RACE, "driver", "session_time AS time_text", "lap_start_date AS start_date_text", *numbers, "payload"
     )

@@ -5,8 +5,7 @@ progress folder of a stream, this needs a file system with atomic renames, and o
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from stintwise.sources import files
 from stintwise.validation import EmptyInputError
 
 _PREFIX = "batch="
+_MERGED = "merged-from-"
 
 
 class Batch(NamedTuple):
@@ -52,78 +52,105 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add `rows` as the next batch, unless one with the same `token` is already there."""
-        if not (token and files.exists(self.spark, f"{self.path}/{_PREFIX}*_{token}")):
+        if not self.has(token):
             self.write(rows, self.next_number(), token)
 
-    def write(self, rows: DataFrame, number: int, token: str | None = None) -> None:
-        """Add `rows` as the batch with the given, still unused `number`."""
+    def has(self, token: str | None) -> bool:
+        """Whether a batch with this `token` is there."""
+        return bool(token) and files.exists(self.spark, f"{self.path}/{_PREFIX}*_{token}")
+
+    def write(self, rows: DataFrame, number: int, token: str | None = None) -> str:
+        """Add `rows` as the batch with the given, still unused `number`, and return its path."""
         staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
         rows.write.parquet(staged)
-        files.rename(self.spark, staged, f"{self.path}/{_PREFIX}{number:09d}" + (f"_{token}" if token else ""))
+        path = f"{self.path}/{_PREFIX}{number:09d}" + (f"_{token}" if token else "")
+        files.rename(self.spark, staged, path)
+        return path
 
 
 class KeyedTable:
-    """A table with one row per key, whose upserts cost as much as the change and not as the table.
+    """A table with one row per key. An upsert appends the changed rows, and reading keeps the newest of each key.
+
+    The newest batches are merged once there are more than `compact_every` of them. An older batch
+    joins a merge only if it is at most twice as large as those after it, so old races stay where they
+    are while a live one changes, and all merging costs the changes times a logarithm.
 
-    An upsert appends the changed rows, and reading keeps the newest row of each key. After every
-    `compact_every` upserts the result is saved as a snapshot, from which later reads start.
+    Batches that this object wrote are removed one merge after they were superseded, which gives
+    readers time to finish. Those of earlier runs are never removed: see `superseded_paths`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 8):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_every = compact_every
-        self._changes = BatchFolder(spark, f"{path}/changes")
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots")
+        self._batches = BatchFolder(spark, f"{path}/changes")
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._current_paths())
+        return bool(self._batches.newest())
 
-    def upsert(self, rows: DataFrame, version: str | None = None, removed: str = "false") -> None:
+    def upsert(
+        self, rows: DataFrame, version: str | None = None, removed: str = "false", token: str | None = None
+    ) -> None:
         """Insert or replace `rows`, one per key; where the SQL `removed` holds, take the key out instead.
 
-        A later upsert wins over an earlier one, unless a `version` column is named to decide.
+        A later upsert wins over an earlier one, unless the SQL `version` is given to decide. An upsert
+        with the `token` of the one before it is a repeat after a stop, and is skipped.
         """
-        number = max(self._changes.next_number(), self._snapshots.next_number())
+        if self._batches.has(token):
+            return
+        # Merging comes first, so that the last upsert always keeps its own folder, and with it its token.
+        self._merge_newest()
+        number = self._batches.next_number()
         stamped = rows.selectExpr("*", f"bigint({version or number}) AS _version", f"{removed} AS _removed")
-        self._changes.write(stamped.sortWithinPartitions(*self.keys), number)
-        if len(self._current_paths()) > self.compact_every:
-            self._snapshots.write(self._newest_rows().orderBy(*self.keys), number)
+        self._written.add(self._batches.write(stamped.sortWithinPartitions(*self.keys), number, token))
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files, which are sorted by them."""
-        return self._newest_rows().where("NOT _removed").drop("_version", "_removed")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Filters on key columns reach the files, which are sorted by them.
 
-    def unseen(self, rows: DataFrame, offset: str) -> DataFrame:
-        """The `rows` whose `offset` is beyond the last one that was merged into the table's column of that name.
-
-        Their end is fixed now, so that a source that keeps growing gives the same rows to every reader.
+        `narrow` picks rows by their keys, before any are shuffled to settle their versions.
         """
-        reached = last_offset(self.spark, self._current_paths(), offset)
-        fresh = rows if reached is None else rows.where(F.col(offset) > reached)
-        return fresh.where(F.col(offset) <= fresh.agg(F.max(offset)).first()[0])
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that reads no longer touch, for whoever manages the retention of this storage."""
-        written = {batch.path for folder in (self._changes, self._snapshots) for batch in folder.newest_first()}
-        return sorted(written - set(self._current_paths()))
-
-    def _current_paths(self) -> list[str]:
-        """The changes since the last snapshot, newest first, and then that snapshot."""
-        batches = self._changes.newest_first()
-        if snapshot := self._snapshots.newest():
-            batches = [*takewhile(lambda change: change.number > snapshot.number, batches), snapshot]
-        return [batch.path for batch in batches]
-
-    def _newest_rows(self) -> DataFrame:
-        paths = self._current_paths()
+        paths = [batch.path for batch in self._current()]
         if not paths:
             raise EmptyInputError(f"nothing has been written to {self.path} yet")
-        rows = self.spark.read.parquet(*paths)
+        rows = narrow(self.spark.read.parquet(*paths))
         # Within one folder every key is unique already.
-        return rows if len(paths) == 1 else top_per_group(rows, self.keys, [F.desc("_version")], 1).drop("place")
+        return (rows if len(paths) == 1 else self._newest(rows)).where("NOT _removed").drop("_version", "_removed")
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that reads no longer touch, for whoever manages the retention of this storage."""
+        written = {batch.path for batch in self._batches.newest_first()}
+        return sorted(written - {batch.path for batch in self._current()})
+
+    def _current(self) -> list[Batch]:
+        """The batches that no merge covers, newest first, each with the number of the first upsert in it."""
+        current = []
+        for number, path in self._batches.newest_first():
+            if not current or number < current[-1].number:
+                _, merged, first = path.rpartition("/")[2].partition(_MERGED)
+                current.append(Batch(int(first) if merged else number, path))
+        return current
+
+    def _merge_newest(self) -> None:
+        current, run, run_bytes = self._current(), [], 0
+        for batch in current if len(current) > self.compact_every else []:
+            size = files.size(self.spark, batch.path)
+            if run and size > 2 * run_bytes:
+                break
+            run.append(batch)
+            run_bytes += size
+        if len(run) > self.compact_every:
+            for path in self._written - {batch.path for batch in current}:
+                files.remove(self.spark, path)
+                self._written.remove(path)
+            rows = self.spark.read.parquet(*(batch.path for batch in run)).repartitionByRange(*self.keys)
+            number, covered = self._batches.next_number(), f"{_MERGED}{run[-1].number}"
+            self._written.add(self._batches.write(self._newest(rows), number, covered))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.keys, [F.desc("_version")], 1).drop("place")
 
 
 def last_offset(spark: SparkSession, newest_first: Iterable[str], column: str) -> int | None:

@@ -41,6 +41,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new, uniquely named folder in the cluster's shared one, which is removed again after the block."""
@@ -50,7 +62,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove(spark, path)
 
 
 def _locate(spark: SparkSession, path: str):

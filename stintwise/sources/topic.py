@@ -4,6 +4,8 @@ Either way a message has a `msg_offset` that rises in the order of sending, the
 time `sent_at` and a `payload`.
 """
 
+import json
+from contextlib import closing
 from itertools import chain
 from urllib.parse import urlsplit
 
@@ -32,6 +34,12 @@ class FolderTopic:
         """All messages sent so far."""
         return spread(read_table(self.spark, "lap_messages", self.path))
 
+    def beginning(self, count: int) -> DataFrame:
+        """The messages up to an offset that takes in the first `count`. Later payloads are not read."""
+        messages = read_table(self.spark, "lap_messages", self.path)
+        (last,) = messages.select("msg_offset").orderBy("msg_offset").limit(count).selectExpr("max(msg_offset)").first()
+        return messages.where(messages["msg_offset"] <= last)
+
     def stream(self) -> DataFrame:
         """All messages from the first one on, as a stream."""
         return stream_table(self.spark, "lap_messages", self.path)
@@ -70,9 +78,31 @@ class KafkaTopic:
         }
         self.stream_options = self.read_options | {"maxOffsetsPerTrigger": spark.conf.get(BATCH_MESSAGES, "10000")}
 
-    def read(self) -> DataFrame:
+    def read(self, **options: str) -> DataFrame:
         """All messages sent so far. No consumer group is involved, so every read starts at the first."""
-        return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options, **options).load())
+
+    def beginning(self, count: int) -> DataFrame:
+        """The messages up to an offset that takes in the first `count`. Offsets can have gaps, so it is tried out."""
+        ranges, reach = self.offset_ranges(), max(count, 1)
+        while True:
+            bound = min(first for first, _ in ranges.values()) + reach
+            ends = {partition: min(max(bound, first), end) for partition, (first, end) in ranges.items()}
+            messages = self.read(endingOffsets=json.dumps({self.write_options["topic"]: ends}))
+            if all(bound >= end for _, end in ranges.values()) or messages.count() >= count:
+                return messages
+            reach *= 2
+
+    def offset_ranges(self) -> dict[int, tuple[int, int]]:
+        """Each partition's first offset and the one after its last, from the client that comes with the connector."""
+        kafka = self.spark._jvm.org.apache.kafka
+        raw = kafka.common.serialization.ByteArrayDeserializer()
+        settings = {"bootstrap.servers": self.write_options["kafka.bootstrap.servers"]}
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, raw, raw)) as consumer:
+            listed = consumer.partitionsFor(self.write_options["topic"])
+            partitions = [kafka.common.TopicPartition(each.topic(), each.partition()) for each in listed]
+            firsts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+            return {each.partition(): (firsts[each], ends[each]) for each in partitions}
 
     def stream(self) -> DataFrame:
         """All messages from the first one on, as a stream."""

@@ -4,26 +4,29 @@ No watermark is set: a message counts however late it is, and the final table do
 batch sizes, order of arrival or restarts.
 """
 
-from pyspark.ml import PipelineModel
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stintwise.functions.clocks import parse_wall_time
-from stintwise.ml.models import LAP_TIME_FOREST, with_residual
+from stintwise.ml.models import LAP_TIME_FOREST, LapModel, with_residual
 from stintwise.operators.cleaning import with_sector_features
+from stintwise.operators.cutoff import race_cutoffs
 from stintwise.operators.degradation import DEGRADATION_COLUMNS, stint_slopes
 from stintwise.operators.deliveries import HAS_LAP_KEY, latest_laps
 from stintwise.operators.forecast import car_averages, order_by_average
-from stintwise.operators.groups import newest
-from stintwise.operators.lookup import attach, in_races_of
+from stintwise.operators.groups import newest, value_counts, where_known
+from stintwise.operators.lookup import Lookup, attach, in_races_of
 from stintwise.operators.messages import message_laps, unidentified_messages
 from stintwise.operators.pits import settle_exits
-from stintwise.operators.stints import stint_statistics
+from stintwise.operators.stints import merge_stint_totals, stint_statistics, stint_totals
 from stintwise.operators.teams import with_team_and_ranks
 from stintwise.operators.weather import usable_reports, with_impact
 from stintwise.runtime import checkpoint, run_together, spread
-from stintwise.schema import CAR, PIT_TIMES, RACE, SECTOR_RATIOS, SECTOR_TIMES
+from stintwise.schema import CAR, LAP, LAP_COLUMNS, PIT_TIMES, RACE, SECTOR_RATIOS, SECTOR_TIMES, STINT
 from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.sources.tables import Tables
 from stintwise.streaming.runner import StreamRunner
@@ -47,6 +50,36 @@ def start_deduplication(
     return runner.on_new_rows(messages, upsert)
 
 
+def start_lap_merge(
+    messages: DataFrame, quarantine: BatchFolder, table: KeyedTable, runner: StreamRunner
+) -> StreamingQuery:
+    """Merge laps into a `table` that began as the store, and note in `origin` whether the store had them."""
+
+    def merge(batch: DataFrame, token: str) -> None:
+        stored = table.read(partial(in_races_of, batch)).where("origin != 'inserted'")
+        sent = latest_laps(message_laps(spread(batch)), "msg_offset")
+        marked = sent.join(stored.selectExpr(*LAP, "'replaced' AS origin"), LAP, "left")
+        laps = marked.selectExpr(*RACE, *LAP_COLUMNS, "msg_offset", "coalesce(origin, 'inserted') AS origin")
+        run_together(
+            batch.sparkSession,
+            lambda: table.upsert(laps, version="msg_offset", token=token),
+            lambda: quarantine.append(unidentified_messages(batch), token),
+        )
+
+    return runner.on_new_rows(messages, merge)
+
+
+def start_stint_totals(messages: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
+    """Add each lap once to the totals of its tyre set, and mark these as `refreshed`."""
+    refreshed = F.lit(True).alias("refreshed")
+
+    def add(batch: DataFrame, token: str) -> None:
+        laps = message_laps(spread(batch), ["driver", "stint", "compound", "lap_number", "lap_time"])
+        _add_once(table, stint_totals(laps, refreshed), lambda both: merge_stint_totals(both, refreshed), token)
+
+    return runner.on_new_rows(messages, add)
+
+
 def start_enrichment(messages: DataFrame, tables: Tables, folder: BatchFolder, runner: StreamRunner) -> StreamingQuery:
     """Append each lap with its circuit, current team, ranks and sector shares.
 
@@ -64,9 +97,7 @@ def start_enrichment(messages: DataFrame, tables: Tables, folder: BatchFolder, r
     return runner.on_new_rows(messages, enrich)
 
 
-def start_scoring(
-    messages: DataFrame, model: PipelineModel, folder: BatchFolder, runner: StreamRunner
-) -> StreamingQuery:
+def start_scoring(messages: DataFrame, model: LapModel, folder: BatchFolder, runner: StreamRunner) -> StreamingQuery:
     """Append each lap with the prediction of a fitted lap time forest, and its distance from it."""
 
     def score(batch: DataFrame, token: str) -> None:
@@ -122,7 +153,7 @@ def start_race_order(messages: DataFrame, table: KeyedTable, runner: StreamRunne
     def rank_again(changed: DataFrame) -> None:
         cars = checkpoint(changed)
         if table.exists():
-            rivals = in_races_of(cars, table.read()).join(cars, CAR, "anti")
+            rivals = table.read(partial(in_races_of, cars)).join(cars, CAR, "anti")
             cars = rivals.select(*cars.columns).unionByName(cars)
         table.upsert(order_by_average(cars))
 
@@ -133,15 +164,39 @@ def start_race_order(messages: DataFrame, table: KeyedTable, runner: StreamRunne
 def start_tyre_degradation(messages: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
     """Keep every stint's degradation rate.
 
-    A new lap moves its race's cutoff and so can change any stint of that race. The few columns that
-    matter are therefore kept beside the stream's progress, and the touched races are measured again.
+    New laps move their race's cutoff, and so can change other stints than their own. Beside its progress
+    the stream keeps the few lap columns that matter, how often each lap time occurred, and the cutoffs.
+    Only stints with a new lap, or with a lap between the old and the new cutoff, are measured again.
     """
-    history = KeyedTable(messages.sparkSession, f"{runner.progress}/laps", [*RACE, "msg_offset"])
+    spark = messages.sparkSession
+    history = KeyedTable(spark, f"{runner.progress}/laps", [*RACE, "lap_time", "driver", "stint", "msg_offset"])
+    counts = KeyedTable(spark, f"{runner.progress}/lap_time_counts", [*RACE, "lap_time"])
+    settled = KeyedTable(spark, f"{runner.progress}/cutoffs", RACE)
 
-    def measure_again(batch: DataFrame, _token: str) -> None:
-        history.upsert(message_laps(spread(batch), DEGRADATION_COLUMNS))
-        touched = checkpoint(in_races_of(batch, history.read()))
-        table.upsert(stint_slopes(touched), removed="degradation_rate IS NULL")
+    def add_up(both: DataFrame) -> DataFrame:
+        return both.groupBy(*counts.keys).agg(F.sum("occurrences").alias("occurrences"))
+
+    def measure_again(batch: DataFrame, token: str) -> None:
+        laps = checkpoint(message_laps(spread(batch), DEGRADATION_COLUMNS).where("lap_time IS NOT NULL"))
+        usable = where_known(laps, [*STINT, "tyre_life"]).where("pit_in_time IS NULL")
+        run_together(
+            batch.sparkSession,
+            lambda: history.upsert(usable, token=token),
+            lambda: _add_once(counts, value_counts(laps, RACE, "lap_time"), add_up, token),
+        )
+        touched = partial(in_races_of, checkpoint(laps.select(*RACE).distinct()))
+        cutoffs = Lookup(race_cutoffs(counts.read(touched), weight="occurrences"), RACE)
+
+        stints = usable.select(*STINT)
+        if settled.exists():
+            moves = cutoffs.table.join(settled.read(touched).toDF(*RACE, "earlier"), RACE)
+            crossed = "(lap_time < cutoff) != (lap_time < earlier)"
+            flipped = history.read(lambda kept: attach(touched(kept), moves, RACE, "inner").where(crossed))
+            stints = stints.union(flipped.select(*STINT))
+        affected = history.read(lambda kept: attach(touched(kept), stints.distinct(), STINT, "semi"))
+        table.upsert(stint_slopes(cutoffs.attach(affected)), removed="degradation_rate IS NULL", token=token)
+        # The cutoffs come last: a batch that is repeated after a stop must still find the earlier ones.
+        settled.upsert(cutoffs.table, token=token)
 
     return runner.on_new_rows(messages, measure_again)
 
@@ -154,3 +209,12 @@ def start_circuit_weather(
     return runner.on_updates(
         latest, lambda changed: table.upsert(with_impact(changed, circuits).select(*latest.columns, "impact_per_lap"))
     )
+
+
+def _add_once(table: KeyedTable, totals: DataFrame, combine: Callable[[DataFrame], DataFrame], token: str) -> None:
+    """`combine` the `totals` of a batch with the table's rows of the same keys, unless that was done before."""
+    if table.exists():
+        added = checkpoint(totals)
+        earlier = table.read(lambda rows: in_races_of(added, rows).join(added, table.keys, "semi"))
+        totals = combine(earlier.unionByName(added))
+    table.upsert(totals, token=token)

@@ -11,23 +11,22 @@ from stintwise.schema import STINT
 from stintwise.sources import files
 from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.sources.tables import BATCH_BYTES, Tables
-from stintwise.sources.topic import open_topic
+from stintwise.sources.topic import from_kafka_records, open_topic
 from stintwise.streaming.live_tables import start_enrichment, start_stint_statistics
 from stintwise.streaming.runner import StreamRunner
-from tests.odd_tables import BROKEN_PAYLOADS, as_message, odd_tables, write_table
-from tests.support import assert_matches_sql, settings
+from tests.odd_tables import BROKEN_PAYLOADS, as_message, car_laps, odd_tables, write_table
+from tests.support import assert_matches_sql, frame, settings
 
 
 class Arrivals:
     """The odd tables, one of which arrives file by file."""
 
-    def __init__(self, folder: Path, name: str, shuffled: bool = True):
+    def __init__(self, folder: Path, name: str):
         tables = odd_tables()
         self.data_dir, self.output_dir = str(folder / "tables"), str(folder / "output")
         self._name, self._waiting = name, tables.pop(name)
         self._share = len(self._waiting) // 3 + 1
-        if shuffled:
-            random.Random(5).shuffle(self._waiting)
+        random.Random(5).shuffle(self._waiting)
         for other, rows in tables.items():
             write_table(Path(self.data_dir, f"{other}.parquet"), other, rows)
 
@@ -84,6 +83,8 @@ def running(query):
         (live.stream_pit_stops, "lap_messages", live_sql.COMPLETED_PIT_STOPS),
         (live.stream_race_order, "lap_messages", live_sql.RACE_ORDER),
         (live.stream_tyre_degradation, "lap_messages", live_sql.STINT_RATES),
+        (store.upsert_lap_store, "lap_messages", store_sql.MERGED_LAPS),
+        (strategy.refresh_stint_analysis, "lap_messages", strategy_sql.REFRESHED_STINT_TABLE),
         (live.stream_circuit_weather, "weather_reports", live_sql.CURRENT_WEATHER),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -192,12 +193,53 @@ def test_a_merge_can_be_repeated_after_a_stop(spark, odd_dir, tmp_path, job, tab
 
 
 def test_stints_refreshed_load_by_load_equal_a_fresh_analysis(spark, tmp_path):
-    arrivals = Arrivals(tmp_path, "lap_messages", shuffled=False)
+    arrivals = Arrivals(tmp_path, "lap_messages")
     for _ in range(3):
         arrivals.deliver_a_third()
         stints = strategy.refresh_stint_analysis(spark, arrivals.data_dir, output_dir=arrivals.output_dir)
     assert_matches_sql(stints, strategy_sql.REFRESHED_STINT_TABLE, arrivals.data_dir)
 
-    rewritten = spark.read.parquet(f"{arrivals.output_dir}/strategy/stint_totals/changes").where("batch > 0")
+    rewritten = spark.read.parquet(f"{arrivals.output_dir}/strategy/stint_totals/changes").where("_version > 0")
     only_in_store = {6, 99}
     assert {row.race_id for row in stints.collect()} - {row.race_id for row in rewritten.collect()} == only_in_store
+
+
+def test_a_busy_kafka_partition_does_not_hide_a_quiet_one(spark, tmp_path):
+    write_table(tmp_path / "lap_docs.parquet", "lap_docs", [])
+    schema = "key string, value string, `partition` int, `offset` bigint, `timestamp` timestamp"
+    for partition, laps in enumerate([car_laps(1, "AAA", 50), car_laps(2, "BBB", 5)]):
+        records = [(str(lap["race_id"]), as_message(0, lap)["payload"], partition, n, None) for n, lap in enumerate(laps)]
+        from_kafka_records(frame(spark, records, schema)).write.parquet(f"{tmp_path}/lap_messages.parquet", "append")
+        merged = store.upsert_lap_store(spark, str(tmp_path), output_dir=f"{tmp_path}/output")
+        stints = strategy.refresh_stint_analysis(spark, str(tmp_path), output_dir=f"{tmp_path}/output")
+    assert merged.count() == sum(row.lap_number_count for row in stints.collect()) == 55
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"), [(live.stream_dedupe_laps, "live_laps"), (store.upsert_lap_store, "unmerged_messages")]
+)
+def test_messages_that_belong_to_no_lap_are_quarantined_once(spark, tmp_path, job, folder):
+    laps = [{"driver": "A", "lap_number": 1}, {"driver": "A", "lap_number": "x"}, {"lap_number": 2}]
+    messages = [as_message(offset, {"race_id": 1} | lap) for offset, lap in enumerate(laps)]
+    write_table(tmp_path / "lap_messages.parquet", "lap_messages", [*messages, {"msg_offset": 3, "payload": "{"}])
+    write_table(tmp_path / "lap_docs.parquet", "lap_docs", [])
+    with power_cut(f"/quarantine/{folder}", after=True):
+        job(spark, str(tmp_path), output_dir=f"{tmp_path}/output")
+    assert job(spark, str(tmp_path), output_dir=f"{tmp_path}/output").count() == 1
+    aside = spark.read.parquet(f"{tmp_path}/output/quarantine/{folder}").select("msg_offset", "reason").collect()
+    assert sorted(aside) == [(1, "no_lap_key"), (2, "no_lap_key"), (3, "malformed")]
+
+
+def test_late_laps_measure_only_their_stint_and_those_that_the_cutoff_crosses(spark, tmp_path):
+    laps = [lap | {"pit_in_time": None} for seed in range(20) for lap in car_laps(1, f"D{seed}", seed=seed)]
+    messages, output_dir = list(map(as_message, range(len(laps)), laps)), f"{tmp_path}/output"
+    write_table(tmp_path / "lap_messages.parquet/first.parquet", "lap_messages", messages)
+    assert live.stream_tyre_degradation(spark, str(tmp_path), output_dir=output_dir).count() == 40
+
+    late = [as_message(offset, laps[0] | {"lap_time": 500}) for offset in (998, 999)]
+    write_table(tmp_path / "lap_messages.parquet/late.parquet", "lap_messages", late)
+    with power_cut("/live/degradation/", after=False):
+        live.stream_tyre_degradation(spark, str(tmp_path), output_dir=output_dir)
+    rates = live.stream_tyre_degradation(spark, str(tmp_path), output_dir=output_dir)
+    assert_matches_sql(rates, live_sql.STINT_RATES, str(tmp_path))
+    assert spark.read.parquet(BatchFolder(spark, f"{output_dir}/live/degradation/changes").newest().path).count() == 2

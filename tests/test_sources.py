@@ -1,12 +1,13 @@
 """Tables, topics and stores. Host names and credentials are made up, and nothing connects to them."""
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
 
-from stintwise.plans.transport import load_season_sessions, publish_sessions
+from stintwise.plans.transport import load_season_sessions, publish_session_laps, publish_sessions
 from stintwise.sources.batches import BatchFolder, KeyedTable
 from stintwise.sources.output import Output, scratch_table
 from stintwise.sources.store import FolderStore, from_collection, open_store, to_collection
@@ -24,7 +25,7 @@ def test_a_batch_with_a_known_token_is_not_added_again(spark, tmp_path):
     assert spark.read.parquet(folder.path).count() == 4
 
 
-def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
+def test_a_keyed_table_reads_the_same_across_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
     with pytest.raises(EmptyInputError):
         table.read()
@@ -33,7 +34,30 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
         table.upsert(frame(spark, list(change.items()), "key int, text string"), removed="text IS NULL")
         expected = {key: text for key, text in (expected | change).items() if text}
         assert dict(table.read().collect()) == expected
-    assert len(table.superseded_paths()) == 6
+    assert dict(KeyedTable(spark, table.path, ["key"]).read().collect()) == expected
+
+
+def test_a_live_race_neither_rewrites_the_others_nor_piles_up(spark, tmp_path):
+    def laps(count, race_id, version):
+        return spark.range(0, count, 1, 1).selectExpr(f"{race_id} AS race_id", "id", f"xxhash64(id, {version}) AS x")
+
+    table = KeyedTable(spark, str(tmp_path), ["race_id", "id"], compact_every=2)
+    table.upsert(laps(12_000, "2 + id % 9", 0))
+    (first,) = tmp_path.glob("changes/batch=*")
+    for version in range(1, 13):
+        table.upsert(laps(1_000, "1L", version))
+
+    stored = spark.read.parquet(f"{tmp_path}/changes", recursiveFileLookup=True)
+    assert first.exists() and stored.where("race_id != 1").count() == 12_000
+    assert stored.where("race_id = 1").count() <= 6_000
+    assert sorted(table.read().where("race_id = 1").collect()) == laps(1_000, "1L", 12).collect()
+
+
+def test_the_batches_of_an_earlier_run_are_listed_but_not_removed(spark, tmp_path):
+    for _ in range(4):
+        table = KeyedTable(spark, str(tmp_path), ["id"], compact_every=1)
+        table.upsert(spark.range(0, 3, 1, 1))
+    assert table.read().count() == 3 and len(table.superseded_paths()) == 4
 
 
 def test_an_older_version_does_not_replace_a_newer_one(spark, tmp_path):
@@ -155,7 +179,27 @@ def test_documents_survive_the_way_into_a_collection_and_back(spark, odd_dir):
 
 
 def test_generated_object_ids_keep_the_order_of_insertion(spark, odd_dir):
-    ids = ["65f000010123456789fffffe", "65f000010123456789ffffff", "65f000020123456789000000"]
+    wrapping = ["65f000010123456789fffffe", "65f000010123456789ffffff", "65f000010123456789000000"]
+    ids = [*wrapping, "65f00001ffffffffff000000", "65f000020123456789000001"]
     template = to_collection(Tables(spark, odd_dir)["lap_docs"].limit(1)).drop("_id")
-    documents = from_collection(template.selectExpr("*", f"explode(array{tuple(ids)}) AS _id")).collect()
-    assert documents[0].doc_id < documents[1].doc_id < documents[2].doc_id
+    collection = template.drop("race_id").selectExpr("*", f"posexplode(array{tuple(ids)}) AS (race_id, _id)")
+    numbers = [row.doc_id for row in from_collection(collection).orderBy("race_id").collect()]
+    assert numbers == sorted(set(numbers))
+
+
+def test_publishing_again_returns_only_the_new_messages(spark, odd_dir, tmp_path):
+    counts = [publish_session_laps(spark, odd_dir, output_dir=str(tmp_path)).count() for _ in range(2)]
+    assert counts == [Tables(spark, odd_dir)["session_laps"].count()] * 2
+
+
+def test_the_beginning_of_a_kafka_topic_is_read_only_as_far_as_needed(spark, monkeypatch):
+    topic, asked = open_topic(spark, "kafka://one.invalid:9092/laps"), []
+
+    def every_other_offset(**options):
+        asked.append(json.loads(options["endingOffsets"])["laps"])
+        return spark.range(100, asked[-1]["0"], 2)
+
+    monkeypatch.setattr(topic, "offset_ranges", lambda: {0: (100, 10**9), 1: (5_000, 6_000), 2: (105, 105)})
+    monkeypatch.setattr(topic, "read", every_other_offset)
+    assert topic.beginning(10).count() == 10
+    assert asked == [{"0": 110, "1": 5_000, "2": 105}, {"0": 120, "1": 5_000, "2": 105}]
