@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.numbers import ratio, row_stddev
-from stintwise.operators.cutoff import with_cutoff
+from stintwise.operators.cutoff import CUTOFF
 from stintwise.operators.degradation import DEFAULT_RATE, DEGRADATION_COLUMNS, tyre_set_rates
 from stintwise.operators.imputation import RaceFills, fill_gaps
 from stintwise.operators.lookup import attach
 from stintwise.operators.stints import STINT_FEATURES, stint_statistics, with_stint_features
 from stintwise.operators.teams import with_team_and_ranks
-from stintwise.runtime import run_together
 from stintwise.schema import RACE, SECTOR_RATIOS, SECTOR_TIMES, STINT, TYRE_SET
 from stintwise.validation import require_columns
 
@@ -64,9 +63,11 @@ def _featured_laps_with_rates(laps: DataFrame) -> DataFrame:
     A lap's rate follows its own keys, its stint features follow the filled ones, and its fills follow
     its race. All three are settled per tyre set first, so the wide laps are shuffled once at most.
     """
-    fills, rates = run_together(laps.sparkSession, lambda: RaceFills(laps), lambda: tyre_set_rates(with_cutoff(laps)))
+    fills = RaceFills(laps, further=CUTOFF)
+    with_race_figures = fills.lookup.attach(laps)
+    rates = tyre_set_rates(with_race_figures)
     filled_sets = fills.apply(rates.select(*STINT, F.struct(*TYRE_SET).alias("own_key"), "degradation_rate"))
-    stints = stint_statistics(fills.apply(laps))
+    stints = stint_statistics(fills.apply(with_race_figures))
     per_set = filled_sets.join(stints, STINT, "left").select("own_key.*", *STINT_FEATURES, "degradation_rate")
     if not fills.lookup.fits_broadcast:
         per_set = fills.lookup.attach(per_set)

@@ -1,6 +1,6 @@
 """Filling the gaps in laps with what is typical of their race."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +20,24 @@ class RaceFills:
 
     Numbers take the race's median, from a sketch unless `exact`. Texts and flags take its most
     frequent value, the smallest on ties. Where a race has no value at all, text becomes 'Unknown'
-    and everything else stays null.
+    and everything else stays null. Any `further` quantiles are taken in the same pass as exact medians,
+    and become columns of `lookup`.
     """
 
-    def __init__(self, laps: DataFrame, columns: Sequence[str] = FILLABLE_COLUMNS, exact: bool = True):
+    def __init__(
+        self,
+        laps: DataFrame,
+        columns: Sequence[str] = FILLABLE_COLUMNS,
+        exact: bool = True,
+        further: Mapping[str, Quantile] | None = None,
+    ):
         self.columns = present(laps, columns)
         numbers = [column for column in self.columns if column in NUMERIC_COLUMNS]
         others = [column for column in self.columns if column not in NUMERIC_COLUMNS]
         if numbers and others:
-            typical = _medians(laps, numbers, exact).join(_modes(laps, others), RACE, "left")
+            typical = _medians(laps, numbers, exact, further or {}).join(_modes(laps, others), RACE, "left")
         else:
-            typical = _medians(laps, numbers, exact) if numbers else _modes(laps, others)
+            typical = _medians(laps, numbers, exact, further or {}) if numbers else _modes(laps, others)
         self.lookup = Lookup(typical.withColumnsRenamed({c: _typical(c) for c in self.columns}), RACE)
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -60,9 +67,9 @@ def _typical(column: str) -> str:
     return f"_typical_{column}"
 
 
-def _medians(laps: DataFrame, columns: Sequence[str], exact: bool) -> DataFrame:
+def _medians(laps: DataFrame, columns: Sequence[str], exact: bool, further: Mapping[str, Quantile]) -> DataFrame:
     if exact:
-        return exact_quantiles(laps, RACE, {column: Quantile(column, 0.5) for column in columns})
+        return exact_quantiles(laps, RACE, {column: Quantile(column, 0.5) for column in columns} | dict(further))
     return laps.groupBy(*RACE).agg(*(F.expr(f"percentile_approx({c}, 0.5, {SKETCH_ACCURACY}) AS {c}") for c in columns))
 
 

@@ -42,8 +42,8 @@ def runnable_analyses(documents: DataFrame) -> DataFrame:
     )
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """The columns of any table with their types, each beside the table's `row_count`."""
-    columns = ", ".join(f"{position}, '{name}', '{kind}'" for position, (name, kind) in enumerate(rows.dtypes, 1))
-    listing = f"stack({len(rows.columns)}, {columns}) AS (position, column_name, data_type)"
+def table_shape(rows: DataFrame, dtypes: list[tuple[str, str]]) -> DataFrame:
+    """The columns of a table with their types, each beside the `row_count` of `rows`."""
+    columns = ", ".join(f"{position}, '{name}', '{kind}'" for position, (name, kind) in enumerate(dtypes, 1))
+    listing = f"stack({len(dtypes)}, {columns}) AS (position, column_name, data_type)"
     return rows.agg(F.count("*").alias("row_count")).selectExpr(listing, "row_count")

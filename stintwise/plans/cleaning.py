@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.cleaning import clean, with_sector_features
-from stintwise.operators.conversion import coerce_numbers, with_parsed_clocks
+from stintwise.operators.conversion import coerce_numbers, typed_laps, with_parsed_clocks
 from stintwise.operators.cutoff import estimated_cutoffs, representative_laps
 from stintwise.operators.imputation import fill_gaps
 from stintwise.operators.stints import STINT_FEATURES, with_stint_features
 from stintwise.operators.teams import with_team_and_ranks, with_team_form
+from stintwise.runtime import spread
 from stintwise.schema import CAR, RACE, SECTOR_RATIOS, SECTOR_TIMES
-from stintwise.sources.output import Output
+from stintwise.sources.output import Output, scratch_table
+from stintwise.sources.store import open_store
 from stintwise.sources.tables import Tables
 from stintwise.validation import require_laps
 
@@ -37,14 +39,18 @@ def write_clean_laps(laps: DataFrame, tables: Tables, output: Output) -> DataFra
     return output.table("clean_laps", clean(laps, tables["drivers"], tables["teams"]))
 
 
-def clean_laps(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clean_laps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Build the table that the models read: typed, gaps filled, with team, sector, stint and tyre features.
 
     If the store has no distance or sector times, their features are left out of the table and returned as null.
     """
     tables = Tables(spark, data_dir)
-    laps = require_laps(tables.laps(optional=["distance", *SECTOR_TIMES]))
-    cleaned = write_clean_laps(laps, tables, Output(spark, output_dir))
+    documents = open_store(spark, store or tables.path("lap_docs")).read(optional=["distance", *SECTOR_TIMES])
+    # The store is read and parsed once. Each later pass reads only the typed columns that it needs.
+    with scratch_table(typed_laps(spread(require_laps(documents)))) as laps:
+        cleaned = write_clean_laps(laps, tables, Output(spark, output_dir))
     fields = ["team", "compound", "lap_number", "stint", "tyre_life", "lap_time", "pit_in_time"]
     sectors = [c if c in cleaned.columns else f"double(NULL) AS {c}" for c in _SECTOR_FEATURES]
     return cleaned.selectExpr("doc_id", *CAR, *fields, *sectors, *STINT_FEATURES, "degradation_rate", *_RANKS)

@@ -6,9 +6,10 @@ from pyspark.sql.types import NumericType
 from stintwise.operators.distributions import box_statistics, density, describe, describe_approximately, histogram
 from stintwise.operators.pace import career_figures, fastest_per_race
 from stintwise.operators.profiling import table_shape
-from stintwise.runtime import run_together
-from stintwise.schema import NUMERIC_COLUMNS, RACE
+from stintwise.runtime import checkpoint, run_together
+from stintwise.schema import CAR, NUMERIC_COLUMNS, RACE
 from stintwise.sources.output import Output
+from stintwise.sources.store import stored_laps
 from stintwise.sources.tables import Tables
 from stintwise.validation import present, require_laps
 
@@ -23,17 +24,28 @@ __all__ = [
 ]
 
 
-def write_exploration(laps: DataFrame, output: Output) -> None:
-    """Save the tables of the exploration report on typed `laps`."""
-    run_together(
-        laps.sparkSession,
-        lambda: output.write("exploration/shape", table_shape(laps)),
-        lambda: output.write("exploration/summary", describe(laps, present(laps, NUMERIC_COLUMNS))),
-        lambda: output.write("exploration/driver_performance", career_figures(laps)),
-        lambda: output.write("exploration/lap_time_histogram", _race_histograms(laps)),
-        lambda: output.write("exploration/lap_time_density", density(laps, "lap_time")),
-        lambda: output.write("exploration/lap_time_by_driver", _driver_boxes(laps)),
-    )
+def write_exploration(laps: DataFrame, output: Output) -> DataFrame:
+    """Save the tables of the exploration report on typed `laps`, and return each lap's car and time.
+
+    `laps` are read twice: for the summary of all numbers, and for the three columns that serve everything else.
+    """
+
+    def write_lap_time_tables() -> DataFrame:
+        times = checkpoint(laps.select(*CAR, "lap_time"))
+        run_together(
+            laps.sparkSession,
+            lambda: output.write("exploration/shape", table_shape(times, laps.dtypes)),
+            lambda: output.write("exploration/driver_performance", career_figures(times)),
+            lambda: output.write("exploration/lap_time_histogram", _race_histograms(times)),
+            lambda: output.write("exploration/lap_time_density", density(times, "lap_time")),
+            lambda: output.write("exploration/lap_time_by_driver", _driver_boxes(times)),
+        )
+        return times
+
+    def write_summary() -> None:
+        output.write("exploration/summary", describe(laps, present(laps, NUMERIC_COLUMNS)))
+
+    return run_together(laps.sparkSession, write_lap_time_tables, write_summary)[0]
 
 
 def write_feature_summary(cleaned: DataFrame, output: Output) -> None:
@@ -46,11 +58,12 @@ def write_feature_summary(cleaned: DataFrame, output: Output) -> None:
     output.write("exploration/feature_summary", describe_approximately(cleaned, derived))
 
 
-def explore_laps(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, places: int = 10) -> DataFrame:
+def explore_laps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None, places: int = 10
+) -> DataFrame:
     """Write the exploration report of the store, and return the fastest drivers of each race."""
-    laps = require_laps(Tables(spark, data_dir).laps())
-    write_exploration(laps, Output(spark, output_dir))
-    return fastest_per_race(laps, places)
+    laps = require_laps(stored_laps(Tables(spark, data_dir), store))
+    return fastest_per_race(write_exploration(laps, Output(spark, output_dir)), places)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stintwise.operators.cleaning import clean
 from stintwise.plans import cleaning, exploration, messages, strategy
 from stintwise.runtime import BROADCAST_BYTES
+from stintwise.sources.store import FolderStore
 from stintwise.sources.tables import Tables
 from tests.support import plan_of, settings
 
@@ -42,4 +44,14 @@ def test_cleaning_shuffles_whole_laps_once_at_most(spark, odd_dir, limits, shuff
 
 
 def test_the_head_of_the_topic_is_found_without_sorting_it(spark, sample_dir):
-    assert "TakeOrderedAndProject" in plan_of(messages.read_topic_head(spark, sample_dir))
+    plan = plan_of(messages.read_topic_head(spark, sample_dir))
+    assert "TakeOrderedAndProject" in plan and re.search(r"PushedFilters: .*LessThanOrEqual\(msg_offset", plan)
+
+
+@pytest.mark.parametrize(("job", "passes"), [(cleaning.clean_laps, 1), (exploration.explore_laps, 2)])
+def test_how_often_the_store_is_read(spark, odd_dir, monkeypatch, any_size, job, passes):
+    documents, rows_read = Tables(spark, odd_dir)["lap_docs"], spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(FolderStore, "read", lambda *_, **__: documents.where(counting()))
+    job(spark, odd_dir).collect()
+    assert rows_read.value // documents.count() <= passes + 1, "beside the check for an empty store"
