@@ -14,6 +14,7 @@ from stintwise.plans import (
     live,
     messages,
     models,
+    steps,
     store,
     strategy,
     transport,
@@ -22,7 +23,7 @@ from stintwise.plans import (
 from stintwise.runtime import build_session
 from stintwise.validation import InputError
 
-_AREAS = (analysis, transport, messages, store, cleaning, exploration, strategy, weather, forecast, models, live)
+_AREAS = (analysis, steps, transport, messages, store, cleaning, exploration, strategy, weather, forecast, models, live)
 JOBS: dict[str, Callable] = {name: getattr(area, name) for area in _AREAS for name in area.__all__}
 
 _PARAMETER_HELP = {
@@ -35,6 +36,9 @@ _PARAMETER_HELP = {
     "quarantine": "folder for broken messages",
     "every": "keep running, with a batch at this interval, such as '10 seconds'",
     "model": "folder of a saved model",
+    "forest_depth": "depth of the trees of the random forest, up to 30",
+    "step": f"one of {', '.join(steps.STEPS)}",
+    "tables": "folder that holds the calendar, the lists and the weather as <name>.parquet",
     "file_format": "parquet, orc, json or csv",
     "season": "season to load",
     "session_code": "R for races, S for sprints",

@@ -47,10 +47,10 @@ def row_stddev(columns: Sequence[str]) -> Column:
     return finite(f"sqrt(try_divide({spread}, ({count}) * ({count} - 1)))")
 
 
-def denoised(seconds: str) -> Column:
-    """A computed time to the nanosecond.
+def denoised(seconds: str, decimals: int = 9) -> Column:
+    """A computed time, by default to the nanosecond.
 
     The last bits of a floating-point mean depend on the order in which tasks finish. Without
     them, equal times tie and halves round up, the same way on every run.
     """
-    return F.expr(f"round({seconds}, 9)")
+    return F.expr(f"round({seconds}, {decimals})")

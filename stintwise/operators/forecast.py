@@ -37,10 +37,10 @@ def race_times(pace: DataFrame, races: DataFrame, race_weather: DataFrame) -> Da
     )
 
 
-def with_finishing_order(cars: DataFrame) -> DataFrame:
-    """Add `predicted_position` and `gap_to_leader` by race time: nulls last, ties by driver."""
+def with_finishing_order(cars: DataFrame, decimals: int = 9) -> DataFrame:
+    """Add `predicted_position` and `gap_to_leader` by race time to so many `decimals`: nulls last, ties by driver."""
     time = "theoretical_race_time"
-    order = [denoised(time).asc_nulls_last(), "driver"]
+    order = [denoised(time, decimals).asc_nulls_last(), "driver"]
     ranked = with_running(cars, RACE, order, cars_so_far=total(F.lit(1)), leader_time=lowest(time))
     return ranked.selectExpr(
         *cars.columns, "int(cars_so_far) AS predicted_position", f"{time} - leader_time AS gap_to_leader"
@@ -61,12 +61,12 @@ def car_averages(laps: DataFrame) -> DataFrame:
     )
 
 
-def order_by_average(cars: DataFrame) -> DataFrame:
+def order_by_average(cars: DataFrame, decimals: int = 9) -> DataFrame:
     """Order `car_averages` as if every car kept its average over the longest distance driven."""
     cars = checkpoint(cars)
     distances = cars.groupBy(*RACE).agg(F.max("laps_completed").alias("race_laps"))
     timed = attach(cars, distances, RACE).selectExpr(*cars.columns, "avg_lap_time * race_laps AS theoretical_race_time")
-    return with_finishing_order(timed)
+    return with_finishing_order(timed, decimals)
 
 
 def with_official_times(cars: DataFrame, results: DataFrame) -> DataFrame:

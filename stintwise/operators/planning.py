@@ -13,11 +13,14 @@ def stop_plans(circuit_rates: DataFrame, stops: DataFrame, races: DataFrame) ->
     `circuit_rates` are the rows of `circuit_degradation`, and `stops` those of `pit_stops`. A race of
     N laps in s equal stints loses (s - 1) * pit_time in the pits and rate * N * (N / s - 1) / 2 to
     wear. That is convex in s, so the best whole s lies next to the minimum at N * sqrt(rate / (2 * pit_time)).
+    `measured_stints` tells how many stints the rate rests on, and so how far the advice can be trusted.
     """
     timed = with_circuit(stops.where("duration IS NOT NULL"), races)
     pit_times = exact_quantiles(timed, ["circuit"], {"pit_time": Quantile("duration", 0.5)})
     distances = races.where("total_laps > 0").select("circuit", "total_laps").distinct()
-    cases = circuit_rates.selectExpr("circuit", "compound", "greatest(median_rate, 0) AS rate")
+    cases = circuit_rates.selectExpr(
+        "circuit", "compound", "greatest(median_rate, 0) AS rate", "stints AS measured_stints"
+    )
     cases = cases.join(pit_times, "circuit").join(distances, "circuit")
 
     def plan(side: str) -> str:
@@ -30,6 +33,7 @@ def stop_plans(circuit_rates: DataFrame, stops: DataFrame, races: DataFrame) ->
         "total_laps",
         "compound",
         "rate AS degradation_rate",
+        "measured_stints",
         "pit_time",
         "int(best.stints - 1) AS stops",
         "total_laps / best.stints AS stint_laps",

@@ -17,6 +17,7 @@ from stintwise.ml.models import LAP_TIME_ENSEMBLE
 from stintwise.ml.training import TrainedModel, train
 from stintwise.operators.conversion import typed_laps
 from stintwise.operators.forecast import car_averages, leaders_against_results, order_by_average
+from stintwise.operators.imputation import fill_gaps
 from stintwise.operators.messages import broken_messages, decode_messages, lap_documents
 from stintwise.plans.cleaning import write_clean_laps
 from stintwise.plans.exploration import write_exploration, write_feature_summary
@@ -32,7 +33,12 @@ from stintwise.sources.tables import Tables
 from stintwise.sources.topic import Topic
 from stintwise.validation import EmptyInputError, require_laps, require_values
 
-__all__ = ["full_analysis_from_store", "full_analysis_from_topic", "basic_analysis_from_topic"]
+__all__ = [
+    "full_analysis_from_store",
+    "full_analysis_from_topic",
+    "basic_analysis_from_store",
+    "basic_analysis_from_topic",
+]
 
 _log = logging.getLogger(__name__)
 _FORECAST_TABLES = ["drivers", "teams", "races", "circuits", "weather_reports", "weather_overrides"]
@@ -64,6 +70,15 @@ def full_analysis_from_topic(
     return ranked.select(*CAR, "team_name", *PACE_FIGURES, *OUTCOME)
 
 
+def basic_analysis_from_store(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
+    """The analysis that needs only the store: gaps filled, exploration, two small models, stints, order by average."""
+    source = open_store(spark, store or Tables(spark, data_dir).path("lap_docs"))
+    with scratch_table(typed_laps(require_laps(source.read(REQUIRED_COLUMNS["pit_strategy"])))) as laps:
+        return _analyse_basics(laps, fill_gaps(laps).drop("filled"), Output(spark, output_dir), decimals=6)
+
+
 def basic_analysis_from_topic(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
@@ -71,15 +86,7 @@ def basic_analysis_from_topic(
     output = Output(spark, output_dir)
     with _drained(lap_topic(spark, data_dir, topic), output) as laps:
         require_values(laps, REQUIRED_COLUMNS["stint_degradation"], "the topic")
-        *_, order = run_together(
-            spark,
-            lambda: write_exploration(laps, output),
-            lambda: _if_trainable(train_forest, laps, output),
-            lambda: _if_trainable(train_stint_degradation, laps, output),
-            lambda: write_strategy_report(laps, output),
-            lambda: output.table("forecast/order_by_average", order_by_average(car_averages(laps))),
-        )
-    return order.drop("gap_to_leader")
+        return _analyse_basics(laps, laps, output)
 
 
 def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
@@ -107,8 +114,24 @@ def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
     return ranked
 
 
+def _analyse_basics(measured: DataFrame, reported: DataFrame, output: Output, decimals: int = 9) -> DataFrame:
+    """Models and stints come from the `measured` laps, exploration and order from the `reported` ones."""
+    *_, order = run_together(
+        output.spark,
+        lambda: write_exploration(reported, output),
+        lambda: _if_trainable(train_forest, measured, output),
+        lambda: _if_trainable(train_stint_degradation, measured, output),
+        lambda: write_strategy_report(measured, output),
+        lambda: output.table("forecast/order_by_average", order_by_average(car_averages(reported), decimals)),
+    )
+    return order.drop("gap_to_leader")
+
+
 def _if_trainable(training: Callable[[DataFrame, Output], TrainedModel], laps: DataFrame, output: Output) -> None:
-    """Early in a race a model may have nothing to learn from yet, which is no reason to withhold the reports."""
+    """Early in a race a model may have nothing to learn from yet, which is no reason to withhold the reports.
+
+    Its folder then holds only a status with the reason, and no longer the model of an earlier run.
+    """
     try:
         training(laps, output)
     except EmptyInputError as error:

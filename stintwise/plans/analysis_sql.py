@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of the whole analyses."""
 
+from stintwise.plans.cleaning_sql import filled_laps
 from stintwise.plans.common_sql import SENT_LAPS
 from stintwise.plans.forecast_sql import (
     FORECAST_ACCURACY,
@@ -25,3 +26,12 @@ TOPIC_FORECAST = f"""
     FROM ({ranked(race_times(pace_summary(_SENT_AS_DOCUMENTS)))})"""
 
 TOPIC_ORDER_BY_AVERAGE = f"SELECT * EXCLUDE (gap_to_leader) FROM ({order_by_average(SENT_LAPS)})"
+
+FILLED_ORDER_BY_AVERAGE = f"""
+    SELECT * EXCLUDE (gap_to_leader)
+    FROM ({order_by_average(filled_laps(["lap_time", "lap_number"], ["driver"]), decimals=6)})"""
+
+FORECAST_BY_SOURCE = f"""
+    SELECT source, race_id, driver, team_name, theoretical_race_time, predicted_position, gap_to_leader
+    FROM (SELECT 'store' AS source, * FROM ({FULL_FORECAST})
+          UNION ALL BY NAME SELECT 'topic' AS source, * FROM ({TOPIC_FORECAST}))"""

@@ -1,15 +1,23 @@
 """Forecasting the order of each race, and rating the drivers and teams in it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stintwise.functions.numbers import finite
+from stintwise.ml.evaluation import error_metrics
+from stintwise.ml.gaps import GAP_FEATURES, HAND_SET_WEIGHTS, fit_gap_weights, with_predicted_gap
 from stintwise.operators import forecast
 from stintwise.operators.imputation import fill_gaps
+from stintwise.operators.lap_chart import lap_chart
+from stintwise.operators.lookup import attach
 from stintwise.operators.pace import pace_ratings, pace_summary
+from stintwise.operators.prerace import order_by_earlier_pace, relative_paces
 from stintwise.operators.teams import recent_form
 from stintwise.plans.weather import race_weather
 from stintwise.runtime import checkpoint, run_together
 from stintwise.schema import CAR, RACE, REQUIRED_COLUMNS
 from stintwise.sources.output import Output
+from stintwise.sources.store import stored_laps
 from stintwise.sources.tables import Tables
 from stintwise.validation import require_laps
 
@@ -23,6 +31,9 @@ __all__ = [
     "forecast_position_errors",
     "team_recent_form",
     "driver_pace_rating",
+    "prerace_forecast",
+    "race_gap_model",
+    "race_lap_chart",
 ]
 
 OUTCOME = ["theoretical_race_time", "predicted_position", "gap_to_leader"]
@@ -48,10 +59,12 @@ def write_accuracy(ranked: DataFrame, tables: Tables, output: Output) -> DataFra
     return forecast.accuracy_per_race(scored)
 
 
-def race_prediction(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def race_prediction(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store: str | None = None
+) -> DataFrame:
     """Forecast every race from pace, tyre wear, consistency, team, driver and weather, and save it as CSV."""
     tables = Tables(spark, data_dir)
-    ranked = write_forecast(require_laps(tables.laps()), tables, Output(spark, output_dir))
+    ranked = write_forecast(require_laps(stored_laps(tables, store)), tables, Output(spark, output_dir))
     return ranked.select(*CAR, "team_name", *forecast.RACE_TIME_PARTS, *OUTCOME)
 
 
@@ -107,6 +120,48 @@ def driver_pace_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace_ratings(Tables(spark, data_dir).laps())
 
 
+def prerace_forecast(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Forecast each race from its drivers' pace in earlier races only; save it as CSV, with its accuracy."""
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    entries = tables["race_results"].selectExpr(*CAR, "finish_position AS actual_position")
+    ranked = order_by_earlier_pace(entries, relative_paces(tables.laps()), tables["races"])
+    scored = forecast.scored_drivers(ranked, tables["race_results"])
+    run_together(
+        spark,
+        lambda: output.csv("forecast/prerace_order_csv", ranked, _REPORT_ORDER),
+        lambda: output.write("forecast/prerace_accuracy", forecast.accuracy_per_race(scored)),
+    )
+    return ranked
+
+
+def race_gap_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Learn the forecast's weights from official gaps, save them, and test them on the latest season."""
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
+    times, _ = _race_times_and_weather(tables.laps(), tables)
+    cars = times.where("theoretical_race_time IS NOT NULL").select(*CAR, *GAP_FEATURES)
+    gaps = tables["race_results"].select(*CAR, finite("gap_seconds").alias("actual_gap"))
+    cars = checkpoint(attach(cars, tables["races"].select(*RACE, "season"), RACE, "inner").join(gaps, CAR, "left"))
+    (latest,) = cars.agg(F.max("season")).first()
+    cars = cars.withColumn("is_test", F.coalesce(F.col("season") == latest, F.lit(False)))
+
+    learnt = fit_gap_weights(cars.where("NOT is_test"))
+    one_row = spark.range(1, numPartitions=1).select(*(F.lit(weight).alias(name) for name, weight in learnt.items()))
+    weights = {"learnt": output.table("models/race_gap/weights", one_row).first().asDict(), "hand_set": HAND_SET_WEIGHTS}
+    scored = {name: with_predicted_gap(cars, each) for name, each in weights.items()}
+
+    def errors(name: str) -> DataFrame:
+        held_out = scored[name].where("is_test AND actual_gap IS NOT NULL")
+        return error_metrics(held_out, "actual_gap").select(F.lit(name).alias("weights"), "*")
+
+    output.write("models/race_gap/metrics", errors("learnt").union(errors("hand_set")))
+    return scored["learnt"].selectExpr(*CAR, "is_test", "actual_gap", "prediction AS predicted_gap")
+
+
+def race_lap_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every race lap by lap: the running order, the gaps to the leader and the car ahead, and places gained."""
+    return lap_chart(Tables(spark, data_dir).laps())
+
+
 def _race_times_and_weather(laps: DataFrame, tables: Tables, tyre_wear: bool = True) -> tuple[DataFrame, DataFrame]:
     pace, weather = run_together(
         laps.sparkSession,

@@ -1,16 +1,17 @@
 """DuckDB SQL for the results of the forecast jobs."""
 
-from stintwise.plans.cleaning_sql import VALID_LAPS, filled_laps, with_team_and_ranks
-from stintwise.plans.common_sql import STORED_LAPS
+from stintwise.plans.cleaning_sql import PARSED_CLOCKS, VALID_LAPS, filled_laps, with_team_and_ranks
+from stintwise.plans.common_sql import STORED_LAPS, latest_laps
 from stintwise.plans.strategy_sql import below_cutoff, lap_rates
 from stintwise.plans.weather_sql import RACE_WEATHER
 
 
-def ranked(cars: str) -> str:
+def ranked(cars: str, decimals: int = 9) -> str:
     """SQL for `cars` with their position and gap by theoretical race time."""
     return f"""
         SELECT *,
-               row_number() OVER (PARTITION BY race_id ORDER BY round(theoretical_race_time, 9) NULLS LAST, driver)::INT
+               row_number() OVER (PARTITION BY race_id
+                                  ORDER BY round(theoretical_race_time, {decimals}) NULLS LAST, driver)::INT
                    AS predicted_position,
                theoretical_race_time - min(theoretical_race_time) OVER (PARTITION BY race_id) AS gap_to_leader
         FROM ({cars})"""
@@ -47,14 +48,15 @@ def race_times(pace: str) -> str:
               FROM ({pace}) pace LEFT JOIN races USING (race_id) LEFT JOIN ({RACE_WEATHER}) USING (race_id))"""
 
 
-def order_by_average(laps: str) -> str:
+def order_by_average(laps: str, decimals: int = 9) -> str:
     """SQL for the order of each race among `laps` by average lap time."""
     return ranked(
         f"""
         SELECT race_id, driver, avg(lap_time) AS avg_lap_time, min(lap_time) AS best_lap_time,
                stddev_samp(lap_time) AS lap_time_consistency, max(lap_number) AS laps_completed,
                avg(lap_time) * max(max(lap_number)) OVER (PARTITION BY race_id) AS theoretical_race_time
-        FROM ({laps}) WHERE driver IS NOT NULL GROUP BY race_id, driver"""
+        FROM ({laps}) WHERE driver IS NOT NULL GROUP BY race_id, driver""",
+        decimals,
     )
 
 
@@ -132,3 +134,32 @@ PACE_RATINGS = f"""
         SELECT race_id, driver, avg(lap_time) AS pace FROM ({VALID_LAPS}) WHERE driver IS NOT NULL GROUP BY ALL),
     ratings_0 AS (SELECT DISTINCT driver, 0 AS rating FROM entries), {_SWEEPS}
     SELECT driver, races, round(rating, 6) AS rating FROM ratings_10"""
+
+PRERACE_FORECAST = f"""
+    WITH dated AS (SELECT race_id, starts_at FROM races WHERE starts_at IS NOT NULL),
+    history AS (
+        SELECT *, median(lap_time_mean) OVER (PARTITION BY race_id) AS median_pace
+        FROM ({PACE_SUMMARY}) JOIN dated USING (race_id) QUALIFY median_pace > 0),
+    recent AS (
+        SELECT entry.race_id, entry.driver, finish_position, lap_time_mean / median_pace AS pace
+        FROM (FROM race_results JOIN dated USING (race_id)) entry
+        LEFT JOIN history ON history.driver = entry.driver AND history.starts_at < entry.starts_at
+        QUALIFY row_number() OVER (PARTITION BY entry.race_id, entry.driver
+                                   ORDER BY history.starts_at DESC, history.race_id DESC) <= 5)
+    SELECT race_id, driver, count(pace)::INT AS races_counted, avg(pace) AS expected_pace,
+           row_number() OVER (PARTITION BY race_id ORDER BY round(avg(pace), 9) NULLS LAST, driver)::INT
+               AS predicted_position,
+           finish_position AS actual_position
+    FROM recent GROUP BY race_id, driver, finish_position"""
+
+LAP_CHART = f"""
+    WITH chart AS (
+        SELECT race_id, driver, lap_number, session_seconds, row_number() OVER field::INT AS running_position,
+               session_seconds - first(session_seconds) OVER field AS gap_to_leader,
+               session_seconds - lag(session_seconds) OVER field AS gap_to_ahead
+        FROM ({latest_laps(STORED_LAPS, "doc_id")}) JOIN ({PARSED_CLOCKS}) USING (doc_id)
+        WHERE session_seconds IS NOT NULL
+        WINDOW field AS (PARTITION BY race_id, lap_number ORDER BY session_seconds, driver))
+    SELECT lap.*, earlier.running_position - lap.running_position AS places_gained
+    FROM chart lap LEFT JOIN chart earlier
+    ON (earlier.race_id, earlier.driver, earlier.lap_number) = (lap.race_id, lap.driver, lap.lap_number - 1)"""

@@ -123,8 +123,8 @@ STOP_PLANS = f"""
         WHERE duration IS NOT NULL GROUP BY circuit),
     every_plan AS (
         SELECT DISTINCT circuit, total_laps, unnest(range(total_laps))::INT AS stops FROM races)
-    SELECT circuit, total_laps, compound, greatest(median_rate, 0) AS degradation_rate, pit_time, stops,
-           total_laps / (stops + 1) AS stint_laps,
+    SELECT circuit, total_laps, compound, greatest(median_rate, 0) AS degradation_rate, stints AS measured_stints,
+           pit_time, stops, total_laps / (stops + 1) AS stint_laps,
            stops * pit_time + (stops + 1) * degradation_rate * stint_laps * (stint_laps - 1) / 2 AS time_lost
     FROM ({CIRCUIT_RATES}) JOIN pit_times USING (circuit) JOIN every_plan USING (circuit)
     QUALIFY row_number() OVER (PARTITION BY circuit, total_laps, compound ORDER BY time_lost, stops) = 1"""

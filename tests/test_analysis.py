@@ -1,13 +1,17 @@
 """The whole analyses, with their models at full size."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from stintwise.ml.evaluation import with_holdout
+from stintwise.ml.models import LAP_TIME_FOREST, STINT_DEGRADATION
+from stintwise.ml.training import saved_model
 from stintwise.plans import analysis, analysis_sql
 from stintwise.runtime import run_together
+from stintwise.sources.output import Output
 from tests.odd_tables import as_message, write_tables
 from tests.support import assert_matches_sql
 
@@ -33,6 +37,7 @@ BASIC = ["forecast/order_by_average", "models/lap_time_forest/metrics", "models/
 EXPECTED = {
     analysis.full_analysis_from_store: (analysis_sql.LEADERS_AGAINST_RESULTS, [*FULL, "forecast/scored_drivers"]),
     analysis.full_analysis_from_topic: (analysis_sql.TOPIC_FORECAST, [*FULL, "quarantine/broken_messages"]),
+    analysis.basic_analysis_from_store: (analysis_sql.FILLED_ORDER_BY_AVERAGE, BASIC),
     analysis.basic_analysis_from_topic: (analysis_sql.TOPIC_ORDER_BY_AVERAGE, [*BASIC, "quarantine/broken_messages"]),
 }
 
@@ -52,7 +57,9 @@ def test_an_analysis_returns_its_forecast_and_writes_all_its_outputs(runs, odd_d
     assert [name for name in REPORTS + outputs if not Path(folder, name, "_SUCCESS").exists()] == []
 
 
-def test_reports_are_written_and_replaced_even_if_no_model_can_be_trained(spark, tmp_path, caplog):
+def test_reports_are_written_and_replaced_even_if_no_model_can_be_trained(spark, runs, tmp_path, caplog):
+    output = Output(spark, shutil.copytree(runs[analysis.basic_analysis_from_topic][1], f"{tmp_path}/output"))
+    assert saved_model(LAP_TIME_FOREST, output)
     lap = {"race_id": 1, "driver": "AAA", "lap_number": 1, "stint": 1, "compound": "SOFT"}
     (held_out, *_) = with_holdout(spark.range(1, 99), ["id"]).where("is_test").first()
     messages = [as_message(0, lap), as_message(held_out, {"race_id": 1, "lap_time": 90})]
@@ -61,3 +68,8 @@ def test_reports_are_written_and_replaced_even_if_no_model_can_be_trained(spark,
         order = analysis.basic_analysis_from_topic(spark, data_dir, output_dir=f"{tmp_path}/output")
         assert_matches_sql(order, analysis_sql.TOPIC_ORDER_BY_AVERAGE, data_dir)
     assert caplog.text.count("a model was not trained") == 4
+    for spec in (LAP_TIME_FOREST, STINT_DEGRADATION):
+        folder = Path(output.path(f"models/{spec.name}"))
+        assert not saved_model(spec, output) and not any(path.is_dir() for path in folder.iterdir())
+        status = spark.read.json(str(folder)).first()
+        assert not status.trained and "no training rows" in status.reason

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from stintwise.plans import (
+    analysis_sql,
     cleaning,
     cleaning_sql,
     exploration,
@@ -18,6 +19,7 @@ from stintwise.plans import (
     messages_sql,
     models,
     models_sql,
+    steps,
     store,
     store_sql,
     strategy,
@@ -87,6 +89,9 @@ EXPECTED = {
     forecast.forecast_position_errors: forecast_sql.POSITION_ERRORS,
     forecast.team_recent_form: forecast_sql.RECENT_TEAM_FORM,
     forecast.driver_pace_rating: forecast_sql.PACE_RATINGS,
+    forecast.prerace_forecast: forecast_sql.PRERACE_FORECAST,
+    forecast.race_lap_chart: forecast_sql.LAP_CHART,
+    steps.single_step_analysis: analysis_sql.FORECAST_BY_SOURCE,
     models.standardise_features: models_sql.STANDARDISED_FEATURES,
     models.one_hot_encode: models_sql.CATEGORY_SLOTS,
     models.regression_metrics: models_sql.BASELINE_ERRORS,
@@ -104,6 +109,8 @@ LARGE_PATH_JOBS = [
     exploration.lap_time_histogram,
     forecast.race_results_overlay,
     forecast.team_recent_form,
+    forecast.prerace_forecast,
+    live.stream_tyre_degradation,
     live.stream_race_order,
     models.one_hot_encode,
 ]
