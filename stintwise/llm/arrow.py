@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_ROWS_AT_ONCE = 512
+# As Python objects, values take many times their Arrow size, so a batch is converted in pieces of this size.
+_BYTES_AT_ONCE = 2 * 2**20
 
 
 def with_fields(
@@ -20,12 +21,7 @@ def with_fields(
     """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lists = (
-            batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-            for batch in batches
-            for start in range(0, len(batch), _ROWS_AT_ONCE)
-        )
-        for results in compute(lists):
+        for results in compute(values for batch in batches for values in _short_lists(batch)):
             yield record_batch(results, fields).to_struct_array()
 
     # Without this mark, a filter on one field would make Spark compute all of them a second time.
@@ -49,3 +45,11 @@ def record_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
 def tuples(table: pa.Table | pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     """The named columns of an Arrow table, row by row."""
     return zip(*(table[column].to_pylist() for column in columns))
+
+
+def _short_lists(values: pa.Array) -> Iterator[list]:
+    if len(values) < 2 or values.nbytes <= _BYTES_AT_ONCE:
+        yield values.to_pylist()
+    else:
+        yield from _short_lists(values[: len(values) // 2])
+        yield from _short_lists(values[len(values) // 2 :])

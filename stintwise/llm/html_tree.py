@@ -83,7 +83,7 @@ class Element:
 def parse(html: str) -> tuple[Element, str | None]:
     """The tree of everything that `html` shows, and its title. No markup is an error."""
     builder = _TreeBuilder()
-    for step, *arguments in _tokens(html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", "")):
+    for step, *arguments in _tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")):
         step(builder, *arguments)
     return builder.open[0], builder.title
 

@@ -81,10 +81,13 @@ def jaccard_links(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of `documents` whose id is the smallest of its component, or null, with all their columns."""
+    """The rows of `documents` whose id is the smallest of its component, or null, with all their columns.
+
+    Of rows with the same id and text, one stays.
+    """
     components = jaccard_components(documents, shingle_words, threshold)
     later = components.where("doc_id != component_id").select("doc_id")
-    return documents.join(later, documents["doc_id"] == later["doc_id"], "anti")
+    return documents.join(later, documents["doc_id"] == later["doc_id"], "anti").dropDuplicates(["doc_id", "text"])
 
 
 class _GroupedPrefixJoin:
@@ -173,7 +176,8 @@ class _GroupedPrefixJoin:
         rest. Both sides of a hot key are cut into tiles, each of which is a join key of its own.
         """
         tile_rows = int(rows.sparkSession.conf.get(TILE_ROWS, "256"))
-        per_component = rows.groupBy(key, "component_id").agg(F.expr("count(*) n"), F.expr("count(component_id) inside"))
+        sizes = F.count("*").alias("n"), F.count("component_id").alias("inside")
+        per_component = rows.groupBy(key, "component_id").agg(*sizes)
         keys = per_component.groupBy(key).agg(
             F.expr("max_by(component_id, inside) AS largest"),
             F.expr(f"ceil((sum(n) - max(inside)) / {tile_rows}) AS a_tiles"),

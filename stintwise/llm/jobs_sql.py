@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the corpus jobs that SQL can state, by brute force."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 PASSAGE_REMOVAL = f"""
@@ -31,7 +33,7 @@ NEAREST_EMBEDDINGS = """
 SIMILAR_DOCUMENT_GROUPS = f"""
     WITH RECURSIVE texts AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{_WORD}') AS words
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS words
         FROM documents),
     sets AS MATERIALIZED (
         SELECT doc_id, list_distinct([array_to_string(words[n:n + 3], ' ')
@@ -42,6 +44,7 @@ SIMILAR_DOCUMENT_GROUPS = f"""
         SELECT a.doc_id AS one, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
         GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
     reachable AS (
-        SELECT doc_id, doc_id AS reached FROM sets UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached)
+        SELECT doc_id, doc_id AS reached FROM sets
+        UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached)
     SELECT doc_id, len(shingles) AS n_shingles, component_id
     FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id) USING (doc_id)"""

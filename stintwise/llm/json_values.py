@@ -39,9 +39,12 @@ def parse_json(text: Column) -> Column:
     return F.when(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.try_parse_json(text))
 
 
-def canonical_json(value: Column) -> Column:
-    """A struct as JSON with sorted keys at every depth, no spacing, minimal escapes and no null fields."""
-    return F.to_json(F.try_parse_json(F.to_json(value, {"ignoreNullFields": "true"})))
+def canonical_json(**fields: Column) -> Column:
+    """The object of those text or variant `fields` that are not null.
+
+    Keys are sorted at every depth, with no spacing, minimal escapes and no trailing zeros in decimals.
+    """
+    return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "true"})
 
 
 def violations(value: Column, schema: Mapping, path: Column | None = None) -> Column:
@@ -52,7 +55,7 @@ def violations(value: Column, schema: Mapping, path: Column | None = None) -> Co
     if unknown := set(schema) - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported JSON Schema keywords: {', '.join(sorted(unknown))}")
     path = F.lit("$") if path is None else path
-    own = F.array(*(F.when(broken, F.concat(path, F.lit(f": {keyword}"))) for keyword, broken in _checks(value, schema)))
+    own = F.array(*(F.when(broken, F.concat(path, F.lit(f": {word}"))) for word, broken in _checks(value, schema)))
     found = [own.cast("array<string>"), *_violations_within(value, schema, path)]
     return F.array_compact(F.flatten(F.array_compact(F.array(*found))))
 

@@ -8,6 +8,8 @@ of a common n-gram to one task. Here the texts are dealt into blocks of a few me
 3. Each block works out its fingerprints again, applies the answers, and finishes its texts.
 
 An n-gram thus leaves a block once however common it is, and one that is unique gets no answer.
+There are as many buckets as blocks, so memory stays flat as the corpus grows, while the arrays get
+shorter: from some terabytes on, the cost per n-gram approaches that of one ordinary row.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -23,6 +25,8 @@ from stintwise.llm.arrow import record_batch, tuples
 
 BLOCK_BYTES = "spark.stintwise.textBlockBytes"
 
+# Beyond so many blocks per core, a task works through several of them in turn.
+_WAVES = 64
 _QUESTIONS = pa.schema(
     {"bucket": pa.int64(), "block": pa.int64(), "offset": pa.int64(), "keys": pa.binary(), "values": pa.binary()}
 )
@@ -74,6 +78,7 @@ def tally_over_corpus(
     spark, columns = texts.sparkSession, texts.columns
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     blocks = max(spark.sparkContext.defaultParallelism, size // int(spark.conf.get(BLOCK_BYTES, str(8 * 2**20))))
+    tasks = min(blocks, _WAVES * spark.sparkContext.defaultParallelism)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(tuples(table, *columns), tally, entries)
@@ -87,9 +92,9 @@ def tally_over_corpus(
         block.learn(answers)
         return pa.table(record_batch((row for text in block.texts() for row in finish(*text)), schema))
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks))).repartition(blocks, "block")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks))).repartition(tasks, "block")
     questions = dealt.groupBy("block").applyInArrow(ask, from_arrow_schema(_QUESTIONS))
-    answers = questions.repartition(blocks, "bucket").groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
+    answers = questions.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, from_arrow_schema(schema))
 
 

@@ -116,17 +116,17 @@ def _ordered_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
     faults = F.when(F.col("parsed").isNull(), F.lit(["malformed_arguments"]))
     for name, schema in tools.items():
         faults = faults.when(F.col("name") == name, violations(F.col("parsed"), schema))
-    call = F.struct(
-        "id",
-        "name",
-        F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments"),
-        F.when(F.size("depends_on") > 0, F.sort_array("depends_on")).alias("depends_on"),
+    call = canonical_json(
+        id=F.col("id"),
+        name=F.col("name"),
+        arguments=F.coalesce("parsed", F.col("arguments").cast("variant")),
+        depends_on=F.when(F.size("depends_on") > 0, F.sort_array("depends_on")),
     )
     return calls.select(
         *_MESSAGE,
         *("place", "id", "name", "depends_on"),
         F.expr("array_position(steps, place) AS step"),
-        canonical_json(call).alias("json"),
+        call.alias("json"),
         faults.otherwise(F.lit(["unknown_tool"])).alias("faults"),
     )
 
@@ -134,11 +134,13 @@ def _ordered_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFra
 def _linked_calls(calls: DataFrame) -> DataFrame:
     is_first = F.expr("first_call <=> struct(turn, message_key, place)")
     calls = calls.withColumns({"is_first": is_first, "result": F.when(is_first, F.col("result"))})
-    result = F.expr("named_struct('role', 'tool', 'tool_call_id', id, 'name', name, 'content', result.text)")
+    result = canonical_json(
+        role=F.lit("tool"), tool_call_id=F.col("id"), name=F.col("name"), content=F.col("result.text")
+    )
     call = F.struct(
         F.expr("step = 0 AS is_cyclic"),
         *("step", "place", "json"),
-        F.when(F.col("result").isNotNull(), canonical_json(result)).alias("result_json"),
+        F.when(F.col("result").isNotNull(), result).alias("result_json"),
     )
     faults = _flags(
         missing_id="id IS NULL",
@@ -170,11 +172,11 @@ def _unlinked_results(results: DataFrame, first_calls: DataFrame, first_results:
 
 def _serialised(exchanges: DataFrame) -> DataFrame:
     calls = F.coalesce("calls", F.array())
-    message = F.struct(
-        "role",
-        F.col("text").alias("content"),
-        "tool_call_id",
-        F.when(F.size(calls) > 0, F.transform(calls["json"], lambda call: F.parse_json(call))).alias("tool_calls"),
+    message = canonical_json(
+        role=F.col("role"),
+        content=F.col("text"),
+        tool_call_id=F.col("tool_call_id"),
+        tool_calls=F.when(F.size(calls) > 0, F.transform(calls["json"], lambda call: F.parse_json(call))),
     )
     results = F.array_compact(calls["result_json"])
     return exchanges.select(
@@ -182,7 +184,7 @@ def _serialised(exchanges: DataFrame) -> DataFrame:
         F.size(calls).alias("n_calls"),
         F.size(results).alias("n_results"),
         F.sort_array(F.array_distinct(F.coalesce("errors", F.array()))).alias("errors"),
-        F.concat(F.lit("["), F.concat_ws(",", canonical_json(message), results), F.lit("]")).alias("json"),
+        F.concat(F.lit("["), F.concat_ws(",", message, results), F.lit("]")).alias("json"),
     )
 
 

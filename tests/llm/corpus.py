@@ -8,7 +8,7 @@ from fractions import Fraction
 from itertools import combinations
 
 SYLLABLES = "an be cor dal en fi gor ha in jo ka lu mer no or pa qui ra sol tu ur ve wen ya zo é ñu".split()
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "no break here \x1c \x85", "naïve 東京 🙂\r\n\r\nnaïve 東京 🙂\r"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "no\xa0break\u2003here \x1c \x85", "naïve 東京 🙂\r\n\r\nnaïve 東京 🙂\r"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -41,6 +41,7 @@ def test_each_stage_drops_its_own_kind_and_keeps_clean_documents(stages):
         clean,
         clean,
     ]
+    assert [stage.where("doc_id = 5").count() for stage in stages] == [2, 2, 1, 1, 1]
 
 
 def test_only_the_later_copy_of_a_passage_is_cut(stages):

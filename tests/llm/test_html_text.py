@@ -42,7 +42,9 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(word for word in text.split() if word[0] == "w") == sorted(f"w{n}" for n in range(len(tags)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", "<p>", "<td colspan=999>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", "<p>", "<td colspan=999>"]
+)
 def test_any_depth_and_length(opening):
     text = render("<table>" + f"{opening}word " * 3000 + "<span hidden>unseen</span> &#" + "9" * 5000)[1]
     assert text.count("word") == 3000 and "unseen" not in text

@@ -39,7 +39,8 @@ def test_odd_rows_take_no_part_or_are_padded(spark):
     frame = spark.createDataFrame([*good, good[0], *odd], "vec_id long, embedding array<double>")
     corpus = frame.withColumn("vector", quantise("embedding", 64)).selectExpr("*", "1 AS score", "2 AS distances")
     rows = [(n, [math.floor(64 * x) for x in vector]) for n, vector in good]
-    assert sorted(map(tuple, top_k_by_inner_product(corpus, corpus, 20).collect())) == sorted(brute_force(rows, rows, 20))
+    found = top_k_by_inner_product(corpus, corpus, 20).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(rows, rows, 20))
 
 
 def test_empty_tables(spark):

@@ -29,7 +29,8 @@ def test_removal_equals_brute_force_however_shards_travel(spark, broadcast_shard
         *[prose("copied", 40)] * 150,
         *(f"{prose(n, 12)}\n{passage}\t{prose(-n, 12)}" for n in range(1, 60)),
         *(" ".join(draw.choices("ab", k=80)) for _ in range(40)),
-        *(long_text, edited(long_text, 1, 500), "echo " * 3000, "s t u v w x y", "s t u v w x y z", "r s t u v w x y z"),
+        *(long_text, edited(long_text, 1, 500), "echo " * 3000),
+        *("s t u v w x y", "s t u v w x y z", "r s t u v w x y z"),
     ]
     rows = list(zip(draw.sample(range(-1000, 1000), len(texts)), texts))
     cut = remove_repeated_passages(documents(spark, rows), 8, shard_words=300, broadcast_shards=broadcast_shards)

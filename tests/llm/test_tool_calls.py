@@ -59,14 +59,15 @@ def test_arguments_are_checked_against_their_schema(spark):
 
 def test_only_exactly_one_json_value_parses(spark):
     texts = [None, "", "{", "{}}", "{} {}", "{},1", "1]", '{"a":1,"a":2}', "{'a':1}", " {} "]
-    parsed = spark.createDataFrame([(text,) for text in texts], "text string").where(parse_json(F.col("text")).isNotNull())
-    assert parsed.collect() == [(" {} ",)]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert frame.where(parse_json(F.col("text")).isNotNull()).collect() == [(" {} ",)]
 
 
 def test_calls_are_ordered_linked_and_serialised(spark):
     arguments = '{ "z": [1.50, null], "a": {"y": "\\u00e9\\n", "b": null} }'
     calls = [("c", "any", "{}", ["b", "a"]), ("b", "any", "{}", ["a"]), ("a", "any", arguments, None)]
-    rows = [result(3, "c", "C"), (1, 1, "assistant", 'say "hi"', calls, None), result(4, "a", "A"), result(2, "b", None)]
+    request = 1, 1, "assistant", 'say "hi"', calls, None
+    rows = [result(3, "c", "C"), request, result(4, "a", "A"), result(2, "b", None)]
     (found,) = link_tool_calls(spark.createDataFrame(rows * 2, MESSAGES).selectExpr("*", "1 AS id"), TOOLS).collect()
     written = [
         {"id": "a", "name": "any", "arguments": json.loads(arguments)},
@@ -95,7 +96,13 @@ def test_every_fault_is_reported_and_nothing_is_dropped(spark):
         1: ["a: result_before_call"],
         2: ["a: duplicate_result"],
         3: ["nobody: orphan_result"],
-        4: ["a: duplicate_id", "b: cyclic_dependency", "c: cyclic_dependency", "d: later_dependency", "d: unknown_dependency"],
+        4: [
+            "a: duplicate_id",
+            "b: cyclic_dependency",
+            "c: cyclic_dependency",
+            "d: later_dependency",
+            "d: unknown_dependency",
+        ],
         6: ["$.count: required", "f: unknown_tool", "g: malformed_arguments", "g: missing_result", "missing_id"],
         8: ["g: orphan_result"],
         9: [],
@@ -107,7 +114,8 @@ def test_every_fault_is_reported_and_nothing_is_dropped(spark):
 
 def test_long_plain_chats_are_cut_into_parts(spark, any_size):
     texts = [f"turn {turn}" for turn in range(700)] + ["long " * 500_000]
-    frame = spark.createDataFrame([(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES.split(", tool")[0])
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     parts = transcripts(link_tool_calls(frame, {}), 300).orderBy("part").collect()
     messages = [{"role": "user", "content": text} for text in texts]
     assert [row.json for row in parts] == [canonical({"messages": messages[n : n + 300]}) for n in (0, 300, 600)]
