@@ -10,7 +10,7 @@ from stintwise.functions.numbers import is_junk, parse_number
 from stintwise.operators.conversion import typed_laps, typed_session_laps
 from stintwise.operators.deliveries import keyless_documents
 from stintwise.operators.json_objects import with_json_map, with_json_struct
-from stintwise.schema import LAP_COLUMNS, MESSAGE_KEYS, NUMERIC_COLUMNS, STORED_TYPES
+from stintwise.schema import LAP_COLUMNS, MESSAGE_KEYS, NUMERIC_COLUMNS, STORED_TYPES, TEXT_COLUMNS
 
 _BROKEN_REASON = r"IF(coalesce(payload, '') RLIKE r'\A\s*\z', 'empty', 'malformed')"
 
@@ -33,7 +33,7 @@ def decode_messages(messages: DataFrame, columns: Sequence[str] = LAP_COLUMNS) -
     A message is a lap if its payload is exactly one JSON object. Asking for fewer columns is faster.
     """
     declared = [f"`{MESSAGE_KEYS[column]}` {STORED_TYPES[column]}" for column in columns]
-    values = [f"lap.`{MESSAGE_KEYS[column]}` AS {column}" for column in columns]
+    values = [f"{_as_sent(column)} AS {column}" for column in columns]
     parsed = with_json_struct(messages, "payload", declared, "lap")
     return parsed.selectExpr(*messages.columns, "lap IS NOT NULL AS is_lap", *values)
 
@@ -103,3 +103,14 @@ def field_census(messages: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS messages"), *(F.expr(f"count_if(kind = '{k}') AS {k}") for k in kinds))
         .select("field_name", F.col("field_name").isin(*MESSAGE_KEYS.values()).alias("is_known"), "messages", *kinds)
     )
+
+
+def _as_sent(column: str) -> str:
+    """SQL for a field of the parsed `lap`. The parser turns a bare 1.50 into '1.5'; a text gets its spelling back."""
+    key = MESSAGE_KEYS[column]
+    value = f"lap.`{key}`"
+    if column not in TEXT_COLUMNS:
+        return value
+    spelt = rf"""regexp_extract(payload, r'"{key}"\s*:\s*(-?\d[\d.eE+-]*)')"""
+    is_rewritten = rf"{value} RLIKE r'\A-?\d+\.\d' AND try_cast({spelt} AS double) = try_cast({value} AS double)"
+    return f"IF({is_rewritten}, {spelt}, {value})"

@@ -146,8 +146,8 @@ def race_gap_model(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     learnt = fit_gap_weights(cars.where("NOT is_test"))
     one_row = spark.range(1, numPartitions=1).select(*(F.lit(weight).alias(name) for name, weight in learnt.items()))
-    weights = {"learnt": output.table("models/race_gap/weights", one_row).first().asDict(), "hand_set": HAND_SET_WEIGHTS}
-    scored = {name: with_predicted_gap(cars, each) for name, each in weights.items()}
+    saved = output.table("models/race_gap/weights", one_row).first().asDict()
+    scored = {"learnt": with_predicted_gap(cars, saved), "hand_set": with_predicted_gap(cars, HAND_SET_WEIGHTS)}
 
     def errors(name: str) -> DataFrame:
         held_out = scored[name].where("is_test AND actual_gap IS NOT NULL")

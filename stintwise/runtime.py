@@ -69,8 +69,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of a few files among all cores before costly work per row. A large one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() <= cores // 4 else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # A lone small file tends to be one row group, which leaves all but one of its splits empty.
+    is_narrow = splits <= cores // 4 or (splits < cores and len(scan.inputFiles()) == 1)
+    return scan.repartition(cores) if splits and is_narrow else scan
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

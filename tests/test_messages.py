@@ -132,3 +132,10 @@ def test_the_census_counts_a_repeated_key_once_by_its_last_value(spark):
 def test_lap_fields_are_parsed_once_however_the_laps_are_filtered(spark):
     laps = message_laps(topic_of(spark, ["{}"]).repartition(2), ["driver", "lap_time"])
     assert plan_of(laps.where("driver = 'A' AND lap_time > 0")).count("StructField(LapTime,") == 1
+
+
+def test_a_bare_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["1.50", "1e2", "-2.0E-1", "44", '"1.5"']
+    rows = [(f'{{"Team": 1.50, "Driver" : {spelling}}}',) for spelling in spellings]
+    decoded = decode_messages(frame(spark, rows, "payload string"), ["driver"]).collect()
+    assert [row.driver for row in decoded] == [spelling.strip('"') for spelling in spellings]

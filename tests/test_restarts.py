@@ -208,7 +208,8 @@ def test_a_busy_kafka_partition_does_not_hide_a_quiet_one(spark, tmp_path):
     write_table(tmp_path / "lap_docs.parquet", "lap_docs", [])
     schema = "key string, value string, `partition` int, `offset` bigint, `timestamp` timestamp"
     for partition, laps in enumerate([car_laps(1, "AAA", 50), car_laps(2, "BBB", 5)]):
-        records = [(str(lap["race_id"]), as_message(0, lap)["payload"], partition, n, None) for n, lap in enumerate(laps)]
+        sent = map(as_message, range(len(laps)), laps)
+        records = [(str(each["race_id"]), each["payload"], partition, each["msg_offset"], None) for each in sent]
         from_kafka_records(frame(spark, records, schema)).write.parquet(f"{tmp_path}/lap_messages.parquet", "append")
         merged = store.upsert_lap_store(spark, str(tmp_path), output_dir=f"{tmp_path}/output")
         stints = strategy.refresh_stint_analysis(spark, str(tmp_path), output_dir=f"{tmp_path}/output")

@@ -26,9 +26,10 @@ def laps_of(race_id):
         for driver, pace in PACES[race_id].items()
         for n in range(1, 7)
     ]
+    straggler = {"driver": "Z", "lap_time": 200}
     slow = [
-        {"driver": "Z", "lap_number": 1, "lap_time": 200, "pit_in_time": 100, "compound": "HARD", "session_time": clock(5)},
-        {"driver": "Z", "lap_number": 2, "lap_time": 200, "pit_out_time": 120, "stint": 2, "session_time": clock(205)},
+        straggler | {"lap_number": 1, "pit_in_time": 100, "compound": "HARD", "session_time": clock(5)},
+        straggler | {"lap_number": 2, "pit_out_time": 120, "stint": 2, "session_time": clock(205)},
     ]
     untimed = [{"driver": "A", "lap_number": 7}] * (race_id == 2)
     return [{"race_id": race_id, "stint": 1, "compound": "SOFT"} | lap for lap in steady + slow + untimed]
@@ -115,13 +116,14 @@ def test_gap_weights_are_learnt_from_the_earlier_season_only(spark, season, tmp_
 
 
 def test_the_lap_chart_shows_a_stop_dropping_the_leader_to_the_back(spark, season):
-    second_lap = forecast.race_lap_chart(spark, season).where("race_id = 2 AND lap_number = 2").drop("race_id")
-    expected = [("A", 2.0, 160.0, 1, 0.0, None, 1), ("B", 2.0, 162.0, 2, 2.0, 2.0, 1), ("Z", 2.0, 205.0, 3, 45.0, 43.0, -2)]
-    assert_same_rows(second_lap.collect(), expected)
+    second_lap = forecast.race_lap_chart(spark, season).where("race_id = 2 AND lap_number = 2")
+    expected = [("A", 160.0, 1, 0.0, None, 1), ("B", 162.0, 2, 2.0, 2.0, 1), ("Z", 205.0, 3, 45.0, 43.0, -2)]
+    assert_same_rows(second_lap.drop("race_id", "lap_number").collect(), expected)
 
 
 def test_two_stops_are_best_when_tyres_lose_a_tenth_per_lap(spark):
-    rates = frame(spark, [("North", "SOFT", 4, 0.1)], "circuit string, compound string, stints long, median_rate double")
+    columns = "circuit string, compound string, stints long, median_rate double"
+    rates = frame(spark, [("North", "SOFT", 4, 0.1)], columns)
     races = frame(spark, [(1, "North", 60)], "race_id long, circuit string, total_laps int")
     plans = stop_plans(rates, frame(spark, [(1, 20.0)], "race_id long, duration double"), races)
     # One, two and three stops lose 20 + 87, 40 + 57 and 60 + 42 seconds.
