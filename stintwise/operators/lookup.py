@@ -75,7 +75,8 @@ def in_races_of(load: DataFrame, rows: DataFrame) -> DataFrame:
     listed = [row.race_id for row in races.take(_LISTED_RACES + 1)]
     if len(listed) > _LISTED_RACES:
         return attach(rows, races, RACE, "semi")
-    return rows.where(f"race_id IN ({', '.join(map(str, listed)) or 'NULL'})")
+    known = ", ".join(str(race) for race in listed if race is not None) or "NULL"
+    return rows.where(f"race_id IN ({known})" + (" OR race_id IS NULL" if None in listed else ""))
 
 
 def _size_in_bytes(table: DataFrame) -> int:
