@@ -30,8 +30,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     preformatted text keeps its spacing. Navigation and footers are visible, and so are kept. Scripts,
     styles, comments, templates, and what `hidden` or an inline style hides are left out.
 
-    A null or empty page gives an empty text and a null title. Broken markup is mended as browsers
-    mend it, at any length or depth. Repeated rows stay repeated.
+    A null or empty page gives an empty text and a null title. Broken markup loses no text, at any
+    length or depth. Repeated rows stay repeated.
     """
     fields = pa.schema({"title": pa.string(), "text": pa.string()})
     return with_fields(pages, utf8(html), fields, each(lambda page: render(page.decode(errors="replace"))))

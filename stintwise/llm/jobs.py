@@ -16,6 +16,18 @@ from stintwise.llm.words import words
 from stintwise.runtime import spread
 from stintwise.sources.tables import Tables
 
+__all__ = [
+    "page_texts",
+    "packing_plan",
+    "document_licences",
+    "passage_removal_report",
+    "quality_scores",
+    "nearest_embeddings",
+    "quality_verdicts",
+    "token_digests",
+    "similar_document_groups",
+]
+
 MIN_QUALITY_SCORE = 0.3
 SEQUENCE_WORDS = 1024
 
