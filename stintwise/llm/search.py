@@ -80,8 +80,8 @@ def top_k_by_inner_product(
         return tiles.repartition(min(query_blocks * corpus_blocks, 64 * cores), *tile).groupBy(*tile)
 
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        table, hits = PivotTable.of(stored, width, len(centres)), []
-        questions = PivotTable.of(asked, width, len(centres))
+        questions, hits = PivotTable.of(asked, width, len(centres)), []
+        table = PivotTable.of(stored, width, len(centres)).for_queries(questions.squares)
         for query_id, query, distances in zip(questions.ids.tolist(), questions.vectors, questions.distances.T):
             ids, scores, _ = table.search(query, distances, k, query_id if exclude_self else None)
             hits += zip([query_id] * k, ids.tolist(), scores.tolist())
@@ -106,8 +106,14 @@ class PivotTable(NamedTuple):
     @classmethod
     def of(cls, rows: pa.Table, width: int, pivots: int) -> "PivotTable":
         vectors = _matrix(rows["vector"], width)
+        squares = np.square(vectors, dtype=float).sum(axis=1)
         distances = np.ascontiguousarray(_matrix(rows["distances"], pivots).T)
-        return cls(rows["vec_id"].to_numpy(), vectors, np.square(vectors, dtype=float).sum(axis=1), distances)
+        return cls(rows["vec_id"].to_numpy(), vectors, squares, distances)
+
+    def for_queries(self, squares: np.ndarray) -> "PivotTable":
+        """The table in single precision, which is much faster, if that holds every score of such queries exactly."""
+        is_exact = max(self.squares.max(initial=0), squares.max(initial=0)) < 2**24
+        return self._replace(vectors=self.vectors.astype(np.float32)) if is_exact else self
 
     def search(
         self, query: np.ndarray, distances: np.ndarray, k: int, own_id: int | None
@@ -116,7 +122,8 @@ class PivotTable(NamedTuple):
         ceilings = self._ceilings(query, distances)
         order = np.argsort(-ceilings)
         order = order[self.ids[order] != own_id]
-        ids = scores = np.empty(0, np.int64)
+        query = query.astype(self.vectors.dtype)
+        ids, scores = self.ids[:0], query[:0]
         scored, step = 0, 4 * k
         while len(order):
             batch, order = order[:step], order[step:]
@@ -128,11 +135,12 @@ class PivotTable(NamedTuple):
                 # A candidate that can only tie stays, as it may have the smaller id.
                 order = order[ceilings[order] >= floor]
         best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best], scored
+        return ids[best], scores[best].astype(np.int64), scored
 
     def _ceilings(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
         """For each vector, a score that it cannot exceed."""
-        gaps = np.abs(self.distances - distances[:, None]).max(axis=0).astype(float)
+        differences = self.distances - distances[:, None]
+        gaps = np.abs(differences, out=differences).max(axis=0).astype(float)
         nearest = (gaps * (1 - _ROUNDING) - distances.max() * _ROUNDING).clip(min=0)
         return ((self.squares + float(query @ query)) * (1 + _ROUNDING) - nearest**2) / 2
 
