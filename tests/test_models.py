@@ -16,11 +16,11 @@ from stintwise.operators.messages import message_laps
 from stintwise.plans import live, models
 from stintwise.plans.common_sql import STORED_LAPS
 from stintwise.plans.strategy_sql import DEGRADATION_BOXES, FIRST_AND_LAST_LAPS, LAP_RATES
-from stintwise.runtime import run_together
+from stintwise.runtime import BROADCAST_BYTES, run_together
 from stintwise.sources.tables import Tables
 from stintwise.validation import EmptyInputError, MissingColumnsError
 from tests.odd_tables import as_documents, car_laps, write_table, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, settings
 
 TIMED_LAPS = f"SELECT doc_id, lap_time FROM ({STORED_LAPS}) WHERE lap_time IS NOT NULL"
 TOY = ModelSpec("toy", "y", ["id"], ["kind"], ["x"], [Linear()])
@@ -216,12 +216,24 @@ def test_many_rows_that_pool_into_very_few_are_still_fitted(spark, regressor, ki
     assert error_metrics(fit(replace(TOY, regressors=[regressor]), rows).transform(rows), "y").first().mae < 1e-3
 
 
+def test_a_forest_of_two_rows_stays_among_their_labels(spark):
+    rows = spark.range(2).selectExpr("id", "string(id) AS kind", "90D + id AS y")
+    scored = fit(replace(TOY, regressors=[Forest(30, 3)]), rows).transform(rows).collect()
+    assert all(90 < row.prediction < 91 for row in scored)
+
+
 def test_every_guest_has_a_slot_of_its_own(spark):
     rows = regulars_and_guests(spark)
     slots = {row.kind: row[INDICATORS].indices[-1] for row in fit(TOY, rows).transform(rows).collect()}
     assert len(set(slots.values())) == len(slots) == 1_003
 
 
+def test_a_line_fits_more_categories_than_are_broadcast_or_solved_directly(spark):
+    rows = spark.range(15_000).selectExpr("id", "string(id % 5000) AS kind", "id % 7 * 1D AS x", "x + id % 50 AS y")
+    with settings(spark, {BROADCAST_BYTES: "0"}):
+        assert error_metrics(fit(TOY, rows).transform(rows), "y").first().mae < 0.01
+
+
 def test_one_forest_learns_from_all_rows_of_many_equally_rare_drivers(spark, tmp_path):
     label = "80D + pmod(xxhash64(id % 1200), 20) AS y"
     rows = spark.range(120_000).selectExpr("id", "string(id % 1200) AS kind", "id / 7 AS x", label)
