@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.json_values import canonical_json, parse_json, violations
+from stintwise.llm.workspace import workspace
 from stintwise.operators.running import total, with_running
-from stintwise.runtime import checkpoint
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _MESSAGE = ["conv_id", "turn", "message_key"]
+_CALL = ["conv_id", "id"]
+_IS_RESULT = "(tool_call_id IS NOT NULL AND size(tool_calls) = 0)"
 
 # Kahn's algorithm within one message: each pass appends the calls that wait for no call outside `done`.
 _CALL_ORDER = """
@@ -56,22 +58,21 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     one conversation, and null turns come first. Messages that tie on their turn are ordered by a hash.
     Other columns are ignored.
     """
-    messages = checkpoint(_normalised(messages))
-    calls = checkpoint(_ordered_calls(messages, tools))
-    first_calls = calls.where("id IS NOT NULL").groupBy("conv_id", "id")
-    first_calls = checkpoint(first_calls.agg(F.min(F.struct("turn", "message_key", "place")).alias("first_call")))
-    is_result = F.expr("tool_call_id IS NOT NULL AND size(tool_calls) = 0")
-    first_results = messages.where(is_result).groupBy("conv_id", F.col("tool_call_id").alias("id"))
-    first_results = checkpoint(first_results.agg(F.min(F.struct("turn", "message_key", "text")).alias("result")))
-
-    linked = _join(_join(calls, first_calls, ["conv_id", "id"]), first_results, ["conv_id", "id"])
-    findings = _linked_calls(linked).unionByName(_dependency_errors(calls, first_calls), allowMissingColumns=True)
-    per_message = findings.groupBy(*_MESSAGE).agg(
-        F.sort_array(F.collect_list("call")).alias("calls"), F.flatten(F.collect_list("errors")).alias("errors")
-    )
-    spoken = _join(messages.where(~is_result), per_message, _MESSAGE)
-    unlinked = _unlinked_results(messages.where(is_result), first_calls, first_results)
-    return _serialised(spoken.unionByName(unlinked, allowMissingColumns=True))
+    with workspace(messages.sparkSession) as work:
+        messages = work.table(_normalised(messages))
+        calls = work.table(_ordered_calls(messages, tools))
+        results = messages.where(_IS_RESULT).withColumnRenamed("tool_call_id", "id")
+        first_calls = work.table(_first(calls.where("id IS NOT NULL"), "first_call", "place"))
+        first_results = work.table(_first(results, "result", "text"))
+
+        linked = _linked_calls(_join(_join(calls, first_calls, _CALL), first_results, _CALL))
+        faults = _dependency_errors(calls, first_calls).union(_result_errors(results, first_calls, first_results))
+        findings = linked.unionByName(faults, allowMissingColumns=True).groupBy(*_MESSAGE).agg(
+            F.sort_array(F.collect_list("call")).alias("calls"), F.flatten(F.collect_list("errors")).alias("errors")
+        )
+        texts = messages.selectExpr("*", f"{_IS_RESULT} AS is_result").drop("tool_calls")
+        exchanges = _join(texts, work.table(findings), _MESSAGE).where("NOT is_result OR errors IS NOT NULL")
+        return work.result(_serialised(exchanges))
 
 
 def transcripts(exchanges: DataFrame, max_exchanges: int = 256) -> DataFrame:
@@ -158,16 +159,20 @@ def _dependency_errors(calls: DataFrame, first_calls: DataFrame) -> DataFrame:
         unknown_dependency="first_call IS NULL",
         later_dependency="struct(first_call.turn, first_call.message_key) > struct(turn, message_key)",
     )
-    checked = _join(needs, first_calls, ["conv_id", "id"]).select(*_MESSAGE, _of_call(faults, "caller"))
+    checked = _join(needs, first_calls, _CALL).select(*_MESSAGE, _of_call(faults, "caller"))
     return checked.where("size(errors) > 0")
 
 
-def _unlinked_results(results: DataFrame, first_calls: DataFrame, first_results: DataFrame) -> DataFrame:
-    firsts = first_results.selectExpr("conv_id", "id", "result.message_key AS first_key")
-    matched = results.withColumn("id", F.col("tool_call_id"))
-    matched = _join(_join(matched, first_calls, ["conv_id", "id"]), firsts, ["conv_id", "id"])
+def _result_errors(results: DataFrame, first_calls: DataFrame, first_results: DataFrame) -> DataFrame:
+    firsts = first_results.selectExpr(*_CALL, "result.message_key AS first_key")
+    matched = _join(_join(results, first_calls, _CALL), firsts, _CALL)
     faults = _flags(orphan_result="first_call IS NULL", duplicate_result="message_key != first_key")
-    return matched.select(*results.columns, _of_call(faults, "id")).where("size(errors) > 0")
+    return matched.select(*_MESSAGE, _of_call(faults, "id")).where("size(errors) > 0")
+
+
+def _first(rows: DataFrame, name: str, column: str) -> DataFrame:
+    """For each call id, the earliest message that has it, with that row's `column`."""
+    return rows.groupBy(*_CALL).agg(F.min(F.struct("turn", "message_key", column)).alias(name))
 
 
 def _serialised(exchanges: DataFrame) -> DataFrame:
