@@ -78,7 +78,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", pac
 
     They are an array, or if `packed`, little-endian unsigned 32-bit integers in a binary column. No
     special token is added, but one that is spelt out in the text gets its id. A null or empty text
-    has no tokens, and bytes that are not UTF-8 count as U+FFFD. Repeated rows stay repeated.
+    has no tokens, and bytes that are not UTF-8 count as U+FFFD. Repeated rows stay repeated, and an
+    empty table stays empty. Of equal merges, the leftmost goes first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
 

@@ -31,7 +31,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     styles, comments, templates, and what `hidden` or an inline style hides are left out.
 
     A null or empty page gives an empty text and a null title. Broken markup loses no text, at any
-    length or depth. Repeated rows stay repeated.
+    length or depth. Repeated rows stay repeated, and an empty table stays empty.
     """
     fields = pa.schema({"title": pa.string(), "text": pa.string()})
     return with_fields(pages, utf8(html), fields, each(lambda page: render(page.decode(errors="replace"))))

@@ -53,7 +53,8 @@ def jaccard_components(documents: DataFrame, shingle_words: int = 5, threshold:
 
     A null or wordless text has no shingles and links with nothing. A row with a null id has no
     component. Repeated rows are returned once. Different texts under one id each get a row, and share
-    their links. Columns other than `doc_id` and `text` are ignored.
+    their links. Columns other than `doc_id` and `text` are ignored. Texts of any length count whole,
+    and an empty table gives no rows.
     """
     with workspace(documents.sparkSession) as work:
         join = _GroupedPrefixJoin(documents, shingle_words, threshold, work)

@@ -71,7 +71,8 @@ def scan_licences(documents: DataFrame, licences: Iterable[tuple[str, str]] | No
     as a whole and a notice within other text, but not a mention in the middle of a sentence.
 
     A null or wordless text has the digest of nothing, and no licence. Rows with the same id, null or
-    not, and the same canonical text are returned once. Other columns are ignored.
+    not, and the same canonical text are returned once. Other columns are ignored. Texts of any length
+    are scanned whole, a text that stands for two licences gets both, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     canonical = ((name, canonical_text(text)) for name, text in (known_licences() if licences is None else licences))

@@ -37,7 +37,8 @@ def pack_documents(
     `cluster`, `bin_id` and `bin_offset`. Other columns are dropped. A null source or cluster conflicts
     with nothing. A document whose size is null or not positive gets one row of size 0 without a bin.
     Rows equal in id, size, source and cluster are packed once; a null id is an id like any other.
-    Ties go to the smaller `doc_id` and the older bin, so the plan does not depend on the cluster.
+    Ties go to the smaller `doc_id` and the older bin, so the plan does not depend on the number of
+    executors. An empty table gives an empty plan.
     """
     if capacity < 1 or shard_pieces < 1:
         raise ValueError("capacity and shard_pieces must be positive")

@@ -77,7 +77,8 @@ def apply_quality_rules(documents: DataFrame, rules: Rules = Rules(), text: str
 
     Every row is judged alone, so repeated rows stay repeated. A null text counts as empty: it has
     too few words and no ratio. A ratio on a limit passes. A text shorter than one chunk has no chunks;
-    the last chunk of a longer one reaches back, so that all have the same length.
+    the last chunk of a longer one reaches back, so that all have the same length. Texts of any length
+    are judged whole, and an empty table stays empty.
     """
 
     def judge_all(lists: Iterator[list[bytes]]) -> Iterator[list[tuple]]:

@@ -57,7 +57,7 @@ def top_k_by_inner_product(
 
     A row takes no part if its id or vector is null, a component is null, or its squared length is
     2^62 or more, where scores could overflow. Shorter vectors are padded with zeros. Of rows that share
-    an id, the least vector counts, once.
+    an id, the least vector counts, once. If either input is empty, so is the result.
     """
     if min(k, pivots, query_block, corpus_block) < 1:
         raise ValueError("k, pivots and the block sizes must be positive")

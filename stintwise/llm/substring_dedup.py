@@ -52,7 +52,7 @@ def remove_repeated_passages(
 
     Every row is returned. A null text stays null and has no words. A row with a null id is neither
     changed nor compared. Repeated rows are one document and get one result; different texts under one
-    id are ordered by their checksums.
+    id are ordered by their checksums. Texts of any length count whole, and an empty table stays empty.
     """
     spans = repeated_spans(documents, min_words, shard_words, broadcast_shards)
     cuts = spans.groupBy("doc_id", "checksum").agg(F.collect_list(F.array("start", "end")).alias("spans"))

@@ -56,7 +56,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     Repeated rows count once, and null fields are left out of the JSON. Null ids of conversations are
     one conversation, and null turns come first. Messages that tie on their turn are ordered by a hash.
-    Other columns are ignored.
+    Other columns are ignored, no text is shortened, and an empty table gives no rows.
     """
     with workspace(messages.sparkSession) as work:
         messages = work.table(_normalised(messages))
