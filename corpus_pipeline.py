@@ -1,7 +1,9 @@
 """From raw documents to a packing plan: two quality filters, two kinds of deduplication, and packing.
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but the
-last return the columns that they were given. To run it:
+last return the columns that they were given, whatever their names. Texts of any length count whole, ties
+go to the smaller id, and an empty table stays empty. A row without an id is filtered and packed like any
+other, but is compared with none. To run it:
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 """
