@@ -7,7 +7,6 @@ Only the hashed weights, whose number is fixed, reach the driver.
 
 import math
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ from stintwise.llm.arrow import each, tuples, with_fields
 from stintwise.llm.words import ngram_hashes, utf8, word_hashes
 from stintwise.llm.workspace import workspace
 
-_SHARD_EXAMPLES = 2_000
+_SHARD_EXAMPLES = 5_000
 _REPEATED_WORD = word_hashes([b"the same again"])[0]
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)),
@@ -160,10 +159,11 @@ def _learn_epoch(examples: DataFrame, shards: int, epoch: int, ftrl: Ftrl, z: np
             slots, values, target = rows[index]
             ftrl.learn(own_z, own_n, np.frombuffer(slots, np.int32), np.frombuffer(values, np.float32), target)
         moved = np.flatnonzero(own_z != start_z)
-        return pa.table({"slot": moved, "z": (own_z - start_z)[moved], "n": (own_n - start_n)[moved]})
+        z_change, n_change = np.array([own_z - start_z, own_n - start_n], np.float32)[:, moved]
+        return pa.table({"slot": moved, "z": z_change, "n": n_change})
 
     by_shard = examples.repartition(shards, "shard").groupBy("shard")
-    changes = by_shard.applyInArrow(learn_shard, "slot long, z double, n double")
+    changes = by_shard.applyInArrow(learn_shard, "slot long, z float, n float")
     summed = changes.groupBy("slot").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     common.destroy()
     slots = summed["slot"].to_numpy()
