@@ -73,6 +73,31 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """,
 }
 
+# SHA-256 of the canonical text of long licences, as Debian ships them. A second digest leaves out the appendix
+# after "END OF TERMS AND CONDITIONS", and a third that line too.
+DIGESTS = [
+    ("Apache-2.0", "56b24aa84b0f075453d4f74c95e7e47494716bf6add988f90271231be2afbd95"),
+    ("Apache-2.0", "9df9c1e1b8ccdb5f535ad1ab99a1be5b3e41a65b8beb99257c6822c19c063135"),
+    ("Apache-2.0", "80a2459ae6a7c5506da46f68cf674c485d180aad05a3225e24e67080ce42c57f"),
+    ("Artistic-1.0-Perl", "8fa2adf986b669bfcbc32b4ed472aa99a01439479dcb5519375d389b915a3e4f"),
+    ("CC0-1.0", "b786e4dcc533745dd6e8c7df7360071e558b3cc45fb201b53e8afb199f1cd374"),
+    ("GFDL-1.2-only", "04902c1629cdf711a4813ee016f3c6320d7ef1f07f401be74d9c3efd9a01c692"),
+    ("GFDL-1.3-only", "b001519fe012dc75744c57ffe2e5aedc0256b9d2d8d6d57c5690bb50b8c4bb05"),
+    ("GPL-1.0-only", "b3f4c56892b9eca277f2f034353ad37226281152d0988353b8319491ebc156c3"),
+    ("GPL-1.0-only", "c3881d692393dc4246c14072c6c5cf36bddb83cb8e8abf59258951f860d79efb"),
+    ("GPL-2.0-only", "189aa3326bb1b845d7572ed61bf7ce662343a3686239b63356196a994184b25b"),
+    ("GPL-2.0-only", "b7cfa8113d3347077a003344c00a186d9bdf639d727ef0cc82502613a7e77034"),
+    ("GPL-3.0-only", "8ecfa9cda9a1b44c0400967fd69aee5294101d3cc968d71f8c241c30b7fcf3a0"),
+    ("GPL-3.0-only", "20ced912e55197298e9b63d6581fdbda5d01493ab96d97db36ab8db097821169"),
+    ("LGPL-2.0-only", "d00ba603abae17ada13ff056197d683956220fcc32733d3650b9e333f8a816af"),
+    ("LGPL-2.0-only", "e51910dfa420a1956d75db29810f74334443c6635cd800fc7c8cb37200f2b6df"),
+    ("LGPL-2.1-only", "f440884fefee15ad019c3c63249e6aabec73d984e1be00e6cc7317bc8cd2b727"),
+    ("LGPL-2.1-only", "852e2e70df97a9e67867c81c66f0907c4f2cb57dcf848f054c8af1841a41efc7"),
+    ("LGPL-3.0-only", "dd9d0b05045a0707717c8a564402d828c6b7a4e179bddaa594eb6442c9a128f1"),
+    ("MPL-1.1", "59313b8ff0c2e921959de5de0658c121db34ab5b89a803a35232902f3dc731dd"),
+    ("MPL-2.0", "f63471ed99bb3a859d33ffbe05c57066db2c57829316a0c88332a5d255788d7d"),
+]
+
 # The names by which a title or a one-line notice calls a licence, and the wordings of such notices.
 _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],

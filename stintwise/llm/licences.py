@@ -1,8 +1,8 @@
 """Finding licences by the digest of their canonical text.
 
 The canonical form drops what the SPDX matching guidelines call insignificant: case, punctuation and
-comment marks, spacing, list numbers, copyright lines, and the choice between equivalent spellings.
-Any other change of wording gives another digest, so a modified licence never passes as the original.
+comment marks, spacing and line breaks, list numbers, copyright lines, and the choice between equivalent
+spellings. Any other change of wording gives another digest, so a modified licence never passes as the original.
 """
 
 import re
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.arrow import each, record_batch, with_fields
-from stintwise.llm.known_licences import known_licences
+from stintwise.llm.known_licences import DIGESTS, known_licences
 from stintwise.llm.words import utf8
 from stintwise.runtime import broadcast_limit
 
@@ -56,7 +56,15 @@ _SPELLINGS = {
 }
 _RESERVED = b"all rights reserved"
 _COPYRIGHT_LINE = re.compile(r"\W*?(?:copyright\W*?(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)\s*\d{4})")
-_LIST_NUMBER = re.compile(r"\W*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s+(?=[^\s\d])")
+# Where terms begin that share their line with a copyright statement: a notice, or the first words of a licence.
+_TERMS = re.compile(
+    r"(?<=[.,;|-] )(?:this \w+ is )?(?:licen[cs]ed|released|distributed|available) under"
+    r"|spdx-license-identifier|permission is hereby|permission to use|redistribution and use"
+    r"|this program is free|this source code form|everyone is permitted"
+)
+# A list number, wherever the lines break. The group holds one that the word before it makes significant.
+_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)"
+_LIST_NUMBER = re.compile(rf"((?:version|section|copyright)\W++{_NUMBER})|(?<!\S)[^\w\s]*+{_NUMBER}(?! \d{{4}})")
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _ASCII_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _UNIT = pa.struct({"line": pa.int32(), "extent": pa.string(), "digest": pa.binary()})
@@ -66,17 +74,17 @@ def scan_licences(documents: DataFrame, licences: Iterable[tuple[str, str]] | No
     """Per document: `doc_id`, its `canonical_sha256`, the sorted `licences` found, and the `matches`.
 
     The digests of the entire text, of each paragraph and of each line are joined to those of `licences`,
-    which are pairs of identifier and text, by default `known_licences`. A match has the `line` at which
-    it first starts, its `extent` (text, paragraph or line), and the `licence`. So a licence file is found
-    as a whole and a notice within other text, but not a mention in the middle of a sentence.
+    which are pairs of identifier and text; the default is `known_licences` and the `DIGESTS` of long ones.
+    A match has the `line` at which it first starts, its `extent` (text, paragraph or line), and the
+    `licence`. So a licence file is found as a whole and a notice within other text, but not a mention
+    in the middle of a sentence. Where the entire text matches, its parts are not reported.
 
     A null or wordless text has the digest of nothing, and no licence. Rows with the same id, null or
     not, and the same canonical text are returned once. Other columns are ignored. Texts of any length
     are scanned whole, a text that stands for two licences gets both, and an empty table gives no rows.
     """
     spark = documents.sparkSession
-    canonical = ((name, canonical_text(text)) for name, text in (known_licences() if licences is None else licences))
-    digests = sorted({(sha256(text).digest(), name) for name, text in canonical if text})
+    digests = sorted(licence_digests(licences))
     table = pa.table(record_batch(digests, pa.schema({"digest": pa.binary(), "licence": pa.string()})))
     known = spark.createDataFrame(table).hint("broadcast" if table.nbytes <= broadcast_limit(spark) else "shuffle_hash")
 
@@ -86,11 +94,22 @@ def scan_licences(documents: DataFrame, licences: Iterable[tuple[str, str]] | No
     # The entire text stays even without a match, so that every document keeps a row.
     found = units.where("licence IS NOT NULL OR extent = 'text'").groupBy("doc_id", "canonical_sha256")
     match = "if(licence IS NULL, NULL, struct(line, extent, licence))"
-    return found.agg(F.expr(f"sort_array(collect_set({match})) AS matches")).selectExpr(
+    found = found.agg(F.expr(f"sort_array(collect_set({match})) AS matches"))
+    # A licence may quote notices, as the GPL does in its appendix. Those are no statements of the document.
+    entire = F.filter("matches", lambda each_match: each_match["extent"] == "text")
+    return found.withColumn("matches", F.when(F.size(entire) > 0, entire).otherwise(F.col("matches"))).selectExpr(
         "doc_id", "canonical_sha256", "sort_array(array_distinct(matches.licence)) AS licences", "matches"
     )
 
 
+def licence_digests(licences: Iterable[tuple[str, str]] | None = None) -> set[tuple[bytes, str]]:
+    """The digest and identifier of those `licences` that have a word, or of all built-in ones."""
+    if licences is None:
+        return licence_digests(known_licences()) | {(bytes.fromhex(digest), name) for name, digest in DIGESTS}
+    canonical = ((name, canonical_text(text)) for name, text in licences)
+    return {(sha256(text).digest(), name) for name, text in canonical if text}
+
+
 def canonical_text(text: str) -> bytes:
     """The significant words of `text`, joined by spaces."""
     return _joined(_canonical_lines(text))
@@ -113,13 +132,13 @@ def _digests(text: bytes) -> tuple[str, list[tuple]]:
 
 def _canonical_lines(text: str) -> list[bytes | None]:
     """The significant words of each line, or None for a line without any word."""
-    lines = []
-    for line in unicodedata.normalize("NFKC", text).lower().replace("&", " and ").splitlines():
+    lines, lowered = [], unicodedata.normalize("NFKC", text).lower().replace("&", " and ")
+    for line in _LIST_NUMBER.sub(r"\1", lowered).splitlines():
         if _COPYRIGHT_LINE.match(line):
-            lines.append(_RESERVED if _RESERVED.decode() in line else b"")
-            continue
-        if number := _LIST_NUMBER.match(line):
-            line = line[number.end() :]
+            if not (terms := _TERMS.search(line)):
+                lines.append(_RESERVED if _RESERVED.decode() in line else b"")
+                continue
+            line = line[terms.start() :]
         if not line.isascii():
             line = _OTHER_PUNCTUATION.sub(" ", line)
         words = line.encode().translate(_ASCII_PUNCTUATION).split()

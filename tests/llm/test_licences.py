@@ -1,9 +1,12 @@
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from stintwise.llm import jobs
-from stintwise.llm.known_licences import TEXTS, known_licences
-from stintwise.llm.licences import canonical_text, scan_licences
+from stintwise.llm.known_licences import DIGESTS, TEXTS, known_licences
+from stintwise.llm.licences import canonical_text, licence_digests, scan_licences
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 NOTICES = {
@@ -21,6 +24,39 @@ def test_insignificant_differences_vanish():
     assert canonical_text("the above\ncopyright notice stays") == b"the above copyright notice stays"
 
 
+@pytest.fixture(scope="module")
+def long_licences():
+    """The licence files of a Debian system, by name."""
+    texts = {path.name: path.read_text(encoding="utf-8") for path in Path("/usr/share/common-licenses").glob("*")}
+    return texts or pytest.skip("this system ships no licence files")
+
+
+def test_the_digests_are_those_of_the_long_licences(spark, long_licences):
+    parts = [text.partition("END OF TERMS AND CONDITIONS") for text in long_licences.values()]
+    computed = {sha256(canonical_text("".join(each[:n]))).hexdigest() for each in parts for n in (1, 2, 3)}
+    assert {digest for _, digest in DIGESTS} <= computed
+    assert len(licence_digests()) == len(dict(licence_digests()))
+
+    apache = long_licences["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Nobody")
+    texts = [apache, textwrap.indent(long_licences["GPL-3"], "# "), apache.replace("irrevocable", "revocable")]
+    found = scan_licences(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.licences for row in found] == [["Apache-2.0"], ["GPL-3.0-only"], []]
+
+
+@pytest.mark.parametrize("width", [1, 37, 72, 100_000])
+def test_line_breaks_do_not_matter(width):
+    text = f"{TEXTS['BSD-3-Clause']} It means (i) this or (ii) that, as in section 7. See version 3. {TEXTS['MPL-2.0']}"
+    wrapped = textwrap.fill(text, width, subsequent_indent=" * ", break_long_words=False, break_on_hyphens=False)
+    assert canonical_text(wrapped) == canonical_text(text)
+    assert b"it means this or that as in section 7 see version 3" in canonical_text(wrapped)
+
+
+def test_terms_on_the_copyright_line_count():
+    assert canonical_text("(c) 2020 Nobody. Released under the MIT License.") == b"released under the mit license"
+    assert canonical_text("Copyright (c) Nobody " + " ".join(TEXTS["ISC"].split())) == canonical_text(TEXTS["ISC"])
+    assert canonical_text("Copyright 2020 Nobody. Not released under the MIT License.") == b""
+
+
 def test_no_text_stands_for_two_licences():
     pairs = {(canonical_text(text), licence) for licence, text in known_licences()}
     assert len(pairs) == len(dict(pairs))
