@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -14,11 +15,16 @@ from stintwise.llm.words import utf8
 # The blocks that browsers give a margin above and below.
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row"}
+# Displays whose children are boxes of their own, and so never run into one word.
+_BOXING_DISPLAYS = {"flex", "grid", "inline-flex", "inline-grid"}
 _INDENTED = {"blockquote", "dd"}
 _COLUMN_GAP = 2
 # Limits on padding, never on text: a wider cell overflows its column, and later columns are not aligned.
 _MAX_COLUMN_WIDTH = 80
 _MAX_ALIGNED_COLUMNS = 64
+# The share of a cell's spare width that goes before its text.
+_ALIGNMENTS = {"center": 0.5, "right": 1, "end": 1}
+_ROMAN_NUMERALS = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
 
@@ -26,9 +32,9 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """`pages` with their `title` and visible `text`, in place of any such columns. Nothing is shuffled.
 
     Blocks start new lines; paragraphs, headings, lists and tables are set off by an empty line. List
-    items get `-` or their number, nested lists are indented, table cells are padded into columns, and
-    preformatted text keeps its spacing. Navigation and footers are visible, and so are kept. Scripts,
-    styles, comments, templates, and what `hidden` or an inline style hides are left out.
+    items get `-` or their number or letter, nested lists are indented, table cells are aligned in columns,
+    and preformatted text keeps its spacing. Navigation and footers are visible, and so are kept. Scripts,
+    styles, comments, templates, and what `hidden` or the page's own CSS hides are left out.
 
     A null or empty page gives an empty text and a null title. Broken markup loses no text, at any
     length or depth. Repeated rows stay repeated, and an empty table stays empty.
@@ -51,19 +57,24 @@ class _Flow:
         self.lines: list[str] = []
         self.line: list[str] = []
         self.owed = 0
-        self.number, self.step = None, 1
+        self.number, self.step, self.numerals = None, 1, "1"
 
-    def add(self, nodes: list[Element | str], preformatted: bool) -> None:
-        add_text = self._add_preformatted if preformatted else self._add_words
-        for node in nodes:
+    def add(self, parent: Element, nodes: list[Element | str] | None = None) -> None:
+        """Lay out the children of `parent`, or only the given `nodes` among them."""
+        add_text = self._add_preformatted if parent.preformatted else self._add_words
+        for node in parent.children if nodes is None else nodes:
             if isinstance(node, str):
                 add_text(node)
             elif node.tag == "br":
                 self._break_line()
             elif node.display in _BLOCK_DISPLAYS or node.tag in ("option", "table"):
                 self._add_block(node)
+            elif node.display == "table-cell" or parent.display in _BOXING_DISPLAYS:
+                self._add_words(" ")
+                self.add(node)
+                self._add_words(" ")
             else:
-                self.add(node.children, node.preformatted)
+                self.add(node)
 
     def end_line(self) -> bool:
         """End the current line, and tell whether it had any text."""
@@ -98,24 +109,25 @@ class _Flow:
         elif block.tag in _INDENTED:
             self._extend(_indented(_content(block), "  "))
         else:
-            self.add(block.children, block.preformatted)
+            self.add(block)
         self.end_line()
         self.owed = max(self.owed, margin)
 
     def _add_list(self, items: Element) -> None:
-        outer = self.number, self.step
+        outer = self.number, self.step, self.numerals
+        self.numerals = items.attributes.get("type", "1")
         self.step = -1 if "reversed" in items.attributes else 1
         first = 1 if self.step > 0 else len(_children(items, {"li"}))
         self.number = _integer(items, "start", first) if items.tag == "ol" else None
-        self.add(items.children, items.preformatted)
-        self.number, self.step = outer
+        self.add(items)
+        self.number, self.step, self.numerals = outer
 
     def _marker(self, item: Element) -> str:
         if self.number is None:
             return "- "
         number = _integer(item, "value", self.number)
         self.number = number + self.step
-        return f"{number}. "
+        return _numeral(number, item.attributes.get("type", self.numerals)) + ". "
 
     def _add_table(self, table: Element) -> None:
         sections = sorted(_children(table, SECTIONS), key=lambda part: ["thead", "tbody", "tfoot"].index(part.tag))
@@ -123,7 +135,7 @@ class _Flow:
         # Whatever strayed between the cells is shown before the table.
         for frame in [table, *sections, *rows]:
             parts = CELLS | SECTIONS | {"caption", "tr"}
-            self.add([node for node in frame.children if isinstance(node, str) or node.tag not in parts], False)
+            self.add(frame, [node for node in frame.children if isinstance(node, str) or node.tag not in parts])
         self.end_line()
         for caption in _children(table, {"caption"}):
             self._extend(_content(caption))
@@ -141,13 +153,21 @@ class _Flow:
 
 def _content(element: Element, in_list: bool = False) -> list[str]:
     flow = _Flow(in_list)
-    flow.add(element.children, element.preformatted)
+    flow.add(element)
     flow.end_line()
     return flow.lines
 
 
-def _grid(rows: list[Element]) -> list[list[tuple[int, int, list[str]]]]:
-    """Per row, each cell's first column, the column after its last, and its lines."""
+class _Cell(NamedTuple):
+    """The lines of a table cell that reaches from `column` to just before `end`."""
+
+    column: int
+    end: int
+    lines: list[str]
+    alignment: float
+
+
+def _grid(rows: list[Element]) -> list[list[_Cell]]:
     grid, taken_until = [], {}
     for number, row in enumerate(rows):
         cells, column = [], 0
@@ -157,34 +177,50 @@ def _grid(rows: list[Element]) -> list[list[tuple[int, int, list[str]]]]:
             end = min(column + max(_integer(cell, "colspan", 1), 1), _MAX_ALIGNED_COLUMNS)
             last_row = number + (_integer(cell, "rowspan", 1) or len(rows))
             taken_until |= dict.fromkeys(range(column, end), last_row)
-            cells.append((column, end, _content(cell)))
+            cells.append(_Cell(column, end, _content(cell), _ALIGNMENTS.get(cell.align or row.align, 0)))
             column = end
         grid.append(cells)
     return grid
 
 
-def _grid_lines(grid: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+def _grid_lines(grid: list[list[_Cell]]) -> list[str]:
     widths = [0] * _MAX_ALIGNED_COLUMNS
-    filled = (cell for cells in grid for cell in cells if cell[2] and cell[0] < cell[1])
-    for column, end, lines in sorted(filled, key=lambda cell: cell[1] - cell[0]):
+    filled = (cell for cells in grid for cell in cells if cell.lines and cell.column < cell.end)
+    for column, end, lines, _ in sorted(filled, key=lambda cell: cell.end - cell.column):
         needed = min(max(map(_width, lines)), _MAX_COLUMN_WIDTH) + _COLUMN_GAP
         widths[end - 1] += max(needed - sum(widths[column:end]), 0)
     starts = [0, *accumulate(widths)]
 
     rendered = []
     for cells in grid:
-        height = max((len(lines) for _, _, lines in cells), default=0)
+        height = max((len(cell.lines) for cell in cells), default=0)
         parts, reached = [[] for _ in range(height)], [0] * height
-        for column, _, lines in cells:
+        for column, end, lines, alignment in cells:
             for number, line in enumerate(lines):
                 if line:
-                    padding = max(starts[column] - reached[number], _COLUMN_GAP if parts[number] else 0)
+                    spare = max(starts[end] - starts[column] - _COLUMN_GAP - _width(line), 0)
+                    start = starts[column] + int(alignment * spare)
+                    padding = max(start - reached[number], _COLUMN_GAP if parts[number] else 0)
                     parts[number].append(" " * padding + line)
                     reached[number] += padding + _width(line)
         rendered += map("".join, parts)
     return rendered
 
 
+def _numeral(number: int, kind: str) -> str:
+    """`number` in the letters or Roman numerals that a list's `type` asks for, as far as they reach."""
+    text = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for letters, value in _ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            text += letters * times
+    return (text.upper() if kind.isupper() else text) or str(number)
+
+
 def _indented(lines: list[str], marker: str) -> list[str]:
     return [line and (" " * len(marker) if number else marker) + line for number, line in enumerate(lines)]
 

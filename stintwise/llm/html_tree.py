@@ -1,13 +1,16 @@
 """Building the tree of what an HTML page shows, with the tags that browsers imply.
 
 This follows the parts of the HTML standard that decide where text lands and whether it is seen.
-Style sheets and scripts are not evaluated.
+The style sheets in the page count; linked ones are not fetched, and scripts are not run.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
+
+from stintwise.llm.html_styles import StyleSheet, selector_names
 
 # Classes of elements, from the parsing and rendering chapters of the HTML standard.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -58,11 +61,13 @@ _OVERLONG_REFERENCE = re.compile(r"&#(0*+)(\d*+)(?<=\d{9})")
 class Element:
     """A node of the tree. `children` holds elements and the texts that are seen."""
 
-    __slots__ = ("tag", "attributes", "children", "display", "visible", "preformatted")
+    __slots__ = ("tag", "attributes", "children", "names", "align", "display", "visible", "preformatted")
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: "Element | None" = None):
-        self.tag, self.attributes, self.children = tag, attributes, []
-        style = _declarations(attributes["style"]) if "style" in attributes else {}
+    def __init__(
+        self, tag: str, attributes: dict[str, str], names: set[str], style: dict[str, str], parent: "Element | None"
+    ):
+        self.tag, self.attributes, self.names, self.children = tag, attributes, names, []
+        self.align = style.get("text-align") or attributes.get("align", "").lower()
         closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         self.display = style.get("display", "none" if closed else "block" if tag in BLOCKS else "inline")
         if tag in _UNSEEN or (parent and not parent.shows(tag)):
@@ -82,19 +87,24 @@ class Element:
 
 def parse(html: str) -> tuple[Element, str | None]:
     """The tree of everything that `html` shows, and its title. No markup is an error."""
-    builder = _TreeBuilder()
-    for step, *arguments in _tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")):
+    tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")))
+    builder = _TreeBuilder(StyleSheet(_style_sheets(tokens)))
+    for step, *arguments in tokens:
         step(builder, *arguments)
     return builder.open[0], builder.title
 
 
 class _TreeBuilder:
-    def __init__(self):
-        self.open = [Element("body", {})]
+    def __init__(self, sheet: StyleSheet):
+        self.sheet = sheet
+        # The root takes no style: a page that hides its whole body shows it by script.
+        self.open = [Element("body", {}, {"html", "body"}, {}, None)]
         self.open_tags = Counter()
         self.title = None
 
     def start(self, tag: str, attributes: dict[str, str], self_closed: bool = False) -> None:
+        if tag in ("html", "body"):
+            self.open[0].names |= selector_names(tag, attributes)
         if tag in ("html", "head", "body", "colgroup") or (tag in _TABLE_PARTS and not self.open_tags["table"]):
             return
         if tag in _IMPLIED_ENDS:
@@ -105,7 +115,7 @@ class _TreeBuilder:
                 self._pop()
         elif tag in _TABLE_PARTS:
             self._open_table_down_to(tag)
-        element = Element(tag, attributes, self.open[-1])
+        element = self._styled(tag, attributes)
         if element.display != "none":
             self._append(element)
         is_foreign = tag in ("svg", "math") or self.open_tags["svg"] or self.open_tags["math"]
@@ -134,6 +144,16 @@ class _TreeBuilder:
         if parent.visible and parent.shows(None):
             self._append(text)
 
+    def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
+        names, style = set(), {}
+        if self.sheet.rules or "style" in attributes:
+            names = selector_names(tag, attributes)
+            style = self.sheet.style(names, self._ancestor_names, attributes.get("style", ""))
+        return Element(tag, attributes, names, style, self.open[-1])
+
+    def _ancestor_names(self) -> list[set[str]]:
+        return [element.names for element in reversed(self.open[:_MAX_DEPTH])]
+
     def _append(self, child: Element | str) -> None:
         self.open[min(len(self.open), _MAX_DEPTH) - 1].children.append(child)
 
@@ -195,13 +215,18 @@ def _tokens(html: str) -> Iterator[tuple]:
     yield _TreeBuilder.text, _unescaped(html[position:])
 
 
+def _style_sheets(tokens: list[tuple]) -> Iterator[tuple[str, str]]:
+    """The `media` and text of each style element outside a template. They apply to what comes before them too."""
+    templates = 0
+    for (step, tag, *rest), following in pairwise(tokens):
+        if tag == "template" and step is not _TreeBuilder.text:
+            templates = templates + 1 if step is _TreeBuilder.start else max(templates - 1, 0)
+        elif tag == "style" and step is _TreeBuilder.start and not templates:
+            yield rest[0].get("media", ""), following[1]
+
+
 def _unescaped(text: str) -> str:
     if "&#" in text:
         # Python refuses to read very long numbers, and eight digits are beyond Unicode already.
         text = _OVERLONG_REFERENCE.sub(lambda reference: f"&#0{reference[2][:8]}", text)
     return unescape(text)
-
-
-def _declarations(style: str) -> dict[str, str]:
-    pairs = (part.partition(":") for part in style.lower().replace("!important", "").split(";"))
-    return {name.strip(): value.strip() for name, _, value in pairs}

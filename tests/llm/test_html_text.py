@@ -26,6 +26,28 @@ LAYOUTS = {
     "<details><summary>a</summary>x<p>x</details><details open><summary>b</summary>c</details>": "a\nb\nc",
     "<head><title>x</title><meta charset=utf-8>a<span style='display:block'>b</span></body>c": "a\nb\nc",
     "<svg><title>x</title><path/><text>a</text></svg> b<script>never closed": "a b",
+    "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z</ol></ol>": "z. x\naa. y\n    MCMXCIV. z",
+    "<ol type=i start=0><li>x<li>y<li type=A>z</ol>": "0. x\ni. y\nB. z",
+    "<table><td>total<td>1000<tr align=right><td style=text-align:center>a<td>7</table>": "total  1000\n  a       7",
+    "<p style=display:flex><a>a</a><a>b</a></p><i style=display:table-cell>c</i>d": "a b\n\nc d",
+}
+STYLED_PAGE = "<body class=home><div id=top class='a b'>1 <p class=c>2 <b>3</b></p> <b class=c>4</b></div> 5"
+# The digits of that page that each style sheet leaves visible.
+STYLES = {
+    ".c { display: none }": "15",
+    "P.c, .absent { DISPLAY: None }": "145",
+    ".a.b > b { display: none } .a.absent { display: none }": "1235",
+    ".home #top b { display: none }": "125",
+    "#top .c { display: block } .c { display: none }": "12345",
+    "#top .c { display: block } .c { display: none !important }": "15",
+    ".c { display: block } .c { color: red; display: none; }": "15",
+    ".a { visibility: hidden } p b { visibility: visible }": "35",
+    "@import 'x'; /* .a { display: none } */ b { content: '}'; display: none }": "125",
+    "@media screen { b { display: none } } @media print { p { display: none } b { display: inline } }": "125",
+    "@media (max-width: 9em) { p { display: none } } b:hover, [lang], p + b { display: none }": "12345",
+    ".c { display: none } @media (min-width: 9em) { p { display: block } }": "1235",
+    ".c { display: none } b:not(.x, .y) { display: inline } p::after { display: block }": "145",
+    "body { display: none } .c::before { display: none } } } b { --display: none": "12345",
 }
 TAGS = "p div b a ul ol li dl dd table tr td th tbody caption pre h1 br select option svg button".split()
 
@@ -35,6 +57,24 @@ def test_layout(html):
     assert render(html)[1] == LAYOUTS[html]
 
 
+@pytest.mark.parametrize("css", STYLES)
+def test_style_sheets_hide_only_what_is_surely_hidden(css):
+    for page in (f"<style>{css}</style>{STYLED_PAGE}", f"{STYLED_PAGE}<style>{css}</style>"):
+        assert "".join(render(page)[1].split()) == STYLES[css]
+
+
+def test_which_styles_count():
+    hiding = "b { display: none }</style>"
+    assert render(f"<style>{hiding}<b>x</b><b style='display: inline'>seen</b>")[1] == "seen"
+    assert render(f"<style media=print>{hiding}<template><style>{hiding}</template><b>seen</b>")[1] == "seen"
+
+
+@settings(database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{}()[],>+~:;.#*'\" ", "/*", "@media", "b", "{display:none}"]), max_size=30))
+def test_broken_style_sheets_stop_nothing(parts):
+    assert render(f"<style>{''.join(parts)}</style>{STYLED_PAGE}")[1].endswith("5")
+
+
 @settings(database=None, max_examples=500)
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")]), max_size=40))
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
