@@ -2,24 +2,34 @@
 
 import json
 from collections.abc import Callable, Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Keywords that only describe a value, and those that are checked. Any other is refused rather than ignored.
-_ANNOTATIONS = {"$schema", "default", "description", "examples", "format", "title"}
+_ANNOTATIONS = set(
+    "$comment $defs $schema default definitions deprecated description discriminator examples format readOnly title "
+    "writeOnly".split()
+)
 _LIMITS = {
     "minimum": ("number", lambda number, limit: number < limit),
     "maximum": ("number", lambda number, limit: number > limit),
     "exclusiveMinimum": ("number", lambda number, limit: number <= limit),
     "exclusiveMaximum": ("number", lambda number, limit: number >= limit),
+    "multipleOf": ("number", lambda number, step: F.abs(number / step - F.rint(number / step)) > 1e-9),
     "minLength": ("string", lambda text, limit: F.length(text) < limit),
     "maxLength": ("string", lambda text, limit: F.length(text) > limit),
     "pattern": ("string", lambda text, pattern: ~text.rlike(pattern)),
     "minItems": ("array", lambda items, limit: F.size(items) < limit),
     "maxItems": ("array", lambda items, limit: F.size(items) > limit),
+    "uniqueItems": ("array", lambda items, unique: F.lit(unique) & (_count_distinct(items) < F.size(items))),
+    "minProperties": ("object", lambda fields, limit: F.size(fields) < limit),
+    "maxProperties": ("object", lambda fields, limit: F.size(fields) > limit),
 }
-_KEYWORDS = {"type", "enum", "const", "anyOf", "properties", "required", "additionalProperties", "items", *_LIMITS}
+_WITH_A_SCHEMA = {"additionalProperties", "items", "not"}
+_WITH_SCHEMAS = {"allOf", "anyOf", "oneOf", "prefixItems"}
+_KEYWORDS = {"$ref", "type", "enum", "const", "properties", "required", *_WITH_A_SCHEMA, *_WITH_SCHEMAS, *_LIMITS}
 # How `schema_of_variant` begins for each JSON type, and the SQL type that such a value is read as.
 _TYPES = {
     "null": ("VOID", "string"),
@@ -47,14 +57,50 @@ def canonical_json(**fields: Column) -> Column:
     return F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "true"})
 
 
-def violations(value: Column, schema: Mapping, path: Column | None = None) -> Column:
+def violations(value: Column, schema: Mapping | bool) -> Column:
     """The ways in which the variant `value` breaks `schema`, each as `<path>: <keyword>`. Null breaks none.
 
-    Raises `ValueError` for a schema with a keyword that cannot be checked, such as `$ref`.
+    Raises `ValueError` for a keyword that cannot be checked, and for a `$ref` that is recursive or
+    points outside `schema`.
     """
+    return _violations(value, _expanded(schema, schema, ("#",)), F.lit("$"))
+
+
+def _expanded(schema: Mapping | bool, root: Mapping, trail: tuple[str, ...]) -> Mapping | bool:
+    """`schema` with the target of every `$ref` put in its `allOf`. `trail` has the references that led here."""
+    if isinstance(schema, bool):
+        return schema
     if unknown := set(schema) - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported JSON Schema keywords: {', '.join(sorted(unknown))}")
-    path = F.lit("$") if path is None else path
+    expanded = dict(schema)
+    for keyword, inner in schema.items():
+        if keyword in _WITH_A_SCHEMA:
+            expanded[keyword] = _expanded(inner, root, trail)
+        elif keyword in _WITH_SCHEMAS:
+            expanded[keyword] = [_expanded(each, root, trail) for each in inner]
+        elif keyword == "properties":
+            expanded[keyword] = {name: _expanded(each, root, trail) for name, each in inner.items()}
+    if (reference := expanded.pop("$ref", None)) is not None:
+        if reference in trail:
+            raise ValueError(f"the $ref {reference} is recursive")
+        target = _expanded(_target(reference, root), root, (*trail, reference))
+        expanded["allOf"] = [*expanded.get("allOf", []), target]
+    return expanded
+
+
+def _target(reference: str, root: Mapping) -> Mapping | bool:
+    target = {"#": root}
+    for part in unquote(reference).split("/"):
+        try:
+            target = target[int(part) if isinstance(target, list) else part.replace("~1", "/").replace("~0", "~")]
+        except (LookupError, TypeError, ValueError):
+            raise ValueError(f"the $ref {reference} points outside the schema") from None
+    return target
+
+
+def _violations(value: Column, schema: Mapping | bool, path: Column) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
     own = F.array(*(F.when(broken, F.concat(path, F.lit(f": {word}"))) for word, broken in _checks(value, schema)))
     found = [own.cast("array<string>"), *_violations_within(value, schema, path)]
     return F.array_compact(F.flatten(F.array_compact(F.array(*found))))
@@ -68,7 +114,11 @@ def _checks(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
         options = schema["enum"] if keyword == "enum" else [schema["const"]]
         yield keyword, ~F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in options])
     if "anyOf" in schema:
-        yield "anyOf", F.array_min(F.array(*(F.size(violations(value, option)) for option in schema["anyOf"]))) > 0
+        yield "anyOf", _count_met(value, schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        yield "oneOf", _count_met(value, schema["oneOf"]) != 1
+    if "not" in schema:
+        yield "not", _count_met(value, [schema["not"]]) == 1
     for keyword, (kind, breaks) in _LIMITS.items():
         if keyword in schema:
             yield keyword, _is(value, kind) & breaks(_as(value, kind), schema[keyword])
@@ -83,24 +133,40 @@ def _violations_within(value: Column, schema: Mapping, path: Column) -> Iterator
     def each_name(names: Column, found: Callable[[Column], Column]) -> Column:
         return F.flatten(F.transform(names, found))
 
+    for inner in schema.get("allOf", []):
+        yield _violations(value, inner, path)
     if required := schema.get("required"):
         absent = F.array_except(F.lit(list(required)), F.map_keys(fields))
         yield each_name(absent, lambda name: F.array(F.concat(at(name), F.lit(": required"))))
     for name, inner in properties.items():
-        yield violations(F.try_element_at(fields, F.lit(name)), inner, at(F.lit(name)))
+        yield _violations(F.try_element_at(fields, F.lit(name)), inner, at(F.lit(name)))
     others = F.array_except(F.map_keys(fields), F.lit(list(properties)).cast("array<string>"))
     if (rule := schema.get("additionalProperties", True)) is False:
         yield each_name(others, lambda name: F.array(F.concat(at(name), F.lit(": additionalProperties"))))
     elif rule is not True:
-        yield each_name(others, lambda name: violations(F.try_element_at(fields, name), rule, at(name)))
-    if "items" in schema:
+        yield each_name(others, lambda name: _violations(F.try_element_at(fields, name), rule, at(name)))
+    if "items" in schema or "prefixItems" in schema:
 
         def of_item(item: Column, index: Column) -> Column:
-            return violations(item, schema["items"], F.format_string("%s[%d]", path, index))
+            item_path = F.format_string("%s[%d]", path, index)
+            found = _violations(item, schema.get("items", True), item_path)
+            for place, inner in enumerate(schema.get("prefixItems", [])):
+                found = F.when(index == place, _violations(item, inner, item_path)).otherwise(found)
+            return found
 
         yield F.flatten(F.transform(_as(value, "array"), of_item))
 
 
+def _count_met(value: Column, schemas: list) -> Column:
+    """How many of `schemas` the value meets, or null if it is absent."""
+    met = ((F.size(_violations(value, schema, F.lit(""))) == 0).cast("int") for schema in schemas)
+    return F.when(value.isNotNull(), sum(met, F.lit(0)))
+
+
+def _count_distinct(items: Column) -> Column:
+    return F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item))))
+
+
 def _is(value: Column, kind: str) -> Column:
     if kind == "integer":
         return _is(value, "number") & (_as(value, "number") % 1 == 0)

@@ -57,6 +57,48 @@ def test_arguments_are_checked_against_their_schema(spark):
         violations(F.parse_json("text"), {"properties": {"a": {"$ref": "#"}}})
 
 
+def test_references_and_combined_schemas(spark):
+    schema = {
+        "$defs": {
+            "step": {"type": "number", "multipleOf": 0.1},
+            "a/pair": {"prefixItems": [{"type": "string"}, {"$ref": "#/$defs/step"}], "items": False},
+        },
+        "properties": {
+            "pair": {"$ref": "#/$defs/a~1pair", "minItems": 2},
+            "one": {"oneOf": [{"type": "integer"}, {"minimum": 5}]},
+            "tags": {"allOf": [{"uniqueItems": True}, {"items": {"not": {"const": "x"}}}]},
+            "$ref": True,
+        },
+        "minProperties": 1,
+        "maxProperties": 3,
+    }
+    verdicts = {
+        '{"pair": ["a", 0.3], "one": 5.5, "tags": [1, "1", null]}': [],
+        "{}": ["$: minProperties"],
+        '{"a": 1, "b": 2, "c": 3, "$ref": 4}': ["$: maxProperties"],
+        '{"pair": [1]}': ["$.pair: minItems", "$.pair[0]: type"],
+        '{"pair": ["a", 0.35, null]}': ["$.pair[1]: multipleOf", "$.pair[2]: not"],
+        '{"one": 7}': ["$.one: oneOf"],
+        '{"one": 0.5}': ["$.one: oneOf"],
+        '{"tags": [{"a": 1, "b": 2}, "x", {"b": 2.0, "a": 1}]}': ["$.tags: uniqueItems", "$.tags[1]: not"],
+    }
+    frame = spark.createDataFrame([(text,) for text in verdicts], "text string")
+    assert dict(frame.select("text", violations(F.parse_json("text"), schema)).collect()) == verdicts
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [
+        ({"$defs": {"a": {"items": {"$ref": "#/$defs/a"}}}, "$ref": "#/$defs/a"}, "recursive"),
+        ({"$ref": "other.json#/a"}, "outside"),
+        ({"items": {"contains": {}}}, "contains"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations(F.parse_json("text"), schema)
+
+
 def test_only_exactly_one_json_value_parses(spark):
     texts = [None, "", "{", "{}}", "{} {}", "{},1", "1]", '{"a":1,"a":2}', "{'a':1}", " {} "]
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
