@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -93,6 +93,9 @@ def tally_over_corpus(
         return pa.table(record_batch((row for text in block.texts() for row in finish(*text)), schema))
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64(*columns), F.lit(blocks))).repartition(tasks, "block")
+    # Repeats of a row go in the sort that forms the blocks, which can spill, so no number of them can swell a block.
+    repeat = F.row_number().over(Window.partitionBy("block", *columns).orderBy("block"))
+    dealt = dealt.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
     questions = dealt.groupBy("block").applyInArrow(ask, from_arrow_schema(_QUESTIONS))
     answers = questions.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, from_arrow_schema(schema))
@@ -103,7 +106,7 @@ class _Block:
 
     def __init__(self, rows: Iterable[tuple], tally: Tally, entries: Callable):
         self.tally = tally
-        self.rows = list(dict.fromkeys(rows))
+        self.rows = list(rows)
         self.fingerprints, values = zip(*(entries(*row) for row in self.rows))
         self.keys, self.places = np.unique(np.concatenate(self.fingerprints), return_inverse=True)
         self.values = tally.merge(np.concatenate(values), self.places, len(self.keys))

@@ -22,7 +22,7 @@ def test_every_text_learns_the_corpus_counts_of_its_words_across_many_blocks(spa
     def finish(doc_id, text, fingerprints, totals):
         return [(doc_id, totals.tolist())]
 
-    texts = documents(spark, rows + rows[:5]).select("doc_id", utf8("text").alias("text"))
+    texts = documents(spark, rows + rows[:5] + rows[7:8] * 1000).select("doc_id", utf8("text").alias("text"))
     schema = pa.schema({"doc_id": pa.int64(), "counts": pa.list_(pa.int64())})
     with settings(spark, {BLOCK_BYTES: "2000"}):
         found = tally_over_corpus(texts, COUNT, entries, finish, schema).collect()
