@@ -34,11 +34,11 @@ def stint_degradation(laps: DataFrame) -> DataFrame:
     return stint_slopes(with_cutoff(laps)).where(f"laps >= {MIN_STINT_LAPS}")
 
 
-def tyre_set_rates(laps: DataFrame) -> DataFrame:
+def tyre_set_rates(laps: DataFrame, **figures: Column) -> DataFrame:
     """A rate for every tyre set among `laps`, which carry their `cutoff`; null keys form sets too.
 
     `rate_source` says where it is from: the set's 'stint', else the lap-weighted mean of its
-    'compound' in that race, else the 'default'.
+    'compound' in that race, else the 'default'. Further `figures` of each set are aggregated in the same pass.
     """
     # One pass over the laps serves both levels: slopes are per stint, weights per tyre set.
     levels = (
@@ -49,6 +49,7 @@ def tyre_set_rates(laps: DataFrame) -> DataFrame:
             F.count("*").alias("laps"),
             F.expr(f"count_if({IS_REPRESENTATIVE}) AS representative_laps"),
             _slope().alias("slope"),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
     )
     stint_rate = F.expr("max(IF(is_whole_stint, slope, NULL))").over(Window.partitionBy(*STINT))
@@ -61,6 +62,7 @@ def tyre_set_rates(laps: DataFrame) -> DataFrame:
     )
     return attach(sets, compound_rates, [*RACE, "compound"]).selectExpr(
         *TYRE_SET,
+        *figures,
         "representative_laps",
         f"coalesce(stint_rate, compound_rate, {DEFAULT_RATE}D) AS degradation_rate",
         """CASE WHEN stint_rate IS NOT NULL THEN 'stint'

@@ -4,7 +4,7 @@ Summaries per race or stint grow with the data, so they cannot simply be broadca
 may hold a third of all laps, so they cannot simply be shuffled by key either.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +37,16 @@ class Lookup:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` with the other columns of the table. `how` is 'left', 'inner', 'semi' or 'anti'."""
+        return self.joiner(rows, how)(self.table)
+
+    def joiner(self, rows: DataFrame, how: str = "left") -> Callable[[DataFrame], DataFrame]:
+        """Like `attach`, for successive versions of the table that keep its keys and change only numbers.
+
+        An iteration thus measures the table, and finds the hot keys of `rows`, once rather than in every step.
+        """
         if self.fits_broadcast:
-            return _join(rows, F.broadcast(self.table), self.keys, how)
-        salted_rows, salted_table = self._salted(rows)
-        return _join(salted_rows, salted_table, [*self.keys, "_salt"], how).drop("_salt")
+            return lambda table: _join(rows, F.broadcast(table), self.keys, how)
 
-    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         key_hash = F.xxhash64(*self.keys).alias("_key_hash")
         salts = f"least(ceil(group_rows / {group_limit(rows.sparkSession)}), {_MAX_SALTS}) AS _salts"
         hottest = hot_groups(rows, [key_hash]).orderBy(F.desc("group_rows")).limit(_SALTED_KEYS)
@@ -55,10 +59,9 @@ class Lookup:
         # The salt depends on the row alone, so a retried task sends it to the same place again.
         # Exact copies without an id thus share a salt; adaptive execution splits such a partition.
         identity = ", ".join(present(rows, _ROW_IDS) or rows.columns)
-        return (
-            with_salt(rows, f"pmod(xxhash64({identity}), coalesce(_salts, 1))"),
-            with_salt(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
-        )
+        salted = with_salt(rows, f"pmod(xxhash64({identity}), coalesce(_salts, 1))")
+        every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
+        return lambda table: _join(salted, with_salt(table, every_salt), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

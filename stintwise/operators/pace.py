@@ -1,13 +1,13 @@
 """How fast drivers were: per race, over their careers, and by weather."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions.numbers import denoised
 from stintwise.operators.cutoff import IS_REPRESENTATIVE, race_cutoffs, representative_laps, with_cutoff
 from stintwise.operators.degradation import tyre_set_rates
 from stintwise.operators.groups import top_per_group, value_counts, where_known
-from stintwise.operators.lookup import attach
+from stintwise.operators.lookup import Lookup, attach
 from stintwise.operators.quantiles import Quantile, exact_quantiles
 from stintwise.operators.teams import with_team_and_ranks
 from stintwise.runtime import checkpoint
@@ -38,25 +38,13 @@ def pace_summary(laps: DataFrame, drivers: DataFrame, teams: DataFrame, tyre_wea
 
     Without `tyre_wear`, the rates are not measured and count as 0.
     """
-    marked = with_cutoff(laps)
-    cars = (
-        marked.where(f"{IS_REPRESENTATIVE} AND driver IS NOT NULL")
-        .groupBy(*CAR)
-        .agg(
-            F.count("*").alias("lap_time_count"),
-            F.avg("lap_time").alias("lap_time_mean"),
-            F.min("lap_time").alias("lap_time_min"),
-            F.stddev_samp("lap_time").alias("lap_time_std"),
-            *(F.expr(f"{figure}({s}) AS {s}_{figure}") for s in SECTOR_TIMES for figure in ("min", "mean")),
-            F.expr(" + ".join(f"coalesce(min({s}), 0)" for s in SECTOR_TIMES)).alias("theoretical_best_lap"),
-            F.expr("min_by(team, doc_id) FILTER (WHERE team IS NOT NULL) AS team"),
-        )
-    )
+    marked, figures = with_cutoff(laps), _partial_figures()
     if tyre_wear:
-        mean_rate = F.expr("try_divide(sum(degradation_rate * representative_laps), sum(representative_laps))")
-        cars = cars.join(tyre_set_rates(marked).groupBy(*CAR).agg(mean_rate.alias("degradation_rate_mean")), CAR)
+        parts = tyre_set_rates(marked, **figures)
     else:
-        cars = cars.withColumn("degradation_rate_mean", F.lit(0.0))
+        parts = marked.groupBy(*CAR).agg(*(figure.alias(name) for name, figure in figures.items()))
+        parts = parts.withColumn("degradation_rate", F.lit(0.0))
+    cars = _car_figures(parts.where("lap_time_count > 0 AND driver IS NOT NULL"))
     return with_team_and_ranks(cars, drivers, teams).selectExpr(
         *cars.drop("team").columns, "team AS team_name", "team_performance", "driver_performance"
     )
@@ -71,10 +59,13 @@ def pace_ratings(laps: DataFrame, sweeps: int = RATING_SWEEPS) -> DataFrame:
     kept = representative_laps(laps).where("driver IS NOT NULL")
     entries = checkpoint(kept.groupBy(*CAR).agg(F.avg("lap_time").alias("pace")))
     races = F.count("*").alias("races")
-    ratings = entries.groupBy("driver").agg(races, F.lit(0.0).alias("rating"))
+    start = Lookup(entries.groupBy("driver").agg(races, F.lit(0.0).alias("rating")), ["driver"])
+    with_ratings = start.joiner(entries)
+    with_levels = Lookup(entries.groupBy(*RACE).agg(F.lit(0.0).alias("level")), RACE).joiner(entries)
+    ratings = start.table
     for _ in range(sweeps):
-        levels = attach(entries, ratings, ["driver"]).groupBy(*RACE).agg(F.expr("avg(pace - rating) AS level"))
-        ratings = attach(entries, levels, RACE).groupBy("driver").agg(races, F.expr("avg(pace - level) AS rating"))
+        levels = with_ratings(ratings).groupBy(*RACE).agg(F.expr("avg(pace - rating) AS level"))
+        ratings = checkpoint(with_levels(levels).groupBy("driver").agg(races, F.expr("avg(pace - level) AS rating")))
     return ratings.withColumn("rating", F.round("rating", 6))
 
 
@@ -96,6 +87,37 @@ def weather_pace(laps: DataFrame, race_weather: DataFrame) -> DataFrame:
     )
 
 
+def _partial_figures() -> dict[str, Column]:
+    """Aggregates over the representative laps of any part of a car's race, from which `_car_figures` follow."""
+    figures = {f"{c}_{f}": f"{f}({c})" for c in ["lap_time", *SECTOR_TIMES] for f in ("count", "sum", "min")}
+    figures |= {"variance": "var_pop(lap_time)", "first_team": "min_by(team, IF(team IS NULL, NULL, doc_id))"}
+    figures |= {"first_team_at": "min(IF(team IS NULL, NULL, doc_id))"}
+    return {name: F.expr(f"{figure} FILTER (WHERE {IS_REPRESENTATIVE})") for name, figure in figures.items()}
+
+
+def _car_figures(parts: DataFrame) -> DataFrame:
+    def mean(column: str) -> Column:
+        return F.expr(f"try_divide(sum({column}_sum), sum({column}_count)) AS {column}_mean")
+
+    def best(column: str) -> Column:
+        return F.expr(f"min({column}_min) AS {column}_min")
+
+    car = Window.partitionBy(*CAR)
+    centred = parts.withColumn("centre", F.sum("lap_time_sum").over(car) / F.sum("lap_time_count").over(car))
+    # The spread within the parts, plus that of their means around the car's.
+    squares = "sum(lap_time_count * (variance + pow(lap_time_sum / lap_time_count - centre, 2)))"
+    return centred.groupBy(*CAR).agg(
+        F.sum("lap_time_count").alias("lap_time_count"),
+        mean("lap_time"),
+        best("lap_time"),
+        F.expr(f"sqrt(try_divide({squares}, sum(lap_time_count) - 1)) AS lap_time_std"),
+        *(figure(sector) for sector in SECTOR_TIMES for figure in (best, mean)),
+        F.expr(" + ".join(f"coalesce(min({s}_min), 0)" for s in SECTOR_TIMES)).alias("theoretical_best_lap"),
+        F.min_by("first_team", "first_team_at").alias("team"),
+        F.expr("sum(degradation_rate * lap_time_count) / sum(lap_time_count) AS degradation_rate_mean"),
+    )
+
+
 def _lap_time_figures() -> list[Column]:
     return [
         F.avg("lap_time").alias("avg_lap_time"),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintwise.operators.cleaning import clean
-from stintwise.plans import cleaning, exploration, messages, strategy
+from stintwise.plans import cleaning, exploration, forecast, messages, strategy
 from stintwise.runtime import BROADCAST_BYTES
 from stintwise.sources.store import FolderStore
 from stintwise.sources.tables import Tables
@@ -48,6 +48,10 @@ def test_the_head_of_the_topic_is_found_without_sorting_it(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan and re.search(r"PushedFilters: .*LessThanOrEqual\(msg_offset", plan)
 
 
+def test_pace_and_tyre_wear_share_one_pass_over_the_laps(spark, odd_dir):
+    assert "lap_docs" not in plan_of(forecast.race_pace_summary(spark, odd_dir))
+
+
 @pytest.mark.parametrize(("job", "passes"), [(cleaning.clean_laps, 1), (exploration.explore_laps, 2)])
 def test_how_often_the_store_is_read(spark, odd_dir, monkeypatch, any_size, job, passes):
     documents, rows_read = Tables(spark, odd_dir)["lap_docs"], spark.sparkContext.accumulator(0)
