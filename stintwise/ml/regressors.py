@@ -1,7 +1,8 @@
 """The kinds of regressor that models are made of.
 
 Each is fitted on all training rows, which have its feature `vector`, a `label` and a pseudo-random
-`draw`, and gives the pipeline stages that add its `column`.
+`draw`, and gives the pipeline stages that add its `column`. Spark ML fits the trees of a small table, since its
+passes start faster; `trees` grows those of a large one, since its passes cost far less per row.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from stintwise.ml.evaluation import SEED
 from stintwise.ml.preparation import BANDED, COMPACT, INDICATORS, adding_columns
 from stintwise.ml.scaling import Scale, sql_double
-from stintwise.runtime import checkpoint
+from stintwise.ml.trees import grow_boosted, grow_forest
+from stintwise.runtime import checkpoint, tree_limit
 
 _MAX_TASK_ROWS = 500_000
 # A table that needs fewer tasks than this still gets up to so many, whatever the size of the cluster.
@@ -45,8 +47,11 @@ class Forest:
         # A tree whose sample of very few rows comes out empty predicts 0, which on centred labels is their mean.
         mean = sql_double(labels.mean)
         centred = rows.selectExpr("draw", self.vector, f"round(label - {mean}, 9) AS label")
-        # All trees grow in the same few passes, so even a small task has plenty to do.
-        forest = estimator.fit(_laid_out(centred, "draw", min_task_rows=1_000))
+        if (size := rows.count()) > tree_limit(rows.sparkSession):
+            forest = grow_forest(estimator, centred, size)
+        else:
+            # All trees grow in the same few passes, so even a small task has plenty to do.
+            forest = estimator.fit(_laid_out(centred, "draw", min_task_rows=1_000))
         return [forest, adding_columns({self.column: labels.within_range(f"forest_excess + {mean}")})]
 
 
@@ -71,6 +76,8 @@ class Boosted:
             stepSize=self.rate,
             seed=SEED,
         )
+        if (size := rows.count()) > tree_limit(rows.sparkSession):
+            return [grow_boosted(estimator, rows, size)]
         # Every level of every tree is a light pass of its own, which small tasks would only slow down.
         return [estimator.fit(_laid_out(_pooled(rows, self.vector), self.vector, min_task_rows=15_000))]
 

@@ -1,4 +1,4 @@
-"""The Spark session, the library's two size limits, and the shared folder for intermediate results."""
+"""The Spark session, the library's size limits, and the shared folder for intermediate results."""
 
 import tempfile
 import threading
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.stintwise.broadcastBytes"
 GROUP_ROWS = "spark.stintwise.groupRows"
+TREE_ROWS = "spark.stintwise.treeRows"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,6 +40,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "200000"))
 
 
+def tree_limit(spark: SparkSession) -> int:
+    """The number of training rows above which it pays to grow trees from binned columns."""
+    return int(spark.conf.get(TREE_ROWS, "200000"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
