@@ -1,9 +1,9 @@
 """The four models, and how one is fitted, saved and loaded."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.ml import PipelineModel
@@ -14,6 +14,7 @@ from stintwise.ml.evaluation import with_holdout
 from stintwise.ml.preparation import INDICATORS, CategoryEncoder, category_statistics, category_table, vector_stages
 from stintwise.ml.regressors import Boosted, Forest, Linear, Regressor, averaging
 from stintwise.ml.scaling import fit_scales, load_scales, sql_double
+from stintwise.ml.scoring import batch_transform
 from stintwise.operators.cleaning import MEASURED_LAP_TIME
 from stintwise.operators.degradation import IS_PLAUSIBLE_RATE
 from stintwise.operators.stints import STINT_FEATURES
@@ -62,7 +63,13 @@ class LapModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """`rows` with the column of each regressor, and their mean as `prediction`."""
-        return self.stages.transform(self.categories.transform(rows))
+        for step in self._steps:
+            rows = step(rows)
+        return rows
+
+    @cached_property
+    def _steps(self) -> list[Callable[[DataFrame], DataFrame]]:
+        return [self.categories.transform, *map(batch_transform, self.stages.stages)]
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
