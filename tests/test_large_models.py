@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from stintwise.ml import models
 from stintwise.ml.models import LapModel, ModelSpec, fit
-from stintwise.ml.regressors import Boosted, Forest
+from stintwise.ml.regressors import Boosted, Forest, Linear
+from stintwise.operators.cleaning import featured_laps
 from stintwise.runtime import TREE_ROWS
+from stintwise.sources.tables import Tables
 from tests.support import assert_same_rows, settings
 
 TOY = ModelSpec("toy", "y", ["id"], ["kind"], ["x", "z", "age"], [])
@@ -72,7 +75,19 @@ def test_a_large_forest_draws_from_all_rows_in_any_layout_and_predicts_alike_onc
 
 @pytest.mark.parametrize("size", [1, 2])
 def test_trees_from_histograms_cope_with_empty_samples_and_constant_features(spark, size):
+    # The checkpoint keeps the null from being folded into the join with the categories.
     rows = spark.range(size).selectExpr("id", "string(NULL) AS kind", "double(NULL) AS x", "90D + id AS y")
+    rows = rows.checkpoint()
     with as_if_large(spark):
         scored = predictions(fitted(rows, Forest(30, 3), Boosted(7, 2, 0.1)), rows)
     assert len(scored) == size and all(90 <= row.prediction <= 89 + size for row in scored)
+
+
+def test_a_large_ensemble_of_odd_laps_does_not_depend_on_the_order_of_rows(spark, odd_dir):
+    spec = replace(models.LAP_TIME_ENSEMBLE, regressors=[Forest(5, 3), Boosted(3, 2, 0.1), Linear()])
+    laps = models.examples(spec, featured_laps(Tables(spark, odd_dir).laps())).checkpoint()
+    with as_if_large(spark):
+        both = fit(spec, laps), fit(spec, laps.repartition(5))
+    first, second = (each.transform(laps).select("doc_id", "prediction").collect() for each in both)
+    assert len(first) == laps.count() and np.isfinite([row.prediction for row in first]).all()
+    assert_same_rows(first, second)
