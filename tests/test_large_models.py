@@ -12,9 +12,10 @@ from stintwise.ml import models
 from stintwise.ml.models import LapModel, ModelSpec, fit
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.operators.cleaning import featured_laps
+from stintwise.plans import analysis, analysis_sql
 from stintwise.runtime import TREE_ROWS
 from stintwise.sources.tables import Tables
-from tests.support import assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 TOY = ModelSpec("toy", "y", ["id"], ["kind"], ["x", "z", "age"], [])
 
@@ -91,3 +92,14 @@ def test_a_large_ensemble_of_odd_laps_does_not_depend_on_the_order_of_rows(spark
     first, second = (each.transform(laps).select("doc_id", "prediction").collect() for each in both)
     assert len(first) == laps.count() and np.isfinite([row.prediction for row in first]).all()
     assert_same_rows(first, second)
+
+
+def test_the_analysis_of_a_large_topic_trains_both_models(spark, odd_dir, tmp_path, monkeypatch):
+    trees = [Forest(5, 3), Boosted(3, 2, 0.1)]
+    monkeypatch.setattr(analysis, "LAP_TIME_ENSEMBLE", replace(models.LAP_TIME_ENSEMBLE, regressors=trees))
+    monkeypatch.setattr(models, "TYRE_DEGRADATION", replace(models.TYRE_DEGRADATION, regressors=trees[1:]))
+    with as_if_large(spark):
+        forecast = analysis.full_analysis_from_topic(spark, odd_dir, output_dir=str(tmp_path))
+    assert_matches_sql(forecast, analysis_sql.TOPIC_FORECAST, odd_dir)
+    assert np.isfinite(spark.read.parquet(f"{tmp_path}/models/lap_time_ensemble/metrics").first().mae)
+    assert spark.read.parquet(f"{tmp_path}/models/tyre_degradation/top_features").count() == 5
