@@ -1,5 +1,6 @@
 """The way that trees are grown and applied on large tables, set against Spark ML's own. All rows are made up."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -103,3 +104,14 @@ def test_the_analysis_of_a_large_topic_trains_both_models(spark, odd_dir, tmp_pa
     assert_matches_sql(forecast, analysis_sql.TOPIC_FORECAST, odd_dir)
     assert np.isfinite(spark.read.parquet(f"{tmp_path}/models/lap_time_ensemble/metrics").first().mae)
     assert spark.read.parquet(f"{tmp_path}/models/tyre_degradation/top_features").count() == 5
+
+
+def test_boosting_takes_fewer_passes_than_its_trees_have_levels(spark, rows):
+    def jobs(trees: int) -> int:
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "boosting")
+        fitted(rows, Boosted(trees, 2, 0.05))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    with as_if_large(spark):
+        assert 15 <= jobs(21) - jobs(1) <= 30
