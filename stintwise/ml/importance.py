@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.ml.models import LapModel
 from stintwise.ml.preparation import source_columns
+from stintwise.ml.scoring import leaf_sums
 from stintwise.runtime import checkpoint
 
 
@@ -23,19 +23,13 @@ def feature_shares(model: LapModel, training: DataFrame) -> DataFrame:
     """
     trees = next(stage for stage in model.stages.stages if isinstance(stage, GBTRegressionModel))
     sources, categories = source_columns(model.stages, trees.getFeaturesCol()), model.categories.columns
-    features, gain_columns = sorted(set(sources)), [f"{source}_gain" for source in sources]
-    leaves = [
-        {"tree": number, "leaf": float(leaf)} | gains
-        for number, tree in enumerate(trees.trees)
-        for leaf, gains in enumerate(_gains_by_leaf(tree._java_obj.rootNode(), gain_columns))
+    features = sorted(set(sources))
+    tables = [
+        np.array([[gains[c] for c in features] for gains in _gains_by_leaf(tree._java_obj.rootNode(), sources)])
+        for tree in trees.trees
     ]
-    leaves = training.sparkSession.createDataFrame(pa.Table.from_pylist(leaves))
-    vectors = model.transform(training).select(*categories, trees.getFeaturesCol())
-    reached = trees.transform(vectors, {trees.leafCol: "leaves"}).select(
-        *categories, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf")
-    )
-    moves = reached.join(F.broadcast(leaves), ["tree", "leaf"])
-    summed = moves.groupBy(*categories).agg(*(F.sum(f"{c}_gain").alias(f"{c}_gain") for c in features))
+    moves = model.transform(training).select(*categories, leaf_sums(trees, tables).alias("moves"))
+    summed = moves.groupBy(*categories).agg(*(F.expr(f"sum(moves[{i}]) AS {c}_gain") for i, c in enumerate(features)))
 
     names = {c: f"concat_ws('_', '{c}', {c})" if c in categories else f"'{c}'" for c in features}
     pairs = ", ".join(f"{name}, {c}_gain" for c, name in names.items())

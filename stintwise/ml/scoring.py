@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tasks then carry this module's code with them, so that it need not be installed on the executors.
@@ -52,6 +52,20 @@ def batch_transform(stage: Transformer) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.withColumn(stage.getPredictionCol(), predict(vector_to_array(stage.getFeaturesCol())))
 
 
+def leaf_sums(model: TreeModel, tables: Sequence[np.ndarray]) -> Column:
+    """An array: the sum of the lines that a row reaches in `tables`, one per tree with a line per leaf."""
+    trees = _trees(model)
+
+    @F.arrow_udf("array<double>")
+    def add_up(vectors: pa.Array) -> pa.Array:
+        sums = np.zeros((len(vectors), tables[0].shape[1]))
+        for table, leaves in zip(tables, _leaves(trees, vectors)):
+            sums += table.take(leaves, axis=0)
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+
+    return add_up(vector_to_array(model.getFeaturesCol()))
+
+
 def _trees(model: TreeModel) -> list[_Tree]:
     """The model's description has every number to the last bit, and takes one call to the JVM for all nodes."""
     trees = []

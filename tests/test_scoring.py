@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from stintwise.ml import importance
 from stintwise.ml.models import ModelSpec, fit
 from stintwise.ml.regressors import Boosted, Forest
+from stintwise.ml.scoring import leaf_sums
 from tests.support import assert_same_rows, plan_of
 
 
@@ -26,3 +28,16 @@ def test_batches_get_the_predictions_that_spark_ml_gives_row_by_row(model, rows)
     assert "ArrowEvalPython" in plan_of(scored) and scored.dtypes == expected.dtypes
     np.testing.assert_allclose(*(sorted(each.select(columns).collect()) for each in (scored, expected)), 0, 1e-16)
     assert_same_rows(model.transform(rows.where("id < 0")).collect(), [])
+
+
+def test_importances_take_one_row_per_lap_however_many_trees_there_are(model, rows, monkeypatch):
+    plans = []
+    monkeypatch.setattr(importance, "checkpoint", lambda gains: plans.append(plan_of(gains)) or gains)
+    importance.feature_shares(model, rows)
+    assert len(plans) == 1 and "explode" not in plans[0]
+
+    trees = model.stages.stages[-2]
+    tables = [np.outer(np.arange(8), own) for own in np.eye(4)]
+    vectors = model.transform(rows).select(trees.getFeaturesCol())
+    both = trees.transform(vectors, {trees.leafCol: "leaves"}).select("leaves", leaf_sums(trees, tables)).collect()
+    assert len(both) == 3_000 and all(leaves.tolist() == sums for leaves, sums in both)
