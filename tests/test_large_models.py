@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from stintwise.ml import models
+from stintwise.ml.evaluation import error_metrics
 from stintwise.ml.models import LapModel, ModelSpec, fit
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.operators.cleaning import featured_laps
@@ -115,3 +116,12 @@ def test_boosting_takes_fewer_passes_than_its_trees_have_levels(spark, rows):
 
     with as_if_large(spark):
         assert 15 <= jobs(21) - jobs(1) <= 30
+
+
+def test_a_forest_from_histograms_is_as_accurate_as_that_of_spark_ml(spark, rows):
+    training, held_out = rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+    expected = fitted(training, Forest(100, 7))
+    with as_if_large(spark):
+        model = fitted(training, Forest(100, 7))
+    error, expected_error = (error_metrics(each.transform(held_out), "y").first().mse for each in (model, expected))
+    assert error == pytest.approx(expected_error, rel=0.02)
