@@ -14,7 +14,8 @@ from stintwise.ml.evaluation import error_metrics
 from stintwise.ml.models import LapModel, ModelSpec, fit
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.operators.cleaning import featured_laps
-from stintwise.plans import analysis, analysis_sql
+from stintwise.operators.messages import message_laps
+from stintwise.plans import analysis, analysis_sql, live
 from stintwise.runtime import TREE_ROWS
 from stintwise.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, settings
@@ -125,3 +126,12 @@ def test_a_forest_from_histograms_is_as_accurate_as_that_of_spark_ml(spark, rows
         model = fitted(training, Forest(100, 7))
     error, expected_error = (error_metrics(each.transform(held_out), "y").first().mse for each in (model, expected))
     assert error == pytest.approx(expected_error, rel=0.02)
+
+
+def test_a_stream_scored_by_a_large_forest_gets_what_spark_ml_predicts_with_it(spark, odd_dir, tmp_path):
+    with as_if_large(spark):
+        streamed = live.stream_score_lap_times(spark, odd_dir, output_dir=str(tmp_path))
+    model = LapModel.load(spark, f"{tmp_path}/models/lap_time_forest/model")
+    laps = message_laps(Tables(spark, odd_dir)["lap_messages"], models.LAP_TIME_FOREST.features)
+    expected = model.stages.transform(model.categories.transform(laps))
+    assert_same_rows(*(each.select("msg_offset", "prediction").collect() for each in (streamed, expected)))
