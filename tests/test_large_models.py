@@ -135,3 +135,14 @@ def test_a_stream_scored_by_a_large_forest_gets_what_spark_ml_predicts_with_it(s
     laps = message_laps(Tables(spark, odd_dir)["lap_messages"], models.LAP_TIME_FOREST.features)
     expected = model.stages.transform(model.categories.transform(laps))
     assert_same_rows(*(each.select("msg_offset", "prediction").collect() for each in (streamed, expected)))
+
+
+def test_many_equal_stints_give_the_same_trees_from_histograms_as_when_pooled(spark):
+    key = ["id AS race_id", "string(id % 11) AS driver", "1D AS stint", "string(id % 3) AS compound"]
+    label = "id % 11 / 9 + id % 3 + sqrt(id % 40) + randn(1) AS degradation_per_lap"
+    stints = spark.range(6_000, numPartitions=2).selectExpr(*key, "double(id % 40) AS stint_length", label)
+    spec = replace(models.STINT_DEGRADATION, regressors=[Boosted(7, 3, 0.1)])
+    expected = fit(spec, stints)
+    with as_if_large(spark):
+        model = fit(spec, stints)
+    assert_same_rows(*(each.transform(stints).select("race_id", "prediction").collect() for each in (model, expected)))
