@@ -9,14 +9,13 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import islice
+from itertools import batched
 from operator import add, and_, or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 # Tasks then carry this module's code with them, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +32,8 @@ _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 _ValueCounts = tuple[int, np.ndarray, np.ndarray]
 
 _BLOCK_ROWS = 250_000
+_PARCELS_PER_BATCH = 4
+_PARCEL_SCHEMA = "task long, vectors binary, labels binary, draws binary"
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 5_000_000
 _COUNTED_VALUES = 8_192
@@ -41,7 +42,7 @@ _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in r
 
 
 class BinnedRows:
-    """All `size` rows of a `vector` of single-precision values, a `label` and a `draw`, cached for a `with` block.
+    """All `size` rows of a `vector`, which is an array of floats, a `label` and a `draw`, cached for a `with` block.
 
     The targets start as the labels. Only rows that are `resampled` keep the draws that bootstrap samples need.
     Neither the bins nor the samples depend on how the rows are laid out.
@@ -52,9 +53,10 @@ class BinnedRows:
         # A pass is short, so it should take as few waves of equal tasks as possible.
         cores = self.spark.sparkContext.defaultParallelism
         self._tasks = min(math.ceil(size / _MIN_TASK_ROWS), cores * math.ceil(size / cores / _MAX_TASK_ROWS))
-        flat = rows.select(vector_to_array(vector, "float32"), rows.label.cast("double"), "draw")
-        dealt = flat.repartition(self._tasks, "draw")
-        blocks = dealt.mapInArrow(_packed, "vectors binary, labels binary, draws binary").rdd.mapPartitions(_blocks)
+        flat = rows.select(vector, rows.label.cast("double"), "draw")
+        packed = flat.mapInArrow(partial(_packed, self._tasks), _PARCEL_SCHEMA)
+        dealt = packed.rdd.map(lambda row: (row[0], row[1:])).partitionBy(self._tasks, int)
+        blocks = dealt.values().mapPartitions(_blocks)
 
         counts = blocks.flatMap(_feature_counts).reduceByKey(_merged_counts, cores)
         self.thresholds = [found for _, found in sorted(counts.mapValues(_thresholds).collect())]
@@ -128,18 +130,28 @@ class Regions:
         return np.unpackbits(bitmap, count=self._features.shape[1])
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one row of plain bytes, so that no training row becomes a Python object."""
-    for batch in batches:
-        vectors, labels, draws = batch.columns
-        cells = [[column.to_numpy().tobytes()] for column in (vectors.flatten(), labels, draws)]
-        yield pa.record_batch(cells, names=["vectors", "labels", "draws"])
+def _packed(tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of plain bytes, so that no training row is shuffled on its own or becomes a Python object.
 
-
-def _blocks(batches: Iterator[Row]) -> Iterator[_Block]:
-    for first in batches:
-        others = islice(batches, _BLOCK_ROWS * 8 // len(first.labels))
-        vectors, labels, draws = map(np.frombuffer, map(b"".join, zip(first, *others)), ("f4", "f8", "u8"))
+    A row's task follows from its draw alone, so a retry sends it to the same one however it is batched.
+    """
+    for group in batched(batches, math.ceil(tasks / _PARCELS_PER_BATCH)):
+        vectors, labels, draws = (column.combine_chunks() for column in pa.Table.from_batches(group).columns)
+        columns = vectors.flatten().to_numpy().reshape(len(labels), -1), labels.to_numpy(), draws.to_numpy()
+        owners = columns[-1] % tasks
+        order = owners.argsort(kind="stable")
+        found, starts = np.unique(owners[order], return_index=True)
+        parcels = ([part.tobytes() for part in np.split(column[order], starts[1:])] for column in columns)
+        yield pa.record_batch([found, *parcels], names=["task", "vectors", "labels", "draws"])
+
+
+def _blocks(parcels: Iterator[tuple[bytes, bytes, bytes]]) -> Iterator[_Block]:
+    for first in parcels:
+        gathered, size = [first], len(first[1]) // 8
+        while size < _BLOCK_ROWS and (parcel := next(parcels, None)):
+            gathered.append(parcel)
+            size += len(parcel[1]) // 8
+        vectors, labels, draws = map(np.frombuffer, map(b"".join, zip(*gathered)), ("f4", "f8", "u8"))
         yield vectors.reshape(len(labels), -1).T, labels, draws
 
 

@@ -69,7 +69,7 @@ class LapModel:
 
     @cached_property
     def _steps(self) -> list[Callable[[DataFrame], DataFrame]]:
-        return [self.categories.transform, *map(batch_transform, self.stages.stages)]
+        return [self.categories.transform, *(batch_transform(stage, self.stages) for stage in self.stages.stages)]
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -144,7 +144,7 @@ def examples(spec: ModelSpec, rows: DataFrame) -> DataFrame:
 
 def fit(spec: ModelSpec, training: DataFrame) -> LapModel:
     """Fit the feature preparation and all regressors on every row of `training`."""
-    if training.isEmpty():
+    if not (size := training.count()):
         raise EmptyInputError(f"there are no training rows with a {spec.label}")
     columns = present(training, spec.categories)
     scales = load_scales(fit_scales(training, [*present(training, spec.numbers), spec.label]))
@@ -168,7 +168,7 @@ def fit(spec: ModelSpec, training: DataFrame) -> LapModel:
     def prepared(vector: str) -> DataFrame:
         return vectors.transform((categories if vector == INDICATORS else for_trees).transform(rows))
 
-    fits = [partial(regressor.fit, prepared(regressor.vector), labels) for regressor in spec.regressors]
+    fits = [partial(regressor.fit, prepared(regressor.vector), labels, vectors, size) for regressor in spec.regressors]
     members = run_together(training.sparkSession, *fits)
     mean = averaging([regressor.column for regressor in spec.regressors], "prediction")
     return LapModel(categories, PipelineModel([*vectors.stages, *chain.from_iterable(members), mean]))

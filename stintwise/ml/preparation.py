@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.ml.scaling import Scale, sql_double
@@ -115,11 +115,30 @@ def vector_stages(
 
 def source_columns(stages: PipelineModel, vector: str) -> list[str]:
     """The column behind each slot of a vector for trees."""
-    assembler = next(s for s in stages.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == vector)
-    return [slot.rpartition("_")[0] for slot in assembler.getInputCols()]
+    return [slot.rpartition("_")[0] for slot in _assembler(stages, vector).getInputCols()]
+
+
+def as_array(stages: PipelineModel, vector: str, kind: str = "double") -> Column:
+    """A vector for trees as a plain array, which costs a fraction of assembling the vector and unpacking it."""
+    return F.expr(f"array({', '.join(f'{kind}({slot})' for slot in _assembler(stages, vector).getInputCols())})")
+
+
+class IndicatorLayout:
+    """What `INDICATORS` is made of: the columns of `numbers`, then so many indicators for each column of `slots`."""
+
+    def __init__(self, stages: PipelineModel):
+        encoders = [stage for stage in stages.stages if isinstance(stage, OneHotEncoderModel)]
+        assembler = _assembler(stages, INDICATORS)
+        self.slots = {c: width for each in encoders for c, width in zip(each.getInputCols(), each.categorySizes)}
+        self.numbers = assembler.getInputCols()[: -len(self.slots) or None]
+        self.assemble = PipelineModel([*encoders, assembler]).transform
 
 
 def adding_columns(expressions: dict[str, str]) -> SQLTransformer:
     """A stage that adds columns, given by name and SQL."""
     added = "".join(f", {expression} AS {name}" for name, expression in expressions.items())
     return SQLTransformer(statement=f"SELECT *{added} FROM __THIS__")
+
+
+def _assembler(stages: PipelineModel, vector: str) -> VectorAssembler:
+    return next(s for s in stages.stages if isinstance(s, VectorAssembler) and s.getOutputCol() == vector)

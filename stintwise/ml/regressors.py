@@ -1,21 +1,22 @@
 """The kinds of regressor that models are made of.
 
-Each is fitted on all training rows, which have its feature `vector`, a `label` and a pseudo-random
-`draw`, and gives the pipeline stages that add its `column`. Spark ML fits the trees of a small table, since its
-passes start faster; `trees` grows those of a large one, since its passes cost far less per row.
+Each is fitted on all `size` training rows, which have a `label`, a pseudo-random `draw` and what the stages of
+`vectors` add, and gives the pipeline stages that add its `column`. Spark ML fits the trees of a small table, since
+its passes start faster; `trees` grows those of a large one, since its passes cost far less per row.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.ml.evaluation import SEED
-from stintwise.ml.preparation import BANDED, COMPACT, INDICATORS, adding_columns
+from stintwise.ml.moments import condensed
+from stintwise.ml.preparation import BANDED, COMPACT, INDICATORS, IndicatorLayout, adding_columns, as_array
 from stintwise.ml.scaling import Scale, sql_double
 from stintwise.ml.trees import grow_boosted, grow_forest
 from stintwise.runtime import checkpoint, tree_limit
@@ -35,7 +36,7 @@ class Forest:
     trees: int
     depth: int
 
-    def fit(self, rows: DataFrame, labels: Scale) -> list[Transformer]:
+    def fit(self, rows: DataFrame, labels: Scale, vectors: PipelineModel, size: int) -> list[Transformer]:
         estimator = RandomForestRegressor(
             featuresCol=self.vector,
             predictionCol="forest_excess",
@@ -46,12 +47,12 @@ class Forest:
         )
         # A tree whose sample of very few rows comes out empty predicts 0, which on centred labels is their mean.
         mean = sql_double(labels.mean)
-        centred = rows.selectExpr("draw", self.vector, f"round(label - {mean}, 9) AS label")
-        if (size := rows.count()) > tree_limit(rows.sparkSession):
-            forest = grow_forest(estimator, centred, size)
+        centred = rows.withColumn("label", F.expr(f"round(label - {mean}, 9)"))
+        if size > tree_limit(rows.sparkSession):
+            forest = grow_forest(estimator, _with_array(centred, vectors, self.vector), size)
         else:
             # All trees grow in the same few passes, so even a small task has plenty to do.
-            forest = estimator.fit(_laid_out(centred, "draw", min_task_rows=1_000))
+            forest = estimator.fit(_laid_out(centred.select("draw", self.vector, "label"), "draw", min_task_rows=1_000))
         return [forest, adding_columns({self.column: labels.within_range(f"forest_excess + {mean}")})]
 
 
@@ -66,7 +67,7 @@ class Boosted:
     depth: int
     rate: float
 
-    def fit(self, rows: DataFrame, labels: Scale) -> list[Transformer]:
+    def fit(self, rows: DataFrame, labels: Scale, vectors: PipelineModel, size: int) -> list[Transformer]:
         estimator = GBTRegressor(
             featuresCol=self.vector,
             predictionCol=self.column,
@@ -76,8 +77,8 @@ class Boosted:
             stepSize=self.rate,
             seed=SEED,
         )
-        if (size := rows.count()) > tree_limit(rows.sparkSession):
-            return [grow_boosted(estimator, rows, size)]
+        if size > tree_limit(rows.sparkSession):
+            return [grow_boosted(estimator, _with_array(rows, vectors, self.vector), size)]
         # Every level of every tree is a light pass of its own, which small tasks would only slow down.
         return [estimator.fit(_laid_out(_pooled(rows, self.vector), self.vector, min_task_rows=15_000))]
 
@@ -89,13 +90,19 @@ class Linear:
     column: ClassVar[str] = "linear_prediction"
     vector: ClassVar[str] = INDICATORS
 
-    def fit(self, rows: DataFrame, labels: Scale) -> list[Transformer]:
+    def fit(self, rows: DataFrame, labels: Scale, vectors: PipelineModel, size: int) -> list[Transformer]:
         # Indicators add up to the intercept. A vanishing penalty picks the smallest of the equally
         # good solutions, which keeps predictions for unseen categories sane.
         estimator = LinearRegression(
             featuresCol=self.vector, predictionCol=self.column, weightCol="weight", regParam=1e-6, maxIter=500
         )
-        return [estimator.fit(_pooled(rows, self.vector))]
+        if size <= tree_limit(rows.sparkSession):
+            return [estimator.fit(_pooled(rows, self.vector))]
+        # With thousands of categories the solver iterates, and each of its steps would be a pass over all rows.
+        layout, mean = IndicatorLayout(vectors), F.lit(labels.mean)
+        centred = rows.withColumn("label", F.col("label") - mean)
+        few = condensed(centred, list(layout.slots), [*layout.numbers, "label"])
+        return [estimator.fit(layout.assemble(few.withColumn("label", F.col("label") + mean)))]
 
 
 Regressor = Forest | Boosted | Linear
@@ -106,6 +113,10 @@ def averaging(columns: Sequence[str], name: str) -> Transformer:
     return adding_columns({name: f"({' + '.join(columns)}) / {len(columns)}"})
 
 
+def _with_array(rows: DataFrame, vectors: PipelineModel, vector: str) -> DataFrame:
+    return rows.withColumn(vector, as_array(vectors, vector, "float"))
+
+
 def _pooled(rows: DataFrame, vector: str) -> DataFrame:
     """Under squared error and without sampling, equal vectors act as one with their mean label and total weight."""
     return checkpoint(rows.groupBy(vector).agg(F.avg("label").alias("label"), F.count("*").alias("weight")))

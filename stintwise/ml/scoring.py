@@ -1,29 +1,39 @@
-"""Applying a Spark ML forest or boosted model to whole batches of rows.
+"""Applying Spark ML's forests, boosted trees and lines to whole batches of rows.
 
-Spark ML takes each row through all trees, whose nodes do not fit the processor's cache. Here each tree
-takes all rows of a batch, a level at a time, to the same leaves.
+Spark ML builds a vector for each row and takes it through all trees, node by node. Here a batch is a matrix of
+plain numbers, and one look-up per feature finds a row's leaves in all trees at once.
 """
 
 import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.ml.preparation import IndicatorLayout, as_array
+
 # Tasks then carry this module's code with them, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# A look-up costs a bit per leaf and a walk costs a step per level, so larger trees are walked.
+_MASKED_LEAVES = 512
+# Rows are looked up in runs whose bits fit the processor's cache.
+_RUN_BYTES = 2**18
+
+# Gives the leaves that the rows of a matrix reach, in runs of rows: a line per row with a number per tree.
+_LeafFinder = Callable[[np.ndarray], Iterator[np.ndarray]]
 
 
 class _Tree(NamedTuple):
@@ -37,33 +47,75 @@ class _Tree(NamedTuple):
     values: np.ndarray
 
 
-def batch_transform(stage: Transformer) -> Callable[[DataFrame], DataFrame]:
-    """What `stage.transform` does, by batches if the stage is a model of trees."""
-    if not isinstance(stage, TreeModel):
+def batch_transform(stage: Transformer, stages: PipelineModel) -> Callable[[DataFrame], DataFrame]:
+    """What `stage.transform` does as one of `stages`, by batches if the stage is a regression model."""
+    if isinstance(stage, TreeModel):
+        prediction = _tree_prediction(stage, as_array(stages, stage.getFeaturesCol()))
+    elif isinstance(stage, LinearRegressionModel):
+        prediction = _line_prediction(stage, IndicatorLayout(stages))
+    else:
         return stage.transform
-    trees, weights = _trees(stage), stage.treeWeights
-    divisor = len(trees) if isinstance(stage, RandomForestRegressionModel) else 1
-
-    @F.arrow_udf("double")
-    def predict(vectors: pa.Array) -> pa.Array:
-        reached = zip(trees, weights, _leaves(trees, vectors))
-        return pa.array(sum((weight * tree.values).take(leaves) for tree, weight, leaves in reached) / divisor)
+    return lambda rows: rows.withColumn(stage.getPredictionCol(), prediction)
 
-    return lambda rows: rows.withColumn(stage.getPredictionCol(), predict(vector_to_array(stage.getFeaturesCol())))
 
+def leaf_sums(model: TreeModel, tables: Sequence[np.ndarray], features: Column | None = None) -> Column:
+    """An array: the sum of the lines that a row reaches in `tables`, one per tree with a line per leaf.
 
-def leaf_sums(model: TreeModel, tables: Sequence[np.ndarray]) -> Column:
-    """An array: the sum of the lines that a row reaches in `tables`, one per tree with a line per leaf."""
-    trees = _trees(model)
+    The row's `features` are an array, by default that of the model's vector.
+    """
+    summed = _summing(_trees(model), tables)
 
     @F.arrow_udf("array<double>")
     def add_up(vectors: pa.Array) -> pa.Array:
-        sums = np.zeros((len(vectors), tables[0].shape[1]))
-        for table, leaves in zip(tables, _leaves(trees, vectors)):
-            sums += table.take(leaves, axis=0)
+        sums = summed(vectors)
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
 
-    return add_up(vector_to_array(model.getFeaturesCol()))
+    return add_up(vector_to_array(model.getFeaturesCol()) if features is None else features)
+
+
+def _tree_prediction(model: TreeModel, features: Column) -> Column:
+    trees = _trees(model)
+    summed = _summing(trees, [weight * tree.values for tree, weight in zip(trees, model.treeWeights)])
+    divisor = len(trees) if isinstance(model, RandomForestRegressionModel) else 1
+
+    @F.arrow_udf("double")
+    def predict(vectors: pa.Array) -> pa.Array:
+        return pa.array(summed(vectors) / divisor)
+
+    return predict(features)
+
+
+def _line_prediction(model: LinearRegressionModel, layout: IndicatorLayout) -> Column:
+    starts = np.cumsum([len(layout.numbers), *layout.slots.values()])[:-1]
+    (slopes, *effects), intercept = np.split(model.coefficients.toArray(), starts), model.intercept
+
+    @F.arrow_udf("double")
+    def predict(*columns: pa.Array) -> pa.Array:
+        values = [column.to_numpy() for column in columns]
+        terms = [*map(np.multiply, slopes, values), *map(np.take, effects, values[len(slopes) :])]
+        return pa.array(sum(terms) + intercept)
+
+    return predict(*(F.expr(f"double({c})") for c in layout.numbers), *layout.slots)
+
+
+def _summing(trees: Sequence[_Tree], tables: Sequence[np.ndarray]) -> Callable[[pa.Array], np.ndarray]:
+    """A function that adds up, tree after tree, the entries of `tables` at the leaves that each vector reaches."""
+    is_small = max(len(tree.values) for tree in trees) <= _MASKED_LEAVES
+    find = _masking(trees) if is_small else partial(_walk, trees)
+    entries, starts = np.concatenate(tables), np.cumsum([0, *map(len, tables)])[:-1, None]
+
+    def summed(vectors: pa.Array) -> np.ndarray:
+        if not len(vectors):
+            return entries[:0]
+        runs = find(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+        return np.concatenate([_sum_in_order(entries.take(np.add(run.T, starts, order="C"), axis=0)) for run in runs])
+
+    return summed
+
+
+def _sum_in_order(terms: np.ndarray) -> np.ndarray:
+    """Numpy would add up a lone row's terms in pairs, and so give it other last bits than its equals in a batch."""
+    return terms.sum(axis=0) if terms[0].size > 1 else terms.cumsum(axis=0)[-1]
 
 
 def _trees(model: TreeModel) -> list[_Tree]:
@@ -84,13 +136,60 @@ def _trees(model: TreeModel) -> list[_Tree]:
     return trees
 
 
-def _leaves(trees: Sequence[_Tree], vectors: pa.Array) -> Iterator[np.ndarray]:
-    """For each tree, the number of the leaf that each of the `vectors` reaches, counted from the left."""
-    cells = vectors.flatten().to_numpy()
-    starts = np.arange(len(vectors)) * (len(cells) // (len(vectors) or 1))
+def _masking(trees: Sequence[_Tree]) -> _LeafFinder:
+    """Each range of a feature has a mask of the leaves that it allows. A row's masks share one bit per tree."""
+    features, thresholds = (np.concatenate(each) for each in zip(*((t.feature, t.threshold) for t in trees)))
+    bounds = {feature: np.unique(thresholds[features == feature]) for feature in np.unique(features).tolist()}
+    bits = max(8, 1 << (max(len(tree.values) for tree in trees) - 1).bit_length())
+    masks = {feature: np.empty((len(own) + 1, len(trees), bits // 8), np.uint8) for feature, own in bounds.items()}
+    for number, tree in enumerate(trees):
+        for feature, allowed in _allowed_leaves(tree, bounds, bits).items():
+            masks[feature][:, number] = np.packbits(allowed, axis=1, bitorder="little")
+    return partial(_look_up, bounds, [own.view(f"<u{min(bits // 8, 8)}") for own in masks.values()])
+
+
+def _allowed_leaves(tree: _Tree, bounds: dict[int, np.ndarray], bits: int) -> dict[int, np.ndarray]:
+    """For each feature, whether a value in each range between its `bounds` can reach each leaf."""
+    allowed = {feature: np.tile(np.arange(bits) < len(tree.values), (len(b) + 1, 1)) for feature, b in bounds.items()}
+
+    def rule_out(node: int, first: int) -> int:
+        if tree.left[node] == node:
+            return first + 1
+        middle = rule_out(tree.left[node], first)
+        end = rule_out(tree.left[node] + 1, middle)
+        own, above = allowed[tree.feature[node]], bounds[tree.feature[node]].searchsorted(tree.threshold[node]) + 1
+        own[above:, first:middle] = own[:above, middle:end] = False
+        return end
+
+    rule_out(0, 0)
+    return allowed
+
+
+def _look_up(bounds: dict[int, np.ndarray], masks: list[np.ndarray], matrix: np.ndarray) -> Iterator[np.ndarray]:
+    ranges = np.stack([own.searchsorted(matrix[:, feature]) for feature, own in bounds.items()])
+    step = max(_RUN_BYTES // masks[0][0].nbytes, 1)
+    for start in range(0, len(matrix), step):
+        first, *others = ranges[:, start : start + step]
+        words = masks[0].take(first, axis=0)
+        for own, chosen in zip(masks[1:], others):
+            words &= own.take(chosen, axis=0)
+        words -= 1
+        # The bits below the one that is set, or all 64 in a word without it.
+        below = np.bitwise_count(words)
+        leaves = below[:, :, -1].astype(np.uint16)
+        for word in reversed(range(below.shape[2] - 1)):
+            own = below[:, :, word].astype(np.uint16)
+            leaves = own + (own >> 6) * leaves
+        yield leaves
+
+
+def _walk(trees: Sequence[_Tree], matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """Each tree takes all rows a level at a time."""
+    cells, starts, leaves = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1], []
     for tree in trees:
         nodes = 0
         for _ in range(tree.depth.max() or 1):
             goes_right = cells.take(starts + tree.feature.take(nodes)) > tree.threshold.take(nodes)
             nodes = tree.left.take(nodes) + goes_right
-        yield tree.leaf_number.take(nodes)
+        leaves.append(tree.leaf_number.take(nodes))
+    yield np.stack(leaves).T

@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 from stintwise.ml import models
 from stintwise.ml.evaluation import error_metrics
@@ -146,3 +146,14 @@ def test_many_equal_stints_give_the_same_trees_from_histograms_as_when_pooled(sp
     with as_if_large(spark):
         model = fit(spec, stints)
     assert_same_rows(*(each.transform(stints).select("race_id", "prediction").collect() for each in (model, expected)))
+
+
+@pytest.mark.parametrize("kind", ["nullif(kind, '3') AS kind", "0 AS unused"])
+def test_a_large_line_is_solved_from_a_few_rows_and_is_that_of_all(spark, rows, monkeypatch, kind):
+    rows = rows.selectExpr("id", kind, "x", "5D AS z", "age", "y").checkpoint()
+    expected, sizes, solve = fitted(rows, Linear()), [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, given: sizes.append(given.count()) or solve(self, given))
+    with as_if_large(spark):
+        model = fitted(rows, Linear())
+    assert len(sizes) == 1 and sizes[0] < 20
+    assert_same_rows(predictions(model, rows), predictions(expected, rows))

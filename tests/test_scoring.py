@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from stintwise.ml import importance
+from stintwise.ml import importance, scoring
 from stintwise.ml.models import ModelSpec, fit
-from stintwise.ml.regressors import Boosted, Forest
+from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.ml.scoring import leaf_sums
 from tests.support import assert_same_rows, plan_of
 
@@ -41,3 +41,14 @@ def test_importances_take_one_row_per_lap_however_many_trees_there_are(model, ro
     vectors = model.transform(rows).select(trees.getFeaturesCol())
     both = trees.transform(vectors, {trees.leafCol: "leaves"}).select("leaves", leaf_sums(trees, tables)).collect()
     assert len(both) == 3_000 and all(leaves.tolist() == sums for leaves, sums in both)
+
+
+@pytest.mark.parametrize("masked_leaves", [0, 512])
+def test_an_ensemble_is_applied_without_building_vectors(rows, monkeypatch, masked_leaves):
+    monkeypatch.setattr(scoring, "_MASKED_LEAVES", masked_leaves)
+    model = fit(ModelSpec("toy", "y", ["id"], ["kind"], ["x"], [Forest(10, 9), Linear()]), rows.where("kind <> '3'"))
+    columns = ["id", "forest_prediction", "linear_prediction"]
+    scored, expected = model.transform(rows).select(columns), model.stages.transform(model.categories.transform(rows))
+    assert "UDF(" not in plan_of(scored)
+    np.testing.assert_allclose(*(sorted(each.select(columns).collect()) for each in (scored, expected)), 0, 1e-16)
+    assert model.transform(rows.where("id = 5").checkpoint()).select(columns).first() in scored.collect()
