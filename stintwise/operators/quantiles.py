@@ -3,9 +3,12 @@
 The quantile q of n sorted values lies at position q(n - 1), linear between its two neighbours.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from stintwise.operators.running import highest, total, with_running
 
 # For the approximate variants: the rank of a result is off by at most 1/2,000 of the values.
 SKETCH_ACCURACY = 2_000
+# From so many columns on, sorting them as one matrix saves more than handing the rows to numpy costs.
+_MANY_COLUMNS = 4
+_UNWEIGHTED = "1L"
 
 
 class Quantile(NamedTuple):
@@ -23,7 +29,7 @@ class Quantile(NamedTuple):
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str = "1L"
+    rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str = _UNWEIGHTED
 ) -> DataFrame:
     """One row per group, with a column for each `wanted` quantile of its non-null values.
 
@@ -39,6 +45,9 @@ def exact_quantiles(
 
 
 def _in_memory(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
+    if weight == _UNWEIGHTED and len({quantile.column for quantile in wanted.values()}) >= _MANY_COLUMNS:
+        return _as_matrices(rows, list(keys), wanted)
+
     def pick(quantile: Quantile) -> Column:
         # Equal aggregates are computed once, so all quantiles of a column share one buffer.
         fractions = [other.fraction for other in wanted.values() if other.column == quantile.column]
@@ -49,6 +58,47 @@ def _in_memory(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quanti
     return rows.groupBy(*keys).agg(*(pick(quantile).alias(name) for name, quantile in wanted.items()))
 
 
+def _as_matrices(rows: DataFrame, keys: list[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    """What `percentile` gives for small groups, without its map of boxed values for each group and column."""
+    fractions = np.array([quantile.fraction for quantile in wanted.values()])
+
+    def group_starts(table: pa.Table) -> np.ndarray:
+        codes = [pc.dictionary_encode(table[key].combine_chunks(), "encode").indices.to_numpy() for key in keys]
+        return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+
+    def quantiles(table: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
+        cells = table["_values"].combine_chunks().flatten()
+        values, known = (each.to_numpy(False).reshape(len(table), -1) for each in (cells, cells.is_valid()))
+        # Nulls arrive as NaN, which sorts last.
+        values = np.concatenate([np.sort(group, axis=0) for group in np.split(values, starts[1:])])
+        counts = np.add.reduceat(known, starts, dtype=int)
+        position = (counts - 1).clip(0) * fractions
+        lower, higher = np.floor(position), np.ceil(position)
+        below, above = (np.take_along_axis(values, starts[:, None] + side.astype(int), 0) for side in (lower, higher))
+        found = np.where(below == above, below, (higher - position) * below + (position - lower) * above)
+        flat = pa.array(found.ravel(), mask=counts.ravel() == 0)
+        listed = pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(fractions)), flat)
+        return table.select(keys).take(starts).append_column("_values", listed).to_batches()
+
+    def of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last group of a batch may go on in the next one.
+        unfinished = []
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*unfinished, batch])
+            starts = group_starts(table)
+            if len(starts) > 1:
+                yield from quantiles(table.slice(0, starts[-1]), starts[:-1])
+            unfinished = table.slice(starts[-1]).to_batches()
+        if unfinished:
+            yield from quantiles(pa.Table.from_batches(unfinished), np.zeros(1, int))
+
+    values = F.array(*(F.expr(f"double({quantile.column})") for quantile in wanted.values()))
+    schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, _values array<double>"
+    grouped = rows.select(*keys, values.alias("_values")).repartition(*keys).sortWithinPartitions(*keys)
+    found = grouped.mapInArrow(of_sorted, schema)
+    return found.select(*keys, *(F.col("_values")[index].alias(name) for index, name in enumerate(wanted)))
+
+
 def _by_rank(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
     columns = sorted({quantile.column for quantile in wanted.values()})
     series = [*keys, "_column"]
