@@ -4,6 +4,7 @@ A histogram has a cell for each feature and bin. The cell is a complex number: t
 is the real part and the sum of their targets the imaginary one, so that one addition tallies both.
 """
 
+import gc
 import math
 import sys
 from collections import defaultdict
@@ -36,9 +37,12 @@ _PARCELS_PER_BATCH = 4
 _PARCEL_SCHEMA = "task long, vectors binary, labels binary, draws binary"
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 5_000_000
+_UNSETTLED_OBJECTS = 30_000
 _COUNTED_VALUES = 8_192
 _COLLECTED_HISTOGRAMS = 1_024
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
+# How many of the 65,536 draws of 16 bits put a row into a sample no times, once, twice and so on.
+_POISSON_DRAWS = np.bincount(np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16))
 
 
 class BinnedRows:
@@ -77,7 +81,8 @@ class BinnedRows:
         if not samples:
             return {}
         order = [(sample, path) for path in samples for sample in samples[path]]
-        parts = self._cached[-1].mapPartitions(partial(_tally, samples, self._pending, len(self.thresholds)))
+        blocks = self._cached[-1].mapPartitions(_in_settled_worker)
+        parts = blocks.mapPartitions(partial(_tally, samples, self._pending, len(self.thresholds)))
         if len(order) * self._tasks > _COLLECTED_HISTOGRAMS:
             parts = parts.reduceByKey(add, self._tasks)
         totals = np.zeros((len(order), len(self.thresholds), BINS), complex)
@@ -108,9 +113,9 @@ class Regions:
     def __init__(self, features: np.ndarray):
         self._features, self._steps = features, {}
 
-    def rows(self, path: Path) -> np.ndarray:
-        """The positions of the rows at the end of a path of one step or more."""
-        return np.flatnonzero(self._unpacked(self._bitmap(path)).view(bool))
+    def rows(self, *paths: Path) -> np.ndarray:
+        """The positions of the rows at the end of any of the `paths`, which have one step or more."""
+        return np.flatnonzero(self._unpacked(reduce(or_, map(self._bitmap, paths))).view(bool))
 
     def leaf_numbers(self, leaves: Sequence[Path]) -> np.ndarray:
         """Which of all the `leaves` of a tree each row reaches."""
@@ -205,12 +210,29 @@ def _updated(trees: list[dict[Path, float]], block: _Block) -> _Block:
     return bins, targets, draws
 
 
+def _in_settled_worker(blocks: Iterator[_Block]) -> Iterator[_Block]:
+    """Spare the worker's imports the garbage collection that follows each task, and lasts as long as a short pass."""
+    if len(gc.get_objects()) > _UNSETTLED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
+def _under(paths: list[Path], block: _Block) -> _Block:
+    """Below the root a pass tallies a small share of the rows, and only these need their targets updated."""
+    bins, targets, draws = block
+    rows = Regions(bins).rows(*paths)
+    return bins.take(rows, axis=1), targets.take(rows), draws.take(rows) if len(draws) else draws
+
+
 def _tally(
     samples: dict[Path, list[int]], trees: list[dict[Path, float]], width: int, blocks: Iterator[_Block]
 ) -> Iterator[tuple[int, np.ndarray]]:
     """The histograms of one task, in slices that are keyed by the number of their first node."""
     totals = np.zeros((sum(map(len, samples.values())), width + width % 2, BINS), complex)
-    times_drawn = np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    times_drawn = np.repeat(np.arange(len(_POISSON_DRAWS), dtype=np.uint8), _POISSON_DRAWS)
+    if () not in samples:
+        blocks = map(partial(_under, list(samples)), blocks)
     for bins, targets, draws in map(partial(_updated, trees), blocks):
         regions, histograms = Regions(bins), iter(totals)
         # Tallying two features at a time, in a square of cells, halves the work per row.

@@ -1,5 +1,6 @@
 """The way that trees are grown and applied on large tables, set against Spark ML's own. All rows are made up."""
 
+import gc
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
-from stintwise.ml import models
+from stintwise.ml import binned, models
 from stintwise.ml.evaluation import error_metrics
 from stintwise.ml.models import LapModel, ModelSpec, fit
 from stintwise.ml.regressors import Boosted, Forest, Linear
@@ -157,3 +158,27 @@ def test_a_large_line_is_solved_from_a_few_rows_and_is_that_of_all(spark, rows,
         model = fitted(rows, Linear())
     assert len(sizes) == 1 and sizes[0] < 20
     assert_same_rows(predictions(model, rows), predictions(expected, rows))
+
+
+def random_block(size: int, width: int):
+    dice = np.random.default_rng(1)
+    bins = dice.integers(binned.BINS, size=(width, size), dtype=np.uint8)
+    return bins, dice.normal(size=size), dice.integers(2**64, size=size, dtype=np.uint64)
+
+
+def test_a_boosting_pass_updates_only_the_rows_that_it_tallies(monkeypatch):
+    bins, targets, _ = block = random_block(5_000, 3)
+    tree, under = {((1, 9, True),): 2.0, ((1, 9, False),): -1.0}, bins[0] <= 3
+    sizes, update = [], binned._updated
+    monkeypatch.setattr(binned, "_updated", lambda trees, rows: sizes.append(len(rows[1])) or update(trees, rows))
+    elsewhere = tuple(column[..., ~under] for column in block)
+    ((_, (histogram,)),) = binned._tally({((0, 3, True),): [binned.ALL_ROWS]}, [tree], 3, [block, elsewhere])
+    residuals = targets - np.where(bins[1] <= 9, 2, -1)
+    expected = [np.bincount(own, under) + 1j * np.bincount(own, under * residuals) for own in bins]
+    np.testing.assert_allclose(histogram, expected)
+    assert sizes == [under.sum(), 0]
+
+
+def test_the_imports_of_a_worker_are_not_searched_for_garbage_after_every_pass(spark):
+    settled = spark.sparkContext.range(1, numSlices=1).mapPartitions(binned._in_settled_worker)
+    assert settled.map(lambda _: len(gc.get_objects())).sum() < 31_000
