@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.ml.models import LapModel
-from stintwise.ml.preparation import source_columns
+from stintwise.ml.preparation import as_array, source_columns
 from stintwise.ml.scoring import leaf_sums
 from stintwise.runtime import checkpoint
 
@@ -28,7 +28,8 @@ def feature_shares(model: LapModel, training: DataFrame) -> DataFrame:
         np.array([[gains[c] for c in features] for gains in _gains_by_leaf(tree._java_obj.rootNode(), sources)])
         for tree in trees.trees
     ]
-    moves = model.transform(training).select(*categories, leaf_sums(trees, tables).alias("moves"))
+    sums = leaf_sums(trees, tables, as_array(model.stages, trees.getFeaturesCol()))
+    moves = model.transform(training).select(*categories, sums.alias("moves"))
     summed = moves.groupBy(*categories).agg(*(F.expr(f"sum(moves[{i}]) AS {c}_gain") for i, c in enumerate(features)))
 
     names = {c: f"concat_ws('_', '{c}', {c})" if c in categories else f"'{c}'" for c in features}

@@ -52,3 +52,10 @@ def test_an_ensemble_is_applied_without_building_vectors(rows, monkeypatch, mask
     assert "UDF(" not in plan_of(scored)
     np.testing.assert_allclose(*(sorted(each.select(columns).collect()) for each in (scored, expected)), 0, 1e-16)
     assert model.transform(rows.where("id = 5").checkpoint()).select(columns).first() in scored.collect()
+
+
+def test_importances_are_summed_without_building_vectors(model, rows, monkeypatch):
+    plans = []
+    monkeypatch.setattr(importance, "checkpoint", lambda gains: plans.append(plan_of(gains)) or gains)
+    assert sum(share for _, share in importance.feature_shares(model, rows).collect()) == pytest.approx(1)
+    assert len(plans) == 1 and "UDF(" not in plans[0]
