@@ -40,6 +40,10 @@ _MAX_TASK_ROWS = 5_000_000
 _UNSETTLED_OBJECTS = 30_000
 _COUNTED_VALUES = 8_192
 _COLLECTED_HISTOGRAMS = 1_024
+# Sorting a node's rows by cell pays once so many samples share the node, and they have so many weights in all.
+_SHARING_SAMPLES, _SHARED_WEIGHTS = 16, 100_000
+# Bounds on the weights that are held as bytes, and on those that are worked on as wider numbers within the cache.
+_HELD_WEIGHTS, _CACHED_WEIGHTS = 2**23, 2**15
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
 # How many of the 65,536 draws of 16 bits put a row into a sample no times, once, twice and so on.
 _POISSON_DRAWS = np.bincount(np.searchsorted(_POISSON_SHARES, (np.arange(2**16) + 0.5) / 2**16))
@@ -234,22 +238,56 @@ def _tally(
     if () not in samples:
         blocks = map(partial(_under, list(samples)), blocks)
     for bins, targets, draws in map(partial(_updated, trees), blocks):
-        regions, histograms = Regions(bins), iter(totals)
+        regions, done = Regions(bins), 0
         # Tallying two features at a time, in a square of cells, halves the work per row.
         pairs = bins[0::2] * np.uint16(BINS)
         pairs[: width // 2] += bins[1::2]
         for path, wanted in samples.items():
             rows = regions.rows(path) if path else slice(None)
-            cells, own_draws = [pair[rows] for pair in pairs], draws[rows] if len(draws) else None
+            histograms, own_draws = totals[done : done + len(wanted)], draws[rows] if len(draws) else draws
+            done += len(wanted)
+            is_shared = len(wanted) >= _SHARING_SAMPLES and len(wanted) * len(own_draws) >= _SHARED_WEIGHTS
+            if is_shared and ALL_ROWS not in wanted:
+                histograms[:, :width] += _tally_together(wanted, times_drawn, (bins[:, rows], targets[rows], own_draws))
+                continue
+            cells = [pair[rows] for pair in pairs]
             values = np.ones(len(cells[0]), complex)
             values.imag = targets[rows]
             for sample, histogram in zip(wanted, histograms):
                 weighted = values
                 if sample != ALL_ROWS:
-                    weighted = values * times_drawn.take((own_draws * np.uint64(sample) >> 48).view(np.int64))
+                    weighted = values * _weights(times_drawn, own_draws, np.uint64(sample))
                 squares = np.zeros((len(cells), BINS, BINS), complex)
                 for square, cell in zip(squares, cells):
                     np.add.at(square.ravel(), cell, weighted)
                 histogram[0::2] += squares.sum(axis=2)
                 histogram[1::2] += squares.sum(axis=1)
     return ((start, totals[start : start + 64, :width]) for start in range(0, len(totals), 64))
+
+
+def _tally_together(samples: list[int], times_drawn: np.ndarray, block: _Block) -> np.ndarray:
+    """The histograms of a node that many bootstrap `samples` share, as the upper nodes of a large forest do.
+
+    A cell of all of them is one matrix product: of its rows' ones and targets with their weights in each sample.
+    """
+    sums, names = np.zeros((len(block[0]), BINS, 2, len(samples))), np.array(samples, np.uint64)
+    held, step = (max(size // len(samples), 1) for size in (_HELD_WEIGHTS, _CACHED_WEIGHTS))
+    weights = np.empty((min(held, len(block[1])), len(samples)), np.uint8)
+    for first in range(0, len(block[1]), held):
+        bins, targets, draws = (column[..., first : first + held] for column in block)
+        for start in range(0, len(draws), step):
+            some = draws[start : start + step, None]
+            weights[start : start + len(some)] = _weights(times_drawn, some, names)
+        values = np.ones((2, len(targets)))
+        for cells, own in zip(sums, bins):
+            order, ends = own.argsort(kind="stable"), np.bincount(own).cumsum().tolist()
+            values[1] = targets.take(order)
+            for cell, begin, end in zip(cells, [0, *ends], ends):
+                for start in range(begin, end, step):
+                    run = slice(start, min(start + step, end))
+                    cell += values[:, run] @ weights.take(order[run], axis=0).astype(float)
+    return np.moveaxis(sums[:, :, 0] + 1j * sums[:, :, 1], -1, 0)
+
+
+def _weights(times_drawn: np.ndarray, draws: np.ndarray, samples: np.ndarray) -> np.ndarray:
+    return times_drawn.take((draws * samples >> 48).view(np.int64))

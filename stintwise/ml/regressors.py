@@ -47,12 +47,15 @@ class Forest:
         )
         # A tree whose sample of very few rows comes out empty predicts 0, which on centred labels is their mean.
         mean = sql_double(labels.mean)
-        centred = rows.withColumn("label", F.expr(f"round(label - {mean}, 9)"))
+        excess = f"label - {mean}"
         if size > tree_limit(rows.sparkSession):
-            forest = grow_forest(estimator, _with_array(centred, vectors, self.vector), size)
+            # `round` goes through decimal text, which would cost as much as all the features of a row.
+            label = F.expr(f"IF(abs({excess}) < 1e6D, rint(({excess}) * 1e9D) / 1e9D, round({excess}, 9))")
+            forest = grow_forest(estimator, _with_array(rows.withColumn("label", label), vectors, self.vector), size)
         else:
+            centred = rows.selectExpr("draw", self.vector, f"round({excess}, 9) AS label")
             # All trees grow in the same few passes, so even a small task has plenty to do.
-            forest = estimator.fit(_laid_out(centred.select("draw", self.vector, "label"), "draw", min_task_rows=1_000))
+            forest = estimator.fit(_laid_out(centred, "draw", min_task_rows=1_000))
         return [forest, adding_columns({self.column: labels.within_range(f"forest_excess + {mean}")})]
 
 

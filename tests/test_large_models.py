@@ -182,3 +182,15 @@ def test_a_boosting_pass_updates_only_the_rows_that_it_tallies(monkeypatch):
 def test_the_imports_of_a_worker_are_not_searched_for_garbage_after_every_pass(spark):
     settled = spark.sparkContext.range(1, numSlices=1).mapPartitions(binned._in_settled_worker)
     assert settled.map(lambda _: len(gc.get_objects())).sum() < 31_000
+
+
+@pytest.mark.parametrize("path", [(), ((2, 20, True),)])
+def test_trees_that_share_a_node_are_tallied_together_as_each_is_alone(monkeypatch, path):
+    block, samples = random_block(20_000, 3), (random_block(20, 1)[2] | 1).tolist()
+    alone = [dict(binned._tally({path: [sample]}, [], 3, [block]))[0][0] for sample in samples]
+    calls, together = [], binned._tally_together
+    monkeypatch.setattr(binned, "_HELD_WEIGHTS", 70_000)
+    monkeypatch.setattr(binned, "_CACHED_WEIGHTS", 1_000)
+    monkeypatch.setattr(binned, "_tally_together", lambda *given: calls.append(given[0]) or together(*given))
+    np.testing.assert_allclose(dict(binned._tally({path: samples}, [], 3, [block]))[0], alone, 1e-12)
+    assert calls == [samples]
