@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from stintwise.ml import importance, scoring
-from stintwise.ml.models import ModelSpec, fit
+from stintwise.ml.models import LapModel, ModelSpec, fit, with_residual
 from stintwise.ml.regressors import Boosted, Forest, Linear
 from stintwise.ml.scoring import leaf_sums
 from tests.support import assert_same_rows, plan_of
@@ -59,3 +59,12 @@ def test_importances_are_summed_without_building_vectors(model, rows, monkeypatc
     monkeypatch.setattr(importance, "checkpoint", lambda gains: plans.append(plan_of(gains)) or gains)
     assert sum(share for _, share in importance.feature_shares(model, rows).collect()) == pytest.approx(1)
     assert len(plans) == 1 and "UDF(" not in plans[0]
+
+
+def test_a_loaded_model_scores_arriving_laps_without_building_vectors(spark, model, rows, tmp_path):
+    model.save(f"{tmp_path}/model")
+    laps = rows.withColumnRenamed("y", "lap_time")
+    scored = with_residual(laps, LapModel.load(spark, f"{tmp_path}/model"))
+    expected = model.stages.transform(model.categories.transform(laps)).selectExpr("id", "lap_time - prediction")
+    assert "UDF(" not in plan_of(scored)
+    assert_same_rows(scored.select("id", "residual").collect(), expected.collect())
