@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from stintwise.operators import quantiles
+from stintwise.operators.imputation import fill_gaps
 from stintwise.operators.quantiles import Quantile, exact_quantiles
+from stintwise.sources.tables import Tables
 from tests.support import plan_of, settings
 
 
@@ -15,3 +18,10 @@ def test_quantiles_of_many_columns_are_the_built_in_ones_without_a_map_of_values
     assert "percentile" not in plan_of(found) and found.dtypes == expected.dtypes
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_whole_laps_get_the_same_fills_from_matrices_as_column_by_column(spark, odd_dir, monkeypatch):
+    laps = Tables(spark, odd_dir).laps()
+    filled = fill_gaps(laps).orderBy("doc_id").collect()
+    monkeypatch.setattr(quantiles, "_MANY_COLUMNS", len(laps.columns))
+    assert filled == fill_gaps(laps).orderBy("doc_id").collect() and any(lap.filled for lap in filled)
