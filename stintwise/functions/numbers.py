@@ -9,8 +9,9 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast would also accept '1d', '7f', 'nan' and hexadecimal numbers.
-_NUMBER_TEXT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# Spark's own cast would also accept '1d', '7f', 'nan' and hexadecimal numbers, but none of them with only these
+# characters. It is slow to refuse a text, so the usual marks of a gap, such as ' ' and '-', do not reach it either.
+_NUMBER_CHARACTERS = r"\A[ +.-]*+[ +.0123456789eE-]++\z"
 
 
 def finite(value: str) -> Column:
@@ -21,7 +22,7 @@ def finite(value: str) -> Column:
 
 def parse_number(text: str) -> Column:
     """The finite number that `text` spells, spaces aside; null for anything else."""
-    return finite(f"CASE WHEN {text} RLIKE r'{_NUMBER_TEXT}' THEN double({text}) END")
+    return finite(f"CASE WHEN {text} RLIKE r'{_NUMBER_CHARACTERS}' THEN try_cast({text} AS double) END")
 
 
 def is_blank(text: str) -> Column:

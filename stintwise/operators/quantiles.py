@@ -9,18 +9,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.operators.groups import hot_groups
-from stintwise.operators.lookup import Lookup
-from stintwise.operators.running import highest, total, with_running
+from stintwise.operators.lookup import Lookup, attach
+from stintwise.operators.running import total, with_running
 
 # For the approximate variants: the rank of a result is off by at most 1/2,000 of the values.
 SKETCH_ACCURACY = 2_000
 # From so many columns on, sorting them as one matrix saves more than handing the rows to numpy costs.
 _MANY_COLUMNS = 4
 _UNWEIGHTED = "1L"
+# A band is a range of values, about 0.4% wide, whose number rises with them. All doubles make under 400,000 bands.
+_BAND = "int(256 * greatest(least(signum(_value) * log1p(abs(double(_value))), 710D), -710D))"
 
 
 class Quantile(NamedTuple):
@@ -35,7 +37,7 @@ def exact_quantiles(
 
     `weight` names a column that says how often each row counts. The built-in `percentile` keeps
     all values of a group in one task, so only groups known to be small are left to it. The values
-    of hot groups are counted and ranked across the cluster.
+    of hot groups are counted by band, and those in the band of a quantile are ranked across the cluster.
     """
     hot = Lookup(hot_groups(rows, keys).select(*keys), keys)
     if hot.is_empty:
@@ -101,22 +103,39 @@ def _as_matrices(rows: DataFrame, keys: list[str], wanted: Mapping[str, Quantile
 
 def _by_rank(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
     columns = sorted({quantile.column for quantile in wanted.values()})
-    series = [*keys, "_column"]
     values = rows.withColumn("_weight", F.expr(weight)).unpivot([*keys, "_weight"], columns, "_column", "_value")
-    # Each series is headed by a weightless row with its size. That spares a join to hand the size out,
-    # and keeps a series that has no values.
-    known = "sum(IF(_value IS NULL, 0, _weight))"
-    counts = values.groupingSets([series, [*series, "_value"]], *series, "_value").agg(
-        F.expr(f"IF(grouping(_value) = 1, 0, {known}) AS _occurrences"),
-        F.expr(f"IF(grouping(_value) = 1, {known}, NULL) AS _series_size"),
+    # Nulls stay as weightless rows, which keeps a series that has no values.
+    banded = values.withColumns({"_band": F.expr(_BAND), "_weight": F.expr("IF(_value IS NULL, 0, _weight)")})
+    return _picked(_in_wanted_bands(banded, keys, wanted), keys, wanted)
+
+
+def _position(quantile: Quantile) -> str:
+    return f"(_size - 1) * {quantile.fraction}D"
+
+
+def _in_wanted_bands(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    """The `rows` whose `_band` holds a neighbour of a quantile, with the weight `_below` it and the total `_size`."""
+    band, series = [*keys, "_column", "_band"], Window.partitionBy(*keys, "_column")
+    weights = rows.groupBy(*band).agg(F.expr("coalesce(sum(_weight), 0) AS _weight"))
+    below = F.sum("_weight").over(series.orderBy("_band")) - F.col("_weight")
+    placed = weights.withColumns({"_size": F.sum("_weight").over(series), "_below": below})
+    holds = (
+        f"_column = '{q.column}' AND _below <= ceil({_position(q)}) AND _below + _weight > floor({_position(q)})"
+        for q in wanted.values()
     )
-    ranked = with_running(counts, series, ["_value"], _rank=total("_occurrences"), _size=highest("_series_size"))
+    return attach(rows, placed.where(" OR ".join(["_size = 0", *holds])).drop("_weight"), band, "inner")
+
+
+def _picked(values: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    """The quantiles, from each `_value` and `_weight` in their bands."""
+    band = [*keys, "_column", "_band"]
+    counts = values.groupBy(*band, "_size", "_below", "_value").agg(F.sum("_weight").alias("_weight"))
+    ranked = with_running(counts, band, ["_value"], _rank=total("_weight"))
 
     def pick(quantile: Quantile) -> Column:
-        of_column = f"_column = '{quantile.column}'"
-        position = f"(_size - 1) * {quantile.fraction}D"
+        of_column, position = f"_column = '{quantile.column}'", _position(quantile)
         below, above = (
-            f"min(IF({of_column} AND _rank > {side}({position}), _value, NULL))" for side in ("floor", "ceil")
+            f"min(IF({of_column} AND _below + _rank > {side}({position}), _value, NULL))" for side in ("floor", "ceil")
         )
         share = f"max(IF({of_column}, ({position}) % 1, NULL))"
         return F.expr(f"IF({below} = {above}, {below}, (1 - {share}) * {below} + {share} * {above})")

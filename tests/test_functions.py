@@ -1,7 +1,9 @@
 """Reading numbers, clocks and dates. The malformed texts are made up for the tests."""
 
+import re
 import statistics
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -86,3 +88,10 @@ def test_every_branch_of_the_weather_formula(spark):
     circuits = frame(spark, [("Plain", None), ("Harbour", 2.0)], "circuit string, weather_sensitivity double")
     priced = with_impact(frame(spark, list(cases), schema), circuits).collect()
     assert {tuple(row[:5]): row.impact_per_lap for row in priced} == pytest.approx(cases)
+
+
+def test_every_short_text_is_a_number_exactly_if_it_is_spelt_as_a_decimal_one(spark):
+    decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
+    texts = ["".join(letters) for size in range(5) for letters in product(" +-.07eEdfx,\t\n", repeat=size)]
+    cases = {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+    assert evaluate(spark, parse_number, cases) == cases

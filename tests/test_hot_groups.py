@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stintwise.operators import quantiles
 from stintwise.operators.groups import most_frequent, newest, top_per_group
 from stintwise.operators.lookup import Lookup, attach, in_races_of
 from stintwise.operators.quantiles import Quantile, exact_quantiles
@@ -54,6 +55,23 @@ def test_a_quantile_between_equal_values_is_exactly_that_value(spark, any_size):
     assert {row.q for row in exact_quantiles(rows, ["key"], {"q": Quantile("x", 0.95)}).collect()} == {90.1}
 
 
+def test_only_the_values_near_a_quantile_of_a_hot_group_are_ranked(spark, monkeypatch):
+    extremes = "double(array('NaN', 'inf', '-inf', '-0.0', '0', '1e308', '-5e-324', NULL)[id])"
+    rows = spark.range(20_000).selectExpr("1 AS key", f"IF(id < 8, {extremes}, 90 * randn(1)) AS x")
+    wanted = {f"p{percent}": Quantile("x", percent / 100) for percent in (0, 5, 50, 95)}
+    sizes = []
+
+    def counting(given, *order, **columns):
+        sizes.append(given.count())
+        return with_running(given, *order, **columns)
+
+    monkeypatch.setattr(quantiles, "with_running", counting)
+    with settings(spark, {GROUP_ROWS: "100"}):
+        found = exact_quantiles(rows, ["key"], wanted).collect()
+    assert_same_rows(found, rows.groupBy("key").agg(*(F.percentile(*each) for each in wanted.values())).collect())
+    assert 0 < sum(sizes) < 200
+
+
 def test_running_values_equal_a_scan_in_order(spark, any_size):
     dice = random.Random(2)
     keys = [dice.choice(["hot", "hot", None, f"k{n % 40}"]) for n in range(400)]
