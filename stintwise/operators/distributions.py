@@ -1,7 +1,8 @@
 """Summary statistics, box plots, histograms and density curves, as tables.
 
 Values are counted before anything else: timing has a fixed resolution, so the distinct values are
-far fewer than the laps, and every further pass reads only those.
+far fewer than the laps, and every further pass reads only those. Session times hardly repeat, so
+the summary of whole columns keeps its counts packed in sorted runs.
 """
 
 import math
@@ -12,7 +13,14 @@ from pyspark.sql import functions as F
 
 from stintwise.operators.groups import value_counts
 from stintwise.operators.lookup import attach
-from stintwise.operators.quantiles import SKETCH_ACCURACY, Quantile, exact_quantiles
+from stintwise.operators.quantiles import (
+    SKETCH_ACCURACY,
+    Quantile,
+    exact_quantiles,
+    run_quantiles,
+    run_values,
+    sorted_runs,
+)
 from stintwise.runtime import checkpoint
 
 # Box-plot fences lie this many interquartile ranges outside the box; a value this near is inside.
@@ -20,15 +28,15 @@ FENCE_DISTANCE, FENCE_TOLERANCE = 1.5, 1e-9
 DENSITY_POINTS = 200
 # Pooling values this finely, and ignoring those this many bandwidths away, errs by under 0.3%.
 _CELLS_PER_BANDWIDTH, _KERNEL_REACH = 64, 9
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each of `columns`."""
-    values = rows.unpivot([], list(columns), "column_name", "value")
-    counts, quartiles = _counts_and_quartiles(values, ["column_name"], "value")
+    runs = sorted_runs(rows, columns)
     # Moments about the median lose no precision to values that are large and close together.
     moments = (
-        attach(counts, quartiles, ["column_name"])
+        run_values(attach(runs, run_quantiles(runs, _QUARTILES), ["column_name"]))
         .groupBy("column_name", "q1", "median", "q3")
         .agg(
             F.expr("sum(occurrences) AS value_count"),
@@ -152,5 +160,5 @@ def density(rows: DataFrame, column: str, points: int = DENSITY_POINTS) -> DataF
 
 def _counts_and_quartiles(rows: DataFrame, keys: Sequence[str], column: str) -> tuple[DataFrame, DataFrame]:
     counts = checkpoint(value_counts(rows, keys, column))
-    wanted = {"q1": Quantile(column, 0.25), "median": Quantile(column, 0.5), "q3": Quantile(column, 0.75)}
+    wanted = {name: Quantile(column, fraction) for name, fraction in _QUARTILES.items()}
     return counts, exact_quantiles(counts, keys, wanted, weight="occurrences")

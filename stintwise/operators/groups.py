@@ -1,7 +1,10 @@
-"""Reductions per group that combine on the map side, so that the size of a group does not matter."""
+"""Reductions per group. All but `reduce_small_groups` combine on the map side, so that a group may have any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,37 @@ def hot_groups(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return sizes.where(f"group_rows > {group_limit(rows.sparkSession)}")
 
 
+def reduce_small_groups(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[pa.Table, np.ndarray], dict[str, pa.Array]], schema: str
+) -> DataFrame:
+    """One row per group, none of which may be hot, with its keys and the columns of `schema`.
+
+    `reduce` gets a batch of whole groups and the row at which each starts, and gives these columns by name.
+    """
+
+    def group_starts(table: pa.Table) -> np.ndarray:
+        codes = [pc.dictionary_encode(table[key].combine_chunks(), "encode").indices.to_numpy() for key in keys]
+        return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+
+    def reduced(table: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
+        return pa.table({key: table[key].take(starts) for key in keys} | reduce(table, starts)).to_batches()
+
+    def of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last group of a batch may go on in the next one.
+        unfinished = []
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*unfinished, batch])
+            starts = group_starts(table)
+            if len(starts) > 1:
+                yield from reduced(table.slice(0, starts[-1]), starts[:-1])
+            unfinished = table.slice(starts[-1]).to_batches()
+        if unfinished:
+            yield from reduced(pa.Table.from_batches(unfinished), np.zeros(1, int))
+
+    grouped = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(of_sorted, f"{rows.select(*keys).schema.toNullable().toDDL()}, {schema}")
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each group's distinct non-null values of `column`, with their `occurrences`."""
     return rows.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(F.expr("count(*) AS occurrences"))

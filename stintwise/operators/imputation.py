@@ -2,17 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.operators.groups import most_frequent
-from stintwise.operators.lookup import Lookup
+from stintwise.operators.groups import most_frequent, reduce_small_groups
+from stintwise.operators.lookup import Lookup, by_group_size
 from stintwise.operators.quantiles import SKETCH_ACCURACY, Quantile, exact_quantiles
 from stintwise.schema import LAP_COLUMNS, NUMERIC_COLUMNS, PIT_TIMES, RACE, STORED_TYPES, TEXT_COLUMNS, UNKNOWN
 from stintwise.validation import present
 
 # A missing pit time is no gap: it means that the car did not stop.
 FILLABLE_COLUMNS = [column for column in LAP_COLUMNS if column not in PIT_TIMES]
+# From so many columns on, shuffling each lap once costs less than counting a row for each of its values.
+_MANY_MODES = 6
 
 
 class RaceFills:
@@ -74,6 +79,27 @@ def _medians(laps: DataFrame, columns: Sequence[str], exact: bool, further: Mapp
 
 
 def _modes(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if len(columns) < _MANY_MODES:
+        return _modes_by_value(laps, columns)
+    return by_group_size(laps, RACE, _modes_by_race, _modes_by_value, columns)
+
+
+def _modes_by_race(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def modes(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
+        races, found = np.arange(len(starts)), {}
+        race_of_lap = np.repeat(races, np.diff(starts, append=len(table)))
+        for column in columns:
+            pairs = pa.table({"race": race_of_lap, "value": table[column]})
+            counts = pairs.group_by(["race", "value"], use_threads=False).aggregate([([], "count_all")]).drop_null()
+            ranked = counts.sort_by([("count_all", "descending"), ("value", "ascending")])
+            found[column] = ranked["value"].take(pc.index_in(races, ranked["race"])).combine_chunks()
+        return found
+
+    stored = laps.selectExpr(*RACE, *(f"{STORED_TYPES[c]}({c}) AS {c}" for c in columns))
+    return reduce_small_groups(stored, RACE, modes, ", ".join(f"{c} {STORED_TYPES[c]}" for c in columns))
+
+
+def _modes_by_value(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
     # As text, all columns are counted in one pass; 'false' sorts before 'true' as the flags do.
     texts = laps.selectExpr(*RACE, *(f"string({column}) AS {column}" for column in columns))
     modes = most_frequent(texts.unpivot(RACE, list(columns), "field", "value"), [*RACE, "field"], "value")

@@ -69,6 +69,16 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return Lookup(summary, keys).attach(rows, how)
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], small: Callable[..., DataFrame], hot: Callable[..., DataFrame], *arguments
+) -> DataFrame:
+    """What `hot` makes of the rows of hot groups, with what `small` makes of all others. Both get the `arguments`."""
+    listed = Lookup(hot_groups(rows, keys).select(*keys), keys)
+    if listed.is_empty:
+        return small(rows, *arguments)
+    return small(listed.attach(rows, "anti"), *arguments).unionByName(hot(listed.attach(rows, "semi"), *arguments))
+
+
 def in_races_of(load: DataFrame, rows: DataFrame) -> DataFrame:
     """The `rows` of the races that occur in `load`.
 

@@ -4,17 +4,18 @@ The quantile q of n sorted values lies at position q(n - 1), linear between its
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintwise.operators.groups import hot_groups
-from stintwise.operators.lookup import Lookup, attach
+from stintwise.operators.groups import reduce_small_groups
+from stintwise.operators.lookup import attach, by_group_size
 from stintwise.operators.running import total, with_running
+from stintwise.runtime import checkpoint
 
 # For the approximate variants: the rank of a result is off by at most 1/2,000 of the values.
 SKETCH_ACCURACY = 2_000
@@ -23,6 +24,9 @@ _MANY_COLUMNS = 4
 _UNWEIGHTED = "1L"
 # A band is a range of values, about 0.4% wide, whose number rises with them. All doubles make under 400,000 bands.
 _BAND = "int(256 * greatest(least(signum(_value) * log1p(abs(double(_value))), 710D), -710D))"
+# A task sorts so many Arrow batches at a time, which by default have 10,000 rows.
+_SORTED_BATCHES = 25
+_RUN_SCHEMA = "column_name string, _band long, _weight long, _values array<double>, _counts array<int>"
 
 
 class Quantile(NamedTuple):
@@ -39,11 +43,43 @@ def exact_quantiles(
     all values of a group in one task, so only groups known to be small are left to it. The values
     of hot groups are counted by band, and those in the band of a quantile are ranked across the cluster.
     """
-    hot = Lookup(hot_groups(rows, keys).select(*keys), keys)
-    if hot.is_empty:
-        return _in_memory(rows, keys, wanted, weight)
-    small = _in_memory(hot.attach(rows, "anti"), keys, wanted, weight)
-    return small.unionByName(_by_rank(hot.attach(rows, "semi"), keys, wanted, weight))
+    return by_group_size(rows, keys, _in_memory, _by_rank, keys, wanted, weight)
+
+
+def sorted_runs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The non-null values of whole `columns`, counted in one pass and without a shuffle.
+
+    A run is one row with all the distinct values that a block of `rows` has in one band of one `column_name`.
+    """
+
+    def runs(name: str, cells: pa.ChunkedArray) -> pa.RecordBatch:
+        # Adding zero turns -0.0 into 0.0, as Spark's grouping does.
+        values, counts = np.unique(cells.drop_null().to_numpy() + 0, return_counts=True)
+        # Here a band is a sign, an exponent and eight bits of the mantissa.
+        bands = (np.abs(values).view(np.int64) >> 44) * np.where(values < 0, -1, 1)
+        found, starts = np.unique(bands, return_index=True)
+        lists = (pa.ListArray.from_arrays(np.r_[starts, len(values)], each) for each in (values, np.int32(counts)))
+        names = ["column_name", "_band", "_weight", "_values", "_counts"]
+        return pa.record_batch([pa.repeat(name, len(found)), found, np.add.reduceat(counts, starts), *lists], names)
+
+    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.from_batches, batched(batches, _SORTED_BATCHES)):
+            yield from (runs(name, block[name]) for name in columns if block[name].null_count < len(block))
+
+    return checkpoint(rows.selectExpr(*(f"double({c}) AS {c}" for c in columns)).mapInArrow(of_blocks, _RUN_SCHEMA))
+
+
+def run_values(runs: DataFrame) -> DataFrame:
+    """A row for each `value` in `sorted_runs`, with its `occurrences` in that run."""
+    listed = runs.selectExpr("*", "posexplode(_values) AS (_index, value)")
+    return listed.withColumn("occurrences", F.expr("bigint(_counts[_index])")).drop("_values", "_counts", "_index")
+
+
+def run_quantiles(runs: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    """One row per `column_name` of `sorted_runs`, with its quantiles. Only the runs in their bands are unpacked."""
+    keys, wanted = ["column_name"], {name: Quantile("value", fraction) for name, fraction in fractions.items()}
+    values = run_values(_in_wanted_bands(runs.withColumn("_column", F.lit("value")), keys, wanted))
+    return _picked(values.withColumns({"_value": F.col("value"), "_weight": F.col("occurrences")}), keys, wanted)
 
 
 def _in_memory(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Quantile], weight: str) -> DataFrame:
@@ -64,11 +100,7 @@ def _as_matrices(rows: DataFrame, keys: list[str], wanted: Mapping[str, Quantile
     """What `percentile` gives for small groups, without its map of boxed values for each group and column."""
     fractions = np.array([quantile.fraction for quantile in wanted.values()])
 
-    def group_starts(table: pa.Table) -> np.ndarray:
-        codes = [pc.dictionary_encode(table[key].combine_chunks(), "encode").indices.to_numpy() for key in keys]
-        return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-
-    def quantiles(table: pa.Table, starts: np.ndarray) -> list[pa.RecordBatch]:
+    def quantiles(table: pa.Table, starts: np.ndarray) -> dict[str, pa.Array]:
         cells = table["_values"].combine_chunks().flatten()
         values, known = (each.to_numpy(False).reshape(len(table), -1) for each in (cells, cells.is_valid()))
         # Nulls arrive as NaN, which sorts last.
@@ -79,25 +111,10 @@ def _as_matrices(rows: DataFrame, keys: list[str], wanted: Mapping[str, Quantile
         below, above = (np.take_along_axis(values, starts[:, None] + side.astype(int), 0) for side in (lower, higher))
         found = np.where(below == above, below, (higher - position) * below + (position - lower) * above)
         flat = pa.array(found.ravel(), mask=counts.ravel() == 0)
-        listed = pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(fractions)), flat)
-        return table.select(keys).take(starts).append_column("_values", listed).to_batches()
-
-    def of_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last group of a batch may go on in the next one.
-        unfinished = []
-        for batch in filter(len, batches):
-            table = pa.Table.from_batches([*unfinished, batch])
-            starts = group_starts(table)
-            if len(starts) > 1:
-                yield from quantiles(table.slice(0, starts[-1]), starts[:-1])
-            unfinished = table.slice(starts[-1]).to_batches()
-        if unfinished:
-            yield from quantiles(pa.Table.from_batches(unfinished), np.zeros(1, int))
+        return {"_values": pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(fractions)), flat)}
 
     values = F.array(*(F.expr(f"double({quantile.column})") for quantile in wanted.values()))
-    schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, _values array<double>"
-    grouped = rows.select(*keys, values.alias("_values")).repartition(*keys).sortWithinPartitions(*keys)
-    found = grouped.mapInArrow(of_sorted, schema)
+    found = reduce_small_groups(rows.select(*keys, values.alias("_values")), keys, quantiles, "_values array<double>")
     return found.select(*keys, *(F.col("_values")[index].alias(name) for index, name in enumerate(wanted)))
 
 

@@ -76,7 +76,7 @@ def basic_analysis_from_store(
     """The analysis that needs only the store: gaps filled, exploration, two small models, stints, order by average."""
     source = open_store(spark, store or Tables(spark, data_dir).path("lap_docs"))
     with scratch_table(typed_laps(require_laps(source.read(REQUIRED_COLUMNS["pit_strategy"])))) as laps:
-        return _analyse_basics(laps, fill_gaps(laps).drop("filled"), Output(spark, output_dir), decimals=6)
+        return _analyse_basics(laps, lambda: fill_gaps(laps).drop("filled"), Output(spark, output_dir), decimals=6)
 
 
 def basic_analysis_from_topic(
@@ -86,7 +86,7 @@ def basic_analysis_from_topic(
     output = Output(spark, output_dir)
     with _drained(lap_topic(spark, data_dir, topic), output) as laps:
         require_values(laps, REQUIRED_COLUMNS["stint_degradation"], "the topic")
-        return _analyse_basics(laps, laps, output)
+        return _analyse_basics(laps, lambda: laps, output)
 
 
 def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
@@ -114,15 +114,25 @@ def analyse(laps: DataFrame, tables: Tables, output: Output) -> DataFrame:
     return ranked
 
 
-def _analyse_basics(measured: DataFrame, reported: DataFrame, output: Output, decimals: int = 9) -> DataFrame:
-    """Models and stints come from the `measured` laps, exploration and order from the `reported` ones."""
+def _analyse_basics(
+    measured: DataFrame, reported: Callable[[], DataFrame], output: Output, decimals: int = 9
+) -> DataFrame:
+    """Exploration and order come from the `reported` laps. Models and stints take the `measured` ones at once."""
+
+    def explore_and_order() -> DataFrame:
+        laps = reported()
+        return run_together(
+            output.spark,
+            lambda: output.table("forecast/order_by_average", order_by_average(car_averages(laps), decimals)),
+            lambda: write_exploration(laps, output),
+        )[0]
+
     *_, order = run_together(
         output.spark,
-        lambda: write_exploration(reported, output),
-        lambda: _if_trainable(train_forest, measured, output),
         lambda: _if_trainable(train_stint_degradation, measured, output),
+        lambda: _if_trainable(train_forest, measured, output),
         lambda: write_strategy_report(measured, output),
-        lambda: output.table("forecast/order_by_average", order_by_average(car_averages(reported), decimals)),
+        explore_and_order,
     )
     return order.drop("gap_to_leader")
 

@@ -1,12 +1,18 @@
 """Typical values of many columns at once. All rows are made up."""
 
+import threading
+
+import pytest
 from pyspark.sql import functions as F
 
-from stintwise.operators import quantiles
+from stintwise.operators import imputation, quantiles
+from stintwise.operators.distributions import describe
 from stintwise.operators.imputation import fill_gaps
 from stintwise.operators.quantiles import Quantile, exact_quantiles
+from stintwise.plans import analysis, analysis_sql
+from stintwise.schema import FLAG_COLUMNS, TEXT_COLUMNS
 from stintwise.sources.tables import Tables
-from tests.support import plan_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings
 
 
 def test_quantiles_of_many_columns_are_the_built_in_ones_without_a_map_of_values_each(spark):
@@ -25,3 +31,42 @@ def test_whole_laps_get_the_same_fills_from_matrices_as_column_by_column(spark,
     filled = fill_gaps(laps).orderBy("doc_id").collect()
     monkeypatch.setattr(quantiles, "_MANY_COLUMNS", len(laps.columns))
     assert filled == fill_gaps(laps).orderBy("doc_id").collect() and any(lap.filled for lap in filled)
+
+
+def test_a_summary_is_exact_without_keeping_a_row_for_each_distinct_value(spark, any_size, monkeypatch):
+    numbers = ["90 * randn(1) AS a", "nullif(id % 5, 3) * -1D AS b", "IF(id = 7, 0.1D, NULL) AS c", "double(NULL) AS d"]
+    rows = spark.range(60_000, numPartitions=2).selectExpr(*numbers, "1e6D + id % 101 / 8 AS e")
+    figures = ["count({})", "avg({})", "stddev({})", *(f"percentile({{}}, {q / 4})" for q in range(5))]
+    expected = [(c, *rows.selectExpr(*(figure.format(c) for figure in figures)).first()) for c in rows.columns]
+    kept, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda given: kept.append(checkpoint(given)) or kept[-1])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        assert_same_rows(describe(rows, rows.columns).collect(), expected)
+    assert max(table.count() for table in kept) < 20_000
+
+
+def test_modes_of_many_columns_are_taken_race_by_race_and_equal_those_counted_by_value(spark, any_size, monkeypatch):
+    texts = (f"array('b', 'a', '', 'A', '𝔄', '\uffff', NULL)[pmod(hash(id, '{c}'), 7)] AS {c}" for c in TEXT_COLUMNS)
+    flags = (f"array(true, false, NULL)[pmod(hash(id, '{c}'), 3)] AS {c}" for c in FLAG_COLUMNS)
+    laps = spark.range(500).selectExpr("IF(id < 100, id div 2, nullif(50 + id % 9, 50)) AS race_id", *texts, *flags)
+    laps = laps.withColumn("team", F.lit(None).cast("string"))
+    calls, by_race = [], imputation._modes_by_race
+    monkeypatch.setattr(imputation, "_modes_by_race", lambda *given: calls.append(given) or by_race(*given))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        found = imputation.RaceFills(laps).lookup.table
+    monkeypatch.setattr(imputation, "_MANY_MODES", len(laps.columns))
+    expected = imputation.RaceFills(laps).lookup.table
+    assert len(calls) == 1 and found.dtypes == expected.dtypes
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_the_basic_models_do_not_wait_for_the_gaps_of_whole_laps_to_be_filled(spark, odd_dir, monkeypatch):
+    training = threading.Event()
+
+    def fill_once_training(laps):
+        return fill_gaps(laps) if training.wait(30) else pytest.fail("no model was begun")
+
+    monkeypatch.setattr(analysis, "_if_trainable", lambda *_: training.set())
+    monkeypatch.setattr(analysis, "fill_gaps", fill_once_training)
+    order = analysis.basic_analysis_from_store(spark, odd_dir)
+    assert_matches_sql(order, analysis_sql.FILLED_ORDER_BY_AVERAGE, odd_dir)
